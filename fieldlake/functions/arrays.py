@@ -1,5 +1,6 @@
 """Expressions over the lists inside one row; none of them needs a shuffle."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -26,8 +27,16 @@ def group_elements(
     Null is a value of its own, and the elements keep their order.
     """
 
-    def group(value: Column) -> Column:
-        members = F.filter(items, lambda item: item[field].eqNullSafe(value))
-        return let(members, lambda elements: summarize(value, elements))
+    def groups(elements: Column) -> Column:
+        def group(value: Column) -> Column:
+            members = F.filter(elements, lambda item: item[field].eqNullSafe(value))
+            return let(members, lambda found: summarize(value, found))
 
-    return F.transform(F.array_distinct(items[field]), group)
+        return F.transform(F.array_distinct(elements[field]), group)
+
+    return let(items, groups)
+
+
+def constant(value: list | dict, schema: str) -> Column:
+    """A nested Python value as one literal, however many elements it has."""
+    return F.from_json(F.lit(json.dumps(value)), schema)

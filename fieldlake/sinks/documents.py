@@ -1,7 +1,6 @@
 """Writing documents as files: one file per row, or one file from many ordered rows."""
 
 import posixpath
-import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.session import materialize
-from fieldlake.storage import Location, task_file_system
+from fieldlake.storage import Location, task_file_system, task_output
 
 
 def _put(files: fs.FileSystem, root: str, path: str | None, content: bytes | None) -> str | None:
@@ -19,18 +18,9 @@ def _put(files: fs.FileSystem, root: str, path: str | None, content: bytes | Non
         return "no path" if not path else "no content"
     if ".." in path.split("/"):
         return "the path leaves the output folder"
-    target = posixpath.normpath(f"{root}/{path}")
-    folder = posixpath.dirname(target)
-    # An object store shows an object only once it is complete; a file system needs a rename.
-    needs_rename = files.type_name in ("local", "hdfs")
-    draft = f"{folder}/.{uuid.uuid4().hex}" if needs_rename else target
     try:
-        if needs_rename:
-            files.create_dir(folder)
-        with files.open_output_stream(draft, compression=None) as stream:
+        with task_output(files, posixpath.normpath(f"{root}/{path}")) as stream:
             stream.write(content)
-        if needs_rename:
-            files.move(draft, target)
     except (OSError, ValueError) as error:
         return str(error)
     return None

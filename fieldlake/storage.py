@@ -1,6 +1,7 @@
 """Small control files beside the data, on whatever file system Spark is set up to reach."""
 
 import json
+import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -8,7 +9,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
@@ -24,6 +25,21 @@ def task_file_system(qualified: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", qualified), safe=":/@"))
 
 
+@contextmanager
+def task_output(files: fs.FileSystem, path: str) -> Iterator[NativeFile]:
+    """Write a file from inside a task, so that it appears whole even if the task runs twice."""
+    # An object store shows an object only once it is complete; a file system needs a rename.
+    needs_rename = files.type_name in ("local", "hdfs")
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.{uuid.uuid4().hex}" if needs_rename else path
+    if needs_rename:
+        files.create_dir(folder)
+    with files.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    if needs_rename:
+        files.move(draft, path)
+
+
 class Location:
     """A file or folder on a Hadoop file system: local, HDFS or an object store."""
 
