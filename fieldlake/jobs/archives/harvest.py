@@ -91,6 +91,7 @@ def upsert_catalog(status: DataFrame, catalog: CatalogTarget, output: str) -> Re
     dataset_plan = DATASET_UPSERT.plan(datasets, catalog.datasets)
     resource_plan = RESOURCE_UPSERT.plan(resources, catalog.resources)
     created_resource = new_resource("public", catalog.run_date)
+    created_resource["dataset_id"] = F.col("dataset_id")
     tables = {
         "dataset_plan": dataset_plan,
         "resource_plan": resource_plan,

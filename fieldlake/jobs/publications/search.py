@@ -46,7 +46,7 @@ FIELDS = {
 # The fields that take a range: the value that is compared, and how a bound is read.
 RANGES = {
     "publication_year": (r"int(regexp_substr(publication_year, r'^[0-9]{4}\z'))", int),
-    "published": ("publication_date", date.fromisoformat),
+    "published": ("publication_date", lambda text: date.fromisoformat(text).isoformat()),
 }
 PARAMETERS = {
     field + suffix: (field, suffix)

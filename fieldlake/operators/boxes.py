@@ -25,9 +25,10 @@ def count_points_in_boxes(boxes: DataFrame, points: DataFrame, box_key: str) ->
     # ``side`` sorts a lower edge before the points on it, and an upper edge after them.
     edges = boxes.selectExpr(box_key, "ymin", "ymax", "stack(2, xmin, -1, xmax, 1) AS (x, side)")
     swept = edges.unionByName(places.withColumn("side", F.lit(0)), allowMissingColumns=True)
+    passed = sum_before(swept, [], ["x", "side", "y", box_key], F.abs("side"), "edges_before")
+    # An edge takes the number of the strip that it opens.
     strips, counts = materialize_counting(
-        sum_before(swept, [], ["x", "side", "y", box_key], F.abs("side"), "strip"),
-        edges=F.col("side") != 0,
+        passed.withColumn("strip", F.col("edges_before") + F.abs("side")), edges=F.col("side") != 0
     )
     last_shift = max(counts["edges"].bit_length() - 1, 0)
     levels = strips.selectExpr("*", f"explode(sequence(0, {last_shift}, {_DIGIT_BITS})) AS shift")

@@ -29,15 +29,21 @@ def task_file_system(qualified: str) -> tuple[fs.FileSystem, str]:
 def task_output(files: fs.FileSystem, path: str) -> Iterator[NativeFile]:
     """Write a file from inside a task, so that it appears whole even if the task runs twice."""
     # An object store shows an object only once it is complete; a file system needs a rename.
-    needs_rename = files.type_name in ("local", "hdfs")
+    if files.type_name not in ("local", "hdfs"):
+        with files.open_output_stream(path, compression=None) as stream:
+            yield stream
+        return
     folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}" if needs_rename else path
-    if needs_rename:
-        files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None) as stream:
-        yield stream
-    if needs_rename:
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    files.create_dir(folder)
+    stream = files.open_output_stream(draft, compression=None)
+    try:
+        with stream:
+            yield stream
         files.move(draft, path)
+    except BaseException:
+        files.delete_file(draft)
+        raise
 
 
 class Location:

@@ -82,7 +82,7 @@ class TableSet:
         self.sql = cache(self._sql)
 
     def _sql(self, text):
-        return self._database.execute(text).to_arrow_table().to_pylist()
+        return self._database.sql(text).to_arrow_table().to_pylist()
 
     def rows(self, name):
         return self.sql(f"FROM {name}")
