@@ -45,9 +45,16 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings that the jobs rely on to a session built elsewhere."""
     for key, value in SQL_SETTINGS.items():
         spark.conf.set(key, value)
+    # On one machine, Spark's default of 200 partitions only multiplies tasks and files.
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -56,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fieldlake-"))
     return context.getCheckpointDir()

@@ -1,8 +1,10 @@
 """Who publishes the data, and the public addresses that published records point to."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 # The day as of which the standing queries report, so that their results can be reproduced.
 # Entry points take the day as an argument.
 REPORTING_DATE = date(2025, 6, 30)
@@ -22,5 +24,11 @@ class Publisher:
     archive_server_url: str = "https://archives.example"
     map_server_url: str | None = "https://geo.example"
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Publisher":
+        """Read each field from the setting ``spark.fieldlake.{field}``, where that is set."""
+        values = (spark.conf.get(f"spark.fieldlake.{f.name}", f.default) for f in fields(cls))
+        return cls(*(value or None for value in values))
+
 
 DEFAULT_PUBLISHER = Publisher()
