@@ -7,9 +7,10 @@ TAG_PATTERN = r"^[0-9A-Fa-f]{1,15}\.[0-9A-Fa-f]{1,15}\z"
 
 
 def _decimal_tag(tag: str) -> str:
-    maker, serial = (f"conv(substring_index({tag}, '.', {end}), 16, 10)" for end in (1, -1))
-    padded = f"lpad({serial}, greatest(12, length({serial})), '0')"
-    return f"CASE WHEN {tag} RLIKE r'{TAG_PATTERN}' THEN {maker} || '.' || {padded} END"
+    # The test comes innermost, because Spark shares repeated parts only outside of a CASE.
+    valid = f"CASE WHEN {tag} RLIKE r'{TAG_PATTERN}' THEN {tag} END"
+    maker, serial = (f"conv(substring_index({valid}, '.', {end}), 16, 10)" for end in (1, -1))
+    return f"{maker} || '.' || lpad({serial}, greatest(12, length({serial})), '0')"
 
 
 def _media_type(raster_format: str) -> str:

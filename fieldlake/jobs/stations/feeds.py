@@ -42,8 +42,8 @@ def feed_rows(readings: DataFrame, feed: str) -> DataFrame:
 
 def delivered_detections(readings: DataFrame) -> DataFrame:
     """Tag, site and time of every delivery that has all three, repeats included."""
-    valid = F.col("tag").rlike(TAG_PATTERN) & F.col("detected_at").isNotNull()
-    return feed_rows(readings.where(valid), TAGS).select(*DETECTION)
+    timed = readings.where((F.col("feed") == TAGS) & F.col("detected_at").isNotNull())
+    return feed_rows(timed.where(F.col("tag").rlike(TAG_PATTERN)), TAGS).select(*DETECTION)
 
 
 def lacks_any(columns: list[str]) -> Column:

@@ -2,7 +2,7 @@
 
 Timelines are cut into slices of fixed duration that are sorted independently, so a key with a
 third of all events is spread over as many tasks as it has slices. What crosses a slice boundary
-is worked out on one summary row per slice.
+is worked out on one summary row per slice. Keys and times must not be null.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from fieldlake.functions.dates import HOUR, seconds_between, time_slice
 
 
+def _slice_of(time: str, slice_seconds: int) -> Column:
+    # For a nullable join key, Spark adds a filter to the events but not to their summary, and then
+    # reads and shuffles the input once for each.
+    return F.coalesce(time_slice(time, slice_seconds), F.lit(0))
+
+
 def with_previous(
     events: DataFrame, key: str, time: str, carry: Sequence[str], slice_seconds: int = HOUR
 ) -> DataFrame:
@@ -21,7 +27,7 @@ def with_previous(
     Events at the same time are ordered by the ``carry`` columns.
     """
     event = F.struct(time, *carry)
-    sliced = events.withColumn("_slice", time_slice(time, slice_seconds))
+    sliced = events.withColumn("_slice", _slice_of(time, slice_seconds))
     handed_over = (
         sliced.groupBy(key, "_slice")
         .agg(F.max(event).alias("_last"))
@@ -56,7 +62,7 @@ def condense_visits(
     event = F.struct(time, place)
     in_slice = Window.partitionBy(key, "_slice").orderBy(time, place)
     stretches = (
-        events.withColumn("_slice", time_slice(time, slice_seconds))
+        events.withColumn("_slice", _slice_of(time, slice_seconds))
         .withColumn("_opens", 1 - continues(F.lag(event).over(in_slice), event))
         .withColumn("_stretch", F.sum("_opens").over(in_slice))
         .groupBy(key, "_slice", "_stretch")
@@ -102,7 +108,7 @@ def as_of_join(
     values = [name for name in readings.columns if name != key]
     sliced = readings.select(
         key,
-        time_slice(reading_time, slice_seconds).alias("_slice"),
+        _slice_of(reading_time, slice_seconds).alias("_slice"),
         F.col(reading_time).alias("_time"),
         F.struct(*values).alias("_reading"),
     )
@@ -117,7 +123,7 @@ def as_of_join(
         .drop("_until")
     )
     timeline = events.withColumns(
-        {"_slice": time_slice(event_time, slice_seconds), "_time": F.col(event_time)}
+        {"_slice": _slice_of(event_time, slice_seconds), "_time": F.col(event_time)}
     ).unionByName(sliced.unionByName(handed_over), allowMissingColumns=True)
     is_event = F.col("_reading").isNull()
     so_far = (

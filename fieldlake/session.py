@@ -19,8 +19,25 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM's own case mapping gives the same results without loading ICU in every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# Settings that only take effect before a session starts. The last three save planning time: no
+# call site is recorded for each column, and generated code is compiled once for all queries.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Task counts whose defaults suit a cluster. On one machine they only multiply tasks and files.
+_TASK_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -30,12 +47,8 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session for the jobs. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    options = STARTUP_SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName(app_name).config(map=options)
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -45,9 +58,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings that the jobs rely on to a session built elsewhere."""
     for key, value in SQL_SETTINGS.items():
         spark.conf.set(key, value)
-    # On one machine, Spark's default of 200 partitions only multiplies tasks and files.
-    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    for key in _TASK_COUNTS:
+        if _is_local(spark) and spark.conf.get(key, None) is None:
+            spark.conf.set(key, spark.sparkContext.defaultParallelism)
     return spark
 
 
