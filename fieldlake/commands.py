@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import fieldlake
 from fieldlake.jobs.archives.harvest import CatalogTarget, harvest
-from fieldlake.jobs.catalog import collections, maps, records
+from fieldlake.jobs.catalog import collections, maps, records, structure
 from fieldlake.jobs.discovery.outbox import COLLECTIONS, RECORDS, reconcile_outbox
 from fieldlake.jobs.genetics import plates, sheets
 from fieldlake.jobs.gis.registration import register_layers
@@ -210,6 +210,13 @@ def catalog_maps(landing: Landing, output: str, icon: str, where: str = "true")
     maps.export_maps_document(landing["catalog_resources"], icon, output, where)
 
 
+@_command
+def catalog_schema(landing: Landing, output: str) -> None:
+    """Write the merged schema of the datasets' free-form metadata to the file --output."""
+    paths = structure.export_metadata_schema(landing["catalog_datasets"], output)
+    paths.orderBy("datasets", "json_path").show(truncate=False)
+
+
 @_command
 def outbox(landing: Landing, output: str, kind: Literal["collections", "records"]) -> None:
     """Plan the waiting hand-made documents, and apply them to a copy of the live folder."""

@@ -29,6 +29,10 @@ _UP_TO_NEXT_DECIMAL = rf'\G((?:[^"0-9-]++|{_STRING}|{_SMALL_INTEGER})*+)({_NUMBE
 
 _NODES = "array<struct<steps: array<string>, value: variant>>"
 
+# Few documents are nested deeper than the first number, and Spark reads none beyond the second.
+_USUAL_DEPTH = 12
+_PARSER_DEPTH_LIMIT = 1_000
+
 
 def _read(text: Column, schema: str, number_prefix: str | None) -> Column:
     # The parser stops after the first value. Inside a list, text after that value is an error.
@@ -64,14 +68,32 @@ def elements(value: Column | str) -> Column:
     return member(value, "$", ARRAY)
 
 
+def _unmarked(text: Column) -> Column:
+    def restore(found: Column) -> Column:
+        restored = F.regexp_replace(found, _MARKED_NUMBER, "$1")
+        return F.when(found.contains(_MARK), restored).otherwise(found)
+
+    return let(text, restore)
+
+
 def as_text(value: Column) -> Column:
     """A string's own text, null for JSON null, and compact JSON for anything else."""
-    return F.regexp_replace(value.cast("string"), _MARKED_NUMBER, "$1")
+    return _unmarked(value.cast("string"))
 
 
 def as_json(value: Column) -> Column:
     """Compact JSON with members sorted by name and non-ASCII text unescaped."""
-    return F.regexp_replace(F.to_json(value), _MARKED_NUMBER, "$1")
+    return _unmarked(F.to_json(value))
+
+
+def is_object(value: Column | str) -> Column:
+    """Whether a value is an object. Unlike :func:`members`, this copies none of its content."""
+    return member(value, "$", "struct<>").isNotNull()
+
+
+def is_list(value: Column | str) -> Column:
+    """Whether a value is a list. Unlike :func:`elements`, this copies none of its content."""
+    return member(value, "$", "array<struct<>>").isNotNull()
 
 
 def as_declared(value: Column, schema: str) -> Column:
@@ -88,19 +110,15 @@ def json_type(value: Column) -> Column:
 
     def by_spelling(text: Column) -> Column:
         return (
-            F.when(
-                text.startswith(f'"{_MARK}'),
-                F.when(text.rlike("[.eE]"), "double").otherwise("bigint"),
-            )
-            .when(text.startswith('"'), "string")
-            .when(text.startswith("{"), "object")
-            .when(text.startswith("["), "array")
+            F.when(text.isNull(), "null")
+            .when(text.startswith(_MARK), F.when(text.rlike("[.eE]"), "double").otherwise("bigint"))
+            .when(F.schema_of_variant(value) == "STRING", "string")
             .when(text.isin("true", "false"), "boolean")
-            .when(text != "null", "bigint")
-            .otherwise("null")
+            .otherwise("bigint")
         )
 
-    return let(F.to_json(value), by_spelling)
+    scalar_type = let(value.cast("string"), by_spelling)
+    return F.when(is_object(value), "object").when(is_list(value), "array").otherwise(scalar_type)
 
 
 def is_blank_or_zero(value: Column) -> Column:
@@ -134,11 +152,16 @@ def json_nodes(value: Column, enter_lists: bool, max_depth: int | None = None) -
         below = F.flatten(F.transform(deepest, children))
         return F.when(F.size(deepest) == 0, levels).otherwise(F.concat(levels, F.array(below)))
 
-    # No document is deeper than the number of brackets that it opens.
-    depth = F.lit(max_depth) if max_depth else F.regexp_count(F.to_json(value), F.lit(r"[\[{]"))
+    def deepen(levels: Column, depth: int) -> Column:
+        deeper = F.aggregate(F.array_repeat(F.lit(0), depth), levels, descend)
+        return F.when(F.size(F.element_at(levels, -1)) == 0, levels).otherwise(deeper)
+
     root = F.array(F.array(F.struct(F.array(), value))).cast(f"array<{_NODES}>")
-    nodes = F.flatten(F.aggregate(F.array_repeat(F.lit(0), depth), root, descend))
-    return F.filter(nodes, lambda _, position: position > 0)
+    if max_depth:
+        levels = deepen(root, max_depth)
+    else:
+        levels = let(deepen(root, _USUAL_DEPTH), lambda found: deepen(found, _PARSER_DEPTH_LIMIT))
+    return F.filter(F.flatten(levels), lambda _, position: position > 0)
 
 
 def to_document(value: Column) -> Column:

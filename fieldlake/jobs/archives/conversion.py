@@ -1,24 +1,31 @@
-"""From occurrence archives to tables with geometry."""
+"""Opening the announced archives, and deciding which of them can become tables with geometry."""
 
-import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.geometry import BOUNDS, from_wkt, point_wkb
-from fieldlake.functions.text import blank_to_null, to_number
-from fieldlake.jobs.archives.unpacking import CORE, archive_summaries, member_rows, unpack
-from fieldlake.operators.columns import collect_columns, distinct_names
+from fieldlake.functions.geometry import BOUNDS, from_wkt
+from fieldlake.functions.text import to_number
+from fieldlake.jobs.archives.unpacking import (
+    CORE,
+    archive_summaries,
+    header_position,
+    line_blocks,
+    member_rows,
+    picked_cell,
+    unpack,
+)
 from fieldlake.operators.keyed import skew_join
 from fieldlake.session import materialize
-from fieldlake.sinks.partitioned import FolderTable
 from fieldlake.sources.folders import files_like
 
-WGS84 = 4326
+# The Darwin Core terms that place and name an occurrence.
 LONGITUDE, LATITUDE, FOOTPRINT = "decimalLongitude", "decimalLatitude", "footprintWKT"
 SCIENTIFIC_NAME = "scientificName"
 
+_ARCHIVE_PATH = """if(dwca_url <> '' AND version <> '',
+                      'archives/' || dataset_id || '-v' || version || '.zip', NULL)"""
 _FAILURE = f"""coalesce(
     error,
     if(array_contains(members[0].header, '{LONGITUDE}')
@@ -37,51 +44,50 @@ class Conversion:
     """The opened archives of some datasets. The three tables are linked by the archive's ``path``.
 
     ``datasets`` gives each dataset's ``data_status`` (``no_archive``, ``missing``, ``failed`` or
-    ``converted``), the reason of a ``failure`` and the archive's ``members``. ``core`` holds the
-    core lines of the converted ones, and ``extensions`` all extension lines that have a key.
+    ``converted``), the reason of a ``failure`` and the archive's ``members``. ``blocks`` holds the
+    lines of all opened archives, and ``places`` the key, name and bounds of their core lines.
     """
 
     datasets: DataFrame
-    core: DataFrame
-    extensions: DataFrame
+    blocks: DataFrame
+    places: DataFrame
 
+    @property
+    def converted(self) -> DataFrame:
+        """The datasets whose archive is sound."""
+        return self.datasets.where("data_status = 'converted'")
 
-def _cell(cells: Column, header: Column, name: str) -> Column:
-    """The cell under a header name, null if it is empty or the member has no such column."""
-    return blank_to_null(F.get(cells, F.array_position(header, name).cast("int") - 1))
+    def of_converted(self, rows: DataFrame) -> DataFrame:
+        """The rows of sound archives, with their ``dataset_id`` and number of ``extensions``."""
+        known = self.converted.selectExpr("path", "dataset_id", "size(members) - 1 AS extensions")
+        return skew_join(rows, known, ["path"])
 
 
-def _core_lines(unpacked: DataFrame) -> DataFrame:
-    """Core lines with their ``footprint`` or point, its bounds, and whether those are readable."""
-    texts = {
-        name: _cell(F.col("cells"), F.col("header"), name)
-        for name in (LONGITUDE, LATITUDE, FOOTPRINT, SCIENTIFIC_NAME)
-    }
+def _places(blocks: DataFrame) -> DataFrame:
+    """The bounds of every core line's footprint or point, and whether those are unreadable."""
+    terms = (LONGITUDE, LATITUDE, FOOTPRINT, SCIENTIFIC_NAME)
     values = {
         "x": to_number(F.col(LONGITUDE)),
         "y": to_number(F.col(LATITUDE)),
         "shape": from_wkt(F.col(FOOTPRINT)),
     }
     unreadable = " OR ".join(
-        f"{text} IS NOT NULL AND {value} IS NULL" for text, value in zip(texts, values)
+        f"{text} IS NOT NULL AND {value} IS NULL" for text, value in zip(terms, values)
     )
     bounds = [
         f"if(shape IS NULL AND x + y IS NOT NULL, {name[0]}, shape.{name}) AS {name}"
         for name in BOUNDS
     ]
+    core = blocks.where(F.col("member_no") == CORE)
     return (
-        member_rows(unpacked.where(F.col("source.member_no") == CORE))
-        .withColumns(texts)
+        member_rows(core, F.array(*map(header_position, terms)))
+        .withColumns({term: picked_cell(number) for number, term in enumerate(terms)})
         .withColumns(values)
         .selectExpr(
             "path",
             "row_no AS core_row",
             "key",
-            "cells",
             f"{SCIENTIFIC_NAME} AS scientific_name",
-            "x",
-            "y",
-            "shape.wkb AS footprint",
             *bounds,
             f"{unreadable} AS is_bad",
         )
@@ -90,12 +96,12 @@ def _core_lines(unpacked: DataFrame) -> DataFrame:
 
 def convert_archives(datasets: DataFrame, files: DataFrame) -> Conversion:
     """Open the announced version of each dataset's archive, once; no dataset affects another."""
-    path = "if(dwca_url <> '' AND version <> '', 'archives/' || dataset_id || '-v' || version || '.zip', NULL)"
-    wanted = materialize(datasets.withColumn("path", F.expr(path)))
+    wanted = materialize(datasets.withColumn("path", F.expr(_ARCHIVE_PATH)))
     archives = files_like(files, "archives/*.zip").join(wanted, "path", "left_semi")
     unpacked = materialize(unpack(archives))
-    core = materialize(_core_lines(unpacked))
-    bad_rows = core.where("is_bad").groupBy("path").agg(F.min("core_row").alias("first_bad_row"))
+    blocks = line_blocks(unpacked)
+    places = materialize(_places(blocks))
+    bad_rows = places.where("is_bad").groupBy("path").agg(F.min("core_row").alias("first_bad_row"))
     opened = archive_summaries(unpacked).join(bad_rows, "path", "left")
     statuses = materialize(
         skew_join(wanted, opened, ["path"], "left")
@@ -103,13 +109,7 @@ def convert_archives(datasets: DataFrame, files: DataFrame) -> Conversion:
         .withColumn("data_status", F.expr(_STATUS))
         .drop("error", "first_bad_row")
     )
-    converted = statuses.where("data_status = 'converted'").select("path", "dataset_id", "members")
-    extensions = member_rows(unpacked.where(F.col("source.member_no") != CORE))
-    return Conversion(
-        statuses,
-        skew_join(core.drop("is_bad"), converted, ["path"]),
-        extensions.where("key IS NOT NULL").drop("header"),
-    )
+    return Conversion(statuses, blocks, places)
 
 
 def occurrences(conversion: Conversion) -> DataFrame:
@@ -118,14 +118,16 @@ def occurrences(conversion: Conversion) -> DataFrame:
     Extension lines are counted per key, so repeated keys are never multiplied out.
     """
     matches = (
-        conversion.extensions.groupBy("path", "key", "member_no")
+        member_rows(conversion.blocks.where(F.col("member_no") != CORE))
+        .where("key IS NOT NULL")
+        .groupBy("path", "key", "member_no")
         .count()
         .groupBy("path", "key")
         .agg(F.collect_list("count").alias("matches"))
     )
     return (
-        skew_join(conversion.core, matches, ["path", "key"], "left")
-        .where("coalesce(array_size(matches), 0) = size(members) - 1")
+        skew_join(conversion.of_converted(conversion.places), matches, ["path", "key"], "left")
+        .where("coalesce(array_size(matches), 0) = extensions")
         .selectExpr(
             "dataset_id",
             "core_row",
@@ -134,67 +136,3 @@ def occurrences(conversion: Conversion) -> DataFrame:
             "coalesce(aggregate(matches, 1L, (rows, n) -> rows * n), 1L) AS joined_rows",
         )
     )
-
-
-def _member_columns(datasets: DataFrame, taken: list[str]) -> tuple[list[Column], int]:
-    """A column for each header name of the converted archives, and their most extensions.
-
-    Core columns keep their names, and those of an extension are called ``{file stem}__{name}``.
-    """
-    names = (
-        datasets.where("data_status = 'converted'")
-        .selectExpr("inline(members)")
-        .selectExpr("member_no", f"if(member_no = {CORE}, '', member) AS file", "posexplode(header)")
-        .groupBy("file", F.col("col").alias("name"))
-        .agg(F.min("pos").alias("position"), F.max("member_no").alias("member_no"))
-    )
-    found = sorted(collect_columns(names), key=lambda row: (row.file, row.position, row.name))
-
-    def label(file: str, name: str) -> str:
-        stem = posixpath.splitext(posixpath.basename(file))[0]
-        return f"{stem}__{name}" if file else name or "unnamed"
-
-    def value(file: str, name: str) -> Column:
-        number = F.array_position("members.member", file).cast("int") - 1 if file else F.lit(CORE)
-        return _cell(F.get("lines", number)["cells"], F.get("members", number)["header"], name)
-
-    labels = distinct_names((label(row.file, row.name) for row in found), taken)
-    columns = [value(row.file, row.name).alias(name) for row, name in zip(found, labels)]
-    return columns, max((row.member_no for row in found), default=CORE)
-
-
-def geometry_table(conversion: Conversion) -> DataFrame:
-    """Each core line joined to every combination of its extension lines, with WKB ``geom``.
-
-    A core line that some extension does not match is left out. The geometry is the footprint if
-    there is one, and otherwise the point. All datasets share the columns; each fills its own.
-    """
-    own_columns = {
-        "dataset_id": F.col("dataset_id"),
-        "core_row": F.col("core_row"),
-        "extension_rows": F.expr("array_join(slice(lines.row_no, 2, size(lines)), ',')"),
-        "fid": F.col("key"),
-        "geom": F.coalesce("footprint", point_wkb(F.col("x"), F.col("y"))),
-        "srid": F.lit(WGS84),
-    }
-    member_columns, most_extensions = _member_columns(conversion.datasets, list(own_columns))
-    joined = conversion.core.withColumn("lines", F.expr("array(struct(core_row AS row_no, cells))"))
-    for number in range(CORE + 1, most_extensions + 1):
-        extension = conversion.extensions.where(F.col("member_no") == number)
-        lines = extension.selectExpr("path", "key", "struct(row_no, cells) AS line")
-        joined = (
-            skew_join(joined, lines, ["path", "key"], "left")
-            .where(f"line IS NOT NULL OR size(members) <= {number}")
-            .withColumn("lines", F.expr("if(line IS NULL, lines, array_append(lines, line))"))
-            .drop("line")
-        )
-    return joined.select(*(value.alias(name) for name, value in own_columns.items()), *member_columns)
-
-
-def write_geometry_tables(conversion: Conversion, output: str) -> FolderTable:
-    """Replace the ``dataset_id=`` folder of every converted dataset; all other folders stay."""
-    rows = materialize(geometry_table(conversion))
-    table = FolderTable(rows.sparkSession, output, rows.schema, ["dataset_id"])
-    converted = conversion.datasets.where("data_status = 'converted'")
-    table.replace_groups(rows, converted.select("dataset_id"))
-    return table

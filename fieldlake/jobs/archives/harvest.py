@@ -7,12 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.jobs.archives.conversion import (
-    Conversion,
-    convert_archives,
-    occurrences,
-    write_geometry_tables,
-)
+from fieldlake.jobs.archives.conversion import Conversion, convert_archives, occurrences
 from fieldlake.jobs.archives.feeds import latest_entries, read_feed_items
 from fieldlake.jobs.archives.metadata import (
     publish_archive_collections,
@@ -20,6 +15,7 @@ from fieldlake.jobs.archives.metadata import (
     read_metadata,
     stored_url,
 )
+from fieldlake.jobs.archives.tables import write_geometry_tables
 from fieldlake.jobs.catalog.entries import DATASET_UPSERT, new_dataset, new_resource
 from fieldlake.plans.upserts import Upsert
 from fieldlake.session import concurrently, materialize

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.jobs.archives import conversion, feeds, metadata, occurrences
 from fieldlake.jobs.archives.harvest import CatalogTarget, harvest, harvest_status, upsert_catalog
+from fieldlake.jobs.archives.tables import write_geometry_tables
 from fieldlake.jobs.archives.unpacking import describe_archives
 from fieldlake.operators.columns import text_column
 from fieldlake.session import materialize, materialize_counting, scratch_folder
@@ -72,7 +73,7 @@ def archive_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the geometry tables, and return their keys, names and geometries as read back."""
     output = scratch_folder(spark, "occurrences")
-    written = conversion.write_geometry_tables(_conversion(_files(spark, data_dir)), output).read()
+    written = write_geometry_tables(_conversion(_files(spark, data_dir)), output).read()
     return written.select(
         "dataset_id",
         "core_row",

@@ -16,7 +16,7 @@ from itertools import batched
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,7 +25,7 @@ from fieldlake.functions.delimited import split_cells
 from fieldlake.functions.evaluation import compute_once
 from fieldlake.functions.text import blank_to_null
 from fieldlake.functions.xml_documents import element_text, parse_xml
-from fieldlake.sinks.layout import task_count
+from fieldlake.session import task_count
 
 CORE = 0
 LINES_PER_BLOCK = 2_000
@@ -41,8 +41,15 @@ _UNPACKED = f"""
     path string, source {_MEMBER}, first_row bigint, lines array<string>,
     members array<{_MEMBER}>, error string"""
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, lzma.LZMAError, csv.Error,
-    EOFError, LookupError, OSError, RuntimeError, ValueError,
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    csv.Error,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
 )
 
 
@@ -78,7 +85,8 @@ def _lines(archive: zipfile.ZipFile, member: dict) -> Iterator[str]:
 
 
 def _header(line: str, member: dict) -> list[str]:
-    line, delimiter, quote = line.removeprefix("\N{BYTE ORDER MARK}"), member["delimiter"], member["quote"]
+    line = line.removeprefix("\N{BYTE ORDER MARK}")
+    delimiter, quote = member["delimiter"], member["quote"]
     if quote and len(delimiter) == 1:
         names = next(csv.reader([line], delimiter=delimiter, quotechar=quote))
     else:
@@ -133,22 +141,37 @@ def archive_summaries(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("source IS NULL").select("path", "members", "error")
 
 
-def member_rows(unpacked: DataFrame) -> DataFrame:
-    """One row per data line: ``member_no``, ``header``, ``row_no`` from 1, ``cells`` and ``key``.
+def line_blocks(unpacked: DataFrame) -> DataFrame:
+    """The blocks, each with the description of its member.
 
-    An archive that later proved unreadable may have given rows too.
+    An archive that later proved unreadable may have given blocks too.
     """
-    lines = (
-        unpacked.where("source IS NOT NULL")
-        .select("path", "source.*", "first_row", "lines")
-        .repartition(task_count(unpacked), "path", "member_no", "first_row")
-        .selectExpr("*", "posexplode(lines) AS (index, line)")
-    )
+    return unpacked.where("source IS NOT NULL").select("path", "source.*", "first_row", "lines")
+
+
+def header_position(name: Column | str) -> Column:
+    """Where a block's lines hold the cell under a header name, from 0; -1 if they do not."""
+    return F.array_position("header", name).cast("int") - 1
+
+
+def picked_cell(number: int) -> Column:
+    """In :func:`member_rows`, the cell at one of the ``positions``; null if empty or absent."""
+    return blank_to_null(F.get("cells", F.get("positions", number)))
+
+
+def member_rows(blocks: DataFrame, positions: Column | None = None) -> DataFrame:
+    """One row per data line, with its block's columns, ``row_no`` from 1, ``cells`` and ``key``.
+
+    ``positions`` lists the cells that :func:`picked_cell` reads. It is evaluated once per block,
+    so a line never has to search its header.
+    """
+    dealt_out = blocks.repartition(task_count(blocks), "path", "member_no", "first_row")
+    if positions is not None:
+        dealt_out = dealt_out.withColumn("positions", positions)
+    lines = dealt_out.selectExpr("*", "posexplode(lines) AS (index, line)")
     cells = split_cells(F.col("line"), F.col("delimiter"), F.col("quote"))
     return compute_once(lines, cells=cells).select(
-        "path",
-        "member_no",
-        "header",
+        *dealt_out.drop("lines").columns,
         F.expr("first_row + index AS row_no"),
         "cells",
         blank_to_null(F.get("cells", "key_index")).alias("key"),

@@ -6,7 +6,7 @@ from fieldlake.jobs.catalog import collections, maps, resources
 from fieldlake.jobs.catalog.contacts import contact_table
 from fieldlake.jobs.catalog.datasets import keyword_table
 from fieldlake.jobs.catalog.records import publish_metadata_records
-from fieldlake.operators.json_structure import path_statistics
+from fieldlake.jobs.catalog.structure import export_metadata_schema
 from fieldlake.session import scratch_folder
 from fieldlake.settings import DEFAULT_PUBLISHER
 from fieldlake.sources.tables import read_table, read_tables
@@ -46,12 +46,9 @@ def dataset_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metadata_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every path in the datasets' free-form metadata, with its type and frequency.
-
-    ``fieldlake.operators.json_structure.merged_schema`` gives the same structure as a schema.
-    """
-    statistics = path_statistics(read_table(spark, data_dir, "catalog_datasets"), "metadata")
-    return statistics.withColumnRenamed("documents", "datasets")
+    """Store the merged schema of the datasets' metadata, and return every path that it covers."""
+    path = f"{scratch_folder(spark, 'metadata-schema')}/schema.json"
+    return export_metadata_schema(read_table(spark, data_dir, "catalog_datasets"), path)
 
 
 def metadata_records_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,11 @@ BASE_CODES = {"A": 1, "C": 2, "G": 3, "T": 4}
 NO_CALL = 0
 
 
+def base_code(text: Column) -> Column:
+    """A base's code, and 0 for any other text. It is far cheaper than :func:`allele_code`."""
+    return F.find_in_set(text, F.lit(",".join(BASE_CODES)))
+
+
 def allele_code(text: Column, no_call: Sequence[str] = ()) -> Column:
     """A base's code, 0 for a ``no_call`` spelling, a whole number as it is, and otherwise null."""
     number = F.when(text.rlike(r"^ *[+-]?[0-9]+ *\z"), text.try_cast("int"))

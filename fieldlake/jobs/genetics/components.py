@@ -8,11 +8,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.arrays import constant
-from fieldlake.functions.evaluation import compute_once
 from fieldlake.jobs.genetics.alleles import is_base
 from fieldlake.jobs.genetics.sheets import SAMPLE
 from fieldlake.operators.columns import collect_columns
@@ -22,38 +21,44 @@ from fieldlake.session import materialize
 MAX_GENES = 4096
 
 
-def _gene_means(fish: DataFrame) -> list[dict]:
+def _gene_means(fish: DataFrame) -> pa.Table:
     """For each called gene, its counted (least) allele and the mean copies of it per call."""
+    mean = F.expr("2 * min_by(count, allele) / sum(count) AS mean")
     means = (
         fish.select(F.inline("calls"))
         .selectExpr("gene", "explode(array(allele1, allele2)) AS allele")
         .groupBy("gene", "allele")
         .count()
         .groupBy("gene")
-        .agg(F.min("allele").alias("allele"), F.expr("2 * min_by(count, allele) / sum(count) AS mean"))
+        .agg(F.min("allele").alias("allele"), mean)
     )
-    return [row.asDict() for row in sorted(collect_columns(means, MAX_GENES))]
+    rows = [row.asDict() for row in sorted(collect_columns(means, MAX_GENES))]
+    schema = pa.schema({"gene": pa.string(), "allele": pa.int32(), "mean": pa.float64()})
+    return pa.Table.from_pylist(rows, schema)
 
 
-def _centered_values(fish: DataFrame, means: list[dict]) -> DataFrame:
-    """Add ``values``: per gene, the copies of the counted allele less their mean; 0 if uncalled."""
-    copies = " + ".join(f"int(by_gene[g.gene].allele{n} = g.allele)" for n in (1, 2))
-    return (
-        compute_once(fish, by_gene=F.map_from_arrays("calls.gene", "calls"))
-        .withColumn("genes", constant(means, "array<struct<gene: string, allele: int, mean: double>>"))
-        .withColumn("values", F.expr(f"transform(genes, g -> coalesce({copies} - g.mean, 0D))"))
-    )
+def _centered_values(calls: pa.Array, means: pa.Table) -> np.ndarray:
+    """Fish by genes: the copies of the counted allele less their mean, and 0 without a call."""
+    genes, first, second = calls.flatten().flatten()
+    rows = np.repeat(np.arange(len(calls)), calls.value_lengths())
+    columns = pc.index_in(genes, means["gene"]).to_numpy()
+    counted, mean = (means[name].to_numpy()[columns] for name in ("allele", "mean"))
+    values = np.zeros((len(calls), len(means)))
+    values[rows, columns] = sum(allele.to_numpy() == counted for allele in (first, second)) - mean
+    return values
+
 
+def _cross_products(fish: DataFrame, means: pa.Table) -> np.ndarray:
+    genes = len(means)
 
-def _cross_products(centered: DataFrame, genes: int) -> np.ndarray:
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((genes, genes))
         for batch in batches:
-            values = batch["values"].flatten().to_numpy().reshape(len(batch), genes)
+            values = _centered_values(batch["calls"], means)
             total += values.T @ values
         yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
 
-    partial_sums = centered.select("values").mapInArrow(partial_sum, "cell bigint, product double")
+    partial_sums = fish.select("calls").mapInArrow(partial_sum, "cell bigint, product double")
     cells = partial_sums.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
     matrix = np.zeros(genes * genes)
     matrix[cells["cell"].to_numpy()] = cells["product"].to_numpy()
@@ -73,14 +78,13 @@ def principal_components(samples: DataFrame, count: int = 2) -> DataFrame:
     calls = F.filter("genotypes", lambda item: is_base(item["allele1"]) & is_base(item["allele2"]))
     fish = materialize(samples.select(*SAMPLE, "pop_id", calls.alias("calls")))
     means = _gene_means(fish)
-    centered = _centered_values(fish, means)
-    axes = _principal_axes(_cross_products(centered, len(means)), count)
-    scores = [
-        F.aggregate(
-            F.zip_with("values", constant(axis.tolist(), "array<double>"), lambda v, a: v * a),
-            F.lit(0.0),
-            lambda total, term: total + term,
-        ).alias(f"pc{number}")
-        for number, axis in enumerate(axes, start=1)
-    ]
-    return centered.select(*SAMPLE, "pop_id", *scores)
+    axes = _principal_axes(_cross_products(fish, means), count)
+    names = [f"pc{number}" for number in range(1, count + 1)]
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def scores(batch: pa.Array) -> pa.Array:
+        values = _centered_values(batch, means)
+        # Unlike a matrix product, a sum along each row rounds equal fish alike.
+        return pa.StructArray.from_arrays([(values * axis).sum(axis=1) for axis in axes], names)
+
+    return fish.withColumn("scores", scores("calls")).select(*SAMPLE, "pop_id", "scores.*")

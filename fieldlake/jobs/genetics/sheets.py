@@ -12,10 +12,9 @@ from fieldlake.functions.delimited import split_lines
 from fieldlake.functions.evaluation import compute_once, let
 from fieldlake.functions.json_values import record
 from fieldlake.functions.text import blank_to_null, concat
-from fieldlake.jobs.genetics.alleles import allele_code
+from fieldlake.jobs.genetics.alleles import allele_code, base_code
 from fieldlake.operators.columns import collect_columns, column, distinct_names
-from fieldlake.session import materialize
-from fieldlake.sinks.layout import task_count
+from fieldlake.session import materialize, task_count
 from fieldlake.sinks.releases import Release, publish
 
 # The laboratory's headers for what identifies a fish, and the columns that they become.
@@ -28,6 +27,7 @@ ID_HEADERS = {
 }
 NO_CALL_CELLS = ("-", "N")
 FIRST_ALLELE_COLUMN = 6
+LINES_PER_BLOCK = 32
 
 SAMPLE = ["path", "row_number"]
 SAMPLE_COLUMNS = [*SAMPLE, *ID_HEADERS.values()]
@@ -113,41 +113,54 @@ def _gene_layout(names: Column) -> Column:
     return let(F.sort_array(F.array_compact(F.transform(names, gene_column))), by_gene)
 
 
+def _coded_gene(gene: Column) -> Column:
+    """A line's ``(gene, allele1, allele2)`` for one entry of the layout; null without a cell."""
+
+    def from_filled(filled: Column) -> Column:
+        first, last = (allele_code(F.element_at(filled, end), NO_CALL_CELLS) for end in (1, -1))
+        return F.when(F.size(filled) > 0, record(gene=gene["gene"], allele1=first, allele2=last))
+
+    texts = F.transform(gene["positions"], lambda position: F.get("cells", position))
+    any_cells = let(F.filter(texts, lambda text: text != ""), from_filled)
+    # Nearly every gene has a base in both outer cells, and then needs no search for filled ones.
+    outer = (F.get("cells", F.element_at(gene["positions"], end)) for end in (1, -1))
+    first, last = map(base_code, outer)
+    two_bases = record(gene=gene["gene"], allele1=first, allele2=last)
+    return F.when(first * last > 0, two_bases).otherwise(any_cells)
+
+
+def _split_lines_evenly(sheets: DataFrame) -> DataFrame:
+    """One row of ``cells`` per line. Blocks are dealt out first, so a huge sheet is shared work."""
+    starts = f"explode(sequence(1, greatest(size(lines), 1), {LINES_PER_BLOCK})) AS start"
+    return (
+        sheets.selectExpr("*", starts)
+        .withColumn("lines", F.slice("lines", F.col("start"), LINES_PER_BLOCK))
+        .repartition(task_count(sheets), "path", "start")
+        .selectExpr("*", "posexplode(lines) AS (index, line)")
+        .selectExpr("*", "bigint(start + index) AS row_number", r"split(line, '\t') AS cells")
+    )
+
+
 def sheet_samples(sheets: DataFrame) -> DataFrame:
     """One row per line that has an allele cell: its ids and its list of coded ``genotypes``.
 
     A gene's alleles are its first and last filled cell, so a lone cell gives both.
     """
-    cells = F.col("cells")
-
-    def coded(gene: Column) -> Column:
-        def from_filled(filled: Column) -> Column:
-            first, last = (allele_code(F.element_at(filled, end), NO_CALL_CELLS) for end in (1, -1))
-            return F.when(F.size(filled) > 0, record(gene=gene["gene"], allele1=first, allele2=last))
-
-        texts = F.transform(gene["positions"], lambda position: F.get(cells, position))
-        return let(F.filter(texts, lambda text: text != ""), from_filled)
-
     id_positions = [F.array_position("names", header).cast("int") - 1 for header in ID_HEADERS]
     laid_out = compute_once(
         sheets.where("rejection IS NULL"),
         layout=_gene_layout(F.col("names")),
         id_positions=F.array(*id_positions),
     )
-    # Lines are dealt out before they are split, so that one huge sheet is not one task's work.
-    lines = (
-        laid_out.selectExpr("path", "layout", "id_positions", "posexplode(lines) AS (index, line)")
-        .repartition(task_count(sheets), "path", "index")
-        .withColumn("cells", F.split("line", "\t"))
-    )
+    genotypes = F.array_compact(F.transform("layout", _coded_gene))
     ids = [
-        blank_to_null(F.get(cells, F.col("id_positions")[number])).alias(name)
+        blank_to_null(F.get("cells", F.col("id_positions")[number])).alias(name)
         for number, name in enumerate(ID_HEADERS.values())
     ]
     return (
-        compute_once(lines, genotypes=F.array_compact(F.transform("layout", coded)))
+        compute_once(_split_lines_evenly(laid_out), genotypes=genotypes)
         .where("size(genotypes) > 0")
-        .select("path", F.expr("index + 1L AS row_number"), *ids, "genotypes")
+        .select(*SAMPLE, *ids, "genotypes")
     )
 
 

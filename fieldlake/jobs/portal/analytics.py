@@ -32,11 +32,12 @@ RESULT_SCHEMA = "struct<dimensions: array<string>, metrics: array<variant>>"
 def read_results(pages: DataFrame) -> DataFrame:
     """Every listed result, ``accepted`` if it has exactly one dimension value and all metrics."""
     shape = f"size(record.dimensions) = 1 AND size(record.metrics) = {len(METRICS)}"
-    return page_records(pages, "$.results", RESULT_SCHEMA).withColumns(
-        {
-            "dimension": lookup(DIMENSIONS, F.col("segment")),
-            "accepted": F.expr(f"coalesce({shape}, false)"),
-        }
+    # A page of another report still supersedes earlier responses, so it is left out only here.
+    return (
+        page_records(pages, "$.results", RESULT_SCHEMA)
+        .withColumn("dimension", lookup(DIMENSIONS, F.col("segment")))
+        .where("dimension IS NOT NULL")
+        .withColumn("accepted", F.expr(f"coalesce({shape}, false)"))
     )
 
 
@@ -57,7 +58,7 @@ def current_metrics(results: DataFrame) -> DataFrame:
 
 def sync_analytics(api_pages: DataFrame, output: str) -> Release:
     """Replace the daily ``timeseries`` and the ``breakdown`` by the other dimensions."""
-    pages = of_endpoints(api_pages, "analytics").where(F.col("segment").isin(*DIMENSIONS))
+    pages = of_endpoints(api_pages, "analytics")
     results = materialize(read_results(pages))
     is_daily = F.col("dimension") == "date"
     rejected = results.where("NOT accepted").select(

@@ -76,19 +76,17 @@ def traffic_breakdown(events: DataFrame) -> DataFrame:
             F.min("first_hit").over(whole_visit), F.max("last_hit").over(whole_visit)
         ).alias("seconds"),
     )
-    values = (
-        hits.withColumns(
-            {
-                "page": read_json(F.col("props"), "struct<k: string>", exact_numbers=True)["k"],
-                "hour": F.date_format("ts", "HH"),
-                "is_view": F.col("event_type") == "view",
-            }
-        )
-        .unpivot(["user_id", "period", "is_view"], ["event_type", "page", "hour"], "dimension", "value")
-        .fillna({"value": NO_VALUE})
-    )
+    dimensions = {
+        "event_type": F.col("event_type"),
+        "page": read_json(F.col("props"), "struct<k: string>", exact_numbers=True)["k"],
+        "hour": F.date_format("ts", "HH"),
+    }
+    described = hits.withColumns(dimensions | {"is_view": F.col("event_type") == "view"})
+    kept = ["user_id", "visit", "visit_hits", "seconds", "is_view"]
     visits = (
-        skew_join(values, visit_of_period, ["user_id", "period"])
+        skew_join(described, visit_of_period, ["user_id", "period"])
+        .unpivot(kept, list(dimensions), "dimension", "value")
+        .fillna({"value": NO_VALUE})
         .groupBy("dimension", "value", "user_id", "visit", "visit_hits", "seconds")
         .agg(F.count_if("is_view").alias("pageviews"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.arrays import length, or_empty
+from fieldlake.functions.evaluation import compute_once
 from fieldlake.functions.json_values import ARRAY, as_text, member, read_json
 from fieldlake.operators.columns import text_column
 from fieldlake.operators.keyed import keep_last
@@ -14,6 +15,7 @@ from fieldlake.operators.shredding import (
     LIST_INDEX,
     PARENT_ID,
     ROW_ID,
+    cell_text,
     shred_records,
     table_cells,
     typed_tables,
@@ -33,25 +35,36 @@ KEY_MEMBERS = {
     "funding_sources": "identifier",
 }
 REFERENCE_LISTS = ("persons", "projects", "categories", "funding_sources")
+REJECTED = "rejected_hits"
 
 
-def _load(pages: DataFrame, name: str, folder: str) -> Release:
-    """Replace the tables of one endpoint by the last occurrence of each of its records."""
+def _current_records(pages: DataFrame, name: str) -> DataFrame:
+    """The last occurrence of each record. A hit without a key becomes a record of the rejected."""
     key_member = KEY_MEMBERS[name]
     by_place = F.concat_ws(":", *LANDING_ORDER)
     key = as_text(member("record", f"$.{key_member}")) if key_member else by_place
-    hits = page_records(pages, "$.hits", exact_numbers=True).select(
-        F.lit(name).alias("table_name"), key.alias("record_key"), "record", *LANDING_ORDER
+    is_keyless = F.col("key").isNull()
+    report = F.to_variant_object(F.struct(*LANDING_ORDER, as_text(F.col("record")).alias("record")))
+    hits = compute_once(page_records(pages, "$.hits", exact_numbers=True), key=key).select(
+        F.when(is_keyless, REJECTED).otherwise(name).alias("table_name"),
+        F.coalesce("key", by_place).alias("record_key"),
+        F.when(is_keyless, report).otherwise(F.col("record")).alias("record"),
+        *LANDING_ORDER,
     )
-    current = keep_last(hits.where("record_key IS NOT NULL"), ["record_key"], LANDING_ORDER)
-    tables = typed_tables(materialize(shred_records(current)), [name], decimals_as_text=True)
-    reports = {
-        "rejected_hits": hits.where("record_key IS NULL").select(
-            *LANDING_ORDER, as_text(F.col("record")).alias("record")
-        ),
-        "page_problems": page_problems(pages),
-    }
-    return publish(folder, tables | reports)
+    return keep_last(hits, ["record_key", "table_name"], LANDING_ORDER)
+
+
+def _load(pages: DataFrame, name: str, folder: str) -> Release:
+    """Replace the tables of one endpoint, with what was left out of them."""
+    rows = materialize(shred_records(_current_records(pages, name)))
+    is_rejected = F.col("table_name") == REJECTED
+    tables = typed_tables(rows.where(~is_rejected), [name], decimals_as_text=True)
+    rejected = rows.where(is_rejected).select(
+        cell_text("page_id").cast("bigint").alias("page_id"),
+        cell_text("position").cast("int").alias("position"),
+        cell_text("record").alias("record"),
+    )
+    return publish(folder, tables | {REJECTED: rejected, "page_problems": page_problems(pages)})
 
 
 def sync_publications(api_pages: DataFrame, current_year: int, output: str) -> Release:

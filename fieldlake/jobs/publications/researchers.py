@@ -13,8 +13,7 @@ from fieldlake.jobs.publications.authors import CONTRIBUTORS
 from fieldlake.jobs.publications.enrichment import with_channel, with_dates
 from fieldlake.jobs.publications.filtering import published_by
 from fieldlake.operators.keyed import keep_first, skew_join
-from fieldlake.session import materialize, materialize_counting
-from fieldlake.sinks.layout import task_count
+from fieldlake.session import materialize, materialize_counting, task_count
 from fieldlake.sinks.releases import Release, mark_successful_run, publish
 
 log = logging.getLogger(__name__)

@@ -2,72 +2,66 @@
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldlake.functions.evaluation import compute_once
-from fieldlake.functions.json_values import json_nodes, json_type, members, parse_json, record
+from fieldlake.functions.json_values import is_object, json_nodes, json_type, parse_json, record
 from fieldlake.functions.text import concat
 from fieldlake.operators.columns import collect_columns
 
 _MERGED_TYPE = """CASE WHEN size(types) = 0 THEN 'null'
                        WHEN size(types) = 1 THEN types[0]
                        WHEN sort_array(types) = array('bigint', 'double') THEN 'double'
-                       ELSE 'mixed' END AS data_type"""
-_TYPES_SEEN = "collect_set(nullif(type, 'null')) AS types"
+                       ELSE 'mixed' END"""
 _SCALAR_TYPES = {"boolean": T.BooleanType(), "bigint": T.LongType(), "double": T.DoubleType()}
 
 
-def _with_nodes(documents: DataFrame, column: str) -> DataFrame:
-    """For each document that is an object, the list of its values' ``(steps, json_path, type)``."""
+def _describe(node: Column) -> Column:
+    names = F.transform(node["steps"], lambda step: concat(".", step))
+    path = concat("$", F.array_join(names, "", null_replacement="[]"))
+    return record(json_path=path, steps=node["steps"], type=json_type(node["value"]))
 
-    def describe(node):
-        names = F.transform(node["steps"], lambda step: concat(".", step))
-        path = concat("$", F.array_join(names, "", null_replacement="[]"))
-        return record(steps=node["steps"], json_path=path, type=json_type(node["value"]))
-
-    parsed = compute_once(documents, _root=parse_json(F.col(column), exact_numbers=True))
-    nodes = F.transform(json_nodes(F.col("_root"), enter_lists=True), describe)
-    return compute_once(parsed.where(members("_root").isNotNull()), nodes=nodes).select("nodes")
 
+def count_paths(documents: DataFrame, column: str) -> DataFrame:
+    """How often each ``json_path``, reached by ``steps``, holds a value of each ``type``.
 
-def path_statistics(documents: DataFrame, column: str) -> DataFrame:
-    """One row per path, such as ``$.subjects[].lang``, with its type and how often it occurs.
-
-    Each document names its distinct paths itself, so one map-side aggregate gives all counts and
-    the shuffle is no larger than the schema.
+    A further row per path, without steps and type, counts the documents that have it. Each
+    document names its distinct paths itself, so the shuffle is no larger than the schema.
     """
-    nodes = F.col("nodes")
-    values = F.transform(nodes, lambda node: node.dropFields("steps"))
+    parsed = compute_once(documents, _root=parse_json(F.col(column), exact_numbers=True))
+    nodes = F.transform(json_nodes(F.col("_root"), enter_lists=True), _describe)
     mentions = F.transform(
-        F.array_distinct(nodes["json_path"]),
-        lambda path: record(json_path=path, type=F.lit(None).cast("string")),
-    )
-    return (
-        _with_nodes(documents, column)
-        .select(F.inline(F.concat(values, mentions)))
-        .groupBy("json_path")
-        .agg(
-            F.expr(_TYPES_SEEN),
-            F.count("type").alias("occurrences"),
-            F.expr("count_if(type = 'null') AS null_values"),
-            F.expr("count_if(type IS NULL) AS documents"),
-        )
-        .selectExpr("json_path", _MERGED_TYPE, "occurrences", "null_values", "documents")
+        F.array_distinct("_nodes.json_path"),
+        lambda path: record(json_path=path, steps=F.lit(None), type=F.lit(None)),
     )
+    described = compute_once(parsed.where(is_object("_root")), _nodes=nodes)
+    listed = described.select(F.inline(F.concat("_nodes", mentions)))
+    return listed.groupBy("json_path", "steps", "type").count()
 
 
-def merged_schema(documents: DataFrame, column: str) -> T.StructType:
-    """A schema with which ``from_json`` reads every key of the column; mixed values stay text."""
-    paths = (
-        _with_nodes(documents, column)
-        .select(F.inline("nodes"))
-        .groupBy("steps")
-        .agg(F.expr(_TYPES_SEEN))
-        .selectExpr("steps", _MERGED_TYPE)
+def _with_merged_type(counts: DataFrame, key: str, *totals: str) -> DataFrame:
+    aggregates = ["collect_set(nullif(type, 'null')) AS types", *totals]
+    merged = counts.groupBy(key).agg(*map(F.expr, aggregates))
+    return merged.withColumn("types", F.expr(_MERGED_TYPE)).withColumnRenamed("types", "data_type")
+
+
+def statistics_of(counts: DataFrame) -> DataFrame:
+    """The result of :func:`path_statistics`, from the rows of :func:`count_paths`."""
+    return _with_merged_type(
+        counts,
+        "json_path",
+        "sum(if(type IS NULL, 0, count)) AS occurrences",
+        "sum(if(type = 'null', count, 0)) AS null_values",
+        "sum(if(type IS NULL, count, 0)) AS documents",
     )
+
+
+def schema_of(counts: DataFrame) -> T.StructType:
+    """The result of :func:`merged_schema`, from the rows of :func:`count_paths`."""
     children = defaultdict(dict)
+    paths = _with_merged_type(counts.where("type IS NOT NULL"), "steps")
     for steps, data_type in collect_columns(paths):
         children[tuple(steps[:-1])][steps[-1]] = data_type
 
@@ -81,3 +75,13 @@ def merged_schema(documents: DataFrame, column: str) -> T.StructType:
         return _SCALAR_TYPES.get(data_type, T.StringType())
 
     return spark_type((), "object")
+
+
+def path_statistics(documents: DataFrame, column: str) -> DataFrame:
+    """One row per path, such as ``$.subjects[].lang``, with its type and how often it occurs."""
+    return statistics_of(count_paths(documents, column))
+
+
+def merged_schema(documents: DataFrame, column: str) -> T.StructType:
+    """A schema with which ``from_json`` reads every key of the column; mixed values stay text."""
+    return schema_of(count_paths(documents, column))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 def _keep(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
-    kept = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
+    # Spark sorts to aggregate whole rows. Led by a hash, that sort compares numbers, not URLs.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    kept = groups.agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
     return kept.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 

@@ -1,35 +1,49 @@
 """Turning JSON records without a declared schema into typed parent and child tables.
 
-Shredding first gives every future row as a map of cells, in one pass without a shuffle. The
-columns and their types are then aggregated over all rows, so a key that a single record has is
-never lost, and each table is a projection of the stored rows.
+Shredding first gives every future row as a map of cells, in one pass without a shuffle. The keys
+and their types are then aggregated over all rows, so a key that a single record has is never lost.
+Each distinct key is named once, and each table is a projection of the stored rows.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.evaluation import compute_once
-from fieldlake.functions.json_values import as_text, elements, json_nodes, json_type, members
+from fieldlake.functions.json_values import (
+    as_text,
+    elements,
+    is_list,
+    is_object,
+    json_nodes,
+    json_type,
+    members,
+)
 from fieldlake.functions.text import concat, snake_case
 from fieldlake.operators.columns import collect_columns, column
 
 ROW_ID, PARENT_ID, LIST_INDEX = BOOKKEEPING = ("_row_id", "_parent_id", "_list_idx")
 
+# Parts the member names inside a cell's key. Unicode reserves it for use inside a program.
+_STEP = "\ufdd1"
+_CELLS = "map<string, struct<type: string, text: string>>"
 
-def _column_name(steps: Column) -> Column:
-    name = F.array_join(F.transform(steps, lambda step: snake_case(step)), "__")
+
+def _column_name(key: Column) -> Column:
+    name = F.array_join(F.transform(F.split(key, _STEP), lambda step: snake_case(step)), "__")
     return F.regexp_replace(name, f"^({'|'.join(BOOKKEEPING)}|)$", "$1_")
 
 
+def _cell(value: Column) -> Column:
+    return F.struct(json_type(value).alias("type"), as_text(value).alias("text"))
+
+
 def _cells(nodes: Column) -> Column:
-    """A map from column name to type and text, for a list of ``(steps, value)``."""
+    """A map from key to type and text, for a list of ``(steps, value)``."""
 
     def entry(node: Column) -> Column:
-        value = node["value"]
-        cell = F.struct(json_type(value).alias("type"), as_text(value).alias("text"))
-        return F.struct(_column_name(node["steps"]), cell)
+        return F.struct(F.array_join(node["steps"], _STEP), _cell(node["value"]))
 
     return F.map_from_entries(F.transform(nodes, entry))
 
@@ -37,7 +51,7 @@ def _cells(nodes: Column) -> Column:
 def _as_object(value: Column) -> Column:
     """An object as it is, and anything else as the member ``value`` of one."""
     wrapped = F.to_variant_object(F.struct(value.alias("value")))
-    return F.when(members(value).isNull(), wrapped).otherwise(value)
+    return F.when(is_object(value), value).otherwise(wrapped)
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
@@ -46,7 +60,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
     Nested objects of any depth become ``parent__member`` columns, and lists stay JSON.
     """
     nodes = json_nodes(F.col("_object"), enter_lists=False)
-    leaves = F.filter(nodes, lambda node: members(node["value"]).isNull())
+    leaves = F.filter(nodes, lambda node: ~is_object(node["value"]))
     objects = compute_once(records, _object=_as_object(F.col("record")))
     return objects.select("table_name", _cells(leaves).alias("cells"))
 
@@ -61,27 +75,38 @@ def shred_records(records: DataFrame) -> DataFrame:
     """
 
     def is_column(node: Column) -> Column:
-        return (F.size(node["steps"]) == 2) | ~json_type(node["value"]).isin("object", "array")
+        return (F.size(node["steps"]) == 2) | ~(is_object(node["value"]) | is_list(node["value"]))
+
+    def child_table(entry: Column) -> Column:
+        def cells(element: Column) -> Column:
+            fields = F.coalesce(members(element), F.create_map(F.lit("value"), element))
+            return F.transform_values(fields, lambda _, value: _cell(value))
+
+        name = concat(F.col("table_name"), "__", snake_case(entry["key"]))
+        return F.struct(name, F.lit(True), F.transform(elements(entry["value"]), cells))
 
-    objects = compute_once(records, _object=_as_object(F.col("record")))
     nodes = json_nodes(F.col("_object"), enter_lists=False, max_depth=2)
-    parents = objects.select(
-        "table_name",
-        F.col("record_key").alias(ROW_ID),
-        F.filter(nodes, is_column).alias("nodes"),
-    )
-    children = (
-        objects.select("table_name", "record_key", F.explode(members("_object")))
-        .select("*", F.posexplode(elements("value")).alias(LIST_INDEX, "element"))
-        .select(
-            concat(F.col("table_name"), "__", snake_case(F.col("key"))).alias("table_name"),
-            F.col("record_key").alias(PARENT_ID),
-            LIST_INDEX,
-            json_nodes(_as_object(F.col("element")), enter_lists=False, max_depth=1).alias("nodes"),
+    parent = F.struct("table_name", F.lit(False), F.array(_cells(F.filter(nodes, is_column))))
+    lists = F.filter(F.map_entries(members("_object")), lambda entry: is_list(entry["value"]))
+    layout = f"array<struct<table_name: string, is_child: boolean, rows: array<{_CELLS}>>>"
+    tables = F.concat(F.array(parent).cast(layout), F.transform(lists, child_table).cast(layout))
+    return (
+        compute_once(records, _object=_as_object(F.col("record")))
+        .select("record_key", F.inline(tables))
+        .selectExpr("*", "posexplode(rows) AS (position, cells)")
+        .selectExpr(
+            "table_name",
+            f"if(is_child, NULL, record_key) AS {ROW_ID}",
+            f"if(is_child, record_key, NULL) AS {PARENT_ID}",
+            f"if(is_child, position, NULL) AS {LIST_INDEX}",
+            "cells",
         )
     )
-    rows = parents.unionByName(children, allowMissingColumns=True)
-    return rows.withColumn("cells", _cells(F.col("nodes"))).drop("nodes")
+
+
+def cell_text(*keys: str) -> Column:
+    """The text under the first of the keys that a shredded row has."""
+    return F.coalesce(*(F.col("cells")[key] for key in keys))["text"]
 
 
 def _common_type(types: Iterable[str], decimals_as_text: bool) -> str:
@@ -93,7 +118,7 @@ def _common_type(types: Iterable[str], decimals_as_text: bool) -> str:
 
 
 def typed_tables(
-    rows: DataFrame, parents: Iterable[str], decimals_as_text: bool = False
+    rows: DataFrame, parents: Sequence[str], decimals_as_text: bool = False
 ) -> dict[str, DataFrame]:
     """One table per ``table_name`` of materialized rows; ``parents`` exist even without rows.
 
@@ -103,23 +128,21 @@ def typed_tables(
     overflows = "value.type = 'bigint' AND try_cast(value.text AS bigint) IS NULL"
     described = (
         rows.select("table_name", F.explode_outer("cells"))
-        .groupBy("table_name", "key")
-        .agg(F.expr(f"collect_set(if({overflows}, 'double', value.type)) AS types"))
+        .selectExpr("table_name", "key", f"if({overflows}, 'double', value.type) AS type")
+        .distinct()
+        .groupBy("table_name", _column_name(F.col("key")))
+        .agg(F.sort_array(F.collect_set("key"), asc=False), F.collect_set("type"))
     )
-    parents = list(parents)
-    schemas: dict[str, dict[str, str]] = {table: {} for table in parents}
-    for table, name, types in collect_columns(described):
+    schemas: dict[str, dict[str, Column]] = {table: {} for table in parents}
+    for table, name, spellings, types in collect_columns(described):
         schema = schemas.setdefault(table, {})
         if name is not None:
-            schema[name] = _common_type(types, decimals_as_text)
+            schema[name] = cell_text(*spellings).cast(_common_type(types, decimals_as_text))
 
     def project(table: str) -> DataFrame:
         links = [ROW_ID] if table in parents else [PARENT_ID, LIST_INDEX]
         links = [name for name in links if name in rows.columns]
-        values = [
-            F.col("cells")[name]["text"].cast(data_type).alias(name)
-            for name, data_type in sorted(schemas[table].items())
-        ]
+        values = [schemas[table][name].alias(name) for name in sorted(schemas[table])]
         # Parquet cannot store a table without columns.
         placeholder = [F.lit(None).cast("string").alias(ROW_ID)]
         return rows.where(F.col("table_name") == table).select([*links, *values] or placeholder)

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.operators.keyed import keep_first, skew_join
+from fieldlake.session import materialize_counting
 
 MAX_EDITS = 2
 _SEGMENTS = 6
 
+# A word is compared directly with the entries of a signature only if they are no more than this.
+_CROWD = 64
+
 
 def _cuts(growth: range) -> Column:
     """Rows that name two edited segments, and how many characters each has gained."""
@@ -23,40 +27,68 @@ def _cuts(growth: range) -> Column:
 
 
 def _signatures(texts: DataFrame, column: str, growth: range) -> DataFrame:
-    """Hashes of what remains of each text when two segments are cut out."""
+    """Each text with two segments cut out: a hash of what remains, and the ``cut`` characters."""
 
-    def kept(start: str, stop: str, shift: str) -> str:
+    def segments(start: str, stop: str, shift: str, gain: str = "0") -> str:
         begin, end = (f"({segment}) * size div {_SEGMENTS}" for segment in (start, stop))
-        return f"substring({column}, 1 + {begin} + {shift}, {end} - {begin})"
+        return f"substring({column}, 1 + {begin} + {shift}, {end} - {begin} + {gain})"
 
-    pieces = [
-        kept("0", "first", "0"),
-        kept("first + 1", "second", "first_gain"),
-        kept("second + 1", str(_SEGMENTS), "first_gain + second_gain"),
+    kept = [
+        segments("0", "first", "0"),
+        segments("first + 1", "second", "first_gain"),
+        segments("second + 1", str(_SEGMENTS), "first_gain + second_gain"),
+    ]
+    cut = [
+        segments("first", "first + 1", "0", "first_gain"),
+        segments("second", "second + 1", "first_gain", "second_gain"),
     ]
     return (
         texts.select(column, _cuts(growth))
         .withColumn("size", F.expr(f"length({column}) - first_gain - second_gain"))
         .where("size >= 0")
-        .selectExpr(column, f"xxhash64(size, first, second, {', '.join(pieces)}) AS signature")
+        .selectExpr(
+            column,
+            f"xxhash64(size, first, second, {', '.join(kept)}) AS signature",
+            f"{' || '.join(cut)} AS cut",
+        )
     )
 
 
+def _refined(signed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Extend each crowded signature by every way to delete up to two of the cut characters."""
+    shortened = "transform(sequence(0, length(text)), n -> left(text, n) || substr(text, n + 2))"
+    variants = "array(cut)"
+    for _ in range(MAX_EDITS):
+        variants = f"array_distinct(flatten(transform({variants}, text -> {shortened})))"
+    extended = f"transform({variants}, text -> xxhash64(signature, text))"
+    signatures = F.expr(f"if(entries IS NULL, array(signature), {extended})")
+    marked = skew_join(signed, crowded, ["signature"], "left")
+    return marked.withColumn("signature", F.explode(signatures)).drop("entries")
+
+
+def candidate_pairs(words: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Pairs of ``word`` and ``entry`` that include all within two edits, and few others.
+
+    An entry is divided into six segments, of which two edits can touch two at most, so a word and
+    an entry need only meet where they agree in the other four. Where many entries agree in those,
+    as the species of a large genus do, they must also agree in the two after deleting up to two
+    characters on each side (Bocek, Hunt and Stiller, 2007).
+    """
+    entries = _signatures(dictionary, "entry", range(1))
+    probes = _signatures(words, "word", range(-MAX_EDITS, MAX_EDITS + 1))
+    sizes = entries.groupBy("signature").agg(F.count("*").alias("entries"))
+    crowded, counts = materialize_counting(sizes.where(f"entries > {_CROWD}"), total=F.lit(True))
+    if counts["total"]:
+        entries, probes = (_refined(side, crowded) for side in (entries, probes))
+    return skew_join(entries.drop("cut"), probes.drop("cut"), ["signature"]).drop("signature")
+
+
 def nearest_spellings(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(word, entry, distance)``: each word's nearest entry within two edits, if there is one.
 
-    ``words`` has distinct ``word`` values and ``dictionary`` distinct ``entry`` values. Ties go to
-    the first entry in code-point order.
-
-    An entry is divided into six segments, of which two edits can touch two at most. A word and an
-    entry therefore meet only where they agree in the other four, and no match is lost. Two thirds
-    of a name tell species apart even when most of the dictionary shares one genus or ending.
+    ``words`` has distinct ``word`` values and ``dictionary`` distinct ``entry`` values. No match is
+    lost, and ties go to the first entry in code-point order.
     """
-    candidates = skew_join(
-        _signatures(dictionary, "entry", range(1)),
-        _signatures(words, "word", range(-MAX_EDITS, MAX_EDITS + 1)),
-        ["signature"],
-    )
     distance = F.levenshtein("word", "entry", MAX_EDITS).alias("distance")
-    matches = candidates.select("word", "entry", distance).where("distance >= 0")
-    return keep_first(matches, ["word"], ["distance", "entry"])
+    matches = candidate_pairs(words, dictionary).select("word", "entry", distance)
+    return keep_first(matches.where("distance >= 0"), ["word"], ["distance", "entry"])

@@ -1,8 +1,9 @@
 """Previous event, visits and as-of matches along the timeline of each key.
 
-Timelines are cut into slices of fixed duration that are sorted independently, so a key with a
+Timelines are cut into slices of equal duration that are sorted independently, so a key with a
 third of all events is spread over as many tasks as it has slices. What crosses a slice boundary
-is worked out on one summary row per slice. Keys and times must not be null.
+is worked out on one summary row per slice. Unless ``slice_seconds`` is given, a day has at least
+as many slices as a shuffle has tasks. Keys and times must not be null.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlake.functions.dates import HOUR, seconds_between, time_slice
+from fieldlake.functions.dates import DAY, HOUR, seconds_between, time_slice
+from fieldlake.session import task_count
+
+
+def _slice_width(events: DataFrame, wanted: int | None) -> int:
+    return wanted or max(1, min(HOUR, DAY // task_count(events)))
 
 
 def _slice_of(time: str, slice_seconds: int) -> Column:
@@ -20,20 +26,22 @@ def _slice_of(time: str, slice_seconds: int) -> Column:
 
 
 def with_previous(
-    events: DataFrame, key: str, time: str, carry: Sequence[str], slice_seconds: int = HOUR
+    events: DataFrame, key: str, time: str, carry: Sequence[str], slice_seconds: int | None = None
 ) -> DataFrame:
     """Add ``previous``: the time and ``carry`` columns of the key's preceding event, or null.
 
     Events at the same time are ordered by the ``carry`` columns.
     """
     event = F.struct(time, *carry)
-    sliced = events.withColumn("_slice", _slice_of(time, slice_seconds))
+    sliced = events.withColumn("_slice", _slice_of(time, _slice_width(events, slice_seconds)))
+    in_slice = Window.partitionBy(key, "_slice").orderBy(time, *carry)
+    across = Window.partitionBy(key).orderBy("_slice")
+    # Taking each slice's last event from the same window lets both branches share one shuffle.
     handed_over = (
-        sliced.groupBy(key, "_slice")
-        .agg(F.max(event).alias("_last"))
-        .withColumn("_last", F.lag("_last").over(Window.partitionBy(key).orderBy("_slice")))
+        sliced.withColumn("_following", F.lead(time).over(in_slice))
+        .where("_following IS NULL")
+        .select(key, "_slice", F.lag(event).over(across).alias("_last"))
     )
-    in_slice = Window.partitionBy(key, "_slice").orderBy(time, *carry)
     return (
         sliced.withColumn("previous", F.lag(event).over(in_slice))
         .join(handed_over, [key, "_slice"])
@@ -48,7 +56,7 @@ def condense_visits(
     time: str,
     place: str,
     gap_seconds: int,
-    slice_seconds: int = HOUR,
+    slice_seconds: int | None = None,
 ) -> DataFrame:
     """Condense events to visits, which end at a change of place or a gap above ``gap_seconds``.
 
@@ -62,7 +70,7 @@ def condense_visits(
     event = F.struct(time, place)
     in_slice = Window.partitionBy(key, "_slice").orderBy(time, place)
     stretches = (
-        events.withColumn("_slice", _slice_of(time, slice_seconds))
+        events.withColumn("_slice", _slice_of(time, _slice_width(events, slice_seconds)))
         .withColumn("_opens", 1 - continues(F.lag(event).over(in_slice), event))
         .withColumn("_stretch", F.sum("_opens").over(in_slice))
         .groupBy(key, "_slice", "_stretch")
@@ -98,13 +106,14 @@ def as_of_join(
     event_time: str,
     reading_time: str,
     tolerance_seconds: int,
-    slice_seconds: int = HOUR,
+    slice_seconds: int | None = None,
 ) -> DataFrame:
     """Give every event the latest reading of its key from the tolerance before it, or nulls.
 
     Both ends of the tolerance count, and a key has one reading per time. Events and readings are
     merged by one sort per slice; no event is ever paired with more than one reading.
     """
+    slice_seconds = _slice_width(events, slice_seconds)
     values = [name for name in readings.columns if name != key]
     sliced = readings.select(
         key,

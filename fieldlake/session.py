@@ -23,10 +23,12 @@ SQL_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
-# Settings that only take effect before a session starts. The last three save planning time: no
-# call site is recorded for each column, and generated code is compiled once for all queries.
+# Settings that only take effect before a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark drops a checkpoint once nothing refers to it, so a long stream does not fill the folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Less planning time: no call site is recorded per column, and generated code is shared.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -38,6 +40,9 @@ _TASK_COUNTS = (
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
 
+# A compressed megabyte of JSON is seconds of work, so even small shuffles should use every core.
+_MIN_PARTITION_SIZE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -55,15 +60,28 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the SQL settings that the jobs rely on to a session built elsewhere."""
+    """Apply the SQL settings that the jobs rely on to a session built elsewhere.
+
+    Task sizes are only defaults: a value that the session already has stays.
+    """
     for key, value in SQL_SETTINGS.items():
         spark.conf.set(key, value)
-    for key in _TASK_COUNTS:
-        if _is_local(spark) and spark.conf.get(key, None) is None:
-            spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    defaults = dict(_MIN_PARTITION_SIZE)
+    if _is_local(spark):
+        defaults |= dict.fromkeys(_TASK_COUNTS, spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks to occupy the cluster, for work that costs far more than its bytes suggest."""
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

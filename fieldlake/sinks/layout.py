@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from fieldlake.operators.columns import column
+from fieldlake.session import task_count
 
 COMPRESSION = "zstd"
 
 
-def task_count(rows: DataFrame) -> int:
-    """Enough tasks to occupy the cluster, for work that costs far more than its bytes suggest."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def cluster_for_folders(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Arrange rows for a partitioned write: one file for a small folder, many for a large one.
 

@@ -15,7 +15,10 @@ import duckdb
 import pytest
 
 from fieldlake.jobs.archives import queries
+from fieldlake.jobs.archives.conversion import convert_archives
+from fieldlake.jobs.archives.feeds import announced_datasets
 from fieldlake.jobs.archives.harvest import CatalogTarget, harvest
+from fieldlake.jobs.archives.tables import geometry_table
 from fieldlake.jobs.archives.unpacking import LINES_PER_BLOCK, describe_archives
 from fieldlake.settings import Publisher
 from fieldlake.sinks.releases import open_release
@@ -237,6 +240,41 @@ def test_members_are_joined_with_their_columns_kept_apart(spark, out):
     assert written.where("fid = 'k' || (core_row - 1)").count() == 2 * LINES_PER_BLOCK + 1
 
 
+def test_archives_with_other_extensions_in_another_order_share_their_columns(spark, out):
+    core, facts, media = CORE_HEADER + "a\tx\t1\t2\n", "id\tweight\na\t7\n", "id\turl\na\tu\n"
+    archives = {
+        "both": archive(core, facts=facts, media=media),
+        "none": archive(core),
+        "one": archive(core, media=media),
+        "swapped": archive(core, media=media, facts="key\tnote\tweight\na\tn\t8\n"),
+    }
+    contents = {f"archives/{name}-v1.zip": content for name, content in archives.items()}
+    harvest(files_frame(spark, contents | {"feeds/f.xml": feed(*archives)}), out, skip=ONLY_DATA)
+    written = spark.read.parquet(f"{out}/occurrences")
+    assert values_of(written, "dataset_id", "extension_rows", "facts__weight", "media__url") == [
+        ("both", "1,1", "7", "u"),
+        ("none", "", None, None),
+        ("one", "1", None, "u"),
+        ("swapped", "1,1", "8", "u"),
+    ]
+
+
+def test_a_key_with_most_extension_lines_is_split_over_tasks(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        }
+    )
+    facts = "id\tweight\n" + "".join(f"hot\t{number}\n" for number in range(60_000))
+    content = archive(CORE_HEADER + "hot\tx\t1\t2\n", facts=facts)
+    files = files_frame(spark, {"archives/a-v1.zip": content, "feeds/f.xml": feed("a")})
+    joined = geometry_table(convert_archives(announced_datasets(files), files))
+    tasks = Counter(row["task"] for row in rows_of(joined.selectExpr("*", "spark_partition_id() task")))
+    assert tasks.total() == 60_000 and max(tasks.values()) < 30_000
+
+
 def test_a_new_version_replaces_only_its_own_output(spark, out):
     def run(version, cores):
         zips = {f"archives/{n}-v{version}.zip": archive(CORE_HEADER + text) for n, text in cores.items()}

@@ -6,8 +6,9 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
-from fieldlake.jobs.catalog import maps, queries, sql
+from fieldlake.jobs.catalog import maps, queries, sql, structure
 from fieldlake.jobs.catalog.collections import publish_raster_collections
 from fieldlake.jobs.catalog.records import publish_metadata_records
 from tests.plain import catalog as plain
@@ -43,6 +44,13 @@ def test_metadata_structure(tables):
     tables.check(queries.metadata_schema_inference, expected)
 
 
+def test_the_exported_schema_parses_the_metadata(spark, datasets, out):
+    structure.export_metadata_schema(datasets, f"{out}/schema.json")
+    schema = structure.read_metadata_schema(spark, f"{out}/schema.json")
+    parsed = datasets.where("id = 'd'").select(F.from_json("metadata", schema).alias("about"))
+    assert rows_of(parsed) == [{"about": ABOUT | {"a": None}}]
+
+
 @pytest.mark.parametrize(
     "query, expected, provider_type",
     [

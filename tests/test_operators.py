@@ -14,7 +14,7 @@ from fieldlake.operators.boxes import count_points_in_boxes
 from fieldlake.operators.columns import collect_columns, distinct_names
 from fieldlake.operators.json_structure import merged_schema, path_statistics
 from fieldlake.operators.keyed import keep_first, keep_last, skew_join
-from fieldlake.operators.spelling import nearest_spellings
+from fieldlake.operators.spelling import candidate_pairs, nearest_spellings
 from tests.plain.archives import edit_distance
 from tests.support import NOON, assert_same_rows, final_plan, frame, rows_of, values_of
 
@@ -77,7 +77,9 @@ def test_exact_median(spark, rng):
     assert values_of(medians) == [(key, statistics.median(values)) for key, values in groups.items()]
 
 
-def test_previous_event_across_slices(spark, rng):
+@pytest.mark.parametrize("tasks", ["8", "300"])
+def test_previous_event_across_slices(spark, settings, rng, tasks):
+    settings({"spark.sql.shuffle.partitions": tasks})
     data = {(skewed_key(rng), moment(rng, 3000), rng.randrange(2)) for _ in range(300)}
     events = frame(spark, "key string, time timestamp, value int", data)
     lagged = F.lag(F.struct("time", "value")).over(Window.partitionBy("key").orderBy("time", "value"))
@@ -236,6 +238,23 @@ def test_nearest_spellings_miss_nothing(spark, rng):
     assert values_of(found) == [(word, entry, d) for word, (d, entry) in nearest.items() if d <= 2]
 
 
+def test_the_species_of_one_large_genus_are_not_all_paired(spark, rng):
+    def epithet():
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+
+    genus = "pseudohieracium "
+    epithets = sorted({epithet() for _ in range(1500)})
+    edits = [lambda e: e[1:], lambda e: e[:3] + "xx" + e[3:], lambda e: "x" + e[1:7] + "x"]
+    misspelt = sorted({edit(name) for name in epithets[::30] for edit in edits} | {epithet()})
+    words = frame(spark, "word string", [(genus + name,) for name in misspelt])
+    entries = frame(spark, "entry string", [(genus + name,) for name in epithets])
+    nearest = {word: min((edit_distance(word, e), e) for e in epithets) for word in misspelt}
+    assert values_of(nearest_spellings(words, entries)) == [
+        (genus + word, genus + entry, d) for word, (d, entry) in nearest.items() if d <= 2
+    ]
+    assert candidate_pairs(words, entries).count() < len(misspelt) * len(epithets) / 20
+
+
 def test_the_merged_schema_parses_every_key(spark):
     texts = ['{"a": 1, "b": [{"c": true}], "m": 1}', '{"a": 2.5, "b": [{"rare.key": [[1]]}], "m": {"x": 1}}']
     documents = frame(spark, "doc string", zip([*texts, "[1]", "{", None]))

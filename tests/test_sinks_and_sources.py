@@ -77,6 +77,17 @@ def test_a_merge_neither_reads_nor_rewrites_other_partitions(spark, out):
     assert data_files(f"{out}/day=b") == {untouched}
 
 
+def test_a_load_with_too_many_partitions_to_list_gives_the_same_table(spark, out, monkeypatch):
+    monkeypatch.setattr("fieldlake.sinks.partitioned.MAX_LISTED_PARTITIONS", 1)
+    first = frame(spark, ROWS, [(1, 1, "a"), (2, 1, "b"), (3, 1, None), (4, 1, None)])
+    table = FolderTable(spark, out, first.schema, ["day"])
+    table.merge(first, ["key"], ["version"])
+    untouched = data_files(f"{out}/day=b")
+    table.merge(frame(spark, ROWS, [(1, 2, "a"), (3, 2, None)]), ["key"], ["version"])
+    assert values_of(table.read()) == [(1, 2, "a"), (2, 1, "b"), (3, 2, None), (4, 1, None)]
+    assert data_files(f"{out}/day=b") == untouched
+
+
 def test_a_swap_that_stopped_halfway_is_finished_by_the_next_load(spark, out, monkeypatch):
     first = frame(spark, ROWS, [(1, 1, "a"), (2, 1, "a")])
     table = FolderTable(spark, out, first.schema, ["day"])
