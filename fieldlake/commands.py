@@ -82,7 +82,9 @@ def _day(given: date | None) -> date:
 def standing_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of all ``queries`` modules, by name."""
     found = pkgutil.walk_packages(fieldlake.__path__, "fieldlake.")
-    modules = [importlib.import_module(each.name) for each in found if each.name.endswith("queries")]
+    modules = [
+        importlib.import_module(each.name) for each in found if each.name.endswith("queries")
+    ]
     return {
         name: function
         for module in modules

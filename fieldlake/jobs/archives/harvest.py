@@ -43,7 +43,10 @@ def harvest_status(
     """What became of each dataset's data and metadata; without a conversion, data is skipped."""
     if conversion is None:
         joined = metadata.selectExpr(
-            "*", "'skipped' AS data_status", "string(NULL) AS failure", "bigint(NULL) AS joined_rows"
+            "*",
+            "'skipped' AS data_status",
+            "string(NULL) AS failure",
+            "bigint(NULL) AS joined_rows",
         )
     else:
         counts = occurrences(conversion).groupBy("dataset_id")
@@ -91,7 +94,9 @@ def upsert_catalog(status: DataFrame, catalog: CatalogTarget, output: str) -> Re
     tables = {
         "dataset_plan": dataset_plan,
         "resource_plan": resource_plan,
-        "datasets": DATASET_UPSERT.apply(dataset_plan, catalog.datasets, new_dataset(catalog.project_id)),
+        "datasets": DATASET_UPSERT.apply(
+            dataset_plan, catalog.datasets, new_dataset(catalog.project_id)
+        ),
         "resources": RESOURCE_UPSERT.apply(resource_plan, catalog.resources, created_resource),
     }
     return publish(f"{output}/catalog", tables)
@@ -132,7 +137,9 @@ def harvest(
         "records": lambda: publish_archive_records(metadata, output, files, publisher),
         "collections": lambda: publish_archive_collections(metadata, files, output, publisher),
     }
-    status, *_ = concurrently(files.sparkSession, [steps[name] for name in steps if name not in skip])
+    status, *_ = concurrently(
+        files.sparkSession, [steps[name] for name in steps if name not in skip]
+    )
     if "catalog" not in skip:
         upsert_catalog(status, catalog, output)
     reports = {"status": status, "feed_problems": items.where("problem IS NOT NULL")}

@@ -44,7 +44,9 @@ EML_SCHEMA = f"""struct<
 
 
 def _person(party: Element) -> dict:
-    names = (element_text(party.find(f"individualName/{part}")) for part in ("givenName", "surName"))
+    names = (
+        element_text(party.find(f"individualName/{part}")) for part in ("givenName", "surName")
+    )
     return {
         "name": " ".join(name for name in names if name is not None),
         "organization": element_text(party.find("organizationName")),
@@ -114,7 +116,11 @@ def _links() -> Column:
     offered = {
         "geoparquet": link(F.col("geoparquet_url"), "FILE:GEO", "GeoParquet", "GeoParquet"),
         "file": link(
-            F.col("archive_url"), "WWW:LINK", "DarwinCore Archive", "DarwinCore archive", "information"
+            F.col("archive_url"),
+            "WWW:LINK",
+            "DarwinCore Archive",
+            "DarwinCore archive",
+            "information",
         ),
         "features": link(F.col("features_url"), "OGCFeat", "OGC API Feature", "OGC REST API"),
     }
@@ -182,7 +188,9 @@ def publish_archive_records(
 
 def archive_collections(metadata: DataFrame, publisher: Publisher = DEFAULT_PUBLISHER) -> DataFrame:
     """A collection per dataset with readable metadata; its bounds are null if it declares none."""
-    provider = feature_provider("fid", "Parquet", storage_crs=F.lit(CRS_URIS[0]), crs=F.lit(list(CRS_URIS)))
+    provider = feature_provider(
+        "fid", "Parquet", storage_crs=F.lit(CRS_URIS[0]), crs=F.lit(list(CRS_URIS))
+    )
     collections = metadata.where("metadata_status = 'ok'").select(
         concat(RECORD_PREFIX, F.col("dataset_id")).alias("id"),
         F.col("dataset_id").alias("layer"),
@@ -205,5 +213,7 @@ def publish_archive_collections(
 
 def search_texts(files: DataFrame) -> DataFrame:
     """Each metadata document as one line of text for free-text search, and its number of words."""
-    texts = files_like(files, "eml/*.xml").select("path", plain_text(F.col("body")).alias("any_text"))
+    texts = files_like(files, "eml/*.xml").select(
+        "path", plain_text(F.col("body")).alias("any_text")
+    )
     return texts.withColumn("words", F.regexp_count("any_text", F.lit("[^ ]+")))

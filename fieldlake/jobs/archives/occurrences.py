@@ -21,11 +21,11 @@ def _normalized(name: str) -> Column:
 
 def taxa_by_name(taxa: DataFrame) -> DataFrame:
     """The ``taxon`` that each normalised name stands for: an accepted one first, then by id."""
+    accepted_id = F.coalesce("accepted_id", "taxon_id").alias("accepted_id")
     named = taxa.select(
         _normalized("canonical_name").alias("name"),
         F.expr("NOT taxonomic_status <=> 'accepted' AS is_other"),
-        F.struct("taxon_id", "taxon_rank", F.coalesce("accepted_id", "taxon_id").alias("accepted_id"))
-        .alias("taxon"),
+        F.struct("taxon_id", "taxon_rank", accepted_id).alias("taxon"),
     ).where("name IS NOT NULL")
     return keep_first(named, ["name"], ["is_other", "taxon.taxon_id"]).drop("is_other")
 
@@ -39,19 +39,21 @@ def _match_names(rows: DataFrame, backbone: DataFrame) -> DataFrame:
                          WHEN binomial_taxon IS NOT NULL THEN 'two_words' ELSE 'none' END"""
     return (
         skew_join(shortened, by_binomial, ["binomial"], "left")
-        .withColumns({"match_type": F.expr(match_type), "taxon": F.coalesce("taxon", "binomial_taxon")})
+        .withColumns(
+            {"match_type": F.expr(match_type), "taxon": F.coalesce("taxon", "binomial_taxon")}
+        )
         .select(*rows.columns, "match_type", "taxon.*")
     )
 
 
 def match_taxa(occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
-    """Add ``match_type`` (exact, two_words or none) and the matched taxon's id, rank and accepted id."""
+    """Add ``match_type`` (exact, two_words or none) and the taxon's id, rank and accepted id."""
     named = occurrences.withColumn("name", _normalized("scientific_name"))
     return _match_names(named, taxa_by_name(taxa)).drop("name")
 
 
 def suggest_taxa(occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
-    """For each unmatched name, the taxon whose name is nearest within two edits, if there is one."""
+    """For each unmatched name, the taxon whose name is nearest within two edits, if any."""
     backbone = materialize(taxa_by_name(taxa))
     names = (
         occurrences.groupBy(_normalized("scientific_name").alias("name"))
@@ -97,7 +99,9 @@ def grid_richness(occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
     # One pass gives a row per cell and dataset (no taxon) and per cell and taxon (no dataset).
     tallies = (
         match_taxa(sightings, taxa)
-        .groupingSets([[*_CELL, "dataset_id"], [*_CELL, "taxon_id"]], *_CELL, "dataset_id", "taxon_id")
+        .groupingSets(
+            [[*_CELL, "dataset_id"], [*_CELL, "taxon_id"]], *_CELL, "dataset_id", "taxon_id"
+        )
         .agg(F.sum("count").alias("n"))
     )
     return tallies.groupBy(*_CELL).agg(
@@ -105,7 +109,9 @@ def grid_richness(occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
         F.count("dataset_id").alias("datasets"),
         F.count("taxon_id").alias("taxa"),
         F.expr("sum(if(dataset_id IS NULL AND taxon_id IS NULL, n, 0)) AS unmatched"),
-        F.expr("min_by(taxon_id, (-n, taxon_id)) FILTER (WHERE taxon_id IS NOT NULL) AS top_taxon_id"),
+        F.expr(
+            "min_by(taxon_id, (-n, taxon_id)) FILTER (WHERE taxon_id IS NOT NULL) AS top_taxon_id"
+        ),
     )
 
 

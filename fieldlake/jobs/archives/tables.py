@@ -66,7 +66,9 @@ def _member_table(blocks: DataFrame, number: int, columns: Sequence[_SourceColum
     )
     cells = (picked_cell(order).alias(_slot(number, index)) for order, index in enumerate(held))
     lines = member_rows(blocks.where(F.col("member_no") == number), positions)
-    return lines.select("dataset_id", "extensions", "key", F.col("row_no").alias(f"row{number}"), *cells)
+    return lines.select(
+        "dataset_id", "extensions", "key", F.col("row_no").alias(f"row{number}"), *cells
+    )
 
 
 def _geometry(columns: Sequence[_SourceColumn]) -> Column:

@@ -29,7 +29,10 @@ def contact_table(contributions: DataFrame, publisher: Publisher = DEFAULT_PUBLI
         .agg(F.bool_or(F.col("role") == POINT_OF_CONTACT).alias("has_contact"))
         .where("NOT has_contact")
         .selectExpr(
-            "dataset_id", f"'{POINT_OF_CONTACT}' AS role", "'' AS individual_name", "1 AS role_order"
+            "dataset_id",
+            f"'{POINT_OF_CONTACT}' AS role",
+            "'' AS individual_name",
+            "1 AS role_order",
         )
     )
     by_name = [F.asc_nulls_last("individual_name"), "contribution_id"]

@@ -33,9 +33,13 @@ def with_extent(resources: DataFrame) -> DataFrame:
     """Add ``extent_status`` (ok, missing or invalid), ``geometry_type`` and the bounds."""
     decoded = F.col("_decoded")
     status = (
-        F.when(F.col("extent").isNull(), "missing").when(decoded.isNull(), "invalid").otherwise("ok")
+        F.when(F.col("extent").isNull(), "missing")
+        .when(decoded.isNull(), "invalid")
+        .otherwise("ok")
     )
-    bounds = {name: F.coalesce(decoded[name], F.lit(edge)) for name, edge in zip(BOUNDS, DEFAULT_BOX)}
+    bounds = {
+        name: F.coalesce(decoded[name], F.lit(edge)) for name, edge in zip(BOUNDS, DEFAULT_BOX)
+    }
     return (
         resources.withColumn("_decoded", hex_bounds(F.col("extent")))
         .withColumns({"extent_status": status, "geometry_type": decoded["geometry_type"], **bounds})
@@ -74,7 +78,9 @@ def full_description(sections: Column) -> Column:
 
 def description_table(resources: DataFrame, datasets: DataFrame) -> DataFrame:
     """Each resource's collection description in every language of its dataset, and its keywords."""
-    joined = with_dataset(resources, datasets, texts=sections_by_language(), keywords=all_keywords())
+    joined = with_dataset(
+        resources, datasets, texts=sections_by_language(), keywords=all_keywords()
+    )
     return joined.select("*", F.inline_outer("texts")).select(
         F.col("id").alias("resource_id"),
         "lang",

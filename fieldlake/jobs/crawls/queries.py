@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.jobs.crawls.audits import audit_completeness, audit_link_chains
+from fieldlake.jobs.crawls.gaps import unanswered_requests, year_slices
+from fieldlake.settings import REPORTING_DATE
 from fieldlake.sources.tables import read_table
 
 
@@ -14,3 +16,13 @@ def page_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link-paged crawl's chain of next links: complete, broken, looping or without start."""
     return audit_link_chains(read_table(spark, data_dir, "api_pages"))
+
+
+def requests_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that never got a good response, and whether each is worth another try."""
+    return unanswered_requests(read_table(spark, data_dir, "api_pages"))
+
+
+def publication_year_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every year of each unit's publication crawl: asked or not, its records and their overlap."""
+    return year_slices(read_table(spark, data_dir, "api_pages"), REPORTING_DATE.year)

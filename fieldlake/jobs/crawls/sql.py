@@ -1,5 +1,7 @@
 """The results of the crawl audits in DuckDB SQL, as an independent cross-check."""
 
+from fieldlake.sources.sql import PAGE_RECORDS_SQL
+
 _MARKED_PAGES = """
 SELECT *, page_id = max(page_id) FILTER (http_status = 200 AND json_valid(body))
                     OVER (PARTITION BY endpoint, tenant, segment, url) AS counted
@@ -50,3 +52,38 @@ FROM (
     FROM linked GROUP BY ALL
 ) LEFT JOIN ends USING (crawl)
 """
+
+UNANSWERED_REQUESTS_SQL = """
+SELECT endpoint, tenant, segment, url, count(*) AS tries,
+       arg_max(http_status, page_id) AS last_status, max(fetched_at) AS last_tried_at,
+       if(last_status = 200, 'unreadable', 'failed') AS problem,
+       CASE WHEN last_status // 100 = 4 AND last_status NOT IN (408, 429) THEN 'skip'
+            WHEN tries >= 5 THEN 'give_up' ELSE 'retry' END AS action
+FROM api_pages
+GROUP BY endpoint, tenant, segment, url
+HAVING count(*) FILTER (http_status = 200 AND json_valid(body)) = 0
+"""
+
+_YEAR_PAGES = """endpoint = 'publications'
+    AND segment IN (SELECT range::VARCHAR FROM range(1979, 2026))"""
+
+YEAR_SLICES_SQL = f"""
+WITH asked AS (SELECT tenant, try_cast(segment AS INT) AS year FROM api_pages WHERE {_YEAR_PAGES}),
+landed AS (
+    SELECT tenant, year, count(*) OVER (PARTITION BY tenant, id) AS years
+    FROM (
+        SELECT DISTINCT tenant, try_cast(segment AS INT) AS year, record ->> 'id' AS id
+        FROM ({PAGE_RECORDS_SQL.format(path="$.hits", condition=_YEAR_PAGES)})
+    )
+    WHERE id IS NOT NULL
+),
+slices AS (
+    SELECT tenant, unnest(range(1979, 2026))::INT AS year FROM (SELECT DISTINCT tenant FROM asked)
+)
+SELECT tenant, year,
+       (SELECT count(*) FROM asked a WHERE (a.tenant, a.year) = (s.tenant, s.year)) AS requests,
+       (SELECT count(*) FROM landed l WHERE (l.tenant, l.year) = (s.tenant, s.year)) AS records,
+       (SELECT count(*) FROM landed l WHERE (l.tenant, l.year) = (s.tenant, s.year) AND years > 1)
+           AS shared_records
+FROM slices s
+"""

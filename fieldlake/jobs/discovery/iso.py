@@ -74,7 +74,9 @@ _LINK = _nest(
 )
 _IDENTIFICATION = _nest(
     "identificationInfo/MD_DataIdentification",
-    _nest("citation/CI_Citation", _text("title", "{title}"), "{dates}", _text("edition", "{edition}")),
+    _nest(
+        "citation/CI_Citation", _text("title", "{title}"), "{dates}", _text("edition", "{edition}")
+    ),
     _text("abstract", "{abstract}"),
     _code("status", "MD_ProgressCode", "{status}"),
     "{points_of_contact}",
@@ -166,7 +168,9 @@ def _extent(bbox: Column) -> Column:
 
 def iso_xml(document: Column) -> Column:
     """The XML text of a discovery document."""
-    metadata, about, contacts = (document[part] for part in ("metadata", "identification", "contact"))
+    metadata, about, contacts = (
+        document[part] for part in ("metadata", "identification", "contact")
+    )
     dates = [
         F.when(time.isNotNull(), _fill(_DATE, time=time, event=F.lit(event)))
         for event in ("creation", "revision")

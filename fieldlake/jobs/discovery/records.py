@@ -23,7 +23,9 @@ KEYWORDS_TYPE = "theme"
 
 def keyword_set(keywords: Column, vocabulary_name: Column, vocabulary_url: Column) -> Column:
     """A value of ``keyword_sets``; it names a vocabulary only if that has a URL."""
-    vocabulary = F.when(vocabulary_url.isNotNull(), record(name=vocabulary_name, url=vocabulary_url))
+    vocabulary = F.when(
+        vocabulary_url.isNotNull(), record(name=vocabulary_name, url=vocabulary_url)
+    )
     return record(keywords_type=KEYWORDS_TYPE, keywords=keywords, vocabulary=vocabulary)
 
 
@@ -106,7 +108,9 @@ def store_records(
         .withColumn("document", render(F.col("document")))
         .drop("keyword_sets", "links", "contacts")
     )
-    stored = store_documents(rendered.selectExpr("identifier", "path", "document AS content"), output)
+    stored = store_documents(
+        rendered.selectExpr("identifier", "path", "document AS content"), output
+    )
     tables = {"records": rendered, "not_stored": stored.where("error IS NOT NULL")}
     if live_files is not None:
         wanted = rendered.selectExpr("identifier AS id", "document")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.evaluation import compute_once
 from fieldlake.functions.text import blank_to_null, piece
 from fieldlake.jobs.genetics.alleles import NO_CALL, allele_code
+from fieldlake.operators.lines import deal_out_lines
 from fieldlake.session import concurrently
 from fieldlake.sinks.partitioned import Folder, FolderTable
 from fieldlake.sinks.releases import publish
@@ -43,7 +44,7 @@ def plate_calls(files: DataFrame) -> DataFrame:
         code = allele_code(F.substring("call", character, 1))
         return F.when(F.lower("call") == "no call", NO_CALL).otherwise(code)
 
-    lines = _report_tables(files).selectExpr("path", "header", "posexplode(lines) AS (index, line)")
+    lines = deal_out_lines(_report_tables(files))
     return (
         compute_once(lines, cells=F.split("line", ","))
         .where(~F.get("cells", 1).isin("", CONTROL_SAMPLE))
@@ -51,7 +52,7 @@ def plate_calls(files: DataFrame) -> DataFrame:
         .where("cell_no >= 2 AND cell_no < size(header) AND call <> ''")
         .select(
             "path",
-            F.expr("index + 1 AS line_no"),
+            "line_no",
             F.expr("cell_no - 1 AS column_no"),
             blank_to_null(F.get("cells", 0)).alias("position"),
             F.get("cells", 1).alias("genlab_id"),

@@ -48,7 +48,9 @@ def _called_samples(samples: DataFrame) -> DataFrame:
     return (
         compute_once(samples, calls=calls)
         .where(F.size("calls") >= MIN_SHARED)
-        .select(F.struct(*SAMPLE).alias("sample"), F.md5(F.to_json("calls")).alias("profile"), "calls")
+        .select(
+            F.struct(*SAMPLE).alias("sample"), F.md5(F.to_json("calls")).alias("profile"), "calls"
+        )
     )
 
 
@@ -70,7 +72,7 @@ def _choose_markers(called: DataFrame) -> list[Row]:
 
 
 def _with_marker_bits(profiles: DataFrame, markers: list[Row]) -> DataFrame:
-    """Add the bit sets of the markers that are ``uncalled`` and that have the ``common`` genotype."""
+    """Add the bits of the markers that are ``uncalled`` and that have the ``common`` genotype."""
     table = [{"gene": row.gene, "pair": row.pair, "bit": 1 << n} for n, row in enumerate(markers)]
     listed = constant(table, "array<struct<gene: bigint, pair: int, bit: bigint>>")
     return (
@@ -100,8 +102,11 @@ def _block_masks(markers: list[Row], profiles: int) -> list[int]:
 
 
 def _block_signatures(profiles: DataFrame, masks: list[int]) -> DataFrame:
-    fillings = """aggregate(filter(uncalled, bit -> bit & mask <> 0), array(common & mask),
-                            (filled, bit) -> concat(filled, transform(filled, bits -> bits | bit)))"""
+    fillings = """aggregate(
+        filter(uncalled, bit -> bit & mask <> 0),
+        array(common & mask),
+        (filled, bit) -> concat(filled, transform(filled, bits -> bits | bit))
+    )"""
     return (
         profiles.withColumn("mask", F.explode(constant(masks, "array<bigint>")))
         .selectExpr("profile", "mask", f"explode({fillings}) AS bits")
@@ -120,7 +125,9 @@ def _minhash_signatures(profiles: DataFrame) -> DataFrame:
         return math.ceil(math.log(_MISS_RATE) / math.log1p(-hit))
 
     width = max((n for n in range(1, agreeing) if bands_needed(n) <= _MAX_BANDS), default=1)
-    drawn = f"slice(sort_array(transform(calls, c -> (xxhash64(c.gene, band), c.pair))), 1, {width})"
+    drawn = (
+        f"slice(sort_array(transform(calls, c -> (xxhash64(c.gene, band), c.pair))), 1, {width})"
+    )
     banded = profiles.selectExpr("*", f"explode(sequence(1, {bands_needed(width)})) AS band")
     return banded.selectExpr("profile", "uncalled", f"xxhash64({drawn}) AS signature")
 
@@ -167,7 +174,7 @@ def _matching_profiles(called: DataFrame) -> DataFrame:
 
 
 def resampled_pairs(samples: DataFrame) -> DataFrame:
-    """Every two samples that match, the earlier one first, with their shared and differing genes."""
+    """Every two samples that match, the earlier one first, with shared and differing genes."""
     called = materialize(_called_samples(samples))
     pairs = _matching_profiles(called)
     for side in "ab":
@@ -175,7 +182,9 @@ def resampled_pairs(samples: DataFrame) -> DataFrame:
         pairs = skew_join(pairs, members, [f"profile_{side}"])
     return (
         pairs.where("profile_a <> profile_b OR sample_a < sample_b")
-        .withColumns({"a": F.least("sample_a", "sample_b"), "b": F.greatest("sample_a", "sample_b")})
+        .withColumns(
+            {"a": F.least("sample_a", "sample_b"), "b": F.greatest("sample_a", "sample_b")}
+        )
         .selectExpr(
             "a.path AS path_a",
             "a.row_number AS row_a",

@@ -14,7 +14,8 @@ from fieldlake.functions.json_values import record
 from fieldlake.functions.text import blank_to_null, concat
 from fieldlake.jobs.genetics.alleles import allele_code, base_code
 from fieldlake.operators.columns import collect_columns, column, distinct_names
-from fieldlake.session import materialize, task_count
+from fieldlake.operators.lines import deal_out_lines
+from fieldlake.session import materialize
 from fieldlake.sinks.releases import Release, publish
 
 # The laboratory's headers for what identifies a fish, and the columns that they become.
@@ -27,7 +28,6 @@ ID_HEADERS = {
 }
 NO_CALL_CELLS = ("-", "N")
 FIRST_ALLELE_COLUMN = 6
-LINES_PER_BLOCK = 32
 
 SAMPLE = ["path", "row_number"]
 SAMPLE_COLUMNS = [*SAMPLE, *ID_HEADERS.values()]
@@ -60,7 +60,7 @@ def repair_header(cells: Column, first_allele_column: int = FIRST_ALLELE_COLUMN)
 def read_sheets(
     files: DataFrame, header_row: int = 1, first_allele_column: int = FIRST_ALLELE_COLUMN
 ) -> DataFrame:
-    """Each tab-separated sheet's ``raw_names``, ``names``, later ``lines`` and any ``rejection``."""
+    """Each sheet's ``raw_names``, ``names``, later ``lines`` and any ``rejection``."""
     lines = F.col("lines")
     split = compute_once(files, lines=split_lines(blank_to_null(F.col("body"))))
     headed = compute_once(split, raw_names=F.split(F.get(lines, header_row - 1), "\t"))
@@ -89,7 +89,7 @@ def header_table(sheets: DataFrame) -> DataFrame:
 
 
 def _gene_layout(names: Column) -> Column:
-    """A list of ``(gene, positions)``, the positions of a gene's columns in order of their names."""
+    """A list of ``(gene, positions)``, with each gene's columns in order of their names."""
 
     def gene_column(name: Column, position: Column) -> Column:
         gene = F.regexp_replace(name, "(?s)^(.*?)_Allele[0-9]", "$1")
@@ -129,18 +129,6 @@ def _coded_gene(gene: Column) -> Column:
     return F.when(first * last > 0, two_bases).otherwise(any_cells)
 
 
-def _split_lines_evenly(sheets: DataFrame) -> DataFrame:
-    """One row of ``cells`` per line. Blocks are dealt out first, so a huge sheet is shared work."""
-    starts = f"explode(sequence(1, greatest(size(lines), 1), {LINES_PER_BLOCK})) AS start"
-    return (
-        sheets.selectExpr("*", starts)
-        .withColumn("lines", F.slice("lines", F.col("start"), LINES_PER_BLOCK))
-        .repartition(task_count(sheets), "path", "start")
-        .selectExpr("*", "posexplode(lines) AS (index, line)")
-        .selectExpr("*", "bigint(start + index) AS row_number", r"split(line, '\t') AS cells")
-    )
-
-
 def sheet_samples(sheets: DataFrame) -> DataFrame:
     """One row per line that has an allele cell: its ids and its list of coded ``genotypes``.
 
@@ -152,13 +140,16 @@ def sheet_samples(sheets: DataFrame) -> DataFrame:
         layout=_gene_layout(F.col("names")),
         id_positions=F.array(*id_positions),
     )
+    lines = deal_out_lines(laid_out).withColumns(
+        {"row_number": F.col("line_no").cast("bigint"), "cells": F.split("line", "\t")}
+    )
     genotypes = F.array_compact(F.transform("layout", _coded_gene))
     ids = [
         blank_to_null(F.get("cells", F.col("id_positions")[number])).alias(name)
         for number, name in enumerate(ID_HEADERS.values())
     ]
     return (
-        compute_once(_split_lines_evenly(laid_out), genotypes=genotypes)
+        compute_once(lines, genotypes=genotypes)
         .where("size(genotypes) > 0")
         .select(*SAMPLE, *ids, "genotypes")
     )
@@ -187,7 +178,9 @@ def wide_table(samples: DataFrame) -> DataFrame:
     names = distinct_names((name for name, _, _ in alleles), SAMPLE_COLUMNS)
     by_gene = samples.withColumn("by_gene", F.map_from_arrays("genotypes.gene", "genotypes"))
     values = (F.col("by_gene")[gene][f"allele{n}"] for _, gene, n in alleles)
-    return by_gene.select(*SAMPLE_COLUMNS, *(value.alias(name) for value, name in zip(values, names)))
+    return by_gene.select(
+        *SAMPLE_COLUMNS, *(value.alias(name) for value, name in zip(values, names))
+    )
 
 
 def fold_gene_columns(wide: DataFrame) -> DataFrame:
@@ -210,7 +203,7 @@ def normalize_sheets(
     first_allele_column: int = FIRST_ALLELE_COLUMN,
     shapes: tuple[str, ...] = tuple(SHAPES),
 ) -> Release:
-    """Replace the ``long`` and ``wide`` genotype tables, or one of them, and ``rejected_sheets``."""
+    """Replace the ``long`` and ``wide`` tables, or one of them, and ``rejected_sheets``."""
     sheets = read_sheets(files, header_row, first_allele_column)
     samples = sheet_samples(sheets)
     if "wide" in shapes:

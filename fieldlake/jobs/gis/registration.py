@@ -119,7 +119,9 @@ def register_layers(
     plan = materialize(LAYER_UPSERT.plan(wanted_resources(layers, base_folder), registered))
     tables |= {
         "resource_plan": plan,
-        "resources": LAYER_UPSERT.apply(plan, resources, new_resource("permission_required", run_date)),
+        "resources": LAYER_UPSERT.apply(
+            plan, resources, new_resource("permission_required", run_date)
+        ),
         "rejected_layers": layers.where("rejection IS NOT NULL").drop("trimmed"),
     }
     return publish(output, tables)

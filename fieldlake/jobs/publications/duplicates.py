@@ -17,7 +17,9 @@ def _link_keys(publications: DataFrame, identifiers: DataFrame | None) -> DataFr
     doi = read_json(F.col("entity_description__reference"), "struct<doi: string>", True)["doi"]
     keys = (
         compute_once(publications, doi=F.lower(F.trim(doi)))
-        .selectExpr("row_id", "'' AS source_name", "stack(2, 'id', id, 'doi', doi) AS (kind, value)")
+        .selectExpr(
+            "row_id", "'' AS source_name", "stack(2, 'id', id, 'doi', doi) AS (kind, value)"
+        )
         .where("kind = 'id' OR value <> ''")
     )
     if identifiers is None:

@@ -67,15 +67,19 @@ def _load(pages: DataFrame, name: str, folder: str) -> Release:
     return publish(folder, tables | {REJECTED: rejected, "page_problems": page_problems(pages)})
 
 
+def year_pages(api_pages: DataFrame, current_year: int) -> DataFrame:
+    """The pages of the publication crawl that ask for one of the years up to the current one."""
+    years = [str(year) for year in range(FIRST_YEAR, current_year + 1)]
+    return of_endpoints(api_pages, "publications").where(F.col("segment").isin(years))
+
+
 def sync_publications(api_pages: DataFrame, current_year: int, output: str) -> Release:
     """Replace ``publications`` and its child tables from a crawl that asks year by year.
 
     The year slices overlap, so a record is taken once, from its last occurrence, with the lists
     that it had there.
     """
-    years = [str(year) for year in range(FIRST_YEAR, current_year + 1)]
-    pages = of_endpoints(api_pages, "publications").where(F.col("segment").isin(years))
-    release = _load(pages, "publications", output)
+    release = _load(year_pages(api_pages, current_year), "publications", output)
     mark_successful_run(api_pages.sparkSession, output)
     return release
 

@@ -13,7 +13,8 @@ from fieldlake.jobs.publications.authors import CONTRIBUTORS
 from fieldlake.jobs.publications.enrichment import with_channel, with_dates
 from fieldlake.jobs.publications.filtering import published_by
 from fieldlake.operators.keyed import keep_first, skew_join
-from fieldlake.session import materialize, materialize_counting, task_count
+from fieldlake.operators.memberships import shared_groups
+from fieldlake.session import materialize, materialize_counting
 from fieldlake.sinks.releases import Release, mark_successful_run, publish
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,9 @@ def id_coverage(employees: DataFrame) -> DataFrame:
         F.struct(F.count("*").alias("total_rows"), F.count_if(~has_id).alias("missing_rows"))
     )
     return (
-        employees.groupBy(F.when(has_id, "researcher_id").otherwise("missing").alias("finding"), entry)
+        employees.groupBy(
+            F.when(has_id, "researcher_id").otherwise("missing").alias("finding"), entry
+        )
         .agg(F.count("*").alias("employee_rows"))
         .withColumn("totals", totals.scalar())
         .select("finding", "entry", "employee_rows", "totals.*")
@@ -84,7 +87,9 @@ def _folder_rows(
     rows = chosen.join(publications, "row_id").withColumn("row_kind", F.lit("record"))
     if identifiers is None:
         return rows
-    children = skew_join(identifiers.withColumnRenamed("parent_row_id", "row_id"), chosen, ["row_id"])
+    children = skew_join(
+        identifiers.withColumnRenamed("parent_row_id", "row_id"), chosen, ["row_id"]
+    )
     children = children.withColumn("row_kind", F.lit("identifier"))
     return rows.unionByName(children, allowMissingColumns=True)
 
@@ -168,28 +173,12 @@ def output_by_year(employees: DataFrame, publications: DataFrame, today: date) -
 def collaboration_network(employees: DataFrame, publications: DataFrame) -> DataFrame:
     """Every two researchers who share a record, with the Jaccard index of their records.
 
-    Only pairs of the result are ever formed: outside authors are dropped first, and a team is
-    expanded once however many records it wrote. Its members are dealt out over the cluster before
-    that, so a team of thousands does not fall to one task.
+    Outside authors are dropped first, so a record with hundreds of them costs no more than others.
     """
     credited = authorships(researcher_ids(employees), publications)
-    credited = materialize(credited.select("researcher_id", "identifier"))
-    teams = (
-        credited.groupBy("identifier")
-        .agg(F.sort_array(F.collect_list("researcher_id")).alias("team"))
-        .where("size(team) > 1")
-        .groupBy("team")
-        .count()
-    )
-    pairs = (
-        teams.selectExpr("count", "team", "posexplode(team) AS (position, researcher_a)")
-        .selectExpr("count", "researcher_a", "slice(team, position + 2, size(team)) AS partners")
-        .repartition(task_count(teams))
-        .selectExpr("count", "researcher_a", "explode(partners) AS researcher_b")
-        .groupBy("researcher_a", "researcher_b")
-        .agg(F.sum("count").alias("joint"))
-    )
-    totals = credited.groupBy("researcher_id").count()
+    credited = materialize(credited.selectExpr("identifier AS group", "researcher_id AS member"))
+    pairs = shared_groups(credited).toDF("researcher_a", "researcher_b", "joint")
+    totals = credited.groupBy("member").count()
     for side in "ab":
         key = f"researcher_{side}"
         pairs = skew_join(pairs, totals.toDF(key, f"publications_{side}"), [key])

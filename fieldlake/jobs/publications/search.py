@@ -6,6 +6,9 @@ A parameter is a field with an optional suffix:
 * ``_not``: it equals none of them, which a missing value passes;
 * ``_should``: of all such values, at least one occurs in its field, case ignored;
 * ``_since`` (inclusive), ``_before`` (exclusive) and ``_between`` (``since,before``): a range.
+
+Two parameters stand alone: every word of ``query`` must occur somewhere in the record's text, case
+ignored, and ``has_issn`` is ``true`` or ``false``.
 """
 
 import operator
@@ -17,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.functions.evaluation import let
 from fieldlake.functions.json_values import read_json
 from fieldlake.jobs.publications.authors import CONTRIBUTORS
 from fieldlake.jobs.publications.enrichment import enrich, with_channel, with_dates
@@ -48,11 +52,13 @@ RANGES = {
     "publication_year": (r"int(regexp_substr(publication_year, r'^[0-9]{4}\z'))", int),
     "published": ("publication_date", lambda text: date.fromisoformat(text).isoformat()),
 }
+FREE_TEXT_FIELDS = ("title", "abstract", "contributor_name", "publisher", "series")
 PARAMETERS = {
     field + suffix: (field, suffix)
     for fields, suffixes in [
         (FIELDS, ("", "_not", "_should")),
         (RANGES, ("_since", "_before", "_between")),
+        (("query", "has_issn"), ("",)),
     ]
     for field in fields
     for suffix in suffixes
@@ -81,8 +87,25 @@ def _in_range(field: str, suffix: str, text: str) -> Column:
     return value >= read_bound(text) if suffix == "_since" else value < read_bound(text)
 
 
+def _has_words(queries: Sequence[str]) -> Column:
+    text = F.lower(F.concat_ws(" ", *(F.expr(FIELDS[field]) for field in FREE_TEXT_FIELDS)))
+    words = F.lit(" ".join(queries).lower().split()).cast("array<string>")
+    return let(text, lambda searched: F.forall(words, lambda word: searched.contains(word)))
+
+
+def _has_issn(answers: Sequence[str]) -> Column:
+    if set(answers) - {"true", "false"}:
+        raise ValueError("has_issn must be true or false")
+    found = F.exists(F.expr(FIELDS["issn"]), lambda issn: issn != "").eqNullSafe(True)
+    return found.cast("string").isin(*answers)
+
+
 def _condition(key: str, values: Sequence[str]) -> Column:
     field, suffix = PARAMETERS[key]
+    if field == "query":
+        return _has_words(values)
+    if field == "has_issn":
+        return _has_issn(values)
     if suffix in ("_since", "_before", "_between"):
         return reduce(operator.and_, (_in_range(field, suffix, value) for value in values))
 
@@ -97,7 +120,9 @@ def _condition(key: str, values: Sequence[str]) -> Column:
 
 def search(publications: DataFrame, parameters: Sequence[str]) -> DataFrame:
     """The matching records, one per identifier: the matching row with the least row id."""
-    conditions = {key: _condition(key, values) for key, values in group_parameters(parameters).items()}
+    conditions = {
+        key: _condition(key, values) for key, values in group_parameters(parameters).items()
+    }
     required = [condition for key, condition in conditions.items() if not key.endswith("_should")]
     optional = [condition for key, condition in conditions.items() if key.endswith("_should")]
     if optional:

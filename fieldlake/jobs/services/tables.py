@@ -129,7 +129,9 @@ def dependency_closure(services: DataFrame) -> DataFrame:
     """
     related = F.transform("service.related_projects", lambda item: as_text(item))
     nodes = materialize(services.select("service_id", related.alias("related")))
-    paths = transitive_closure(nodes.selectExpr("service_id AS source", "explode(related) AS target"))
+    paths = transitive_closure(
+        nodes.selectExpr("service_id AS source", "explode(related) AS target")
+    )
     known = nodes.selectExpr("service_id AS target", "true AS known").distinct()
     return skew_join(paths, known, ["target"], "left").selectExpr(
         "source AS service_id", "target AS depends_on", "hops", "known IS NOT NULL AS known"

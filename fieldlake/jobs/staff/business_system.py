@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.operators.shredding import flatten_records, table_cells, typed_tables
-from fieldlake.session import materialize
+from fieldlake.session import materialize, task_count
 from fieldlake.sinks.releases import Release, publish
-from fieldlake.sources.pages import of_endpoints, page_problems, page_records
+from fieldlake.sources.pages import LANDING_ORDER, of_endpoints, page_problems, page_records
 
 TABLES = ("budget", "projects", "resources", "units", "employees")
 ENDPOINT_PREFIX = "erp_"
@@ -17,7 +17,9 @@ ENDPOINT_PREFIX = "erp_"
 def sync_snapshots(api_pages: DataFrame, output: str) -> Release:
     """Replace the five tables together, each typed from all of its records."""
     pages = of_endpoints(api_pages, *(ENDPOINT_PREFIX + table for table in TABLES))
-    records = page_records(pages, "$", exact_numbers=True).select(
+    listed = page_records(pages, "$", exact_numbers=True)
+    # An export is a single page of any length, so its records are shared out before they are read.
+    records = listed.repartition(task_count(listed), *LANDING_ORDER).select(
         F.substr("endpoint", F.lit(len(ENDPOINT_PREFIX) + 1)).alias("table_name"), "record"
     )
     tables = typed_tables(materialize(flatten_records(records)), TABLES)

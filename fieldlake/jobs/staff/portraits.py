@@ -53,6 +53,11 @@ def match_photos(employees: DataFrame, photos: DataFrame) -> DataFrame:
     return staff.drop("row_no").join(matches, "employee_id", "left")
 
 
+def without_portrait(matches: DataFrame) -> DataFrame:
+    """The employees whom no photo matches, in id order, so that they can be photographed."""
+    return matches.where("asset_id IS NULL").select("employee_id", "name").orderBy("employee_id")
+
+
 def plan_copies(matches: DataFrame, originals: DataFrame, copies: DataFrame) -> DataFrame:
     """Decide each employee's ``action`` from the listings of originals and earlier copies."""
     copied = copies.groupBy(F.col("path").alias("target_path")).agg(
@@ -105,11 +110,10 @@ def sync_portraits(
         wanted.selectExpr("employee_id", "target_path AS path", "content"), target
     )
     actions = plan.select("employee_id", "name", "asset_id", "target_path", "action")
-    missing = plan.where("asset_id IS NULL").select("employee_id", "name")
     reports = {
         "actions": actions,
         "failed_copies": copied.where("error IS NOT NULL"),
-        "without_portrait": missing.orderBy("employee_id"),
+        "without_portrait": without_portrait(plan),
         "page_problems": page_problems(pages),
     }
     log.info("Portraits: %(employees)d employees, %(matched)d matched, %(missing)d missing", counts)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldlake.jobs.staff import portraits
 from fieldlake.jobs.staff.business_system import profile_columns, sync_snapshots
-from fieldlake.jobs.staff.portraits import sync_portraits
 from fieldlake.session import scratch_folder
+from fieldlake.sources.pages import of_endpoints
 from fieldlake.sources.tables import read_table, read_tables
 
 
@@ -17,4 +18,11 @@ def erp_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def portraits_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the employees' newest portraits and return what was done for each employee."""
     inputs = read_tables(spark, data_dir, "employees", "api_pages", "stored_files")
-    return sync_portraits(*inputs, scratch_folder(spark, "portraits")).reports["actions"]
+    return portraits.sync_portraits(*inputs, scratch_folder(spark, "portraits")).reports["actions"]
+
+
+def employees_without_portrait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employees whom no photo in the media library matches; nothing is copied."""
+    employees, pages = read_tables(spark, data_dir, "employees", "api_pages")
+    photos = portraits.newest_photos(of_endpoints(pages, "assets"))
+    return portraits.without_portrait(portraits.match_photos(employees, photos))

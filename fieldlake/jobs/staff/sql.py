@@ -29,3 +29,8 @@ LEFT JOIN photos ON if(bears_name, name, NULL) = headline
 LEFT JOIN stored_files copied ON copied.path = target_path
 LEFT JOIN stored_files original ON original.path = 'media/' || asset_id || '.jpg'
 """
+
+WITHOUT_PORTRAIT_SQL = f"""
+SELECT employee_id, name FROM ({PORTRAIT_ACTIONS_SQL}) WHERE action = 'no_portrait'
+ORDER BY employee_id
+"""

@@ -23,24 +23,24 @@ def with_folders(rows: DataFrame, happened: Column) -> DataFrame:
     return rows.withColumns(dict(zip(FOLDERS, parts)))
 
 
-def _delivered_after(mark: dict) -> Column:
-    """Whether a delivery follows the mark, in a form that the Parquet scan can evaluate."""
-    fetched_at, marked = F.col("fetched_at"), F.timestamp_micros(F.lit(mark["fetched_at_micros"]))
-    later_in_same_run = (fetched_at == marked) & (F.col("arrival_id") > mark["arrival_id"])
-    return (fetched_at > marked) | later_in_same_run
+def _after(mark: dict, added_at: str) -> Column:
+    """Whether a row follows the mark, in a form that lets the scan skip all older data."""
+    added, marked = F.col(added_at), F.timestamp_micros(F.lit(mark["added_at_micros"]))
+    return (added >= marked) & ((added > marked) | (F.col("arrival_id") > mark["arrival_id"]))
 
 
-def _export_feed(feed: str, source: DataFrame, output: str) -> FolderTable:
+def _export_feed(feed: str, source: DataFrame, output: str, added_at: Column) -> FolderTable:
     happened = time_column(feed)
-    rows = with_folders(source, F.col(happened))
-    table = Folder(f"{output}/tables").table(feed, rows, FOLDERS)
+    filed = with_folders(source.withColumn("_added_at", added_at), F.col(happened))
+    table = Folder(f"{output}/tables").table(feed, filed.drop("_added_at"), FOLDERS)
     progress = StateLog(table.location / "_progress")
     if exported := progress.latest():
-        rows = rows.where(_delivered_after(exported))
-    newest = "max(struct(unix_micros(fetched_at) AS fetched_at_micros, arrival_id))"
-    (mark,) = rows.selectExpr(newest).first()
+        filed = filed.where(_after(exported, "_added_at"))
+    newest = "max(struct(unix_micros(_added_at) AS added_at_micros, arrival_id))"
+    (mark,) = filed.selectExpr(newest).first()
     if mark is None:
         return table
+    rows = filed.drop("_added_at")
     record_key = ["site_code", happened, *(["tag"] if feed == TAGS else [])]
     has_time = F.col(happened).isNotNull()
     writes = [
@@ -52,30 +52,41 @@ def _export_feed(feed: str, source: DataFrame, output: str) -> FolderTable:
     return table
 
 
-def export_feeds(sources: Mapping[str, DataFrame], output: str) -> dict[str, FolderTable]:
+def export_feeds(
+    sources: Mapping[str, DataFrame], output: str, added_at: str = "fetched_at"
+) -> dict[str, FolderTable]:
     """Export what each feed's source has gained since the last export, which ``output`` remembers.
 
-    A record is exported once, as last delivered. Only folders that gain a delivery are rewritten,
-    and a source without new deliveries is skipped.
+    The column ``added_at`` tells when a source gained a row. A record is exported once, as last
+    delivered. Only folders that gain a delivery are rewritten, and a source without new deliveries
+    is skipped.
     """
     if not sources:
         return {}
     spark = next(iter(sources.values())).sparkSession
-    exports = [partial(_export_feed, feed, source, output) for feed, source in sources.items()]
+    exports = [
+        partial(_export_feed, *source, output, F.col(added_at)) for source in sources.items()
+    ]
     return dict(zip(sources, concurrently(spark, exports)))
 
 
 def export_database(spark: SparkSession, database: str, output: str) -> dict[str, FolderTable]:
-    """Export the managed feed tables of a database, skipping those that are missing or empty."""
+    """Export the managed feed tables of a database, skipping those that are missing or empty.
+
+    A backfill adds deliveries that were fetched long ago, so what counts as new is the files
+    written since the last export. Run it between loads, not during one.
+    """
     names = {feed: f"{database}.{feed}" for feed in FEEDS}
     sources = {feed: spark.table(name) for feed, name in names.items() if has_rows(spark, name)}
-    return export_feeds(sources, output)
+    return export_feeds(sources, output, added_at="_metadata.file_modification_time")
 
 
 def folder_summary(tables: Mapping[str, FolderTable]) -> DataFrame:
     """One row per exported folder: its records, their span of time and the last arrival."""
     records = (
-        table.read().selectExpr(f"'{feed}' AS feed", *FOLDERS, f"{time_column(feed)} AS time", "arrival_id")
+        table.read().selectExpr(
+            f"'{feed}' AS feed", *FOLDERS, f"{time_column(feed)} AS time", "arrival_id"
+        )
         for feed, table in tables.items()
     )
     folders = reduce(DataFrame.unionByName, records).groupBy("feed", *FOLDERS)

@@ -24,7 +24,7 @@ SKETCH_BITS = 14
 
 
 def visits(readings: DataFrame) -> DataFrame:
-    """Each tag's stays at a site, numbered in order. A stay ends with a pause of over 30 minutes."""
+    """Each tag's stays at a site, numbered in order. A pause of over 30 minutes ends one."""
     detections = delivered_detections(readings).distinct()
     stays = condense_visits(detections, "tag_decimal", "detected_at", "site_code", VISIT_GAP)
     return stays.withColumnsRenamed(
@@ -59,7 +59,9 @@ def with_water_readings(readings: DataFrame) -> DataFrame:
     delivered = feed_rows(readings, ENVIRONMENT).where("read_at IS NOT NULL").drop("fetched_at")
     water = keep_first(delivered, ENVIRONMENT_KEY, ["arrival_id"]).drop("arrival_id")
     detections = delivered_detections(readings).distinct()
-    return as_of_join(detections, water, "site_code", "detected_at", "read_at", WATER_READING_LIFETIME)
+    return as_of_join(
+        detections, water, "site_code", "detected_at", "read_at", WATER_READING_LIFETIME
+    )
 
 
 def tag_sketches(readings: DataFrame) -> DataFrame:

@@ -34,7 +34,13 @@ def tag_detections_append(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, target = _readings(spark, data_dir), Folder(scratch_folder(spark, "stations"))
     loading.append_tags(readings, target)
     return loading.feed_table(readings, TAGS, target).read().select(
-        "arrival_id", "site_code", "reader__site__slug", "antenna", "tag", "tag_decimal", "detected_at"
+        "arrival_id",
+        "site_code",
+        "reader__site__slug",
+        "antenna",
+        "tag",
+        "tag_decimal",
+        "detected_at",
     )
 
 

@@ -14,7 +14,7 @@ RESPONSE_SCHEMA = "array<struct<tag: string, detected_at: timestamp>>"
 
 
 def read_requests(api_pages: DataFrame) -> DataFrame:
-    """One row per request: the ``records`` of its last good try, or the ``reason`` for skipping it."""
+    """One row per request: the ``records`` of its last good try, or the ``reason`` to skip it."""
     tries = parse_pages(of_endpoints(api_pages, "station_tags")).select(
         F.col("tenant").alias("site_code"),
         F.col("segment").alias("day"),
@@ -27,7 +27,9 @@ def read_requests(api_pages: DataFrame) -> DataFrame:
                       WHEN http_status = {FORBIDDEN} THEN 'forbidden'
                       WHEN http_status = {OK} THEN 'unreadable'
                       ELSE 'status ' || http_status END"""
-    decisive = keep_last(tries, ["site_code", "day", "url"], [F.col("records").isNotNull(), "page_id"])
+    decisive = keep_last(
+        tries, ["site_code", "day", "url"], [F.col("records").isNotNull(), "page_id"]
+    )
     return decisive.withColumn("reason", F.expr(reason))
 
 

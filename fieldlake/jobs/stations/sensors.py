@@ -30,7 +30,9 @@ QUANTILE_ACCURACY = 1_000
 def outages(readings: DataFrame) -> DataFrame:
     """The silences of over six hours between a site's voltage reports, when fish may be missed."""
     delivered = feed_rows(readings, VOLTAGE).where(~lacks_any(VOLTAGE_KEY)).where(CLOCK_WAS_SET)
-    reports = keep_last(delivered.select(*VOLTAGE_KEY, *DELIVERY_ORDER, "voltage"), VOLTAGE_KEY, DELIVERY_ORDER)
+    reports = keep_last(
+        delivered.select(*VOLTAGE_KEY, *DELIVERY_ORDER, "voltage"), VOLTAGE_KEY, DELIVERY_ORDER
+    )
     silence = seconds_between("previous.read_at", "read_at")
     return (
         with_previous(reports, "reader__site__slug", "read_at", ["voltage"])
@@ -47,8 +49,10 @@ def outages(readings: DataFrame) -> DataFrame:
 
 
 def usual_ranges(readings: DataFrame) -> DataFrame:
-    """Per site and measure, the number of values and their approximate 5%, 50% and 95% quantiles."""
-    measures = [f"if(feed = '{feed}', {name}, NULL) AS {name}" for name, feed in MEASURE_FEEDS.items()]
+    """Per site and measure, the number of values and their estimated 5%, 50% and 95% points."""
+    measures = [
+        f"if(feed = '{feed}', {name}, NULL) AS {name}" for name, feed in MEASURE_FEEDS.items()
+    ]
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         readings.where(F.col("feed").isin(VOLTAGE, ENVIRONMENT))

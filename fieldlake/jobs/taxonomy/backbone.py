@@ -9,7 +9,6 @@ one small append publishes the taxa, the names and both indexes, and a stop befo
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldlake.jobs.taxonomy.name_index import build_indexes, vernacular_id
 from fieldlake.session import concurrently, materialize
@@ -47,8 +46,9 @@ def read_backbone(spark: SparkSession, source: str, escaped: bool = False) -> li
 
 def _append_import(rows: DataFrame, table: str, import_id: str) -> None:
     """Write a partition by a static insert, which keeps the order of the rows in the files."""
+    columns = rows.schema.toNullable().toDDL()
     rows.sparkSession.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({rows.schema.toNullable().toDDL()}, import_id string) "
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}, import_id string) "
         f"USING parquet OPTIONS (compression '{COMPRESSION}') PARTITIONED BY (import_id)"
     )
     insert = f"INSERT INTO {table} PARTITION (import_id = '{import_id}') SELECT * FROM {{rows}}"
@@ -77,7 +77,9 @@ def import_backbone(spark: SparkSession, source: str, database: str, escaped: bo
         ),
         **build_indexes(taxa, names),
     }
-    writes = [partial(_append_import, tables[name], f"{store}.{name}", import_id) for name in tables]
+    writes = [
+        partial(_append_import, tables[name], f"{store}.{name}", import_id) for name in tables
+    ]
     concurrently(spark, writes)
     for name in tables:
         spark.sql(

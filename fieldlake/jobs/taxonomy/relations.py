@@ -15,7 +15,9 @@ def lineages(taxa: DataFrame) -> DataFrame:
     ``outcome`` tells whether the line is ``rooted``, or ends ``dangling`` or in a ``cycle``.
     """
     # A name is wrapped so that the nearest taxon of a rank counts even if it has none.
-    ranked = [f"if(taxon_rank = '{rank}', array(canonical_name), NULL) AS {rank}" for rank in NAMED_RANKS]
+    ranked = [
+        f"if(taxon_rank = '{rank}', array(canonical_name), NULL) AS {rank}" for rank in NAMED_RANKS
+    ]
     links = taxa.selectExpr("taxon_id AS node", "parent_id AS next", *ranked)
     return chain_paths(links, first_of=NAMED_RANKS).selectExpr(
         "node AS taxon_id",
@@ -48,7 +50,9 @@ def resolve_synonyms(taxa: DataFrame) -> DataFrame:
 def preferred_names(taxa: DataFrame, names: DataFrame) -> DataFrame:
     """Per taxon and language, the common name that most checklists give; ties by code point."""
     supported = (
-        names.selectExpr("taxon_id", "language", "lower(trim(vernacular_name)) AS name", "checklist")
+        names.selectExpr(
+            "taxon_id", "language", "lower(trim(vernacular_name)) AS name", "checklist"
+        )
         .where("name <> ''")
         .distinct()
         .groupBy("taxon_id", "language", "name")

@@ -74,7 +74,9 @@ def condense_visits(
         .withColumn("_opens", 1 - continues(F.lag(event).over(in_slice), event))
         .withColumn("_stretch", F.sum("_opens").over(in_slice))
         .groupBy(key, "_slice", "_stretch")
-        .agg(F.min(event).alias("_first"), F.max(event).alias("_last"), F.count("*").alias("events"))
+        .agg(
+            F.min(event).alias("_first"), F.max(event).alias("_last"), F.count("*").alias("events")
+        )
     )
     across = Window.partitionBy(key).orderBy("_slice")
     opened = F.col("_stretches") - continues(F.lag("_last").over(across), F.col("_first"))

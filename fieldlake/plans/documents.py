@@ -58,7 +58,10 @@ def plan_records(wanted: DataFrame, live: DataFrame) -> DataFrame:
         _compare(wanted, live, xml_fingerprint)
         .selectExpr("id", "document", f"posexplode({actions}) AS (position, action)")
         .selectExpr(
-            "id", "position + 1 AS step", "action", "if(action = 'insert', document, NULL) AS document"
+            "id",
+            "position + 1 AS step",
+            "action",
+            "if(action = 'insert', document, NULL) AS document",
         )
     )
 

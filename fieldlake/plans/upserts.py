@@ -47,7 +47,10 @@ class Upsert:
         patches = plan.where("action = 'update'").select("id", F.struct(*self.fields).alias("_new"))
         patch = F.col("_new")
         patched = current.join(patches, "id", "left").withColumns(
-            {name: F.when(patch.isNull(), F.col(name)).otherwise(patch[name]) for name in self.fields}
+            {
+                name: F.when(patch.isNull(), F.col(name)).otherwise(patch[name])
+                for name in self.fields
+            }
         )
         created = plan.where("action = 'create'").select(
             "id", *self.fields, *(value.alias(name) for name, value in on_create.items())

@@ -9,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.storage import Location
+
 SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -56,7 +58,10 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map=options)
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    spark = configure(builder.getOrCreate())
+    if _is_local(spark):
+        Location(spark, "file:///").skip_checksum_files()
+    return spark
 
 
 def configure(spark: SparkSession) -> SparkSession:

@@ -8,7 +8,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.session import materialize
+from fieldlake.session import materialize, task_count
 from fieldlake.storage import Location, task_file_system, task_output
 
 
@@ -44,8 +44,7 @@ def store_documents(documents: DataFrame, folder: str) -> DataFrame:
 
     schema = documents.drop("content").withColumn("error", F.lit(None).cast("string")).schema
     contents = documents.withColumn("content", F.col("content").cast("binary"))
-    tasks = documents.sparkSession.sparkContext.defaultParallelism
-    return materialize(contents.repartition(tasks).mapInArrow(write, schema))
+    return materialize(contents.repartition(task_count(contents)).mapInArrow(write, schema))
 
 
 def store_lines(

@@ -37,12 +37,13 @@ def read_tab_separated(
 ) -> DataFrame:
     """Read the declared columns by header name, and keep all others in ``other_columns``.
 
-    ``aliases`` gives the declared name of a differently spelt header. Quotes and spaces are data.
-    An empty cell is null, unless the file is ``escaped``. A cell that does not fit its type fails
-    the read, and so does a header without the first declared column.
+    ``path`` is one file, or a folder of parts that each begin with the same header. ``aliases``
+    gives the declared name of a differently spelt header. Quotes and spaces are data. An empty cell
+    is null, unless the file is ``escaped``. A cell that does not fit its type fails the read, and
+    so does a header without the first declared column.
     """
     lines = spark.read.text(path)
-    header_line = (lines.first() or [""])[0]
+    header_line = (lines.where("_metadata.file_block_start = 0").first() or [""])[0]
     header = [(aliases or {}).get(name, name) for name in header_line.split("\t")]
     declared = StructType.fromDDL(schema)
     if declared.names[0] not in header:

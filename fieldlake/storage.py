@@ -64,6 +64,7 @@ class Location:
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
     def parent(self) -> "Location":
+        """The folder that holds this one."""
         return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
 
     def qualified(self) -> str:
@@ -74,10 +75,19 @@ class Location:
         """The absolute form, without scheme and host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
+    def skip_checksum_files(self) -> None:
+        """Stop this file system from writing a ``.crc`` file beside each file.
+
+        Without its native library, Hadoop starts a process for every local file that it creates.
+        """
+        self._files.setWriteChecksum(False)
+
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def is_folder(self) -> bool:
+        """Whether there is a folder here."""
         return self._files.isDirectory(self._path)
 
     def names(self) -> list[str]:
@@ -88,6 +98,7 @@ class Location:
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
+        """The whole content of a small UTF-8 file."""
         stream = self._files.open(self._path)
         try:
             return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
@@ -153,6 +164,7 @@ class StateLog:
         return json.loads((self.folder / names[-1]).read_text()) if names else {}
 
     def save(self, state: dict) -> None:
+        """Add the entry that counts from now on."""
         names = self.folder.names()
         number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         (self.folder / f"{number:010d}.json").write([json.dumps(state)], overwrite=False)

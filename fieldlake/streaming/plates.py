@@ -8,7 +8,7 @@ from fieldlake.streaming.running import StreamJob
 
 
 def convert_landing_reports(files: DataFrame, job: StreamJob) -> DataFrame:
-    """Append the calls of each new report exactly once, set bad files aside, and return the calls."""
+    """Append each new report's calls exactly once, set bad files aside, and return the calls."""
     reports = files_like(files, "plates/*.csv")
     read_calls = job.append("calls", plate_calls(reports))
     job.append("rejected_reports", rejected_reports(reports))

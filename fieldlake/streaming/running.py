@@ -39,12 +39,12 @@ class StreamJob:
     def for_each_batch(
         self, name: str, rows: DataFrame, load: Callable[[DataFrame], None], mode: str = "append"
     ) -> None:
-        """Hand each batch to ``load``, which sees a batch again after a stop and must allow that."""
+        """Hand each batch to ``load``, which must cope with seeing it again after a stop."""
         writer = rows.writeStream.outputMode(mode)
         self._start(name, writer.foreachBatch(lambda batch, _: load(batch)))
 
     def wait(self) -> None:
-        """Block until all queries end. If one fails, the others are stopped and its error raised."""
+        """Block until all queries end. If one fails, stop the others and raise its error."""
         try:
             while not all([query.awaitTermination(_POLL_SECONDS) for query in self._queries]):
                 pass

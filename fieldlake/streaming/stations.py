@@ -132,7 +132,9 @@ def track_tags(deliveries: DataFrame, job: StreamJob, buckets: int = TAG_BUCKETS
 
     def store(batch: DataFrame) -> None:
         # The number of deliveries only grows, so it tells a tag's newer state from its older.
-        target.table("tags_seen", batch, ["tag_bucket"]).merge(batch, ["tag_decimal"], ["deliveries"])
+        target.table("tags_seen", batch, ["tag_bucket"]).merge(
+            batch, ["tag_decimal"], ["deliveries"]
+        )
 
     job.for_each_batch("tags_seen", tags, store, mode="update")
     job.wait()

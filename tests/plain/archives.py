@@ -74,7 +74,9 @@ def members(content):
 
 
 def descriptors(tables):
-    unknown = dict.fromkeys(["member", "encoding", "separator", "header", "key_column", "data_rows"])
+    unknown = dict.fromkeys(
+        ["member", "encoding", "separator", "header", "key_column", "data_rows"]
+    )
     for path, file in tables.files("archives/*.zip").items():
         found = members(file["content"])
         if found is None:

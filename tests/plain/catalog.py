@@ -7,7 +7,9 @@ from tests.support import loads_or_none
 
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 DEFAULT_BOX = (4.99207807783, 58.0788841824, 31.29341841, 80.6571442736)
-TYPES = "Point LineString Polygon MultiPoint MultiLineString MultiPolygon GeometryCollection".split()
+TYPES = (
+    "Point LineString Polygon MultiPoint MultiLineString MultiPolygon GeometryCollection".split()
+)
 
 
 def join(*pieces):

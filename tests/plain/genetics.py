@@ -103,11 +103,15 @@ def calls_by_fish(rows):
 
 def resampled_pairs(fish):
     keys, genes = list(fish), sorted({gene for calls in fish.values() for gene in calls})
-    matrix = np.array([[np.dot(calls.get(g, (0, 0)), (10, 1)) for g in genes] for calls in fish.values()])
+    matrix = np.array(
+        [[np.dot(calls.get(g, (0, 0)), (10, 1)) for g in genes] for calls in fish.values()]
+    )
     for index, row in enumerate(matrix):
         both = (matrix > 0) & (row > 0)
         shared, mismatches = both.sum(axis=1), (both & (matrix != row)).sum(axis=1)
         for other in np.flatnonzero((shared >= 40) & (mismatches <= 2)):
             if other > index:
                 values = (*keys[index], *keys[other], int(shared[other]), int(mismatches[other]))
-                yield dict(zip(["path_a", "row_a", "path_b", "row_b", "shared", "mismatches"], values))
+                yield dict(
+                    zip(["path_a", "row_a", "path_b", "row_b", "shared", "mismatches"], values)
+                )

@@ -93,7 +93,12 @@ def dependencies(tables):
             seen |= frontier
             hops += 1
             for name in frontier:
-                yield {"service_id": start, "depends_on": name, "hops": hops, "known": name in graph}
+                yield {
+                    "service_id": start,
+                    "depends_on": name,
+                    "hops": hops,
+                    "known": name in graph,
+                }
 
 
 def dashboards(tables):

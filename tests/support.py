@@ -98,7 +98,9 @@ class TableSet:
 
     def check(self, query, expected):
         """The query returns the rows of a SQL text, or the given rows."""
-        assert_same_rows(self.run(query), self.sql(expected) if isinstance(expected, str) else expected)
+        assert_same_rows(
+            self.run(query), self.sql(expected) if isinstance(expected, str) else expected
+        )
 
 
 def frame(spark, schema, rows):
@@ -109,7 +111,11 @@ def frame(spark, schema, rows):
 def files_frame(spark, contents, modified_at=NOON):
     """A table of files from paths and their text or bytes."""
     rows = [
-        {"path": path, "modified_at": modified_at, "content" if isinstance(data, bytes) else "body": data}
+        {
+            "path": path,
+            "modified_at": modified_at,
+            "content" if isinstance(data, bytes) else "body": data,
+        }
         for path, data in contents.items()
     ]
     return frame(spark, "stored_files", rows)

@@ -47,7 +47,9 @@ def feed(*datasets, version="1"):
         f"<i:dwca>{name}.zip</i:dwca></item>"
         for name in datasets
     )
-    return f"<rss xmlns:i='urn:i'><channel>{items}<item><title>no guid</title></item></channel></rss>"
+    return (
+        f"<rss xmlns:i='urn:i'><channel>{items}<item><title>no guid</title></item></channel></rss>"
+    )
 
 
 def zipped(members):
@@ -67,7 +69,9 @@ def archive(core, **extensions):
 
     others = "".join(described("extension", "coreid", name) for name in extensions)
     members = {f"{name}.txt": text for name, text in ({"core": core} | extensions).items()}
-    return zipped({"meta.xml": f"<archive>{described('core', 'id', 'core')}{others}</archive>"} | members)
+    return zipped(
+        {"meta.xml": f"<archive>{described('core', 'id', 'core')}{others}</archive>"} | members
+    )
 
 
 @pytest.mark.parametrize(
@@ -116,13 +120,16 @@ def test_catalog_entries(tables):
 def test_search_texts(tables):
     def words(document):
         pieces = re.split(r"(?s)<!\[CDATA\[(.*?)\]\]>", document)
-        pieces[::2] = [unescape(re.sub(r"(?s)<!--.*?-->|<[^>]*>", " ", text)) for text in pieces[::2]]
+        pieces[::2] = [
+            unescape(re.sub(r"(?s)<!--.*?-->|<[^>]*>", " ", text)) for text in pieces[::2]
+        ]
         found = "".join(pieces).split()
         return {"any_text": " ".join(found), "words": len(found)}
 
     unreadable = {"any_text": None, "words": None}
     expected = [
-        {"path": path} | (unreadable if plain.xml_or_none(file["body"]) is None else words(file["body"]))
+        {"path": path}
+        | (unreadable if plain.xml_or_none(file["body"]) is None else words(file["body"]))
         for path, file in tables.files("eml/*.xml").items()
     ]
     tables.check(queries.metadata_text_bag, expected)
@@ -145,14 +152,22 @@ def test_extent_check(tables):
     for name, found in shapes.items():
         points, box = sum(found, []), declared.get(name)
         outside = box and sum(not all(inside(box, *point) for point in shape) for shape in found)
-        counts = {"occurrences": len(found), "without_geometry": found.count([]), "outside": outside}
-        expected.append({"dataset_id": name} | counts | (box_of(points) if points else dict.fromkeys(BOUNDS)))
+        counts = {
+            "occurrences": len(found),
+            "without_geometry": found.count([]),
+            "outside": outside,
+        }
+        expected.append(
+            {"dataset_id": name} | counts | (box_of(points) if points else dict.fromkeys(BOUNDS))
+        )
     tables.check(queries.occurrence_extent_check, expected)
 
 
 def test_taxon_matches(tables):
     columns = "dataset_id core_row match_type taxon_id taxon_rank accepted_id"
-    tables.check(queries.occurrence_taxon_match, only(plain.taxon_matches(tables), *columns.split()))
+    tables.check(
+        queries.occurrence_taxon_match, only(plain.taxon_matches(tables), *columns.split())
+    )
 
 
 def test_every_misspelt_name_gets_its_nearest_taxon(tables):
@@ -224,15 +239,22 @@ def test_every_kind_of_damage_makes_an_archive_unreadable(spark):
 def test_members_are_joined_with_their_columns_kept_apart(spark, out):
     many = "".join(f"k{n}\tname\t1\t2\n" for n in range(2 * LINES_PER_BLOCK + 1))
     joined = archive(
-        CORE_HEADER.replace("\n", "\tFID\n") + "a\tx\t1\t2\town\n\nb\ty\t1\t\n\tz\t1\t2\nc\tw\t1\t2\n",
+        CORE_HEADER.replace("\n", "\tFID\n")
+        + "a\tx\t1\t2\town\n\nb\ty\t1\t\n\tz\t1\t2\nc\tw\t1\t2\n",
         facts="id\tscientificName\na\tp\n\tq\na\tr\nb\ts\nc\tt\n",
         media="id\tscientificName\nb\tu\na\tv\n",
     )
-    contents = {"archives/joined-v1.zip": joined, "archives/many-v1.zip": archive(CORE_HEADER + many)}
-    harvest(files_frame(spark, contents | {"feeds/f.xml": feed("joined", "many")}), out, skip=ONLY_DATA)
+    contents = {
+        "archives/joined-v1.zip": joined,
+        "archives/many-v1.zip": archive(CORE_HEADER + many),
+    }
+    harvest(
+        files_frame(spark, contents | {"feeds/f.xml": feed("joined", "many")}), out, skip=ONLY_DATA
+    )
     written = spark.read.parquet(f"{out}/occurrences")
     names = ("scientificName", "facts__scientificName", "media__scientificName", "FID_2")
-    assert values_of(written.where("dataset_id = 'joined'"), "core_row", "extension_rows", *names) == [
+    combined = written.where("dataset_id = 'joined'")
+    assert values_of(combined, "core_row", "extension_rows", *names) == [
         (1, "1,2", "x", "p", "v", "own"),
         (1, "3,2", "x", "r", "v", "own"),
         (2, "4,1", "y", "s", "u", None),
@@ -271,18 +293,24 @@ def test_a_key_with_most_extension_lines_is_split_over_tasks(spark, settings):
     content = archive(CORE_HEADER + "hot\tx\t1\t2\n", facts=facts)
     files = files_frame(spark, {"archives/a-v1.zip": content, "feeds/f.xml": feed("a")})
     joined = geometry_table(convert_archives(announced_datasets(files), files))
-    tasks = Counter(row["task"] for row in rows_of(joined.selectExpr("*", "spark_partition_id() task")))
+    tasks = Counter(
+        row["task"] for row in rows_of(joined.selectExpr("*", "spark_partition_id() task"))
+    )
     assert tasks.total() == 60_000 and max(tasks.values()) < 30_000
 
 
 def test_a_new_version_replaces_only_its_own_output(spark, out):
     def run(version, cores):
-        zips = {f"archives/{n}-v{version}.zip": archive(CORE_HEADER + text) for n, text in cores.items()}
+        zips = {
+            f"archives/{n}-v{version}.zip": archive(CORE_HEADER + text) for n, text in cores.items()
+        }
         files = files_frame(spark, zips | {"feeds/f.xml": feed(*cores, version=version)})
         return harvest(files, out, skip=ONLY_DATA)["status"]
 
     run(1, dict.fromkeys(["kept", "newer", "broken", "emptied"], "1\told\t1\t2\n"))
-    status = run(2, {"newer": "1\tnew\t1\t2\n", "broken": "1\tnew\t1\t2\n2\tx\tnorth\t2\n", "emptied": ""})
+    status = run(
+        2, {"newer": "1\tnew\t1\t2\n", "broken": "1\tnew\t1\t2\n2\tx\tnorth\t2\n", "emptied": ""}
+    )
     assert values_of(status, "dataset_id", "rows_written", "data_failure") == [
         ("broken", None, "unreadable coordinate or footprint in core row 2"),
         ("emptied", 0, None),
@@ -295,7 +323,12 @@ def test_a_new_version_replaces_only_its_own_output(spark, out):
 def test_a_second_harvest_on_its_own_result_only_skips(spark, out):
     files = files_frame(
         spark,
-        {"feeds/f.xml": feed("a"), "feeds/cut.xml": "<rss>", "eml/a.xml": EML, "archives/a-v1.zip": archive(CORE_HEADER)},
+        {
+            "feeds/f.xml": feed("a"),
+            "feeds/cut.xml": "<rss>",
+            "eml/a.xml": EML,
+            "archives/a-v1.zip": archive(CORE_HEADER),
+        },
     )
     datasets = frame(spark, "catalog_datasets", [{"id": "other", "title": "Untouched"}])
     resources = frame(spark, "catalog_resources", [{"id": "IPT__a_dwca", "description": "Curated"}])
@@ -307,7 +340,10 @@ def test_a_second_harvest_on_its_own_result_only_skips(spark, out):
         datasets, resources = catalog["datasets"], catalog["resources"]
         plans = (values_of(catalog[plan], "action") for plan in ("dataset_plan", "resource_plan"))
         assert sum(plans, []) == actions
-    assert values_of(datasets) == [("IPT__a", "77", "a", "latest", "{}"), ("other", None, "Untouched", None, None)]
+    assert values_of(datasets) == [
+        ("IPT__a", "77", "a", "latest", "{}"),
+        ("other", None, "Untouched", None, None),
+    ]
     assert values_of(resources, "title", "dataset_id", "description", "access_type", "role") == [
         ("a DWCA", None, "Curated", None, None),
         ("a Parquet", "IPT__a", None, "public", "data"),
@@ -328,6 +364,10 @@ def test_search_limit_and_switches(spark, out):
         ("river_b", "skipped"),
     ]
     assert [path.name for path in Path(out).iterdir()] == ["harvest"]
-    for arguments in ({"output": " ", "skip": ONLY_DATA}, {"output": out}, {"output": out, "skip": ["x"]}):
+    for arguments in (
+        {"output": " ", "skip": ONLY_DATA},
+        {"output": out},
+        {"output": out, "skip": ["x"]},
+    ):
         with pytest.raises(ValueError):
             harvest(files, **arguments)

@@ -140,7 +140,9 @@ def test_only_new_or_changed_collections_are_sent(spark, datasets, out):
     listed = resources(spark, raster | {"id": "a"}, raster | {"id": "cut", "extent": POINT[:-4]})
 
     def run(live, **options):
-        release = publish_raster_collections(listed, datasets, files_frame(spark, live), out, **options)
+        release = publish_raster_collections(
+            listed, datasets, files_frame(spark, live), out, **options
+        )
         return release, rows_of(release["plan"])
 
     release, (step,) = run({}, search="Riv")
@@ -157,7 +159,9 @@ def test_only_new_or_changed_collections_are_sent(spark, datasets, out):
 def test_the_maps_document_is_one_ordered_json_file(spark, out, settings):
     settings({"spark.sql.files.maxPartitionBytes": "100"})
     titles = {"1": None, "2": "b", "3": 'Z "\n', "4": "b", "5": "hidden"}
-    rows = [{"id": key, "title": titles[key], "kind": "map", "map_type": "inhouse"} for key in titles]
+    rows = [
+        {"id": key, "title": titles[key], "kind": "map", "map_type": "inhouse"} for key in titles
+    ]
     listed, path = resources(spark, *rows), f"{out}/maps.json"
     for condition in ("no_such_column = 1", "title = = 1", "title"):
         with pytest.raises(ValueError):

@@ -76,6 +76,11 @@ def test_maps_are_written_to_the_named_file(no_data, out):
     assert json.loads(Path(out, "maps.json").read_text()) == {"maps": [], "icon": "i.png"}
 
 
+def test_the_metadata_schema_is_written_to_the_named_file(no_data, out):
+    main(["catalog-schema", "--data", no_data, "--output", f"{out}/schema.json"])
+    assert json.loads(Path(out, "schema.json").read_text()) == {"type": "struct", "fields": []}
+
+
 def test_a_real_folder_tree_can_stand_in_for_stored_files(spark, tmp_path, out):
     description = tmp_path / "tree/services/gis/app/metadata.yml"
     description.parent.mkdir(parents=True)

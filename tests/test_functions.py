@@ -25,7 +25,9 @@ JSON_VALUES = st.recursive(
     | st.integers()
     | st.floats(allow_nan=False, allow_infinity=False)
     | st.text('ab1.5,"\\ {[]}:\nå'),
-    lambda inner: st.lists(inner, max_size=4) | st.dictionaries(st.text('abZ"1.'), inner, max_size=4),
+    lambda inner: st.lists(inner, max_size=4) | st.dictionaries(
+        st.text('abZ"1.'), inner, max_size=4
+    ),
 )
 
 
@@ -33,7 +35,9 @@ JSON_VALUES = st.recursive(
 def evaluate(spark):
     def run(function, values, data_type="string"):
         table = frame(spark, f"value {data_type}", [(value,) for value in values])
-        return [row["result"] for row in rows_of(table.select(function(F.col("value")).alias("result")))]
+        return [
+            row["result"] for row in rows_of(table.select(function(F.col("value")).alias("result")))
+        ]
 
     return run
 
@@ -87,7 +91,10 @@ def test_json_types_follow_the_spelling(check):
 
 
 def test_a_value_of_the_wrong_shape_nulls_only_itself(check):
-    cases = {'[{"a": 1, "A": 2}, 7, {"a": {"b": null}}]': ["1", None, '{"b":null}'], '{"a": 1}': None}
+    cases = {
+        '[{"a": 1, "A": 2}, 7, {"a": {"b": null}}]': ["1", None, '{"b":null}'],
+        '{"a": 1}': None,
+    }
     check(lambda value: J.read_json(value, "array<struct<a: string>>")["a"], cases)
 
 
@@ -118,7 +125,17 @@ def test_days_are_utc_in_any_session_zone(evaluate, settings):
 
 
 def test_decimal_tags(check):
-    invalid = ["3A7", "3A7.1.2", "3DZ.01", " 3A7.01", "3A7.01\n", "0x3.1", ".1", "1." + "F" * 16, None]
+    invalid = [
+        "3A7",
+        "3A7.1.2",
+        "3DZ.01",
+        " 3A7.01",
+        "3A7.01\n",
+        "0x3.1",
+        ".1",
+        "1." + "F" * 16,
+        None,
+    ]
     valid = {"3A7.0051000001": "935.001358954497", "00a.fffffffffffffff": "10.1152921504606846975"}
     check(lambda _: decimal_tag("value"), dict.fromkeys(invalid) | valid)
 
@@ -161,7 +178,14 @@ def test_wkt_and_wkb_agree_on_every_geometry_type(check):
 
 
 def test_text_that_is_not_wkt(check):
-    broken = ["POLYGON ((1 2, 3", "POINT (1)", "POINT (1 2) x", "POINT (1 2, 3 4)", "CIRCLE (1 2)", " "]
+    broken = [
+        "POLYGON ((1 2, 3",
+        "POINT (1)",
+        "POINT (1 2) x",
+        "POINT (1 2, 3 4)",
+        "CIRCLE (1 2)",
+        " ",
+    ]
     check(geometry.from_wkt, dict.fromkeys(broken))
 
 
@@ -196,7 +220,9 @@ def test_json_fingerprints(evaluate):
     same = ['{"a":[1,2],"b":"å"}', '{"b": "\\u00e5", "a": [2.0, 10e-1, 1]}']
     different = ['{"a":["1",2],"b":"å"}', '{"a":[true,2],"b":"å"}', '{"a":null}', "{}"]
     as_sets = evaluate(lambda value: json_fingerprint(value, True), [*same, *different, "{", "NaN"])
-    assert as_sets[0] == as_sets[1] and len(set(as_sets[1:-2])) == 5 and as_sets[-2:] == [None, None]
+    assert (
+        as_sets[0] == as_sets[1] and len(set(as_sets[1:-2])) == 5 and as_sets[-2:] == [None, None]
+    )
     ordered = evaluate(json_fingerprint, ["[1,2]", "[1.0, 2]", "[2,1]"])
     assert ordered[0] == ordered[1] != ordered[2]
 

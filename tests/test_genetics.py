@@ -49,7 +49,9 @@ def test_the_wide_table_holds_every_allele_of_the_long_one(tables):
     expected = []
     for sample, rows in grouped(long_rows, "path", "row_number", *plain.IDS):
         values = {f"{row['gene']}_Allele{n}": row[f"allele{n}"] for row in rows for n in (1, 2)}
-        expected.append(sample | {"allele_columns": names, "allele_values": list(map(values.get, names))})
+        expected.append(
+            sample | {"allele_columns": names, "allele_values": list(map(values.get, names))}
+        )
     tables.check(queries.genotype_sheet_wide, expected)
 
 
@@ -59,7 +61,9 @@ def test_allele_frequencies(tables):
         calls = list(filter(None, (plain.call_of(row["allele1"], row["allele2"]) for row in rows)))
         alleles = Counter(allele for call in calls for allele in call)
         size = max(len(calls), 1)
-        shares = {f"freq_{base.lower()}": alleles[n] / (2 * size) for base, n in plain.BASES.items()}
+        shares = {
+            f"freq_{base.lower()}": alleles[n] / (2 * size) for base, n in plain.BASES.items()
+        }
         shares |= {
             "observed_het": sum(first != second for first, second in calls) / size,
             "expected_het": 1 - sum(share**2 for share in shares.values()),
@@ -83,7 +87,9 @@ def test_concordance(tables):
         ]
         agreed = [call in known for call, known in calls if known]
         counts = {"calls": len(calls), "compared": len(agreed), "discordant": agreed.count(False)}
-        expected.append(line | counts | {"concordance": sum(agreed) / len(agreed) if agreed else None})
+        expected.append(
+            line | counts | {"concordance": sum(agreed) / len(agreed) if agreed else None}
+        )
     tables.check(queries.plate_sheet_concordance, expected)
 
 
@@ -119,7 +125,9 @@ def hardest_pairs(spark, panels):
         fish["b", number] = {gene: calls[gene] for gene in genes[: 40 + cut]} | changed
     fish |= {("c", copy): fish["a", 1] for copy in range(2)}
     fish = dict(sorted(fish.items()))
-    rows = [(*key, None, [(gene, *reversed(call)) for gene, call in fish[key].items()]) for key in fish]
+    rows = [
+        (*key, None, [(gene, *reversed(call)) for gene, call in fish[key].items()]) for key in fish
+    ]
     return rows_of(resampled_pairs(frame(spark, SAMPLES, rows))), list(plain.resampled_pairs(fish))
 
 
@@ -147,7 +155,9 @@ def test_held_out_fish_are_assigned_to_their_own_population(tables):
 
 
 def test_the_saved_model_scores_later_fish(spark, out):
-    rows = [("s", n, "north" if n % 2 else "south", [("g", 1 + n % 2, 1 + n % 2)]) for n in range(1, 12)]
+    rows = [
+        ("s", n, "north" if n % 2 else "south", [("g", 1 + n % 2, 1 + n % 2)]) for n in range(1, 12)
+    ]
     assert assign_populations(frame(spark, SAMPLES, rows), out).held_out_accuracy == 1
     later = [("t", 1, "north", [("g", 1, -7), ("new", 2, 2)]), ("t", 2, None, [("g", None, 9)])]
     scored = score_samples(frame(spark, SAMPLES, later), open_release(spark, out)["model"])
@@ -162,7 +172,9 @@ def test_principal_components_equal_a_singular_value_decomposition(tables):
     columns = []
     for gene in {gene for calls in fish.values() for gene in calls}:
         counted = min(calls[gene][0] for calls in fish.values() if gene in calls)
-        copies = [calls[gene].count(counted) if gene in calls else np.nan for calls in fish.values()]
+        copies = [
+            calls[gene].count(counted) if gene in calls else np.nan for calls in fish.values()
+        ]
         columns.append(np.nan_to_num(copies - np.nanmean(copies)))
     left, singular, _ = np.linalg.svd(np.array(columns).T, full_matrices=False)
     found = tables.run(queries.genotype_principal_components)
@@ -177,7 +189,9 @@ def test_principal_components_equal_a_singular_value_decomposition(tables):
 def test_components_of_too_few_genes_are_zero(spark, alleles, scores):
     rows = [("s", number, None, [("g", *pair)]) for number, pair in enumerate(alleles)]
     found = principal_components(frame(spark, SAMPLES, rows))
-    assert values_of(found, "row_number", "pc1", "pc2") == [(n, s, 0.0) for n, s in enumerate(scores)]
+    assert values_of(found, "row_number", "pc1", "pc2") == [
+        (n, s, 0.0) for n, s in enumerate(scores)
+    ]
 
 
 def test_blank_headers(spark):
@@ -212,7 +226,11 @@ def test_sheets_with_a_title_row_odd_cells_and_other_genes(spark, out):
 
 
 def test_converting_a_report_again_replaces_only_its_rows(spark, out):
-    first = {"a": report("S1,F1,A:G,NO CALL", "S2,NTC,A:A"), "b": report("S1,F2,T,7:x,G:G"), "c": report("S1,F3,A:A")}
+    first = {
+        "a": report("S1,F1,A:G,NO CALL", "S2,NTC,A:A"),
+        "b": report("S1,F2,T,7:x,G:G"),
+        "c": report("S1,F3,A:A"),
+    }
     plates.convert_reports(files_frame(spark, first), out, buckets=1)
     again = files_frame(spark, {"a": report(",F1,,C:C").replace("\n", "\r\n"), "c": "Run\n\nSet"})
     table = plates.convert_reports(again, out, buckets=1)

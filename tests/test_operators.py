@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
@@ -14,6 +15,8 @@ from fieldlake.operators.boxes import count_points_in_boxes
 from fieldlake.operators.columns import collect_columns, distinct_names
 from fieldlake.operators.json_structure import merged_schema, path_statistics
 from fieldlake.operators.keyed import keep_first, keep_last, skew_join
+from fieldlake.operators.lines import deal_out_lines
+from fieldlake.operators.memberships import MEMBERS_PER_BLOCK, shared_groups
 from fieldlake.operators.spelling import candidate_pairs, nearest_spellings
 from tests.plain.archives import edit_distance
 from tests.support import NOON, assert_same_rows, final_plan, frame, rows_of, values_of
@@ -33,7 +36,9 @@ def moment(rng, minutes):
 
 
 def test_keeping_one_row_keeps_it_whole(spark):
-    rows = frame(spark, "n int, key string, value string", [(1, "a", "x"), (2, "a", None), (3, None, "y")])
+    rows = frame(
+        spark, "n int, key string, value string", [(1, "a", "x"), (2, "a", None), (3, None, "y")]
+    )
     assert values_of(keep_last(rows, ["key"], ["n"])) == [(2, "a", None), (3, None, "y")]
     assert values_of(keep_first(rows, ["key"], ["n"])) == [(1, "a", "x"), (3, None, "y")]
 
@@ -54,7 +59,10 @@ def test_a_hot_key_is_split_even_against_its_own_aggregate(spark, settings):
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_sliced_scans_equal_a_window(spark, rng, keys):
-    data = [(rng.choice([None, "hot", "hot", "a"]), n, rng.choice([None, *range(9)])) for n in range(300)]
+    data = [
+        (rng.choice([None, "hot", "hot", "a"]), n, rng.choice([None, *range(9)]))
+        for n in range(300)
+    ]
     rows = frame(spark, "key string, n int, value int", data)
     order = [F.desc("n")]
     window = Window.partitionBy(*keys).orderBy(*order)
@@ -71,10 +79,16 @@ def test_sliced_scans_equal_a_window(spark, rng, keys):
 
 
 def test_exact_median(spark, rng):
-    groups = {size: [float(rng.randrange(12)) for _ in range(size)] for size in [*range(1, 30), 500]}
-    rows = frame(spark, "key int, value double", [(k, v) for k in groups for v in [*groups[k], None]])
+    groups = {
+        size: [float(rng.randrange(12)) for _ in range(size)] for size in [*range(1, 30), 500]
+    }
+    rows = frame(
+        spark, "key int, value double", [(k, v) for k in groups for v in [*groups[k], None]]
+    )
     medians = ordered.exact_median(rows, ["key"], "value", "median")
-    assert values_of(medians) == [(key, statistics.median(values)) for key, values in groups.items()]
+    assert values_of(medians) == [
+        (key, statistics.median(values)) for key, values in groups.items()
+    ]
 
 
 @pytest.mark.parametrize("tasks", ["8", "300"])
@@ -82,9 +96,13 @@ def test_previous_event_across_slices(spark, settings, rng, tasks):
     settings({"spark.sql.shuffle.partitions": tasks})
     data = {(skewed_key(rng), moment(rng, 3000), rng.randrange(2)) for _ in range(300)}
     events = frame(spark, "key string, time timestamp, value int", data)
-    lagged = F.lag(F.struct("time", "value")).over(Window.partitionBy("key").orderBy("time", "value"))
+    lagged = F.lag(F.struct("time", "value")).over(
+        Window.partitionBy("key").orderBy("time", "value")
+    )
     assert_same_rows(
-        timelines.with_previous(events, "key", "time", ["value"]).withColumn("previous", F.to_json("previous")),
+        timelines.with_previous(events, "key", "time", ["value"]).withColumn(
+            "previous", F.to_json("previous")
+        ),
         events.withColumn("previous", F.to_json(lagged)),
     )
 
@@ -99,7 +117,8 @@ def test_visits_across_slices(spark, rng, slice_seconds):
             visits[key].append([])
         visits[key][-1].append((time, place))
     events = frame(spark, "key string, time timestamp, place string", data)
-    assert values_of(timelines.condense_visits(events, "key", "time", "place", 1800, slice_seconds)) == [
+    condensed = timelines.condense_visits(events, "key", "time", "place", 1800, slice_seconds)
+    assert values_of(condensed) == [
         (key, number, visit[0][1], visit[0][0], visit[-1][0], len(visit))
         for key in visits
         for number, visit in enumerate(visits[key], 1)
@@ -112,12 +131,18 @@ def test_as_of_join_across_slices(spark, rng, slice_seconds):
     readings = {(skewed_key(rng), moment(rng, 3000)): rng.choice([None, n]) for n in range(80)}
 
     def latest(key, time):
-        times = [t for k, t in readings if k == key and timedelta() <= time - t <= timedelta(minutes=90)]
+        times = [
+            t for k, t in readings if k == key and timedelta() <= time - t <= timedelta(minutes=90)
+        ]
         return (max(times), readings[key, max(times)]) if times else (None, None)
 
     joined = timelines.as_of_join(
         frame(spark, "key string, time timestamp", events),
-        frame(spark, "key string, read_at timestamp, value int", [(*k, v) for k, v in readings.items()]),
+        frame(
+            spark,
+            "key string, read_at timestamp, value int",
+            [(*k, v) for k, v in readings.items()],
+        ),
         "key",
         "time",
         "read_at",
@@ -129,7 +154,7 @@ def test_as_of_join_across_slices(spark, rng, slice_seconds):
 
 @pytest.fixture
 def successors(rng):
-    """A chain of 70, a star, a self-link and random links with cycles, dead ends and unknown ids."""
+    """A chain of 70, a star, a self-link and random links with cycles, ends and unknown ids."""
     links = {node: rng.choice([None, 999, *rng.sample(range(80), 12)]) for node in range(80)}
     links |= {node: node + 1 for node in range(100, 170)} | {170: None, 200: 200}
     return links | dict.fromkeys(range(300, 400), 130)
@@ -161,7 +186,9 @@ def test_chain_ends(spark, successors):
     for node in sorted(links):
         path, end = walk(links, node)
         expected.append((node, None, None) if end in path else (node, end, len(path)))
-    assert values_of(chains.chain_ends(frame(spark, "node int, next int", links.items()))) == expected
+    assert (
+        values_of(chains.chain_ends(frame(spark, "node int, next int", links.items()))) == expected
+    )
 
 
 def test_reached_nodes(spark, successors):
@@ -196,7 +223,9 @@ def test_connected_components(spark, settings, rng, successors, batch_size):
 
 
 def test_transitive_closure(spark, rng):
-    edges = [(n, n + 1) for n in range(40)] + [(rng.randrange(30, 70), rng.randrange(30, 70)) for _ in range(60)]
+    edges = [(n, n + 1) for n in range(40)] + [
+        (rng.randrange(30, 70), rng.randrange(30, 70)) for _ in range(60)
+    ]
     closure = graphs.transitive_closure(frame(spark, "source int, target int", [*edges, (1, None)]))
     assert values_of(closure) == sorted(distances(edges))
 
@@ -222,6 +251,23 @@ def test_points_in_boxes(spark, rng, box_count):
     ]
 
 
+def test_shared_groups_with_one_group_of_several_blocks(spark, rng):
+    groups = [range(2 * MEMBERS_PER_BLOCK + 1), [5], [1, 2, 3], [1, 2, 3]]
+    groups += [sorted(rng.sample(range(300), 4)) for _ in range(50)]
+    rows = [(number, member) for number, group in enumerate(groups) for member in group]
+    expected = Counter(pair for group in groups for pair in combinations(group, 2))
+    found = shared_groups(frame(spark, "group int, member int", rows))
+    assert values_of(found) == sorted((*pair, count) for pair, count in expected.items())
+
+
+def test_the_lines_of_one_file_keep_their_numbers_in_many_tasks(spark):
+    long_file = [str(number) for number in range(1, 2001)]
+    rows = [("long", long_file), ("empty", []), ("absent", None)]
+    lines = deal_out_lines(frame(spark, "path string, lines array<string>", rows))
+    assert values_of(lines, "line_no", "line") == list(enumerate(long_file, 1))
+    assert max(values_of(lines.groupBy(F.spark_partition_id()).count(), "count")) < 700
+
+
 def test_nearest_spellings_miss_nothing(spark, rng):
     letters = "abc å\U0001f41f"
 
@@ -233,8 +279,12 @@ def test_nearest_spellings_miss_nothing(spark, rng):
 
     entries = sorted({"".join(rng.choices(letters, k=rng.randrange(1, 20))) for _ in range(150)})
     words = sorted({edited(entry) for entry in entries * 4})
-    nearest = {word: min((edit_distance(word, entry), entry) for entry in entries) for word in words}
-    found = nearest_spellings(frame(spark, "word string", zip(words)), frame(spark, "entry string", zip(entries)))
+    nearest = {
+        word: min((edit_distance(word, entry), entry) for entry in entries) for word in words
+    }
+    found = nearest_spellings(
+        frame(spark, "word string", zip(words)), frame(spark, "entry string", zip(entries))
+    )
     assert values_of(found) == [(word, entry, d) for word, (d, entry) in nearest.items() if d <= 2]
 
 
@@ -256,7 +306,10 @@ def test_the_species_of_one_large_genus_are_not_all_paired(spark, rng):
 
 
 def test_the_merged_schema_parses_every_key(spark):
-    texts = ['{"a": 1, "b": [{"c": true}], "m": 1}', '{"a": 2.5, "b": [{"rare.key": [[1]]}], "m": {"x": 1}}']
+    texts = [
+        '{"a": 1, "b": [{"c": true}], "m": 1}',
+        '{"a": 2.5, "b": [{"rare.key": [[1]]}], "m": {"x": 1}}',
+    ]
     documents = frame(spark, "doc string", zip([*texts, "[1]", "{", None]))
     schema = merged_schema(documents, "doc")
     assert schema.simpleString() == (

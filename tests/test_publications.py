@@ -179,6 +179,10 @@ def test_only_the_chosen_lists_are_replaced(spark, out):
         (["publication_year_since=2000", "publication_year_before=2001"], "r0"),
         (["published_between=0001-01-01,2001-01-01"], "r0 r2"),
         (["contributor_name_should=lund"], "r1"),
+        (["query=LUND ada"], "r1"),
+        (["query=fish", "query=rivers"], ""),
+        (["has_issn=false", "query=fish"], "r2"),
+        (["has_issn=true"], ""),
     ],
 )
 def test_search_parameters(spark, parameters, expected):
@@ -194,6 +198,7 @@ def test_search_parameters(spark, parameters, expected):
 
 def test_a_bad_search_is_refused_before_anything_is_written(spark, out):
     attempts = [([], out), (["colour=red"], out), (["status"], out), (["status=A"], "")]
+    attempts.append((["has_issn=perhaps"], out))
     for parameters, prefix in attempts:
         with pytest.raises(ValueError):
             search.export_search(records(spark, {}), None, "name", parameters, prefix)
@@ -226,7 +231,9 @@ def test_every_researcher_gets_a_folder(spark, out):
     run = researchers.export_per_researcher(*inputs, out)
     trial = researchers.export_per_researcher(*inputs, out, trial=True)
     assert (run.total, run.succeeded, run.failed, trial.total) == (4, 4, 0, 3)
-    assert values_of(trial.release["researchers"].select("researcher_id").distinct()) == [(1,), (2,)]
+    assert values_of(
+        trial.release["researchers"].select("researcher_id").distinct()
+    ) == [(1,), (2,)]
     folder = Path(open_release(spark, out).path("researchers"), "researcher_id=4")
     kinds = values_of(spark.read.parquet(str(folder)), "row_kind")
     assert kinds == ["identifier", "identifier", "record"]

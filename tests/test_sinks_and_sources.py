@@ -63,7 +63,9 @@ def test_appending_again_adds_nothing(spark, table):
 def test_merging_keeps_the_greatest_row_and_all_other_keys(spark, table):
     table.merge(frame(spark, ROWS, [(1, 1, "a"), (2, 5, "a"), (3, 1, "b")]), ["key"], ["version"])
     for _ in range(2):
-        table.merge(frame(spark, ROWS, [(1, 2, "a"), (2, 4, "a"), (4, 1, "c/d")]), ["key"], ["version"])
+        table.merge(
+            frame(spark, ROWS, [(1, 2, "a"), (2, 4, "a"), (4, 1, "c/d")]), ["key"], ["version"]
+        )
         assert values_of(table.read()) == [(1, 2, "a"), (2, 5, "a"), (3, 1, "b"), (4, 1, "c/d")]
 
 
@@ -110,7 +112,9 @@ def test_replacing_groups_can_empty_them(spark, out):
     first = frame(spark, ROWS, [(1, 1, "a"), (2, 1, "a"), (3, 1, "b c:d"), (4, 1, "e")])
     table = FolderTable(spark, out, first.schema, ["day"])
     table.replace_groups(first, first.select("key", "day"))
-    table.replace_groups(frame(spark, ROWS, [(1, 2, "a")]), first.where("key IN (1, 3)").drop("version"))
+    table.replace_groups(
+        frame(spark, ROWS, [(1, 2, "a")]), first.where("key IN (1, 3)").drop("version")
+    )
     assert values_of(table.read()) == [(1, 2, "a"), (2, 1, "a"), (4, 1, "e")]
 
 
@@ -124,10 +128,18 @@ def test_has_rows(spark):
 
 def test_one_failing_document_does_not_stop_the_others(spark, out):
     Path(out, "taken").mkdir(parents=True)
-    documents = [("/a/b.txt", "å"), ("../out.txt", "x"), (None, "x"), ("taken", "x"), ("c.gz", "plain")]
+    documents = [
+        ("/a/b.txt", "å"),
+        ("../out.txt", "x"),
+        (None, "x"),
+        ("taken", "x"),
+        ("c.gz", "plain"),
+    ]
     stored = store_documents(frame(spark, "path string, content string", documents), out)
     assert values_of(stored.where("error IS NULL"), "path") == ["/a/b.txt", "c.gz"]
-    written = {path.name: path.read_text() for path in Path(out).parent.rglob("*") if path.is_file()}
+    written = {
+        path.name: path.read_text() for path in Path(out).parent.rglob("*") if path.is_file()
+    }
     assert written == {"b.txt": "å", "c.gz": "plain"}
 
 
@@ -138,7 +150,9 @@ def test_lines_from_many_tasks_form_one_ordered_file(spark, out, settings):
     store_lines(lines, [F.desc("id")], f"{out}/list.txt", "head\n", "tail")
     with pytest.raises(Exception, match="stopped on purpose"):
         store_lines(failing(lines), ["id"], f"{out}/list.txt")
-    assert Path(out, "list.txt").read_text().split() == ["head", *map(str, range(499, -1, -1)), "tail"]
+    assert (
+        Path(out, "list.txt").read_text().split() == ["head", *map(str, range(499, -1, -1)), "tail"]
+    )
     assert [path.name for path in Path(out).glob("[!.]*")] == ["list.txt"]
 
 
@@ -181,3 +195,13 @@ def test_escaped_text_survives_a_file_and_a_zip(spark, out):
     folder = extract_members(spark, f"{out}/names.zip", ["names.tsv"])
     read = read_tab_separated(spark, f"{folder}/names.tsv", "id bigint, name string", escaped=True)
     assert values_of(read, "id", "name") == list(enumerate(values))
+
+
+def test_a_table_in_parts_is_read_by_its_repeated_header(spark, out, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "40"})
+    Path(out).mkdir()
+    for part in range(2):
+        lines = (f"name {number}\t{number}\n" for number in range(part, 40, 2))
+        Path(out, f"part-{part}").write_text("name\tid\n" + "".join(lines))
+    read = read_tab_separated(spark, out, "id bigint, name string")
+    assert values_of(read, "id", "name") == [(number, f"name {number}") for number in range(40)]

@@ -47,12 +47,16 @@ def test_distinct_fish_are_estimated_closely(tables):
         f"""SELECT site_code, detected_at::DATE AS day, count(DISTINCT tag_decimal) AS fish
             FROM ({sql.DETECTIONS_SQL}) GROUP BY ROLLUP (site_code, day)"""
     )
-    found = {(row["site_code"], row["day"]): row for row in tables.run(queries.approx_distinct_fish)}
+    found = {
+        (row["site_code"], row["day"]): row for row in tables.run(queries.approx_distinct_fish)
+    }
     assert len(found) == len(exact)
     for row in exact:
         estimate = found[row["site_code"], row["day"]]
         assert abs(estimate["fish"] - row["fish"]) <= max(2, 0.05 * row["fish"])
-        assert estimate["level"] == ("site_day" if row["day"] else "site" if row["site_code"] else "all")
+        assert estimate["level"] == (
+            "site_day" if row["day"] else "site" if row["site_code"] else "all"
+        )
 
 
 def test_estimates_beyond_a_sketchs_size_ignore_repeats_and_order(spark):
@@ -140,7 +144,10 @@ def test_a_failing_site_is_reported_and_the_others_are_loaded(spark, out):
     source = spark.read.schema(SCHEMAS["station_readings"]).parquet(out)
     run = sync_stations(source, backfill, "failing_site")
     assert list(run.failed_sites) == ["S02"]
-    assert values_of(run.report, "site_code", "received", "stored") == [("S01", 1, 1), ("S99", 1, 1)]
+    assert values_of(run.report, "site_code", "received", "stored") == [
+        ("S01", 1, 1),
+        ("S99", 1, 1),
+    ]
     assert spark.catalog.getTable("failing_site.tags").tableType == "MANAGED"
 
 
@@ -164,6 +171,13 @@ def test_an_export_increment_rewrites_only_folders_with_new_rows(spark, out):
     assert stored_ids(spark, f"{out}/tags_rejected") == [3]
 
 
+def test_a_backfill_of_older_deliveries_is_exported_too(spark, out):
+    for load in (delivery(9, TAGS, 0, run=5), delivery(1, TAGS, 0, site="S02")):
+        loading.append_tags(readings(spark, load), Database("backfilled"))
+        export.export_database(spark, "backfilled", out)
+    assert stored_ids(spark, f"{out}/tables/tags") == [1, 9]
+
+
 def test_skipped_requests_are_listed_with_their_reason(spark, out):
     records = [{"tag": "1.2", "detected_at": "2025-06-01T12:00:00Z"}]
     pages = pages_frame(

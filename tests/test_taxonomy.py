@@ -30,7 +30,10 @@ def test_a_zipped_backbone_is_published_with_its_indexes(spark, tmp_path):
     ]
     index = spark.table("zipped.vernacular_name_index")
     found = name_index.search(index, taxa, ["SALMON", "ørret", "42"])
-    assert values_of(found, "query", "canonical_name") == [("SALMON", "Salmo salar"), ("ørret", None)]
+    assert values_of(found, "query", "canonical_name") == [
+        ("SALMON", "Salmo salar"),
+        ("ørret", None),
+    ]
 
 
 def test_an_import_publishes_everything_or_nothing(spark, tmp_path, monkeypatch):
@@ -61,7 +64,12 @@ def test_terms_ignore_case_accents_and_everything_but_letters(spark):
 
 
 def test_the_nearest_taxon_of_a_rank_counts_even_without_a_name(spark):
-    chain = [(1, 2, "species", "s"), (2, 3, "genus", None), (3, 4, "genus", "g"), (4, 3, "family", "f")]
+    chain = [
+        (1, 2, "species", "s"),
+        (2, 3, "genus", None),
+        (3, 4, "genus", "g"),
+        (4, 3, "family", "f"),
+    ]
     columns = ("taxon_id", "parent_id", "taxon_rank", "canonical_name")
     taxa = frame(spark, "taxa", [dict(zip(columns, taxon)) for taxon in chain])
     assert values_of(relations.lineages(taxa))[0] == (1, "cycle", 3, [1, 2, 3, 4], None, "f", None)
