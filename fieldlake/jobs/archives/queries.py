@@ -74,7 +74,8 @@ def archive_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the geometry tables, and return their keys, names and geometries as read back."""
     output = scratch_folder(spark, "occurrences")
     written = write_geometry_tables(_conversion(_files(spark, data_dir)), output).read()
-    return written.select(
+    # Folder names turn an empty id into null.
+    return written.fillna("", "dataset_id").select(
         "dataset_id",
         "core_row",
         "extension_rows",

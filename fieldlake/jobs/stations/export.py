@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.dates import utc_date
@@ -23,6 +23,11 @@ def with_folders(rows: DataFrame, happened: Column) -> DataFrame:
     return rows.withColumns(dict(zip(FOLDERS, parts)))
 
 
+def by_folder(records: DataFrame) -> GroupedData:
+    """Group stored records by feed and folder. Folder names turn the empty text into null."""
+    return records.fillna("", ["feed", "location"]).groupBy("feed", *FOLDERS)
+
+
 def _after(mark: dict, added_at: str) -> Column:
     """Whether a row follows the mark, in a form that lets the scan skip all older data."""
     added, marked = F.col(added_at), F.timestamp_micros(F.lit(mark["added_at_micros"]))
@@ -89,8 +94,7 @@ def folder_summary(tables: Mapping[str, FolderTable]) -> DataFrame:
         )
         for feed, table in tables.items()
     )
-    folders = reduce(DataFrame.unionByName, records).groupBy("feed", *FOLDERS)
-    return folders.agg(
+    return by_folder(reduce(DataFrame.unionByName, records)).agg(
         F.count("*").alias("records"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.dates import HOUR, time_slice, utc_date
-from fieldlake.jobs.stations.export import FOLDERS, with_folders
+from fieldlake.jobs.stations.export import FOLDERS, by_folder, with_folders
 from fieldlake.jobs.stations.feeds import (
     DELIVERY_ORDER,
     DETECTION,
@@ -65,7 +65,7 @@ def archive_deliveries(deliveries: DataFrame, job: StreamJob) -> DataFrame:
 
 def archive_summary(archive: DataFrame) -> DataFrame:
     """Per archive folder, its rows and the distinct arrivals and fetch runs among them."""
-    return archive.groupBy("feed", *FOLDERS).agg(
+    return by_folder(archive).agg(
         F.count("*").alias("records"),
         F.count_distinct("arrival_id").alias("arrivals"),
         F.count_distinct("fetched_at").alias("runs"),

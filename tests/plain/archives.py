@@ -94,7 +94,7 @@ def _geometry(row):
     shapes = {r"POINT ?\((.*)\)": 1, r"LINESTRING ?\((.*)\)": 2, r"POLYGON ?\(\((.*)\)\)": 3}
     for pattern, code in shapes.items():
         if match := re.fullmatch(pattern, row["footprintWKT"]):
-            points = [list(map(float, pair.split())) for pair in match[1].split(",")]
+            points = [[float(x), float(y)] for x, y in map(str.split, match[1].split(","))]
             counts = [1, len(points)][3 - code :]
             head = struct.pack(f"<BI{len(counts)}I", 1, code, *counts)
             return points, head + b"".join(struct.pack("<dd", *point) for point in points)

@@ -98,9 +98,9 @@ def raster_collections(tables):
 def vector_collections(tables):
     for resource, dataset in described(tables, "tabular"):
         for position, layer in enumerate(resource["datatables"] or []):
-            _, box = decode(layer["extent"])
-            first_field = (loads_or_none(layer["fields"]) or [{}])[0].get("name")
+            _, box = decode(layer and layer["extent"])
             if box and layer["metadata"] is not None:
+                first_field = ((loads_or_none(layer["fields"]) or [{}])[0] or {}).get("name")
                 yield box | {
                     "resource_id": resource["id"],
                     "position": position,

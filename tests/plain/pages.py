@@ -24,7 +24,7 @@ def list_cells(pages):
     keys = {"persons": "id", "projects": "id", "categories": None, "funding_sources": "identifier"}
     for endpoint, member in keys.items():
         records = {
-            hit.get(member) if member else f"{page_id}:{position}": hit
+            (hit or {}).get(member) if member else f"{page_id}:{position}": hit or {}
             for page_id, body in counted_pages(pages, endpoint)
             for position, hit in enumerate(body.get("hits") or [])
         }
@@ -67,7 +67,7 @@ def snapshot_profile(pages):
         records = [record for _, body in counted_pages(pages, f"erp_{table}") for record in body]
         columns = defaultdict(list)
         for record in records:
-            for name, value in _leaves(record):
+            for name, value in _leaves(record or {}):
                 columns[name].append(value)
         for name, values in columns.items():
             types = set(map(type, values))

@@ -26,6 +26,10 @@ def listed(service, key):
     return service[key] if isinstance(service.get(key), list) else []
 
 
+def mappings(service, key):
+    return [item or {} for item in listed(service, key)]
+
+
 def read(tables):
     for path, file in tables.files("services/*/*/metadata.yml").items():
         try:
@@ -57,7 +61,7 @@ def overview(tables):
 def resources(tables):
     keys = "title type uri description access internal_ref dms_featured_order dms_featured_icon"
     for path, service_id, service in read(tables):
-        for position, item in enumerate(listed(service, "resources"), 1):
+        for position, item in enumerate(mappings(service, "resources"), 1):
             row = {"path": path, "position": position, "service_id": service_id}
             for key in keys.split():
                 value = text(item.get(key))
@@ -73,7 +77,7 @@ def links(tables):
     for path, service_id, service in read(tables):
         for key, kind in kinds.items():
             for position, item in enumerate(listed(service, key), 1):
-                person = item if kind == "contributor" else {"email": item}
+                person = (item or {}) if kind == "contributor" else {"email": item}
                 yield {
                     "path": path,
                     "link": kind,
@@ -104,7 +108,7 @@ def dependencies(tables):
 def dashboards(tables):
     boards = {"all": defaultdict(list), "curated": defaultdict(list)}
     for path, _, service in read(tables):
-        for item in listed(service, "resources"):
+        for item in mappings(service, "resources"):
             shown = str(item.get("uri")).startswith("http") and not item.get("external")
             if shown and item.get("access") in STYLES and item.get("type", "web") in ICONS:
                 entry = {
