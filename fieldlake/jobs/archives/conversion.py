@@ -1,6 +1,7 @@
 """Opening the announced archives, and deciding which of them can become tables with geometry."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,14 @@ from fieldlake.jobs.archives.unpacking import (
     picked_cell,
     unpack,
 )
-from fieldlake.operators.keyed import skew_join
+from fieldlake.operators.keyed import broadcast_if_small, skew_join
 from fieldlake.session import materialize
 from fieldlake.sources.folders import files_like
 
 # The Darwin Core terms that place and name an occurrence.
 LONGITUDE, LATITUDE, FOOTPRINT = "decimalLongitude", "decimalLatitude", "footprintWKT"
 SCIENTIFIC_NAME = "scientificName"
+TERMS = (LONGITUDE, LATITUDE, FOOTPRINT, SCIENTIFIC_NAME)
 
 _ARCHIVE_PATH = """if(dwca_url <> '' AND version <> '',
                       'archives/' || dataset_id || '-v' || version || '.zip', NULL)"""
@@ -57,22 +59,25 @@ class Conversion:
         """The datasets whose archive is sound."""
         return self.datasets.where("data_status = 'converted'")
 
+    @cached_property
+    def _sound_archives(self) -> DataFrame:
+        known = self.converted.selectExpr("path", "dataset_id", "size(members) - 1 AS extensions")
+        return broadcast_if_small(known)
+
     def of_converted(self, rows: DataFrame) -> DataFrame:
         """The rows of sound archives, with their ``dataset_id`` and number of ``extensions``."""
-        known = self.converted.selectExpr("path", "dataset_id", "size(members) - 1 AS extensions")
-        return skew_join(rows, known, ["path"])
+        return skew_join(rows, self._sound_archives, ["path"])
 
 
 def _places(blocks: DataFrame) -> DataFrame:
     """The bounds of every core line's footprint or point, and whether those are unreadable."""
-    terms = (LONGITUDE, LATITUDE, FOOTPRINT, SCIENTIFIC_NAME)
     values = {
         "x": to_number(F.col(LONGITUDE)),
         "y": to_number(F.col(LATITUDE)),
         "shape": from_wkt(F.col(FOOTPRINT)),
     }
     unreadable = " OR ".join(
-        f"{text} IS NOT NULL AND {value} IS NULL" for text, value in zip(terms, values)
+        f"{text} IS NOT NULL AND {value} IS NULL" for text, value in zip(TERMS, values)
     )
     bounds = [
         f"if(shape IS NULL AND x + y IS NOT NULL, {name[0]}, shape.{name}) AS {name}"
@@ -80,8 +85,8 @@ def _places(blocks: DataFrame) -> DataFrame:
     ]
     core = blocks.where(F.col("member_no") == CORE)
     return (
-        member_rows(core, F.array(*map(header_position, terms)))
-        .withColumns({term: picked_cell(number) for number, term in enumerate(terms)})
+        member_rows(core, positions=F.array(*map(header_position, TERMS)))
+        .withColumns({term: picked_cell(number) for number, term in enumerate(TERMS)})
         .withColumns(values)
         .selectExpr(
             "path",
@@ -97,7 +102,8 @@ def _places(blocks: DataFrame) -> DataFrame:
 def convert_archives(datasets: DataFrame, files: DataFrame) -> Conversion:
     """Open the announced version of each dataset's archive, once; no dataset affects another."""
     wanted = materialize(datasets.withColumn("path", F.expr(_ARCHIVE_PATH)))
-    archives = files_like(files, "archives/*.zip").join(wanted, "path", "left_semi")
+    paths = broadcast_if_small(wanted.select("path"))
+    archives = files_like(files, "archives/*.zip").join(paths, "path", "left_semi")
     unpacked = materialize(unpack(archives))
     blocks = line_blocks(unpacked)
     places = materialize(_places(blocks))

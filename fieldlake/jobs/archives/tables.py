@@ -1,30 +1,37 @@
 """The converted archives as tables with geometry, one folder per dataset.
 
 All datasets are written by one job, so they share their columns and each fills its own. Core
-columns keep their names, and those of an extension are called ``{file stem}__{name}``.
+columns keep their names, and those of an extension are called ``{file stem}__{name}``. Beyond the
+thousand most widespread columns, cells go to the map ``other_columns``; so does the second of two
+cells that one header names alike. No archive can therefore make the table too wide for the rest.
 """
 
-import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.arrays import constant
+from fieldlake.functions.arrays import constant, or_empty
 from fieldlake.functions.geometry import from_wkt, point_wkb
 from fieldlake.functions.text import to_number
-from fieldlake.jobs.archives.conversion import FOOTPRINT, LATITUDE, LONGITUDE, Conversion
+from fieldlake.jobs.archives.conversion import FOOTPRINT, LATITUDE, LONGITUDE, TERMS, Conversion
 from fieldlake.jobs.archives.unpacking import CORE, header_position, member_rows, picked_cell
-from fieldlake.operators.columns import collect_columns, distinct_names
+from fieldlake.operators.columns import distinct_names
 from fieldlake.operators.keyed import skew_join
 from fieldlake.session import materialize
 from fieldlake.sinks.partitioned import FolderTable
 
 WGS84 = 4326
-OWN_COLUMNS = ("dataset_id", "core_row", "extension_rows", "fid", "geom", "srid")
+OWN_COLUMNS = ("dataset_id", "core_row", "extension_rows", "fid", "geom", "srid", "other_columns")
+MAX_SHARED_COLUMNS = 1_000
 
 _FILE = f"if(member_no = {CORE}, '', member)"
+_PREFIX = rf"if(member_no = {CORE}, '', regexp_replace(member, r'^.*/|\.[^./]*$', '') || '__')"
+_UNSHARED_POSITIONS = "array_except(sequence(0, size(header) - 1), positions)"
+_UNSHARED_CELLS = f"""transform(
+    filter(unshared, at -> get(cells, at) <> ''), at -> ({_PREFIX} || header[at], cells[at])
+)"""
 
 
 @dataclass(frozen=True)
@@ -33,23 +40,26 @@ class _SourceColumn:
 
     file: str
     name: str
+    label: str
     member_numbers: Sequence[int]
 
-    @property
-    def label(self) -> str:
-        stem = posixpath.splitext(posixpath.basename(self.file))[0]
-        return f"{stem}__{self.name}" if self.file else self.name or "unnamed"
 
-
-def _source_columns(converted: DataFrame) -> list[_SourceColumn]:
-    names = (
+def _shared_columns(converted: DataFrame) -> list[_SourceColumn]:
+    is_needed = (F.col("file") == "") & F.col("name").isin(*TERMS)
+    widespread = (
         converted.selectExpr("inline(members)")
-        .selectExpr("member_no", f"{_FILE} AS file", "posexplode(header) AS (position, name)")
-        .groupBy("file", "name")
-        .agg(F.min("position").alias("position"), F.collect_set("member_no").alias("numbers"))
+        .selectExpr("*", f"{_FILE} AS file", "posexplode(header) AS (position, name)")
+        .groupBy("file", "name", F.expr(f"{_PREFIX} || name AS label"))
+        .agg(
+            F.count("*").alias("uses"),
+            F.min("position").alias("position"),
+            F.collect_set("member_no").alias("numbers"),
+        )
+        .orderBy(is_needed.desc(), F.desc("uses"), "file", "name")
+        .take(MAX_SHARED_COLUMNS)
     )
-    found = sorted(collect_columns(names), key=lambda row: (row.file, row.position, row.name))
-    return [_SourceColumn(row.file, row.name, row.numbers) for row in found]
+    widespread.sort(key=lambda row: (row.file, row.position, row.name))
+    return [_SourceColumn(row.file, row.name, row.label, row.numbers) for row in widespread]
 
 
 def _slot(member_no: int, column_no: int) -> str:
@@ -65,9 +75,14 @@ def _member_table(blocks: DataFrame, number: int, columns: Sequence[_SourceColum
         lambda each: F.when(each["file"] == F.expr(_FILE), header_position(each["name"])),
     )
     cells = (picked_cell(order).alias(_slot(number, index)) for order, index in enumerate(held))
-    lines = member_rows(blocks.where(F.col("member_no") == number), positions)
-    return lines.select(
-        "dataset_id", "extensions", "key", F.col("row_no").alias(f"row{number}"), *cells
+    members = blocks.where(F.col("member_no") == number)
+    return member_rows(members, positions=positions, unshared=F.expr(_UNSHARED_POSITIONS)).select(
+        "dataset_id",
+        "extensions",
+        "key",
+        F.col("row_no").alias(f"row{number}"),
+        F.expr(_UNSHARED_CELLS).alias(f"others{number}"),
+        *cells,
     )
 
 
@@ -89,13 +104,14 @@ def geometry_table(conversion: Conversion) -> DataFrame:
     one. So a core without extensions is not shuffled, and all joins are inner joins, in which Spark
     can split a hot key on either side.
     """
-    columns = _source_columns(conversion.converted)
+    columns = _shared_columns(conversion.converted)
     blocks = conversion.of_converted(conversion.blocks)
-    last = max((max(each.member_numbers) for each in columns), default=CORE)
+    (last,) = conversion.converted.selectExpr("coalesce(max(size(members)), 1) - 1").first()
+    cores = _member_table(blocks, CORE, columns)
+    geometry = _geometry(columns)
 
     def cores_with(extensions: int) -> DataFrame:
-        cores = _member_table(blocks.where(F.col("extensions") == extensions), CORE, columns)
-        return cores.withColumn("geom", _geometry(columns))
+        return cores.where(F.col("extensions") == extensions).withColumn("geom", geometry)
 
     joined = cores_with(last)
     for number in range(last, CORE, -1):
@@ -107,11 +123,13 @@ def geometry_table(conversion: Conversion) -> DataFrame:
         F.coalesce(*(_slot(number, index) for number in each.member_numbers)).alias(labels[index])
         for index, each in enumerate(columns)
     )
+    others = F.concat(*(or_empty(f"others{number}") for number in range(CORE, last + 1)))
     own = {
         "core_row": F.col(f"row{CORE}"),
         "extension_rows": F.concat_ws(",", *(f"row{n}" for n in range(CORE + 1, last + 1))),
         "fid": F.col("key"),
         "srid": F.lit(WGS84),
+        "other_columns": F.map_from_entries(others),
     }
     return joined.withColumns(own).select(*OWN_COLUMNS, *cells)
 

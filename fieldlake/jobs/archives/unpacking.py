@@ -159,15 +159,15 @@ def picked_cell(number: int) -> Column:
     return blank_to_null(F.get("cells", F.get("positions", number)))
 
 
-def member_rows(blocks: DataFrame, positions: Column | None = None) -> DataFrame:
+def member_rows(blocks: DataFrame, **per_block: Column) -> DataFrame:
     """One row per data line, with its block's columns, ``row_no`` from 1, ``cells`` and ``key``.
 
-    ``positions`` lists the cells that :func:`picked_cell` reads. It is evaluated once per block,
-    so a line never has to search its header.
+    ``per_block`` adds columns that are evaluated once per block, such as the ``positions`` that
+    :func:`picked_cell` reads, so that a line never has to search its header.
     """
     dealt_out = blocks.repartition(task_count(blocks), "path", "member_no", "first_row")
-    if positions is not None:
-        dealt_out = dealt_out.withColumn("positions", positions)
+    for name, value in per_block.items():
+        dealt_out = dealt_out.withColumn(name, value)
     lines = dealt_out.selectExpr("*", "posexplode(lines) AS (index, line)")
     cells = split_cells(F.col("line"), F.col("delimiter"), F.col("quote"))
     return compute_once(lines, cells=cells).select(

@@ -1,9 +1,6 @@
 """The structure that the datasets' free-form metadata turns out to have."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from fieldlake.operators.json_structure import count_paths, schema_of, statistics_of
 from fieldlake.session import materialize
@@ -21,6 +18,6 @@ def export_metadata_schema(datasets: DataFrame, path: str) -> DataFrame:
     return statistics_of(counts).withColumnRenamed("documents", "datasets")
 
 
-def read_metadata_schema(spark: SparkSession, path: str) -> StructType:
-    """An exported schema, ready for ``from_json``."""
-    return StructType.fromJson(json.loads(Location(spark, path).read_text()))
+def read_metadata_schema(spark: SparkSession, path: str) -> str:
+    """An exported schema, in the JSON form that ``from_json`` takes."""
+    return Location(spark, path).read_text()

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.jobs.publications.enrichment import enrich
+from fieldlake.jobs.publications.enrichment import enrich, with_dates
 from fieldlake.jobs.publications.records import read_records
 from fieldlake.session import materialize_counting
 from fieldlake.sinks.releases import Release, mark_successful_run, publish
@@ -65,11 +65,12 @@ def export_filtered(
     today: date,
 ) -> FilterRun:
     """Replace the table ``name`` in ``output`` by the matching enriched records, newest first."""
-    published = published_by(enrich(*read_records(spark, input_folder)), today)
-    matches = any_filter(filters, published.columns)
-    selected, counts = materialize_counting(
-        published, keep=matches, rows_before=F.lit(True), rows_after=matches
-    )
+    records, identifiers = read_records(spark, input_folder)
+    published = published_by(enrich(records, identifiers), today)
+    matching = published.where(any_filter(filters, published.columns))
+    selected, counts = materialize_counting(matching, rows_after=F.lit(True))
+    # Counted from the date column alone, so that only the matching records are fully enriched.
+    counts["rows_before"] = published_by(with_dates(records), today).count()
     log.info("Filters kept %(rows_after)d of %(rows_before)d published records", counts)
     newest_first = selected.orderBy(
         F.desc("publication_date"), F.asc_nulls_last("entity_description__main_title"), "row_id"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.dates import parse_instant
-from fieldlake.operators.keyed import keep_last
+from fieldlake.operators.keyed import broadcast_if_small, keep_last
 from fieldlake.session import materialize_counting
 from fieldlake.sinks.documents import store_documents
 from fieldlake.sinks.releases import Release, publish
@@ -103,12 +103,11 @@ def sync_portraits(
         matched=F.col("asset_id").isNotNull(),
         missing=F.col("asset_id").isNull(),
     )
-    wanted = plan.where("action IN ('create', 'replace')").join(
-        originals.selectExpr("path AS source_path", "content"), "source_path"
-    )
-    copied = store_documents(
-        wanted.selectExpr("employee_id", "target_path AS path", "content"), target
+    wanted = plan.where("action IN ('create', 'replace')").selectExpr(
+        "source_path", "employee_id", "target_path AS path"
     )
+    pictures = originals.selectExpr("path AS source_path", "content")
+    copied = store_documents(pictures.join(broadcast_if_small(wanted), "source_path"), target)
     actions = plan.select("employee_id", "name", "asset_id", "target_path", "action")
     reports = {
         "actions": actions,

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def _keep(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
@@ -43,3 +45,13 @@ def skew_join(
     equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in zip(keys, renamed)]
     typed = [F.col(twin).cast(rows.schema[key].dataType) for key, twin in zip(keys, renamed)]
     return rows.join(other, [F.xxhash64(*keys) == F.xxhash64(*typed), *equal], how).drop(*renamed)
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure materialized rows, and broadcast them only if they fit; else their joins shuffle.
+
+    Spark takes a short list that was derived from a huge table for huge. By the time adaptive
+    execution knows better, it has already shuffled the other side of the join.
+    """
+    (size,) = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return F.broadcast(rows) if size <= max_bytes else rows

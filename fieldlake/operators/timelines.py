@@ -73,18 +73,16 @@ def condense_visits(
         events.withColumn("_slice", _slice_of(time, _slice_width(events, slice_seconds)))
         .withColumn("_opens", 1 - continues(F.lag(event).over(in_slice), event))
         .withColumn("_stretch", F.sum("_opens").over(in_slice))
-        .groupBy(key, "_slice", "_stretch")
-        .agg(
-            F.min(event).alias("_first"), F.max(event).alias("_last"), F.count("*").alias("events")
-        )
+        .groupBy(key, "_slice", "_stretch", place)
+        .agg(F.min(time).alias("_from"), F.max(time).alias("_until"), F.count("*").alias("events"))
     )
     across = Window.partitionBy(key).orderBy("_slice")
     opened = F.col("_stretches") - continues(F.lag("_last").over(across), F.col("_first"))
     offsets = (
         stretches.groupBy(key, "_slice")
         .agg(
-            F.min("_first").alias("_first"),
-            F.max("_last").alias("_last"),
+            F.min(F.struct(F.col("_from").alias(time), place)).alias("_first"),
+            F.max(F.struct(F.col("_until").alias(time), place)).alias("_last"),
             F.count("*").alias("_stretches"),
         )
         .withColumn("_opened", opened)
@@ -92,10 +90,10 @@ def condense_visits(
     )
     return (
         stretches.join(offsets, [key, "_slice"])
-        .groupBy(key, F.expr("_base + _stretch AS visit_no"), F.col("_first")[place].alias(place))
+        .groupBy(key, F.expr("_base + _stretch AS visit_no"), place)
         .agg(
-            F.min(F.col("_first")[time]).alias("first_time"),
-            F.max(F.col("_last")[time]).alias("last_time"),
+            F.min("_from").alias("first_time"),
+            F.max("_until").alias("last_time"),
             F.sum("events").alias("events"),
         )
     )

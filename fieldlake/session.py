@@ -42,8 +42,13 @@ _TASK_COUNTS = (
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
 
-# A compressed megabyte of JSON is seconds of work, so even small shuffles should use every core.
-_MIN_PARTITION_SIZE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+_TASK_SIZES = {
+    # A compressed megabyte of JSON is seconds of work, so even small shuffles use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # With few tasks, a key that holds a third of the rows stays below Spark's own factor of five.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -71,7 +76,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     for key, value in SQL_SETTINGS.items():
         spark.conf.set(key, value)
-    defaults = dict(_MIN_PARTITION_SIZE)
+    defaults = dict(_TASK_SIZES)
     if _is_local(spark):
         defaults |= dict.fromkeys(_TASK_COUNTS, spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():

@@ -90,6 +90,11 @@ class Location:
         """Whether there is a folder here."""
         return self._files.isDirectory(self._path)
 
+    def file_size(self) -> int | None:
+        """The length in bytes, or ``None`` if this is not a file."""
+        is_file = self._files.isFile(self._path)
+        return self._files.getFileStatus(self._path).getLen() if is_file else None
+
     def names(self) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if it does not exist."""
         if not self.exists():

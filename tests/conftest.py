@@ -16,10 +16,6 @@ from tests.support import TableSet
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # The tests are thousands of short jobs, on which the JVM's slower compiler never pays off.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

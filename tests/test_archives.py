@@ -281,6 +281,17 @@ def test_archives_with_other_extensions_in_another_order_share_their_columns(spa
     ]
 
 
+def test_cells_beyond_the_shared_columns_are_kept_in_a_map(spark, monkeypatch):
+    monkeypatch.setattr("fieldlake.jobs.archives.tables.MAX_SHARED_COLUMNS", 3)
+    core = CORE_HEADER.replace("\n", "\tscientificName\tunused\n") + "a\tfirst\t1\t2\tsecond\t\n"
+    content = archive(core, facts="id\tweight\na\t7\n")
+    files = files_frame(spark, {"archives/a-v1.zip": content, "feeds/f.xml": feed("a")})
+    (row,) = rows_of(geometry_table(convert_archives(announced_datasets(files), files)))
+    assert row["scientificName"] == "first" and row["geom"] is not None
+    others = {"id": "a", "scientificName": "second", "facts__id": "a", "facts__weight": "7"}
+    assert dict(row["other_columns"]) == others
+
+
 def test_a_key_with_most_extension_lines_is_split_over_tasks(spark, settings):
     settings(
         {

@@ -14,7 +14,7 @@ from fieldlake.operators import chains, graphs, ordered, timelines
 from fieldlake.operators.boxes import count_points_in_boxes
 from fieldlake.operators.columns import collect_columns, distinct_names
 from fieldlake.operators.json_structure import merged_schema, path_statistics
-from fieldlake.operators.keyed import keep_first, keep_last, skew_join
+from fieldlake.operators.keyed import broadcast_if_small, keep_first, keep_last, skew_join
 from fieldlake.operators.lines import deal_out_lines
 from fieldlake.operators.memberships import MEMBERS_PER_BLOCK, shared_groups
 from fieldlake.operators.spelling import candidate_pairs, nearest_spellings
@@ -57,6 +57,13 @@ def test_a_hot_key_is_split_even_against_its_own_aggregate(spark, settings):
     assert "skew=true" in final_plan(skew_join(rows, counts, ["key"]).selectExpr("sum(id + count)"))
 
 
+@pytest.mark.parametrize("max_bytes, is_broadcast", [(10_000, True), (100, False)])
+def test_only_a_side_that_measures_small_is_broadcast(spark, settings, max_bytes, is_broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = skew_join(spark.range(1000), broadcast_if_small(spark.range(100), max_bytes), ["id"])
+    assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast and joined.count() == 100
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_sliced_scans_equal_a_window(spark, rng, keys):
     data = [
@@ -319,6 +326,17 @@ def test_the_merged_schema_parses_every_key(spark):
     assert parsed == {"a": 2.5, "b": [{"c": None, "rare.key": [[1]]}], "m": '{"x":1}'}
 
 
+@pytest.mark.parametrize(
+    "max_fields, schema", [(3, "struct<a:bigint,by_id:string>"), (1, "map<string,string>")]
+)
+def test_too_many_keys_stay_json_text(spark, max_fields, schema):
+    documents = frame(spark, "doc string", [('{"a": 1, "by_id": {"x": 1, "y": 2}}',)])
+    merged = merged_schema(documents, "doc", max_fields)
+    assert merged.simpleString() == schema
+    parsed = documents.select(F.from_json("doc", merged.json())["by_id"])
+    assert values_of(parsed.toDF("by_id"), "by_id") == ['{"x":1,"y":2}']
+
+
 def test_paths_are_found_at_any_depth(spark):
     documents = frame(spark, "doc string", [('{"a":' + "[" * 60 + "null" + "]" * 60 + "}",)])
     deepest = values_of(path_statistics(documents, "doc"))[-1]

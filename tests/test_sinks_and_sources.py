@@ -103,6 +103,7 @@ def test_a_swap_that_stopped_halfway_is_finished_by_the_next_load(spark, out, mo
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(FolderTable, "_write", stop_between_delete_and_rename)
         table.merge(frame(spark, ROWS, [(1, 2, "a")]), ["key"], ["version"])
+    assert values_of(table.read()) == [(1, 2, "a"), (2, 1, "a")]
     table.merge(frame(spark, ROWS, [(3, 1, "a")]), ["key"], ["version"])
     table.merge(frame(spark, ROWS, [(4, 1, "b")]), ["key"], ["version"])
     assert values_of(table.read()) == [(1, 2, "a"), (2, 1, "a"), (3, 1, "a"), (4, 1, "b")]
