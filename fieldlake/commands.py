@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 import fieldlake
 from fieldlake.jobs.archives.harvest import CatalogTarget, harvest
 from fieldlake.jobs.catalog import collections, maps, records, structure
+from fieldlake.jobs.crawls.audits import LINK_PATHS, RECORD_PATHS, incomplete_crawls
 from fieldlake.jobs.discovery.outbox import COLLECTIONS, RECORDS, reconcile_outbox
-from fieldlake.jobs.genetics import plates, sheets
+from fieldlake.jobs.genetics import assignment, plates, sheets
 from fieldlake.jobs.gis.registration import register_layers
 from fieldlake.jobs.portal.analytics import sync_analytics
 from fieldlake.jobs.portal.packages import sync_packages
@@ -28,10 +29,13 @@ from fieldlake.jobs.staff.portraits import sync_portraits
 from fieldlake.jobs.stations.backfill import Backfill, sync_stations
 from fieldlake.jobs.stations.export import export_database
 from fieldlake.jobs.stations.responses import load_site_responses
+from fieldlake.jobs.taxonomy import name_index
 from fieldlake.jobs.taxonomy.backbone import import_backbone
+from fieldlake.session import materialize
 from fieldlake.settings import Publisher
-from fieldlake.sinks.releases import publish
-from fieldlake.sources.folders import read_folder
+from fieldlake.sinks.releases import open_release, publish
+from fieldlake.sources.folders import read_folder, stream_folder
+from fieldlake.sources.pages import of_endpoints
 from fieldlake.sources.tables import read_table, stream_table
 from fieldlake.sources.workbooks import with_workbook_text
 from fieldlake.streaming import stations as station_streams
@@ -60,6 +64,7 @@ class Landing:
 
     @property
     def folder(self) -> str:
+        """The folder of landed tables, for a command that cannot do without it."""
         if not self.data:
             raise ValueError("This command needs --data")
         return self.data
@@ -69,6 +74,12 @@ class Landing:
             return read_folder(self.spark, self.files)
         return read_table(self.spark, self.folder, name)
 
+    def stream(self, name: str, max_bytes_per_batch: int | None) -> DataFrame:
+        """The same input as a stream."""
+        if name == "stored_files" and self.files:
+            return stream_folder(self.spark, self.files, max_bytes_per_batch)
+        return stream_table(self.spark, self.folder, name, max_bytes_per_batch)
+
 
 def _command(function: Callable) -> Callable:
     COMMANDS.append(function)
@@ -106,6 +117,23 @@ def query(landing: Landing, name: str, output: str | None = None) -> None:
         result.show()
 
 
+@_command
+def check_crawls(landing: Landing, endpoints: Sequence[str]) -> None:
+    """End with status 1 unless every crawl of the paged endpoints has landed completely.
+
+    Schedule it before a load, so that half a crawl never replaces a whole table.
+    """
+    if unknown := set(endpoints) - {*RECORD_PATHS, *LINK_PATHS}:
+        raise ValueError(f"Not a paged endpoint: {', '.join(sorted(unknown))}")
+    pages = of_endpoints(landing["api_pages"], *endpoints)
+    if absent := [name for name in endpoints if of_endpoints(pages, name).isEmpty()]:
+        raise SystemExit(f"Nothing has landed for {', '.join(absent)}")
+    incomplete = materialize(incomplete_crawls(pages))
+    if count := incomplete.count():
+        incomplete.show(truncate=False)
+        raise SystemExit(f"Incomplete crawls: {count}")
+
+
 @_command
 def portal_packages(landing: Landing, output: str) -> None:
     """Load the portal's packages and their resources."""
@@ -276,6 +304,22 @@ def backbone(landing: Landing, source: str, database: str, escaped: bool = False
     import_backbone(landing.spark, source, database, escaped)
 
 
+@_command
+def name_search(
+    landing: Landing,
+    database: str,
+    queries: Sequence[str],
+    index: Literal["vernacular_name", "taxon"] = "vernacular_name",
+    best: int = 20,
+) -> None:
+    """Show the common or scientific names of an imported backbone that match each query best."""
+    postings, taxa = (
+        landing.spark.table(f"{database}.{name}") for name in (f"{index}_index", "taxon")
+    )
+    matches = name_index.search(postings, taxa, queries, best)
+    matches.orderBy("query", "rank").show(best * len(queries), truncate=False)
+
+
 @_command
 def genotype_sheets(
     landing: Landing,
@@ -290,6 +334,22 @@ def genotype_sheets(
     sheets.normalize_sheets(files, output, header_row, first_allele_column)
 
 
+@_command
+def populations(
+    landing: Landing, genotypes: str, model: str, output: str, train: bool = False
+) -> None:
+    """Assign the fish in the output of genotype-sheets to populations with a saved model.
+
+    With --train, the labelled fish first replace the model, and only the others are assigned.
+    """
+    samples = sheets.samples_from_long(open_release(landing.spark, genotypes)["long"])
+    if train:
+        predictions = assignment.assign_populations(samples, model).predictions
+    else:
+        predictions = assignment.score_samples(samples, open_release(landing.spark, model)["model"])
+    publish(output, {"predictions": predictions}, keep_others=True)
+
+
 @_command
 def plate_reports(landing: Landing, source: str, output: str) -> None:
     """Convert one instrument report, or a folder of them, to coded calls."""
@@ -338,5 +398,4 @@ def stream(
 ) -> None:
     """Run a streaming job over what has landed, or continuously with an --interval."""
     table, run = STREAMS[job]
-    landed = stream_table(landing.spark, landing.folder, table, max_bytes_per_batch)
-    run(landed, StreamJob(output, interval))
+    run(landing.stream(table, max_bytes_per_batch), StreamJob(output, interval))

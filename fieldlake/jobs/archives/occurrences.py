@@ -7,7 +7,7 @@ from fieldlake.functions.geometry import BOUNDS
 from fieldlake.functions.text import blank_to_null, squeeze
 from fieldlake.jobs.catalog.resources import extent_table
 from fieldlake.operators.boxes import count_points_in_boxes
-from fieldlake.operators.keyed import keep_first, skew_join
+from fieldlake.operators.keyed import broadcast_if_small, keep_first, skew_join
 from fieldlake.operators.spelling import nearest_spellings
 from fieldlake.session import materialize
 
@@ -72,8 +72,9 @@ def suggest_taxa(occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
 def check_extents(occurrences: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each dataset's real extent, and how many occurrences reach ``outside`` its declared box."""
     strays = "xmin < bbox[0] OR ymin < bbox[1] OR xmax > bbox[2] OR ymax > bbox[3]"
+    declared = broadcast_if_small(materialize(metadata.select("dataset_id", "bbox")))
     return (
-        skew_join(occurrences, metadata.select("dataset_id", "bbox"), ["dataset_id"], "left")
+        skew_join(occurrences, declared, ["dataset_id"], "left")
         .groupBy("dataset_id")
         .agg(
             F.count("*").alias("occurrences"),

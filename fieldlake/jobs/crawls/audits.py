@@ -119,3 +119,11 @@ def audit_link_chains(api_pages: DataFrame) -> DataFrame:
             F.expr("count_if(good AND reached IS NULL) AS pages_unreached"),
         )
     )
+
+
+def incomplete_crawls(api_pages: DataFrame) -> DataFrame:
+    """The crawls of either kind that should not replace a table, each with its ``outcome``."""
+    short = audit_completeness(api_pages).where("NOT complete")
+    outcome = "if(failed_urls > 0, 'failed_requests', 'wrong_total') AS outcome"
+    broken = audit_link_chains(api_pages).where("outcome <> 'complete'")
+    return short.selectExpr(*CRAWL, outcome).unionByName(broken.select(*CRAWL, "outcome"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fieldlake.storage import Location
 
 SQL_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A key that a document repeats keeps its last value, as in most JSON readers.

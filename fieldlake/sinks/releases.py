@@ -8,10 +8,13 @@ renamed, which on an object store would copy the data, and nothing is deleted.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
+from io import BytesIO
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlake.session import concurrently
@@ -81,6 +84,10 @@ def publish(
 
 
 def mark_successful_run(spark: SparkSession, folder: str) -> None:
-    """Write the one-row table that monitoring reads; call it after all data is in place."""
-    marker = spark.range(1, numPartitions=1).select(F.current_timestamp().alias(RUN_MARKER))
-    marker.write.parquet(f"{folder}/{RUN_MARKER}", mode="overwrite", compression=COMPRESSION)
+    """Write the one-row table that monitoring reads; call it after all data is in place.
+
+    Its only file is replaced in one step, so monitoring never finds the table missing.
+    """
+    content = BytesIO()
+    pq.write_table(pa.table({RUN_MARKER: [datetime.now(UTC)]}), content, compression=COMPRESSION)
+    Location(spark, f"{folder}/{RUN_MARKER}/marker.parquet").write([content.getvalue()])

@@ -6,33 +6,56 @@ into Parquet, which is far cheaper to scan when there are millions of small file
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fieldlake.session import configure
 from fieldlake.storage import Location
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def escape_glob(path: str) -> str:
     """A Hadoop glob that matches exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _load_files(
+    reader: DataFrameReader | DataStreamReader, root: Location, prefix: str
+) -> DataFrame:
+    base = (root if root.is_folder() else root.parent()).plain_path().rstrip("/")
+    plain_path = F.regexp_replace("path", r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "")
+    files = reader.load(escape_glob(root.uri), "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    return files.select(
+        F.concat(F.lit(prefix), F.substr(plain_path, F.lit(len(base) + 2))).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+        "content",
+    )
+
+
 def read_folder(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Every file below ``root``, or the one file that it names.
 
     Paths are relative to the root, with ``prefix`` in front. ``body`` is null for a file that is
     not UTF-8 text. A query that uses neither ``body`` nor ``content`` opens no file.
     """
-    location = Location(spark, root)
-    base = (location if location.is_folder() else location.parent()).plain_path().rstrip("/")
-    reader = configure(spark).read.format("binaryFile").option("recursiveFileLookup", "true")
-    plain_path = F.regexp_replace("path", r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "")
-    return reader.load(escape_glob(root)).select(
-        F.concat(F.lit(prefix), F.substr(plain_path, F.lit(len(base) + 2))).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-        "content",
+    return _load_files(configure(spark).read, Location(spark, root), prefix)
+
+
+def stream_folder(
+    spark: SparkSession, root: str, max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The same table as a stream that picks up each file once, as it lands below ``root``."""
+    return _load_files(stream_reader(spark, max_bytes_per_batch), Location(spark, root), "")
+
+
+def stream_reader(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStreamReader:
+    """A reader of landing files; with a limit, it works a backlog off in several batches."""
+    reader = configure(spark).readStream
+    return (
+        reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
     )
 
 

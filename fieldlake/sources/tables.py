@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.session import configure
-from fieldlake.sources.folders import escape_glob
+from fieldlake.sources.folders import escape_glob, stream_reader
 from fieldlake.storage import Location
 
 SCHEMAS = {
@@ -80,8 +80,6 @@ def stream_table(
 
     ``max_bytes_per_batch`` works a backlog off in several batches instead of one.
     """
-    reader = configure(spark).readStream.schema(SCHEMAS[name])
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = stream_reader(spark, max_bytes_per_batch).schema(SCHEMAS[name])
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")

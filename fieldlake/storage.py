@@ -110,16 +110,16 @@ class Location:
         finally:
             stream.close()
 
-    def write(self, pieces: Iterable["str | Location"], overwrite: bool = True) -> None:
-        """Write texts and the bytes of other files in order; readers never see half of it."""
+    def write(self, pieces: Iterable["str | bytes | Location"], overwrite: bool = True) -> None:
+        """Write texts, bytes and other files in order; readers never see half of it."""
         with self.parent().temporary() as draft:
             stream = self._files.create(draft._path)
             try:
                 for piece in pieces:
-                    if isinstance(piece, str):
-                        stream.write(piece.encode())
-                    else:
+                    if isinstance(piece, Location):
                         piece._copy_to(stream)
+                    else:
+                        stream.write(piece.encode() if isinstance(piece, str) else piece)
             finally:
                 stream.close()
             self._take_over(draft, overwrite)

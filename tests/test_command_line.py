@@ -11,7 +11,7 @@ from fieldlake.commands import standing_queries
 from fieldlake.settings import Publisher
 from fieldlake.sinks.releases import open_release
 from fieldlake.sources.tables import SCHEMAS
-from tests.support import frame, values_of
+from tests.support import frame, page, pages_frame, values_of
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +119,52 @@ def test_the_publisher_comes_from_session_settings(spark):
     session.conf.set("spark.fieldlake.organization", "River Trust")
     session.conf.set("spark.fieldlake.map_server_url", "")
     assert Publisher.of_session(session) == Publisher("River Trust", map_server_url=None)
+
+
+def test_only_complete_crawls_pass_the_check(spark, out):
+    pages_frame(
+        spark,
+        page("assets", {"_page": {"total": 1}, "data": [{}]}),
+        page("packages", {"result": {"count": 2, "results": [{}]}}),
+        page("persons", {"hits": [], "nextResults": "lost"}, page_offset=0),
+    ).write.parquet(f"{out}/api_pages.parquet")
+    check = ["check-crawls", "--data", out, "--endpoints", "assets"]
+    main(check)
+    with pytest.raises(SystemExit, match="Incomplete crawls: 2"):
+        main([*check, "packages", "persons"])
+    with pytest.raises(SystemExit, match="Nothing has landed for projects"):
+        main([*check, "projects"])
+
+
+def test_reports_that_land_as_real_files_are_converted_once(spark, tmp_path, out):
+    folder = tmp_path / "lab/plates"
+    folder.mkdir(parents=True)
+    for name in ("a", "b"):
+        (folder / f"{name}.csv").write_text(
+            f"Run\n\nSettings\n\nCalls\nAssays\n,,G1\nS1,{name},A:G"
+        )
+        main(["stream", "--job", "plates", "--files", str(folder.parent), "--output", out])
+    calls = values_of(spark.read.parquet(f"{out}/calls"), "path", "genlab_id")
+    assert calls == [("plates/a.csv", "a"), ("plates/b.csv", "b")]
+
+
+def test_a_model_trained_on_one_sheet_assigns_the_fish_of_another(spark, tmp_path):
+    header = "Fluidigm#\tGenlabID\tGuid\tPopID\tVassdrags#\tMk01\t\n"
+    lines = {"known": "\t\t\tnorth\t\tA\tA\n\t\t\tsouth\t\tG\tG\n", "caught": "\t\t\t\t\tG\tG\n"}
+    for name, switches in {"known": ["--train"], "caught": []}.items():
+        sheet, folder = tmp_path / f"{name}.tsv", str(tmp_path / name)
+        sheet.write_text(header + lines[name])
+        main(["genotype-sheets", "--source", str(sheet), "--output", folder])
+        places = ["--genotypes", folder, "--model", str(tmp_path / "model"), "--output", folder]
+        main(["populations", *places, *switches])
+    assert values_of(open_release(spark, folder)["predictions"], "predicted_pop") == ["south"]
+
+
+def test_an_imported_backbone_can_be_searched(spark, tmp_path, capsys):
+    (tmp_path / "Taxon.tsv").write_text("taxonID\tcanonicalName\n1\tSalmo trutta\n2\tLutra lutra\n")
+    names = "taxonID\tvernacularName\tlanguage\n1\tBrown trout\ten\n2\tOtter\ten\n"
+    (tmp_path / "VernacularName.tsv").write_text(names)
+    main(["backbone", "--source", str(tmp_path), "--database", "searched"])
+    main(["name-search", "--database", "searched", "--queries", "TROUT"])
+    shown = capsys.readouterr().out
+    assert "Salmo trutta" in shown and "Lutra" not in shown
