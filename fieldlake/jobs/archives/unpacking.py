@@ -156,7 +156,7 @@ def header_position(name: Column | str) -> Column:
 
 def picked_cell(number: int) -> Column:
     """In :func:`member_rows`, the cell at one of the ``positions``; null if empty or absent."""
-    return blank_to_null(F.get("cells", F.get("positions", number)))
+    return F.expr(f"nullif(get(cells, get(positions, {number})), '')")
 
 
 def member_rows(blocks: DataFrame, **per_block: Column) -> DataFrame:

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.jobs.archives.feeds import announced_datasets
-from fieldlake.jobs.archives.metadata import publish_archive_records, read_metadata
-from fieldlake.jobs.catalog.records import publish_metadata_records
+from fieldlake.jobs.archives.metadata import archive_records, publish_archive_records, read_metadata
+from fieldlake.jobs.catalog.records import metadata_records, publish_metadata_records
+from fieldlake.jobs.discovery.checks import record_faults
 from fieldlake.jobs.discovery.outbox import COLLECTIONS, RECORDS, reconcile_outbox
 from fieldlake.session import concurrently, scratch_folder
 from fieldlake.sources.tables import read_table, read_tables
 
+_CATALOG = ("catalog_resources", "catalog_datasets", "catalog_contributions")
+
 
 def collection_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan and apply the waiting map-server configurations; return the action for each."""
@@ -29,9 +32,7 @@ def iso_record_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog's and the archives' records as ISO 19139 files, and return their XML."""
     output = scratch_folder(spark, "iso-records")
     files = read_table(spark, data_dir, "stored_files")
-    catalog = read_tables(
-        spark, data_dir, "catalog_resources", "catalog_datasets", "catalog_contributions"
-    )
+    catalog = read_tables(spark, data_dir, *_CATALOG)
     jobs = {
         "catalog": lambda: publish_metadata_records(*catalog, output),
         "archive": lambda: publish_archive_records(
@@ -45,3 +46,17 @@ def iso_record_render(spark: SparkSession, data_dir: str) -> DataFrame:
         for origin, release in zip(jobs, concurrently(spark, jobs.values()))
     )
     return from_catalog.unionByName(from_archives)
+
+
+def metadata_record_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the catalog's and the archives' records lacks to be accepted by a portal."""
+    files = read_table(spark, data_dir, "stored_files")
+    records = {
+        "catalog": metadata_records(*read_tables(spark, data_dir, *_CATALOG)),
+        "archive": archive_records(read_metadata(announced_datasets(files), files)),
+    }
+    from_catalog, from_archives = (
+        record_faults(rows).select(F.lit(origin).alias("origin"), "*")
+        for origin, rows in records.items()
+    )
+    return from_catalog.unionByName(from_archives)

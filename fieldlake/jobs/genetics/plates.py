@@ -11,14 +11,14 @@ from fieldlake.functions.evaluation import compute_once
 from fieldlake.functions.text import blank_to_null, piece
 from fieldlake.jobs.genetics.alleles import NO_CALL, allele_code
 from fieldlake.operators.lines import deal_out_lines
-from fieldlake.session import concurrently
-from fieldlake.sinks.partitioned import Folder, FolderTable
+from fieldlake.session import concurrently, task_count
+from fieldlake.sinks.partitioned import Folder, FolderTable, bucket_of
 from fieldlake.sinks.releases import publish
+from fieldlake.storage import Location
 
 CALLS_BLOCK = 2
 TITLE_LINES = 2
 CONTROL_SAMPLE = "NTC"
-REPORT_BUCKETS = 16
 
 
 def _report_tables(files: DataFrame) -> DataFrame:
@@ -63,13 +63,14 @@ def plate_calls(files: DataFrame) -> DataFrame:
     )
 
 
-def convert_reports(files: DataFrame, output: str, buckets: int = REPORT_BUCKETS) -> FolderTable:
+def convert_reports(files: DataFrame, output: str, buckets: int | None = None) -> FolderTable:
     """Store the calls of one or more reports in ``{output}/calls``, replacing only their own rows.
 
-    Reports are hashed into ``buckets`` folders, which must stay the same for one table. Converting
-    a report again rewrites its bucket, so a large table wants many.
+    Reports are hashed into ``buckets`` folders, by default one per task of the first run. New
+    reports are appended, and converting a report again rewrites its bucket.
     """
-    bucket = F.pmod(F.xxhash64("path"), buckets).cast("int").alias("report_bucket")
+    folder = Location(files.sparkSession, output) / "calls"
+    bucket = bucket_of("path", folder, buckets or task_count(files)).alias("report_bucket")
     calls = plate_calls(files).select("*", bucket)
     table = Folder(output).table("calls", calls, ["report_bucket"])
     writes = [

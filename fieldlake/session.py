@@ -1,5 +1,6 @@
 """The Spark session the jobs expect, and the shared folder where they keep working data."""
 
+import secrets
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -51,6 +52,10 @@ _TASK_SIZES = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+# A write commits all task output that it finds under this number, which Hadoop leaves at 0. With a
+# number of its own, an application cannot append what a killed one left behind.
+_WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -77,7 +82,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     for key, value in SQL_SETTINGS.items():
         spark.conf.set(key, value)
-    defaults = dict(_TASK_SIZES)
+    defaults = _TASK_SIZES | {_WRITE_ATTEMPT: secrets.randbits(31)}
     if _is_local(spark):
         defaults |= dict.fromkeys(_TASK_COUNTS, spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():

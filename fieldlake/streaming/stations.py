@@ -22,12 +22,11 @@ from fieldlake.jobs.stations.feeds import (
 )
 from fieldlake.jobs.stations.loading import dated_rows, feed_table, merge_voltages
 from fieldlake.operators.keyed import keep_first
-from fieldlake.session import materialize
-from fieldlake.sinks.partitioned import Folder
+from fieldlake.session import materialize, task_count
+from fieldlake.sinks.partitioned import Folder, bucket_of
+from fieldlake.storage import Location
 from fieldlake.streaming.running import StreamJob
 
-TAG_BUCKETS = 16
-
 
 def upsert_voltages(deliveries: DataFrame, job: StreamJob) -> DataFrame:
     """Keep the last delivered voltage of each site and time, in whatever order batches bring it."""
@@ -101,13 +100,16 @@ def count_hourly_detections(deliveries: DataFrame, job: StreamJob) -> DataFrame:
     return target.table("hourly_detections", _hourly_counts(dated), ["day"]).read().drop("day")
 
 
-def track_tags(deliveries: DataFrame, job: StreamJob, buckets: int = TAG_BUCKETS) -> DataFrame:
+def track_tags(deliveries: DataFrame, job: StreamJob, buckets: int | None = None) -> DataFrame:
     """Keep where and when each tag was first and last seen, and at how many sites.
 
     The streaming state is one row per tag, built from aggregates that repeats and order cannot
-    change. Each batch merges the tags that it updated into a table of ``buckets`` folders.
+    change. Each batch merges the tags that it updated into a table of ``buckets`` folders, by
+    default one per task of the first run.
     """
     target = Folder(job.output)
+    folder = Location(deliveries.sparkSession, job.output) / "tags_seen"
+    bucket = bucket_of("tag_decimal", folder, buckets or task_count(deliveries))
     sighting = F.struct("detected_at", "site_code")
     tags = (
         delivered_detections(deliveries)
@@ -126,15 +128,14 @@ def track_tags(deliveries: DataFrame, job: StreamJob, buckets: int = TAG_BUCKETS
             "last.site_code AS last_site",
             "size(site_codes) AS sites",
             "deliveries",
-            f"int(pmod(xxhash64(tag_decimal), {buckets})) AS tag_bucket",
         )
+        .withColumn("tag_bucket", bucket)
     )
 
     def store(batch: DataFrame) -> None:
         # The number of deliveries only grows, so it tells a tag's newer state from its older.
-        target.table("tags_seen", batch, ["tag_bucket"]).merge(
-            batch, ["tag_decimal"], ["deliveries"]
-        )
+        table = target.table("tags_seen", batch, ["tag_bucket"])
+        table.merge(batch, ["tag_decimal"], ["deliveries"])
 
     job.for_each_batch("tags_seen", tags, store, mode="update")
     job.wait()

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -240,3 +241,16 @@ def test_converting_a_report_again_replaces_only_its_rows(spark, out):
         ("b", "S1", "G2", 7, None),
     ]
     assert values_of(open_release(spark, out)["rejected_reports"], "path") == ["c"]
+
+
+def test_new_reports_rewrite_nothing_and_the_first_number_of_buckets_stays(spark, out):
+    def convert(names, call, buckets):
+        files = files_frame(spark, dict.fromkeys(names, report(f"S1,F1,{call}")))
+        return plates.convert_reports(files, out, buckets)
+
+    convert("abc", "A:A", buckets=1)
+    first_files = set(Path(out, "calls").rglob("*.parquet"))
+    convert("d", "C:C", buckets=1)
+    assert first_files < set(Path(out, "calls").rglob("*.parquet"))
+    table = convert("abc", "G:G", buckets=50)
+    assert values_of(table.read(), "path", "alle1") == [("a", 3), ("b", 3), ("c", 3), ("d", 2)]

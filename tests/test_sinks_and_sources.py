@@ -60,6 +60,21 @@ def test_appending_again_adds_nothing(spark, table):
     assert values_of(table.read()) == [(1, 1, "a"), (2, 1, None), (3, 2, "a")]
 
 
+def test_task_output_that_a_killed_run_left_behind_is_not_committed(spark, table):
+    rows = frame(spark, ROWS, [(1, 1, "a")])
+    leftover = table.location / "_temporary/0/task_202506011200_0001_m_000000/day=a"
+    rows.drop("day").write.parquet(leftover.uri)
+    table.append_new(rows, ["key"])
+    assert values_of(table.read()) == [(1, 1, "a")]
+
+
+def test_rows_committed_just_before_a_stop_are_found_by_the_next_load(spark, table):
+    rows = frame(spark, ROWS, [(1, 1, "a")])
+    rows.drop("day").write.parquet((table.location / "day=a").uri)
+    table.append_new(rows, ["key"])
+    assert values_of(table.read()) == [(1, 1, "a")]
+
+
 def test_merging_keeps_the_greatest_row_and_all_other_keys(spark, table):
     table.merge(frame(spark, ROWS, [(1, 1, "a"), (2, 5, "a"), (3, 1, "b")]), ["key"], ["version"])
     for _ in range(2):

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fieldlake.jobs.genetics.plates import plate_calls
@@ -151,6 +152,13 @@ def test_a_failing_site_is_reported_and_the_others_are_loaded(spark, out):
     assert spark.catalog.getTable("failing_site.tags").tableType == "MANAGED"
 
 
+def test_a_failure_that_no_site_explains_is_raised(spark):
+    spark.sql("CREATE DATABASE mismatched")
+    spark.sql("CREATE TABLE mismatched.tags (unrelated int) USING parquet")
+    with pytest.raises(AnalysisException, match="unrelated"):
+        sync_stations(readings(spark, delivery(1, TAGS, 0)), Backfill([TAGS], "S01"), "mismatched")
+
+
 def test_an_export_increment_rewrites_only_folders_with_new_rows(spark, out):
     def files():
         return {path.parent.name: path for path in Path(out, "tables").rglob("*.parquet")}
