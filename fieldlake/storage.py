@@ -142,9 +142,17 @@ class Location:
         context.rename(draft._path, self._path, rules)
 
     @contextmanager
-    def temporary(self, prefix: str = "_", keep_on_error: bool = False) -> Iterator["Location"]:
-        """A new name in this folder; what the block writes there is removed when it ends."""
-        made = self / f"{prefix}{new_run_id()}"
+    def temporary(
+        self, name: str | None = None, keep_on_error: bool = False
+    ) -> Iterator["Location"]:
+        """A new name in this folder; what the block writes there is removed when it ends.
+
+        Without ``name`` it is unique and hidden. A name that is taken is refused, so nothing but
+        the block's own files is ever removed.
+        """
+        made = self / (name or f"_{new_run_id()}")
+        if made.exists():
+            raise FileExistsError(made.uri)
         finished = False
         try:
             yield made

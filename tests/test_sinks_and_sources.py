@@ -134,6 +134,23 @@ def test_replacing_groups_can_empty_them(spark, out):
     assert values_of(table.read()) == [(1, 2, "a"), (2, 1, "a"), (4, 1, "e")]
 
 
+def test_a_table_made_elsewhere_is_not_emptied_by_a_merge(spark):
+    rows = frame(spark, ROWS, [(1, 1, "a"), (2, 1, "b")])
+    spark.sql("CREATE DATABASE elsewhere")
+    rows.write.partitionBy("day").saveAsTable("elsewhere.readings")
+    table = Database("elsewhere").table("readings", rows, ["day"])
+    with pytest.raises(ValueError, match="would be emptied"):
+        table.merge(rows.where("day = 'a'"), ["key"], ["version"])
+    assert spark.table("elsewhere.readings").count() == 2
+
+
+def test_a_name_that_is_taken_is_never_used_as_a_temporary_one(spark, tmp_path):
+    (tmp_path / "taken").write_text("kept")
+    with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).temporary("taken"):
+        pass
+    assert (tmp_path / "taken").read_text() == "kept"
+
+
 def test_has_rows(spark):
     rows = frame(spark, ROWS, [(1, 1, "a")])
     table = Database("readiness").table("readings", rows, ["day"])
