@@ -24,7 +24,8 @@ from fieldlake.functions.json_values import record
 from fieldlake.jobs.genetics.alleles import genotype
 from fieldlake.jobs.genetics.sheets import SAMPLE
 from fieldlake.operators.keyed import skew_join
-from fieldlake.session import materialize, materialize_counting
+from fieldlake.operators.memberships import member_blocks
+from fieldlake.session import materialize, materialize_counting, task_count
 
 MIN_SHARED = 40
 MAX_MISMATCHES = 2
@@ -174,17 +175,23 @@ def _matching_profiles(called: DataFrame) -> DataFrame:
 
 
 def resampled_pairs(samples: DataFrame) -> DataFrame:
-    """Every two samples that match, the earlier one first, with shared and differing genes."""
+    """Every two samples that match, the earlier one first, with shared and differing genes.
+
+    Matches are found between profiles. They become pairs of samples block by block, so a control
+    fish that is on every sheet is not one task's work.
+    """
     called = materialize(_called_samples(samples))
+    blocks = member_blocks(called.selectExpr("profile AS group", "sample AS member"))
     pairs = _matching_profiles(called)
     for side in "ab":
-        members = called.selectExpr(f"profile AS profile_{side}", f"sample AS sample_{side}")
-        pairs = skew_join(pairs, members, [f"profile_{side}"])
+        profile = f"profile_{side}"
+        pairs = skew_join(pairs, blocks.toDF(profile, f"samples_{side}"), [profile])
     return (
-        pairs.where("profile_a <> profile_b OR sample_a < sample_b")
-        .withColumns(
-            {"a": F.least("sample_a", "sample_b"), "b": F.greatest("sample_a", "sample_b")}
-        )
+        pairs.repartition(task_count(pairs))
+        .withColumn("one", F.explode("samples_a"))
+        .withColumn("another", F.explode("samples_b"))
+        .where("profile_a <> profile_b OR one < another")
+        .withColumns({"a": F.least("one", "another"), "b": F.greatest("one", "another")})
         .selectExpr(
             "a.path AS path_a",
             "a.row_number AS row_a",

@@ -1,4 +1,4 @@
-"""How many groups each two members share."""
+"""Groups of any size, as distinct rows of ``group`` and ``member``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,27 @@ from fieldlake.session import task_count
 MEMBERS_PER_BLOCK = 128
 
 
-def _tiles(memberships: DataFrame) -> DataFrame:
-    """The members ``low`` and ``high`` of every two blocks of a group, or of one block twice."""
-    sizes = memberships.groupBy("group").count().where("count > 1")
-    members_of = "sort_array(collect_list(member) FILTER (WHERE block = {0}_block)) AS {0}"
+def _with_blocks(memberships: DataFrame, min_members: int) -> DataFrame:
+    """Hash each member into one ``block`` of as many ``blocks`` as its group needs."""
+    sizes = memberships.groupBy("group").count().where(F.col("count") >= min_members)
     return (
         skew_join(memberships, sizes, ["group"])
         .withColumn("blocks", F.ceil(F.col("count") / MEMBERS_PER_BLOCK))
         .withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
+    )
+
+
+def member_blocks(memberships: DataFrame) -> DataFrame:
+    """Rows of ``group`` and ``members``: one for a small group, many short ones for a large one."""
+    blocks = _with_blocks(memberships, min_members=1).groupBy("group", "block")
+    return blocks.agg(F.sort_array(F.collect_list("member")).alias("members")).drop("block")
+
+
+def _tiles(memberships: DataFrame) -> DataFrame:
+    """The members ``low`` and ``high`` of every two blocks of a group, or of one block twice."""
+    members_of = "sort_array(collect_list(member) FILTER (WHERE block = {0}_block)) AS {0}"
+    return (
+        _with_blocks(memberships, min_members=2)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
@@ -27,7 +40,7 @@ def _tiles(memberships: DataFrame) -> DataFrame:
 
 
 def shared_groups(memberships: DataFrame) -> DataFrame:
-    """``(member_a, member_b, groups)`` for distinct rows of ``group`` and ``member``; a is less.
+    """How many ``groups`` each ``member_a`` shares with each greater ``member_b``, if any.
 
     Only pairs of the result are formed. A large group is hashed into blocks, and each two blocks
     are a tile that any task can expand, so no group is gathered in one place. Equal tiles, as from

@@ -142,6 +142,16 @@ def test_pairs_are_found_across_many_panels(spark):
     assert all(pair in expected for pair in found) and len(found) >= 0.95 * len(expected)
 
 
+def test_the_pairs_of_a_fish_on_every_sheet_come_from_many_tasks(spark):
+    copies, calls = 600, [(f"g{n}", 1, 3) for n in range(40)]
+    samples = frame(spark, SAMPLES, [(f"sheet {n}", 1, None, calls) for n in range(copies)])
+    pairs = rows_of(resampled_pairs(samples).selectExpr("*", "spark_partition_id() AS task"))
+    assert len(pairs) == len({(row["path_a"], row["path_b"]) for row in pairs})
+    assert len(pairs) == copies * (copies - 1) // 2
+    assert all(row["path_a"] < row["path_b"] for row in pairs)
+    assert max(Counter(row["task"] for row in pairs).values()) < len(pairs) / 3
+
+
 def test_held_out_fish_are_assigned_to_their_own_population(tables):
     fish = {(row["path"], row["row_number"]): row["pop_id"] for row in plain.long_rows(tables)}
     training = {key: pop for key, pop in fish.items() if pop is not None and key[1] % 5}
