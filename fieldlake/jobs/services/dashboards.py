@@ -1,5 +1,6 @@
 """Two link dashboards: ``curated``, by hand-picked group, and ``all``, by project."""
 
+import logging
 from functools import partial
 
 import yaml
@@ -16,6 +17,8 @@ from fieldlake.session import concurrently, materialize
 from fieldlake.sinks.documents import store_lines
 from fieldlake.sinks.releases import Release, publish
 
+log = logging.getLogger(__name__)
+
 BASE_CONFIG_PATH = "dashboard/base-config.yml"
 
 # The dashboard's icon for each resource type, and its tag style for each access level.
@@ -105,9 +108,16 @@ def _store_dashboard(items: DataFrame, base_config: dict, prefix: str, dashboard
 
 
 def read_base_config(files: DataFrame) -> dict:
-    """The settings that both dashboards share; none if their file is absent or empty."""
+    """The settings that both dashboards share; none, with a warning, if their file is unusable."""
     found = files.where(F.col("path") == BASE_CONFIG_PATH).select("body").first()
-    return (yaml.safe_load(found.body) if found and found.body else None) or {}
+    try:
+        config = yaml.safe_load(found.body or "") if found else None
+    except (yaml.YAMLError, ValueError):
+        config = None
+    if isinstance(config, dict) and isinstance(config.get("links") or [], list):
+        return config
+    log.warning("%s is absent or unusable; the dashboards get no base settings", BASE_CONFIG_PATH)
+    return {}
 
 
 def publish_dashboards(files: DataFrame, base_config: dict, prefix: str) -> Release:

@@ -133,3 +133,16 @@ FROM (
 )
 GROUP BY ALL
 """
+
+# The exact values against which the two estimates are judged.
+EXACT_FISH_COUNTS_SQL = f"""
+SELECT site_code, detected_at::DATE AS day, count(DISTINCT tag_decimal) AS fish
+FROM ({DETECTIONS_SQL}) GROUP BY ROLLUP (site_code, day)
+"""
+
+SORTED_SENSOR_VALUES_SQL = """
+SELECT site_code, measure, list(value ORDER BY value) AS sorted
+FROM (UNPIVOT (SELECT DISTINCT * FROM station_readings)
+      ON voltage, water_temp, water_level INTO NAME measure VALUE value)
+WHERE NOT isnan(value) GROUP BY ALL
+"""

@@ -85,6 +85,16 @@ def test_sliced_scans_equal_a_window(spark, rng, keys):
         assert_same_rows(actual, rows.withColumn("x", expected))
 
 
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark):
+    rows = spark.range(20_000).selectExpr("id", "id % 2 AS key")
+    numbered = ordered.number_rows(rows, ["key"], ["id"], "number")
+    before = sorted(numbered.collect())
+    # This is what the scheduler does on learning that the only executor is gone.
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect()) == before == [(n, n % 2, n // 2 + 1) for n in range(20_000)]
+
+
 def test_exact_median(spark, rng):
     groups = {
         size: [float(rng.randrange(12)) for _ in range(size)] for size in [*range(1, 30), 500]

@@ -83,3 +83,9 @@ def test_dashboards_are_yaml_files_on_top_of_the_base_configuration(spark, out):
     assert reasons == ["unknown access", "unknown type"]
     publish_dashboards(tree(spark), {}, out)
     assert yaml.safe_load(Path(out, "all.yml").read_text())["services"] == []
+
+
+@pytest.mark.parametrize("text", [None, "", "title: [cut", "- a list", "links: 7"])
+def test_an_unusable_base_configuration_is_reported(spark, caplog, text):
+    assert read_base_config(files_frame(spark, {"dashboard/base-config.yml": text})) == {}
+    assert "no base settings" in caplog.text

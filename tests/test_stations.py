@@ -44,10 +44,7 @@ def stored_ids(spark, path):
 
 
 def test_distinct_fish_are_estimated_closely(tables):
-    exact = tables.sql(
-        f"""SELECT site_code, detected_at::DATE AS day, count(DISTINCT tag_decimal) AS fish
-            FROM ({sql.DETECTIONS_SQL}) GROUP BY ROLLUP (site_code, day)"""
-    )
+    exact = tables.sql(sql.EXACT_FISH_COUNTS_SQL)
     found = {
         (row["site_code"], row["day"]): row for row in tables.run(queries.approx_distinct_fish)
     }
@@ -72,12 +69,7 @@ def test_estimates_beyond_a_sketchs_size_ignore_repeats_and_order(spark):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(tables):
-    groups = tables.sql(
-        """SELECT site_code, measure, list(value ORDER BY value) AS sorted
-           FROM (UNPIVOT (SELECT DISTINCT * FROM station_readings)
-                 ON voltage, water_temp, water_level INTO NAME measure VALUE value)
-           WHERE NOT isnan(value) GROUP BY ALL"""
-    )
+    groups = tables.sql(sql.SORTED_SENSOR_VALUES_SQL)
     found = tables.run(queries.approx_sensor_quantiles)
     values = {(group["site_code"], group["measure"]): group["sorted"] for group in groups}
     assert len(found) == len(values)
