@@ -74,22 +74,26 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     """``(source, target, hops)`` for every other node that a source reaches, by the shortest way.
 
     With all distances up to n known, a longer shortest path is one of exactly n hops followed by a
-    known one, so each pass doubles n. Cycles add nothing, and no node reaches itself.
+    known one. Along chains each pass therefore doubles n. Where the paths fan out, long strides
+    would find the same node in ever more ways, so the stride shrinks, down to a single hop. Cycles
+    add nothing, and no node reaches itself.
     """
-    paths = edges.where("source <> target").select("source", "target").distinct()
-    paths = materialize(paths.withColumn("hops", F.lit(1)))
-    known = 1
-    while True:
+    links = edges.where("source <> target").select("source", "target").distinct()
+    paths, counts = materialize_counting(links.withColumn("hops", F.lit(1)), longest=F.lit(True))
+    known, link_count = 1, counts["longest"]
+    while counts["longest"]:
+        fan_out = counts["longest"] / link_count
+        stride = max(1, min(known, int(2 * known / fan_out)))
         longest = paths.where(F.col("hops") == known).selectExpr("source", "target AS via")
+        onward = paths.where(F.col("hops") <= stride).withColumnRenamed("source", "via")
         extended = (
-            skew_join(longest, paths.withColumnRenamed("source", "via"), ["via"])
+            skew_join(longest, onward, ["via"])
             .where("source <> target")
             .select("source", "target", (F.col("hops") + known).alias("hops"))
         )
-        known *= 2
+        known += stride
         shortest = paths.unionByName(extended).groupBy("source", "target")
         paths, counts = materialize_counting(
             shortest.agg(F.min("hops").alias("hops")), longest=F.col("hops") == known
         )
-        if not counts["longest"]:
-            return paths
+    return paths

@@ -247,6 +247,13 @@ def test_transitive_closure(spark, rng):
     assert values_of(closure) == sorted(distances(edges))
 
 
+def test_transitive_closure_of_a_dense_cluster_with_a_long_tail(spark, rng):
+    edges = [(node, rng.randrange(150)) for node in range(150) for _ in range(3)]
+    edges += [(node, node + 1) for node in range(149, 175)]
+    closure = graphs.transitive_closure(frame(spark, "source int, target int", edges))
+    assert values_of(closure) == sorted(distances(edges))
+
+
 @pytest.mark.parametrize("box_count", [1, 4, 150])
 def test_points_in_boxes(spark, rng, box_count):
     def coordinate():
