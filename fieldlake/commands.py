@@ -10,7 +10,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-import fieldlake
+from fieldlake import jobs
 from fieldlake.jobs.archives.harvest import CatalogTarget, harvest
 from fieldlake.jobs.catalog import collections, maps, records, structure
 from fieldlake.jobs.crawls.audits import LINK_PATHS, RECORD_PATHS, incomplete_crawls
@@ -91,10 +91,10 @@ def _day(given: date | None) -> date:
 
 
 def standing_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of all ``queries`` modules, by name."""
-    found = pkgutil.walk_packages(fieldlake.__path__, "fieldlake.")
+    """The public functions of the jobs' and streams' ``queries`` modules, by name."""
+    packages = [each.name for each in pkgutil.iter_modules(jobs.__path__, "fieldlake.jobs.")]
     modules = [
-        importlib.import_module(each.name) for each in found if each.name.endswith("queries")
+        importlib.import_module(f"{name}.queries") for name in [*packages, "fieldlake.streaming"]
     ]
     return {
         name: function

@@ -50,6 +50,8 @@ _TASK_SIZES = {
     # With few tasks, a key that holds a third of the rows stays below Spark's own factor of five.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Ten thousand rows of long texts would take a Python worker's memory in a single batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 # A write commits all task output that it finds under this number, which Hadoop leaves at 0. With a
