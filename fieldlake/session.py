@@ -3,9 +3,10 @@
 import secrets
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,14 @@ _TASK_SIZES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
+# The state of a stream may outgrow an executor's heap, and a batch should save only its changes.
+_STREAM_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # A write commits all task output that it finds under this number, which Hadoop leaves at 0. With a
 # number of its own, an application cannot append what a killed one left behind.
 _WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
@@ -80,11 +89,11 @@ def build_session(
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings that the jobs rely on to a session built elsewhere.
 
-    Task sizes are only defaults: a value that the session already has stays.
+    Task sizes and the state store are only defaults: a value that the session already has stays.
     """
     for key, value in SQL_SETTINGS.items():
         spark.conf.set(key, value)
-    defaults = _TASK_SIZES | {_WRITE_ATTEMPT: secrets.randbits(31)}
+    defaults = _TASK_SIZES | _STREAM_STATE | {_WRITE_ATTEMPT: secrets.randbits(31)}
     if _is_local(spark):
         defaults |= dict.fromkeys(_TASK_COUNTS, spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():
@@ -136,6 +145,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for readers that each want a part of the rows."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_counting(
     rows: DataFrame, keep: Column | None = None, **conditions: Column
 ) -> tuple[DataFrame, dict[str, int]]:
@@ -150,6 +166,19 @@ def materialize_counting(
     return stored, observation.get
 
 
+def in_tasks(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+    """Run each action, which must be safe to repeat, in a task of its own on an executor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                actions[number]()
+            yield batch
+
+    tasks = spark.range(len(actions), numPartitions=len(actions))
+    tasks.mapInArrow(run, tasks.schema).write.format("noop").mode("append").save()
+
+
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together and return their results in order.
 

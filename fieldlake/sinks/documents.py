@@ -1,14 +1,16 @@
 """Writing documents as files: one file per row, or one file from many ordered rows."""
 
 import posixpath
+import shutil
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.session import materialize, task_count
+from fieldlake.session import in_tasks, materialize, task_count
 from fieldlake.storage import Location, task_file_system, task_output
 
 
@@ -47,16 +49,28 @@ def store_documents(documents: DataFrame, folder: str) -> DataFrame:
     return materialize(contents.repartition(task_count(contents)).mapInArrow(write, schema))
 
 
+def _join_parts(folder: str, target: str, head: str, tail: str) -> None:
+    files, parts_path = task_file_system(folder)
+    names = [part.base_name for part in files.get_file_info(fs.FileSelector(parts_path))]
+    numbered = sorted((int(name.split("-")[1]), name) for name in names if name.startswith("part-"))
+    with task_output(*task_file_system(target)) as document:
+        document.write(head.encode())
+        for _, name in numbered:
+            with files.open_input_stream(f"{parts_path}/{name}") as part:
+                shutil.copyfileobj(part, document)
+        document.write(tail.encode())
+
+
 def store_lines(
     lines: DataFrame, order: Sequence[Column | str], path: str, head: str = "", tail: str = ""
 ) -> None:
     """Overwrite one text file with ``head``, the ``line`` column in the given order, and ``tail``.
 
-    The executors render, sort and write the lines as parts. Joining the parts is a plain stream
-    copy through a fixed buffer, so no process ever holds the document.
+    The executors render, sort and write the lines as parts. One of them then streams the parts into
+    the file through a fixed buffer, so no process ever holds the document.
     """
     target = Location(lines.sparkSession, path)
     with target.parent().temporary() as parts:
         lines.orderBy(*order).select("line").write.text(parts.uri)
-        in_order = sorted(parts.names(), key=lambda name: (int(name.split("-")[1]), name))
-        target.write([head, *(parts / name for name in in_order), tail])
+        join = partial(_join_parts, parts.qualified(), target.qualified(), head, tail)
+        in_tasks(lines.sparkSession, [join])

@@ -1,9 +1,11 @@
-"""Replacing a set of Parquet tables together.
+"""Replacing Parquet tables together, each at the fixed address ``{folder}/{table}.parquet``.
 
-A run writes its tables to ``{folder}/{table}/{run id}`` and then names them in one new entry of
-``{folder}/_releases``. Readers follow the last entry, so they see all old or all new tables; a
-stopped run changes nothing, and a table may be computed from the one that it replaces. Nothing is
-renamed, which on an object store would copy the data, and nothing is deleted.
+A run writes all its tables below ``_staged``, so a stopped run changes nothing and a table may be
+computed from the one that it replaces. One new entry of ``_releases`` then commits the run, and its
+tables are moved to their addresses. If that is stopped, the next run finishes it.
+
+Nothing that an earlier run wrote is deleted. It is kept below ``_superseded``, the one prefix that
+a retention rule of the store has to expire.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,40 +21,58 @@ from pyspark.sql.types import StructType
 
 from fieldlake.session import concurrently
 from fieldlake.sinks.layout import COMPRESSION, cluster_for_folders
-from fieldlake.storage import Location, StateLog, new_run_id
+from fieldlake.storage import Location, StateLog, escape_glob, new_run_id
 
 RUN_MARKER = "last_successful_run"
+STAGED, SUPERSEDED = "_staged", "_superseded"
+
+
+def address(table: str) -> str:
+    """Where a table lies in its folder."""
+    return f"{table}.parquet"
 
 
 @dataclass(frozen=True)
 class Release:
-    """The tables of one folder as they stood when it was opened; index it by table name."""
+    """The current tables of one folder; index it by table name."""
 
     folder: Location
     tables: Mapping[str, dict]
 
     def path(self, name: str) -> str:
-        """Where any Parquet reader finds the table."""
-        return f"{self.folder.uri}/{name}/{self.tables[name]['run']}"
+        """Where any Parquet reader finds the table, run after run."""
+        return f"{self.folder.uri}/{address(name)}"
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        return self.folder.spark.read.schema(schema).parquet(self.path(name))
+        table = self.tables[name]
+        waiting = self.folder / f"{STAGED}/{table['run']}/{address(name)}"
+        reader = self.folder.spark.read.schema(StructType.fromJson(table["schema"]))
+        return reader.parquet(escape_glob(waiting.uri if waiting.exists() else self.path(name)))
 
     def superseded_paths(self) -> list[str]:
-        """The earlier versions of these tables, for a retention policy to expire."""
-        return [
-            f"{self.folder.uri}/{name}/{run}"
-            for name, table in self.tables.items()
-            for run in (self.folder / name).names()
-            if run < table["run"]
-        ]
+        """The earlier versions of the folder's tables, oldest first, for a retention policy."""
+        kept = self.folder / SUPERSEDED
+        runs = (kept / run for run in kept.names())
+        return [f"{run.uri}/{name}" for run in runs for name in run.names()]
 
 
 def open_release(spark: SparkSession, folder: str) -> Release:
     """The tables that were last published to a folder."""
     location = Location(spark, folder)
-    return Release(location, StateLog(location / "_releases").latest())
+    return Release(location, StateLog(location / "_releases").latest().get("tables", {}))
+
+
+def _move_into_place(folder: Location, entry: dict) -> None:
+    """Carry out a committed entry. Each step is skipped once it is done, by whichever run."""
+    if not entry:
+        return
+    staged, kept = (folder / f"{area}/{entry['run']}" for area in (STAGED, SUPERSEDED))
+    waiting = [name for name in entry["tables"] if (staged / address(name)).exists()]
+    for name in entry["replaces"]:
+        if name in waiting or name not in entry["tables"]:
+            (folder / address(name)).move_once(kept / address(name))
+    for name in waiting:
+        (staged / address(name)).move_once(folder / address(name))
 
 
 def publish(
@@ -63,24 +83,37 @@ def publish(
 ) -> Release:
     """Replace the tables of a folder, all or none.
 
-    Tables of the previous release that are not named here are retired, unless ``keep_others``.
+    Tables of the previous release that are not named here are retired, unless ``keep_others``. An
+    address that holds something which was not published here is refused.
     """
     spark = next(iter(tables.values())).sparkSession
-    location = Location(spark, folder)
-    log = StateLog(location / "_releases")
-    run = new_run_id()
+    current, run = open_release(spark, folder), new_run_id()
+    location = current.folder
+    for name in tables.keys() - current.tables.keys():
+        if (location / address(name)).exists():
+            raise ValueError(f"{current.path(name)} exists, and is no published table")
 
-    def write(name: str) -> None:
+    def write(staged: Location, name: str) -> None:
         folders = (partition_by or {}).get(name, ())
         rows = cluster_for_folders(tables[name], folders) if folders else tables[name]
-        rows.write.partitionBy(*folders).parquet(f"{folder}/{name}/{run}", compression=COMPRESSION)
-
-    concurrently(spark, [partial(write, name) for name in tables])
-    entries = log.latest() if keep_others else {}
-    for name, table in tables.items():
-        entries[name] = {"run": run, "schema": table.schema.jsonValue()}
-    log.save(entries)
-    return Release(location, entries)
+        path = f"{staged.uri}/{address(name)}"
+        rows.write.partitionBy(*folders).parquet(path, compression=COMPRESSION)
+
+    def following(entry: dict) -> dict:
+        _move_into_place(location, entry)
+        earlier = entry.get("tables", {})
+        written = {name: {"run": run, "schema": tables[name].schema.jsonValue()} for name in tables}
+        return {
+            "run": run,
+            "tables": (earlier if keep_others else {}) | written,
+            "replaces": [name for name in earlier if name in tables or not keep_others],
+        }
+
+    with (location / STAGED).temporary(run, keep_on_error=True) as staged:
+        concurrently(spark, [partial(write, staged, name) for name in tables])
+        committed = StateLog(location / "_releases").update(following)
+        _move_into_place(location, committed)
+    return Release(location, committed["tables"])
 
 
 def mark_successful_run(spark: SparkSession, folder: str) -> None:

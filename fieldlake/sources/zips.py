@@ -2,12 +2,12 @@
 
 import shutil
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from fieldlake.session import scratch_folder
+from fieldlake.session import in_tasks, scratch_folder
 from fieldlake.storage import Location, task_file_system, task_output
 
 
@@ -19,19 +19,15 @@ def extract_members(spark: SparkSession, archive: str, members: Sequence[str]) -
     folder = scratch_folder(spark, "unzipped")
     source, target = (Location(spark, uri).qualified() for uri in (archive, folder))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(name: str) -> None:
         source_files, source_path = task_file_system(source)
         target_files, target_path = task_file_system(target)
-        for batch in batches:
-            for name in (members[number] for number in batch["id"].to_pylist()):
-                with (
-                    source_files.open_input_file(source_path) as packed,
-                    zipfile.ZipFile(packed).open(name) as member,
-                    task_output(target_files, f"{target_path}/{name}") as copy,
-                ):
-                    shutil.copyfileobj(member, copy)
-            yield batch
-
-    tasks = spark.range(len(members), numPartitions=len(members))
-    tasks.mapInArrow(extract, tasks.schema).write.format("noop").mode("append").save()
+        with (
+            source_files.open_input_file(source_path) as packed,
+            zipfile.ZipFile(packed).open(name) as member,
+            task_output(target_files, f"{target_path}/{name}") as copy,
+        ):
+            shutil.copyfileobj(member, copy)
+
+    in_tasks(spark, [partial(extract, name) for name in members])
     return folder

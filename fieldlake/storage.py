@@ -4,22 +4,26 @@ import json
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 def new_run_id() -> str:
     """A unique name that sorts by the time at which it was made."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def escape_glob(path: str) -> str:
+    """A Hadoop glob that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def task_file_system(qualified: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a qualified location, for Python code inside a task."""
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", qualified), safe=":/@"))
@@ -86,21 +90,31 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def matches_any(self) -> bool:
+        """Whether anything fits this location, read as a glob."""
+        return bool(self._files.globStatus(self._path))
+
     def is_folder(self) -> bool:
         """Whether there is a folder here."""
         return self._files.isDirectory(self._path)
 
-    def file_size(self) -> int | None:
-        """The length in bytes, or ``None`` if this is not a file."""
-        is_file = self._files.isFile(self._path)
-        return self._files.getFileStatus(self._path).getLen() if is_file else None
+    def modified_millis(self) -> int:
+        """When this was last changed; it must exist."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def _visible_names(self) -> Iterator[str]:
+        entries = self._files.listStatusIterator(self._path) if self.exists() else None
+        while entries and entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                yield name
 
     def names(self) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if it does not exist."""
-        if not self.exists():
-            return []
-        found = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def is_empty(self) -> bool:
+        """Whether :meth:`names` would find nothing; this stops at the first name."""
+        return next(self._visible_names(), None) is None
 
     def read_text(self) -> str:
         """The whole content of a small UTF-8 file."""
@@ -110,27 +124,27 @@ class Location:
         finally:
             stream.close()
 
-    def write(self, pieces: Iterable["str | bytes | Location"], overwrite: bool = True) -> None:
-        """Write texts, bytes and other files in order; readers never see half of it."""
+    def write(self, pieces: Iterable[str | bytes], overwrite: bool = True) -> None:
+        """Write a small file from texts and bytes; readers never see half of it."""
         with self.parent().temporary() as draft:
             stream = self._files.create(draft._path)
             try:
                 for piece in pieces:
-                    if isinstance(piece, Location):
-                        piece._copy_to(stream)
-                    else:
-                        stream.write(piece.encode() if isinstance(piece, str) else piece)
+                    stream.write(piece.encode() if isinstance(piece, str) else piece)
             finally:
                 stream.close()
             self._take_over(draft, overwrite)
 
-    def _copy_to(self, target) -> None:
-        source = self._files.open(self._path)
+    def move_once(self, target: "Location") -> None:
+        """Rename this to ``target``, unless that is there already or this is gone."""
+        if target.exists() or not self.exists():
+            return
+        self._files.mkdirs(target._path.getParent())
         try:
-            copier = self._java("org.apache.hadoop.io.IOUtils")
-            copier.copyBytes(source, target, _COPY_BUFFER_BYTES, False)
-        finally:
-            source.close()
+            target._take_over(self, overwrite=False)
+        except Py4JJavaError:
+            if not target.exists():
+                raise
 
     def _take_over(self, draft: "Location", overwrite: bool) -> None:
         rule = self._java("org.apache.hadoop.fs.Options$Rename")
@@ -165,19 +179,41 @@ class Location:
 class StateLog:
     """A job's small state, such as a cursor, kept as numbered JSON files of which the last counts.
 
-    An entry appears whole or not at all, and of two runs that race for one number, one fails.
+    An entry appears whole or not at all, and of two runs that race for one number, one gets it.
     """
 
     def __init__(self, folder: Location):
         self.folder = folder
 
+    def _entry(self, number: int) -> Location:
+        return self.folder / f"{number:010d}.json"
+
+    def _last(self) -> tuple[int, dict]:
+        """The numbers have no gaps, so a few probes find the last without listing the folder."""
+        number, step = 0, 1
+        while step:
+            if self._entry(number + step).exists():
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        return number, json.loads(self._entry(number).read_text()) if number else {}
+
     def latest(self) -> dict:
         """The last state saved, empty if there is none."""
-        names = self.folder.names()
-        return json.loads((self.folder / names[-1]).read_text()) if names else {}
+        return self._last()[1]
+
+    def update(self, change: Callable[[dict], dict]) -> dict:
+        """Save what ``change`` makes of the last state, again if another run came in between."""
+        while True:
+            number, state = self._last()
+            changed, entry = change(state), self._entry(number + 1)
+            try:
+                entry.write([json.dumps(changed)], overwrite=False)
+                return changed
+            except Py4JJavaError:
+                if not entry.exists():
+                    raise
 
     def save(self, state: dict) -> None:
         """Add the entry that counts from now on."""
-        names = self.folder.names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        (self.folder / f"{number:010d}.json").write([json.dumps(state)], overwrite=False)
+        self.update(lambda _: state)
