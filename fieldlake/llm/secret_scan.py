@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.evaluation import let
 from fieldlake.operators.keyed import broadcast_if_small, skew_join
 from fieldlake.session import configure, materialize
-from fieldlake.sources.folders import escape_glob
-from fieldlake.storage import Location
+from fieldlake.storage import Location, escape_glob
 
 _LEDGER = """blob binary, rule_versions array<string>,
     findings array<struct<rule_version: string, start: long, end: long>>"""
