@@ -2,6 +2,7 @@
 
 import json
 import math
+from functools import partial
 
 import yaml
 from pyspark.sql import Column
@@ -11,19 +12,22 @@ from fieldlake.functions.evaluation import decode_in_batches
 _Loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
 _Dumper = getattr(yaml, "CSafeDumper", yaml.SafeDumper)
 
-# Aliases let a few hundred bytes stand for billions of values; such a file counts as unreadable.
-_MAX_VALUES_PER_CHARACTER = 100
+MAX_VALUES_PER_CHARACTER = 100
 _NO_LINE_BREAKS = 2**30
 
 
-def _to_json(text: str) -> str | None:
-    budget = _MAX_VALUES_PER_CHARACTER * (len(text) + 1)
+class _OverBudget(Exception):
+    """A document's aliases stand for more values than its length allows."""
+
+
+def _to_json(values_per_character: int, text: str) -> dict:
+    budget = values_per_character * (len(text) + 1)
 
     def plain(value: object) -> object:
         nonlocal budget
         budget -= 1
         if budget < 0:
-            raise ValueError("aliases expand without bound")
+            raise _OverBudget
         if isinstance(value, dict):
             return {str(key): plain(item) for key, item in value.items()}
         if isinstance(value, list):
@@ -33,14 +37,21 @@ def _to_json(text: str) -> str | None:
         return value if value is None or isinstance(value, int) else str(value)
 
     try:
-        return json.dumps(plain(yaml.load(text, _Loader)))
+        return {"json": json.dumps(plain(yaml.load(text, _Loader)))}
+    except _OverBudget:
+        return {"problem": "aliases expand too far"}
     except (yaml.YAMLError, ValueError, LookupError, AttributeError, RecursionError):
-        return None
+        return {"problem": "not YAML"}
+
 
+def read_yaml(document: Column, values_per_character: int = MAX_VALUES_PER_CHARACTER) -> Column:
+    """The document as ``json`` text, or else the ``problem``. Dates and the like become text.
 
-def yaml_to_json(document: Column) -> Column:
-    """The document as JSON text, null if it is not YAML. Dates and the like become text."""
-    return decode_in_batches(document, _to_json, "string")
+    Aliases let a few hundred bytes stand for billions of values. A document that expands to more
+    than ``values_per_character`` times its length is refused for that reason.
+    """
+    decoder = partial(_to_json, values_per_character)
+    return decode_in_batches(document, decoder, "struct<json: string, problem: string>")
 
 
 def _to_line(text: str) -> str:

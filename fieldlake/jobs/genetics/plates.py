@@ -13,7 +13,7 @@ from fieldlake.jobs.genetics.alleles import NO_CALL, allele_code
 from fieldlake.operators.lines import deal_out_lines
 from fieldlake.session import concurrently, task_count
 from fieldlake.sinks.partitioned import Folder, FolderTable, bucket_of
-from fieldlake.sinks.releases import publish
+from fieldlake.sinks.releases import open_release, publish
 from fieldlake.storage import Location
 
 CALLS_BLOCK = 2
@@ -67,15 +67,20 @@ def convert_reports(files: DataFrame, output: str, buckets: int | None = None) -
     """Store the calls of one or more reports in ``{output}/calls``, replacing only their own rows.
 
     Reports are hashed into ``buckets`` folders, by default one per task of the first run. New
-    reports are appended, and converting a report again rewrites its bucket.
+    reports are appended, and converting a report again rewrites its bucket. A report is known by
+    its ``path``, and stays in ``rejected_reports`` until a sound version of it is converted.
     """
     folder = Location(files.sparkSession, output) / "calls"
     bucket = bucket_of("path", folder, buckets or task_count(files)).alias("report_bucket")
     calls = plate_calls(files).select("*", bucket)
     table = Folder(output).table("calls", calls, ["report_bucket"])
+    rejected, earlier = rejected_reports(files), open_release(files.sparkSession, output)
+    if "rejected_reports" in earlier.tables:
+        others = earlier["rejected_reports"].join(files.select("path"), "path", "left_anti")
+        rejected = rejected.unionByName(others)
     writes = [
         lambda: table.replace_groups(calls, files.select("path", bucket)),
-        lambda: publish(output, {"rejected_reports": rejected_reports(files)}),
+        lambda: publish(output, {"rejected_reports": rejected}),
     ]
     concurrently(files.sparkSession, writes)
     return table

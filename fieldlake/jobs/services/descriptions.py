@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.evaluation import compute_once
 from fieldlake.functions.json_values import member, parse_json
-from fieldlake.functions.yaml_documents import yaml_to_json
+from fieldlake.functions.yaml_documents import MAX_VALUES_PER_CHARACTER, read_yaml
 from fieldlake.sources.folders import files_like
 
 # Hand-written files mix numbers, booleans and text freely, and tell a missing key from a null
@@ -23,17 +23,21 @@ SERVICE_SCHEMA = """struct<
 >"""
 
 
-def read_descriptions(files: DataFrame) -> DataFrame:
+def read_descriptions(
+    files: DataFrame, values_per_character: int = MAX_VALUES_PER_CHARACTER
+) -> DataFrame:
     """One row per description file, with the whole ``record`` as JSON and the parsed ``service``.
 
-    ``service`` is null for a file that is not a YAML mapping.
+    ``service`` is null for a file that is not a YAML mapping, or whose aliases expand to more
+    than ``values_per_character`` times its length.
     """
     found = files_like(files, "services/*/*/metadata.yml").select(
         "path",
         F.expr("split_part(path, '/', 2) AS project"),
         F.expr("split_part(path, '/', 3) AS module"),
-        yaml_to_json(F.col("body")).alias("record"),
+        read_yaml(F.col("body"), values_per_character).alias("yaml"),
     )
+    found = found.selectExpr("*", "yaml.json AS record", "yaml.problem").drop("yaml")
     service = member(parse_json(F.col("record"), exact_numbers=True), "$", SERVICE_SCHEMA)
     identified = found.withColumn("service_id", F.expr("project || '__' || module"))
     return compute_once(identified, service=service)
@@ -46,5 +50,5 @@ def readable(descriptions: DataFrame) -> DataFrame:
 
 def unreadable(descriptions: DataFrame) -> DataFrame:
     """The paths of the other files, and what is wrong with each."""
-    reason = "if(record IS NULL, 'not YAML', 'not a mapping') AS rejection"
+    reason = "if(record IS NULL, coalesce(problem, 'not YAML'), 'not a mapping') AS rejection"
     return descriptions.where("service IS NULL").selectExpr("path", reason)

@@ -83,8 +83,8 @@ def link_table(services: DataFrame) -> DataFrame:
     return listed.select("path", "link", "position", "service_id", "target", "role")
 
 
-def export_service_tables(files: DataFrame, prefix: str) -> Release:
-    """Replace the six service tables together, and the list of files that could not be read."""
+def service_tables(files: DataFrame) -> dict[str, DataFrame]:
+    """The six service tables, and the list of files that could not be read."""
     descriptions = materialize(read_descriptions(files))
     services = readable(descriptions)
     links = link_table(services)
@@ -92,7 +92,7 @@ def export_service_tables(files: DataFrame, prefix: str) -> Release:
     def links_of(kind: str, *columns: str) -> DataFrame:
         return links.where(F.col("link") == kind).selectExpr("path", "position", *columns)
 
-    tables = {
+    return {
         "raw": services.select("path", "project", "module", "record"),
         "service": service_table(services),
         "project": links_of("project", "service_id", "target AS project_id"),
@@ -101,7 +101,11 @@ def export_service_tables(files: DataFrame, prefix: str) -> Release:
         "related": links_of("related", "service_id AS from_service_id", "target AS to_service_id"),
         "rejected_files": unreadable(descriptions),
     }
-    return publish(prefix, tables)
+
+
+def export_service_tables(files: DataFrame, prefix: str) -> Release:
+    """Replace the service tables together."""
+    return publish(prefix, service_tables(files))
 
 
 def service_overview(release: Release) -> DataFrame:

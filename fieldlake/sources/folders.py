@@ -4,51 +4,104 @@ Jobs take such a table, so they run alike on a real folder and on an object stor
 into Parquet, which is far cheaper to scan when there are millions of small files.
 """
 
-import re
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
-from fieldlake.session import configure
-from fieldlake.storage import Location
+from fieldlake.session import configure, materialize, task_count
+from fieldlake.storage import Location, escape_glob, task_file_system
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Folders down to this depth are dealt out over the tasks, each of which lists all below its own.
+_DEALT_LEVELS = 2
+_ENTRIES_PER_BATCH = 10_000
 
-def escape_glob(path: str) -> str:
-    """A Hadoop glob that matches exactly this path."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
+def _open_folders(
+    base: str, recursive: bool, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder among the entries by what it holds."""
+    files, root = task_file_system(base)
+    root = f"{root.rstrip('/')}/"
+
+    def opened(entry: dict) -> Iterator[dict]:
+        if not entry["is_folder"]:
+            yield entry
+            return
+        for info in files.get_file_info(fs.FileSelector(root + entry["path"], recursive=recursive)):
+            path, is_folder = info.path.removeprefix(root), info.type == fs.FileType.Directory
+            yield {"path": path, "modified_at": info.mtime, "is_folder": is_folder}
+
+    entries = (found for batch in batches for entry in batch.to_pylist() for found in opened(entry))
+    for group in batched(entries, _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(group), schema)
 
-def _load_files(
-    reader: DataFrameReader | DataStreamReader, root: Location, prefix: str
-) -> DataFrame:
-    base = (root if root.is_folder() else root.parent()).plain_path().rstrip("/")
-    plain_path = F.regexp_replace("path", r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "")
-    files = reader.load(escape_glob(root.uri), "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-    return files.select(
-        F.concat(F.lit(prefix), F.substr(plain_path, F.lit(len(base) + 2))).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-        "content",
-    )
+
+def _content(uri: str) -> bytes:
+    files, path = task_file_system(uri)
+    with files.open_input_stream(path, compression=None) as stream:
+        return stream.read()
 
 
 def read_folder(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Every file below ``root``, or the one file that it names.
+    """Every file below ``root``, or the one file that it names, also with its full ``uri``.
 
-    Paths are relative to the root, with ``prefix`` in front. ``body`` is null for a file that is
-    not UTF-8 text. A query that uses neither ``body`` nor ``content`` opens no file.
+    Paths are relative to the root, with ``prefix`` in front. Unlike Spark's file sources, this
+    keeps empty files and names that start with ``_``; only Hadoop's checksum files are left out.
+    ``body`` is null for a file that is not UTF-8 text. A query opens only the files that pass its
+    conditions on the other columns, and none if it uses neither ``body`` nor ``content``.
     """
-    return _load_files(configure(spark).read, Location(spark, root), prefix)
+    top = Location(configure(spark), root)
+    base = (top if top.is_folder() else top.parent()).qualified().rstrip("/") + "/"
+    entries = spark.range(1, numPartitions=1).select(
+        F.lit(top.qualified()[len(base) :]).alias("path"),
+        F.timestamp_millis(F.lit(top.modified_millis())).alias("modified_at"),
+        F.lit(top.is_folder()).alias("is_folder"),
+    )
+    schema = entries.schema.toNullable()
+    for level in range(_DEALT_LEVELS + 1):
+        step = partial(_open_folders, base, level == _DEALT_LEVELS, to_arrow_schema(schema))
+        entries = entries.mapInArrow(step, schema).repartition(task_count(entries), "path")
+    listed = materialize(entries.where(r"NOT is_folder AND NOT path RLIKE r'(^|/)\.[^/]*\.crc$'"))
+    uri = F.concat(F.lit(base), "path")
+    # An Arrow batch of short names would stand for ten thousand whole files at once.
+    content = F.udf(_content, "binary", useArrow=False)(uri)
+    return listed.select(
+        F.concat(F.lit(prefix), "path").alias("path"),
+        "modified_at",
+        F.try_validate_utf8(content.cast("string")).alias("body"),
+        content.alias("content"),
+        uri.alias("uri"),
+    )
 
 
 def stream_folder(
     spark: SparkSession, root: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The same table as a stream that picks up each file once, as it lands below ``root``."""
-    return _load_files(stream_reader(spark, max_bytes_per_batch), Location(spark, root), "")
+    """Such a table as a stream that picks up each file once, as it lands below ``root``.
+
+    Empty files and names that start with ``_`` or a dot count as still being written.
+    """
+    top = Location(spark, root)
+    base = (top if top.is_folder() else top.parent()).plain_path().rstrip("/")
+    plain_path = F.regexp_replace("path", r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "")
+    files = stream_reader(spark, max_bytes_per_batch).load(
+        escape_glob(root), "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True
+    )
+    return files.select(
+        F.substr(plain_path, F.lit(len(base) + 2)).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+        "content",
+    )
 
 
 def stream_reader(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStreamReader:

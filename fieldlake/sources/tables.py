@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake.session import configure
-from fieldlake.sources.folders import escape_glob, stream_reader
-from fieldlake.storage import Location
+from fieldlake.sources.folders import stream_reader
+from fieldlake.storage import escape_glob
 
 SCHEMAS = {
     "api_pages": """
@@ -47,25 +47,10 @@ SCHEMAS = {
         props string""",
 }
 
-# Reading these costs far more than their bytes suggest, because every row holds JSON documents.
-_JSON_TABLES = ("publications", "catalog_datasets", "gis_layers")
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_JSON_BYTES_PER_TASK = 16 << 10
-
-
-def _on_all_cores(rows: DataFrame, file: Location) -> DataFrame:
-    """Deal out the rows of a single file that Spark finds too small to split over all cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = file.file_size() or 0
-    tasks = min(cores, size // _JSON_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > max(1, size // _SMALLEST_SPLIT_BYTES) else rows
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``, which is one file or a folder of files."""
-    path = f"{data_dir}/{name}.parquet"
-    rows = configure(spark).read.schema(SCHEMAS[name]).parquet(path)
-    return _on_all_cores(rows, Location(spark, path)) if name in _JSON_TABLES else rows
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
