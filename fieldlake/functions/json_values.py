@@ -9,6 +9,10 @@ Where the spelling matters, ``exact_numbers`` carries such numbers as marked str
 functions of this module turn back into the numbers as written.
 """
 
+import json
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +31,12 @@ _SMALL_INTEGER = r"-?[0-9]{1,18}+(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,\]}])"
 _UP_TO_NEXT_DECIMAL = rf'\G((?:[^"0-9-]++|{_STRING}|{_SMALL_INTEGER})*+)({_NUMBER})'
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
 _NODES = "array<struct<steps: array<string>, value: variant>>"
 
 # Few documents are nested deeper than the first number, and Spark reads none beyond the second.
@@ -34,13 +44,49 @@ _USUAL_DEPTH = 12
 _PARSER_DEPTH_LIMIT = 1_000
 
 
+def _before_end_mark(text: Column) -> Column:
+    """Parsers stop after the first value. Only a text that is one value leaves this mark second."""
+    return concat("[", text, f",{json.dumps(_MARK)}]")
+
+
+def _quote_decimals(text: Column, prefix: str) -> Column:
+    return F.regexp_replace(text, _UP_TO_NEXT_DECIMAL, f'$1"{prefix}$2"')
+
+
 def _read(text: Column, schema: str, number_prefix: str | None) -> Column:
-    # The parser stops after the first value. Inside a list, text after that value is an error.
-    wrapped = concat("[", text, ",null]")
+    wrapped = _before_end_mark(text)
     if number_prefix is not None:
-        wrapped = F.regexp_replace(wrapped, _UP_TO_NEXT_DECIMAL, f'$1"{number_prefix}$2"')
-    values = F.try_variant_get(F.try_parse_json(wrapped), "$", f"array<{schema}>")
-    return let(values, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+        wrapped = _quote_decimals(wrapped, number_prefix)
+
+    def first_value(parsed: Column) -> Column:
+        return F.when(member(parsed, "$[1]", "string") == _MARK, member(parsed, "$[0]", schema))
+
+    return let(F.try_parse_json(wrapped), first_value)
+
+
+def is_json(text: Column) -> Column:
+    """Whether the whole text is valid JSON. Nothing is built of it, so it may have any length."""
+    values = F.from_json(_before_end_mark(text), "array<string>", _STRICT)
+    return F.get(values, 1).eqNullSafe(_MARK)
+
+
+def _nested_type(paths: Mapping[tuple[str, ...], str]) -> str:
+    if () in paths:
+        return paths[()]
+    below = defaultdict(dict)
+    for (name, *rest), leaf in paths.items():
+        below[name][tuple(rest)] = leaf
+    return f"struct<{', '.join(f'`{name}`: {_nested_type(below[name])}' for name in below)}>"
+
+
+def pick(text: Column, paths: Mapping[str, str], exact_numbers: bool = False) -> Column:
+    """Parts of a valid document of any length, nested as they are in it.
+
+    ``paths`` such as ``$.result.count`` map to ``variant`` or :data:`ARRAY`. Each value or element
+    is a VARIANT of its own, so that type's size limit does not apply to the document.
+    """
+    schema = _nested_type({tuple(path.split(".")[1:]): leaf for path, leaf in paths.items()})
+    return F.from_json(_quote_decimals(text, _MARK) if exact_numbers else text, schema, _STRICT)
 
 
 def parse_json(text: Column, exact_numbers: bool = False) -> Column:

@@ -32,10 +32,10 @@ LINK_PATHS = {
 }
 
 
-def _at_endpoint_path(paths: Mapping[str, str], schema: str) -> Column:
+def _at_endpoint_path(paths: Mapping[str, str]) -> Column:
     return F.coalesce(
         *(
-            F.when(F.col("endpoint") == endpoint, member("document", path, schema))
+            F.when(F.col("endpoint") == endpoint, F.col(f"document{path[1:]}"))
             for endpoint, path in paths.items()
         )
     )
@@ -49,12 +49,14 @@ def audit_completeness(api_pages: DataFrame) -> DataFrame:
     """
     summary = F.struct(
         "page_id",
-        length(_at_endpoint_path(RECORD_PATHS, ARRAY)).alias("records"),
-        _at_endpoint_path(TOTAL_PATHS, "bigint").alias("total"),
+        length(_at_endpoint_path(RECORD_PATHS)).alias("records"),
+        member(_at_endpoint_path(TOTAL_PATHS), "$", "bigint").alias("total"),
     )
+    lists = dict.fromkeys(RECORD_PATHS.values(), ARRAY)
+    totals = dict.fromkeys(TOTAL_PATHS.values(), "variant")
     urls = (
-        parse_pages(of_endpoints(api_pages, *RECORD_PATHS))
-        .select(*CRAWL, "url", F.when(F.col("document").isNotNull(), summary).alias("page"))
+        parse_pages(of_endpoints(api_pages, *RECORD_PATHS), lists | totals)
+        .select(*CRAWL, "url", F.when(F.col("good"), summary).alias("page"))
         .groupBy(*CRAWL, "url")
         .agg(F.count("*").alias("requests"), F.max("page").alias("page"))
     )
@@ -70,14 +72,15 @@ def audit_completeness(api_pages: DataFrame) -> DataFrame:
 
 def _linked_pages(api_pages: DataFrame) -> DataFrame:
     """One row per url of a crawl: its last good response, or any if it has none."""
-    responses = parse_pages(of_endpoints(api_pages, *LINK_PATHS)).select(
+    paths = {"$.hits": ARRAY} | dict.fromkeys(LINK_PATHS.values(), "variant")
+    responses = parse_pages(of_endpoints(api_pages, *LINK_PATHS), paths).select(
         *CRAWL,
         "url",
         "page_id",
         "page_offset",
-        F.col("document").isNotNull().alias("good"),
-        length(member("document", "$.hits", ARRAY)).alias("hits"),
-        blank_to_null(_at_endpoint_path(LINK_PATHS, "string")).alias("link"),
+        "good",
+        length("document.hits").alias("hits"),
+        blank_to_null(member(_at_endpoint_path(LINK_PATHS), "$", "string")).alias("link"),
     )
     return keep_last(responses, [*CRAWL, "url"], ["good", "page_id"])
 

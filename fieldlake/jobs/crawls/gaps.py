@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.json_values import as_text, member
 from fieldlake.jobs.crawls.audits import CRAWL
 from fieldlake.jobs.publications.loading import FIRST_YEAR, year_pages
-from fieldlake.sources.pages import OK, page_records, parse_pages
+from fieldlake.sources.pages import OK, check_pages, is_good
 
 MAX_TRIES = 5
 
@@ -24,10 +24,9 @@ def unanswered_requests(api_pages: DataFrame) -> DataFrame:
     is_refused = status.between(400, 499) & ~status.isin(*PASSING_CLIENT_ERRORS)
     action = F.when(is_refused, "skip").when(F.col("tries") >= MAX_TRIES, "give_up")
     return (
-        parse_pages(api_pages)
-        .groupBy(*CRAWL, "url")
+        api_pages.groupBy(*CRAWL, "url")
         .agg(
-            F.count("document").alias("answers"),
+            F.count_if(is_good()).alias("answers"),
             F.count("*").alias("tries"),
             F.max_by("http_status", "page_id").alias("last_status"),
             F.max("fetched_at").alias("last_tried_at"),
@@ -50,7 +49,8 @@ def year_slices(api_pages: DataFrame, current_year: int) -> DataFrame:
     asked = pages.groupBy("tenant", year).agg(F.count("*").alias("requests"))
     # However often a record was landed, its set holds no more than the years of the crawl.
     landed = (
-        page_records(pages, "$.hits", exact_numbers=True)
+        check_pages(pages)
+        .records("$.hits", exact_numbers=True)
         .groupBy("tenant", as_text(member("record", "$.id")).alias("id"))
         .agg(F.collect_set(year).alias("years"))
         .selectExpr("tenant", "id", "size(years) > 1 AS is_shared", "explode(years) AS year")

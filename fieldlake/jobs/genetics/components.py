@@ -1,7 +1,8 @@
 """Principal components of genotypes, which show population structure without any labels.
 
-Each task adds up the cross products of its own fish. Only their genes-by-genes sum is fetched and
-decomposed, so the number of fish is unlimited.
+The axes are found by block power iteration. In each pass every task multiplies a block of trial
+axes by the cross products of its own fish, without forming them. Only genes times block numbers are
+summed and fetched, so neither the fish nor the genes are limited in number.
 """
 
 from collections.abc import Iterator
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 
 from fieldlake.jobs.genetics.alleles import is_base
 from fieldlake.jobs.genetics.sheets import SAMPLE
-from fieldlake.operators.columns import collect_columns
 from fieldlake.session import materialize
 
-# The sum of cross products for this many genes takes 128 MB.
-MAX_GENES = 4096
+# Further trial axes save passes; a panel with no more genes than the block needs only one.
+_SPARE_AXES = 62
+_RESIDUAL = 2e-3
+_CELLS_PER_SLICE = 4 << 20
 
 
 def _gene_means(fish: DataFrame) -> pa.Table:
@@ -32,9 +34,7 @@ def _gene_means(fish: DataFrame) -> pa.Table:
         .groupBy("gene")
         .agg(F.min("allele").alias("allele"), mean)
     )
-    rows = [row.asDict() for row in sorted(collect_columns(means, MAX_GENES))]
-    schema = pa.schema({"gene": pa.string(), "allele": pa.int32(), "mean": pa.float64()})
-    return pa.Table.from_pylist(rows, schema)
+    return means.toArrow().sort_by("gene")
 
 
 def _centered_values(calls: pa.Array, means: pa.Table) -> np.ndarray:
@@ -48,27 +48,38 @@ def _centered_values(calls: pa.Array, means: pa.Table) -> np.ndarray:
     return values
 
 
-def _cross_products(fish: DataFrame, means: pa.Table) -> np.ndarray:
-    genes = len(means)
+def _slices(calls: pa.Array, means: pa.Table) -> Iterator[np.ndarray]:
+    step = _CELLS_PER_SLICE // (len(means) + 1) + 1
+    for start in range(0, max(len(calls), 1), step):
+        yield _centered_values(calls[start : start + step], means)
 
+
+def _times_cross_products(fish: DataFrame, means: pa.Table, block: np.ndarray) -> np.ndarray:
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((genes, genes))
+        total = np.zeros(block.shape)
         for batch in batches:
-            values = _centered_values(batch["calls"], means)
-            total += values.T @ values
+            for values in _slices(batch["calls"], means):
+                total += values.T @ (values @ block)
         yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
 
     partial_sums = fish.select("calls").mapInArrow(partial_sum, "cell bigint, product double")
     cells = partial_sums.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    matrix = np.zeros(genes * genes)
-    matrix[cells["cell"].to_numpy()] = cells["product"].to_numpy()
-    return matrix.reshape(genes, genes)
+    return cells.sort_by("cell")["product"].to_numpy().reshape(block.shape)
 
 
-def _principal_axes(cross_products: np.ndarray, count: int) -> np.ndarray:
+def _principal_axes(fish: DataFrame, means: pa.Table, count: int) -> np.ndarray:
     """The leading unit eigenvectors as rows, their largest entry positive; zeros if too few."""
-    axes = np.zeros((count, len(cross_products)))
-    for row, axis in zip(axes, np.linalg.eigh(cross_products).eigenvectors.T[::-1]):
+    product = np.random.default_rng(0).normal(size=(len(means), count + _SPARE_AXES))
+    while True:
+        block = np.linalg.qr(product).Q
+        product = _times_cross_products(fish, means, block)
+        variances, turns = np.linalg.eigh(block.T @ product)
+        variances, turns = variances[::-1][:count], turns[:, ::-1][:, :count]
+        residuals = np.linalg.norm(product @ turns - block @ turns * variances, axis=0)
+        if np.all(residuals <= _RESIDUAL * variances + 1e-9 * variances[:1]):
+            break
+    axes = np.zeros((count, len(means)))
+    for row, axis in zip(axes, (block @ turns).T):
         row[:] = axis * np.sign(axis[np.abs(axis).argmax()])
     return axes
 
@@ -78,13 +89,13 @@ def principal_components(samples: DataFrame, count: int = 2) -> DataFrame:
     calls = F.filter("genotypes", lambda item: is_base(item["allele1"]) & is_base(item["allele2"]))
     fish = materialize(samples.select(*SAMPLE, "pop_id", calls.alias("calls")))
     means = _gene_means(fish)
-    axes = _principal_axes(_cross_products(fish, means), count)
+    axes = _principal_axes(fish, means, count)
     names = [f"pc{number}" for number in range(1, count + 1)]
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def scores(batch: pa.Array) -> pa.Array:
-        values = _centered_values(batch, means)
         # Unlike a matrix product, a sum along each row rounds equal fish alike.
-        return pa.StructArray.from_arrays([(values * axis).sum(axis=1) for axis in axes], names)
+        parts = [[(values * axis).sum(axis=1) for axis in axes] for values in _slices(batch, means)]
+        return pa.StructArray.from_arrays(list(np.concatenate(parts, axis=1)), names)
 
     return fish.withColumn("scores", scores("calls")).select(*SAMPLE, "pop_id", "scores.*")

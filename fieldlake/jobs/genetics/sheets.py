@@ -13,7 +13,7 @@ from fieldlake.functions.evaluation import compute_once, let
 from fieldlake.functions.json_values import record
 from fieldlake.functions.text import blank_to_null, concat
 from fieldlake.jobs.genetics.alleles import allele_code, base_code
-from fieldlake.operators.columns import collect_columns, column, distinct_names
+from fieldlake.operators.columns import column, distinct_names
 from fieldlake.operators.lines import deal_out_lines
 from fieldlake.session import materialize
 from fieldlake.sinks.releases import Release, publish
@@ -173,7 +173,7 @@ def wide_table(samples: DataFrame) -> DataFrame:
 
     A sample's genes are already in its row, so this pivot needs no shuffle.
     """
-    found = collect_columns(samples.selectExpr("explode(genotypes.gene) AS gene").distinct())
+    found = samples.selectExpr("explode(genotypes.gene) AS gene").distinct().collect()
     alleles = sorted((f"{gene}_Allele{n}", gene, n) for (gene,) in found for n in (1, 2))
     names = distinct_names((name for name, _, _ in alleles), SAMPLE_COLUMNS)
     by_gene = samples.withColumn("by_gene", F.map_from_arrays("genotypes.gene", "genotypes"))

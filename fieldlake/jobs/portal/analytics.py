@@ -7,7 +7,7 @@ from fieldlake.functions.text import lookup
 from fieldlake.operators.keyed import keep_last
 from fieldlake.session import materialize
 from fieldlake.sinks.releases import Release, publish
-from fieldlake.sources.pages import LANDING_ORDER, of_endpoints, page_problems, page_records
+from fieldlake.sources.pages import LANDING_ORDER, Crawl, check_pages, of_endpoints
 
 # The service's name for each dimension, and its metrics in the order in which it lists them.
 DIMENSIONS = {
@@ -29,12 +29,13 @@ METRICS = {
 RESULT_SCHEMA = "struct<dimensions: array<string>, metrics: array<variant>>"
 
 
-def read_results(pages: DataFrame) -> DataFrame:
+def read_results(crawl: Crawl) -> DataFrame:
     """Every listed result, ``accepted`` if it has exactly one dimension value and all metrics."""
     shape = f"size(record.dimensions) = 1 AND size(record.metrics) = {len(METRICS)}"
     # A page of another report still supersedes earlier responses, so it is left out only here.
     return (
-        page_records(pages, "$.results", RESULT_SCHEMA)
+        crawl.of("analytics")
+        .records("$.results", RESULT_SCHEMA)
         .withColumn("dimension", lookup(DIMENSIONS, F.col("segment")))
         .where("dimension IS NOT NULL")
         .withColumn("accepted", F.expr(f"coalesce({shape}, false)"))
@@ -56,20 +57,21 @@ def current_metrics(results: DataFrame) -> DataFrame:
     return keep_last(named, ["tenant", "dimension", "value"], LANDING_ORDER).drop(*LANDING_ORDER)
 
 
-def sync_analytics(api_pages: DataFrame, output: str) -> Release:
-    """Replace the daily ``timeseries`` and the ``breakdown`` by the other dimensions."""
-    pages = of_endpoints(api_pages, "analytics")
-    results = materialize(read_results(pages))
+def analytics_tables(crawl: Crawl) -> dict[str, DataFrame]:
+    """The daily ``timeseries``, the ``breakdown`` by the other dimensions, and rejected results."""
+    results = materialize(read_results(crawl))
     is_daily = F.col("dimension") == "date"
     rejected = results.where("NOT accepted").select(
         "tenant", "segment", *LANDING_ORDER, F.to_json("record").alias("record")
     )
-    return publish(
-        output,
-        {
-            "timeseries": current_metrics(results.where(is_daily)),
-            "breakdown": current_metrics(results.where(~is_daily)),
-            "rejected_results": rejected,
-            "page_problems": page_problems(pages),
-        },
-    )
+    return {
+        "timeseries": current_metrics(results.where(is_daily)),
+        "breakdown": current_metrics(results.where(~is_daily)),
+        "rejected_results": rejected,
+    }
+
+
+def sync_analytics(api_pages: DataFrame, output: str) -> Release:
+    """Replace the analytics tables together."""
+    crawl = check_pages(of_endpoints(api_pages, "analytics"))
+    return publish(output, analytics_tables(crawl) | {"page_problems": crawl.problems})

@@ -9,9 +9,10 @@ from fieldlake.functions.evaluation import compute_once
 from fieldlake.functions.json_values import OBJECT, as_declared, as_text, is_blank_or_zero, member
 from fieldlake.functions.text import concat, strip
 from fieldlake.operators.keyed import keep_last
-from fieldlake.session import materialize
+from fieldlake.operators.shredding import cells_of, with_cell_columns
+from fieldlake.session import concurrently, materialize
 from fieldlake.sinks.releases import Release, publish
-from fieldlake.sources.pages import LANDING_ORDER, of_endpoints, page_problems, page_records
+from fieldlake.sources.pages import LANDING_ORDER, Crawl, check_pages, of_endpoints
 
 # The package fields that the portal sends as comma-separated text, and those that are dates.
 COMMA_LISTS = (
@@ -38,12 +39,12 @@ PACKAGE_SCHEMA = f"""struct<
 >"""
 
 
-def read_packages(pages: DataFrame) -> DataFrame:
+def read_packages(crawl: Crawl) -> DataFrame:
     """The last occurrence of every package, with the ``rejection`` that bars it, if any.
 
     Packages without an id are not versions of each other, so each of them stays as a rejected row.
     """
-    records = page_records(pages, "$.result.results", exact_numbers=True)
+    records = crawl.of("packages").records("$.result.results", exact_numbers=True)
     identified = records.withColumn("id", as_text(member("record", "$.id"))).withColumn(
         "_anonymous", F.when(F.col("id").isNull(), F.struct(*LANDING_ORDER))
     )
@@ -63,18 +64,17 @@ def _comma_list(text: Column) -> Column:
 
 
 def _other_fields(fields: Column, known: list[str]) -> Column:
-    others = F.map_filter(fields, lambda key, _: ~key.isin(known))
-    return F.transform_values(others, lambda _, value: as_text(value)).alias("other_fields")
+    return cells_of(F.map_filter(fields, lambda key, _: ~key.isin(known))).alias("cells")
 
 
 def package_table(packages: DataFrame) -> DataFrame:
-    """One normalised row per accepted package; undeclared fields stay in ``other_fields``."""
+    """One normalised row per accepted package; an undeclared field is a further column."""
     package = F.col("package")
     declared = ["id", "resources", *packages.schema["package"].dataType.names]
     extras = F.map_from_entries(F.filter(package["extras"], lambda extra: extra["key"].isNotNull()))
     resources = or_empty(member("record", "$.resources", "array<struct<id: variant>>"))
     resource_ids = F.array_remove(F.transform(resources, lambda item: as_text(item["id"])), "")
-    return packages.where("rejection IS NULL").select(
+    rows = packages.where("rejection IS NULL").select(
         "id",
         "package.name",
         "package.title",
@@ -90,10 +90,18 @@ def package_table(packages: DataFrame) -> DataFrame:
         F.expr("tenant || '/dataset/' || coalesce(package.name, '') AS url"),
         _other_fields(member("record", "$", OBJECT), declared),
     )
+    return with_cell_columns(rows)
 
 
-def resource_table(packages: DataFrame) -> DataFrame:
-    """One row per resource of an accepted package.
+def listed_resources(packages: DataFrame) -> DataFrame:
+    """Each ``resource`` of an accepted package as a map of its fields, with its ``position``."""
+    listed = F.posexplode(member("record", "$.resources", f"array<{OBJECT}>"))
+    accepted = packages.where("rejection IS NULL")
+    return accepted.select("id", "package", "record", listed.alias("position", "resource"))
+
+
+def resource_table(resources: DataFrame) -> DataFrame:
+    """One row for each of the :func:`listed_resources`; an undeclared field is a further column.
 
     A field that is absent, empty or 0 is filled from its differently spelt duplicate, unless that
     holds the text ``None``.
@@ -105,36 +113,34 @@ def resource_table(packages: DataFrame) -> DataFrame:
         use_duplicate = is_blank_or_zero(resource[key]) & (duplicate != "None")
         return F.when(use_duplicate, duplicate).otherwise(as_text(resource[key])).alias(key)
 
-    listed = member("record", "$.resources", f"array<{OBJECT}>")
     known = ["id", "name", UPLOAD_FLAG, *DUPLICATE_KEYS, *DUPLICATE_KEYS.values()]
-    return (
-        packages.where("rejection IS NULL")
-        .select("id", "package", F.posexplode(listed).alias("position", "resource"))
-        .select(
-            F.col("id").alias("package_id"),
-            "position",
-            F.col("package.name").alias("package_name"),
-            as_text(resource["id"]).alias("id"),
-            as_text(resource["name"]).alias("name"),
-            *(filled(key) for key in DUPLICATE_KEYS),
-            _other_fields(resource, known),
-        )
+    rows = resources.select(
+        F.col("id").alias("package_id"),
+        "position",
+        F.col("package.name").alias("package_name"),
+        as_text(resource["id"]).alias("id"),
+        as_text(resource["name"]).alias("name"),
+        *(filled(key) for key in DUPLICATE_KEYS),
+        _other_fields(resource, known),
     )
+    return with_cell_columns(rows)
 
 
-def sync_packages(api_pages: DataFrame, output: str) -> Release:
-    """Replace ``packages`` and ``resources`` together, with what was left out and why."""
-    pages = of_endpoints(api_pages, "packages")
-    packages = materialize(read_packages(pages))
+def package_tables(packages: DataFrame) -> dict[str, DataFrame]:
+    """The tables of the materialized :func:`read_packages`, with what was left out and why."""
     rejected = packages.where("rejection IS NOT NULL").select(
         *LANDING_ORDER, "id", "rejection", as_text(F.col("record")).alias("record")
     )
-    return publish(
-        output,
-        {
-            "packages": package_table(packages),
-            "resources": resource_table(packages),
-            "rejected_packages": rejected,
-            "page_problems": page_problems(pages),
-        },
-    )
+    builders = {
+        "packages": lambda: package_table(packages),
+        "resources": lambda: resource_table(listed_resources(packages)),
+    }
+    built = concurrently(packages.sparkSession, builders.values())
+    return dict(zip(builders, built), rejected_packages=rejected)
+
+
+def sync_packages(api_pages: DataFrame, output: str) -> Release:
+    """Replace ``packages`` and ``resources`` together, and the tables of what was left out."""
+    crawl = check_pages(of_endpoints(api_pages, "packages"))
+    tables = package_tables(materialize(read_packages(crawl)))
+    return publish(output, tables | {"page_problems": crawl.problems})

@@ -1,25 +1,48 @@
 """The portal jobs, run over a folder of input tables."""
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldlake.jobs.portal.analytics import sync_analytics
-from fieldlake.jobs.portal.packages import sync_packages
+from fieldlake.jobs.portal.packages import COMMA_LISTS, DATES, DUPLICATE_KEYS, sync_packages
+from fieldlake.jobs.portal.refresh import PUBLIC_TABLES, refresh_public_tables
 from fieldlake.jobs.portal.traffic import daily_traffic, traffic_breakdown
-from fieldlake.session import scratch_folder
+from fieldlake.session import materialize, scratch_folder
+from fieldlake.sinks.releases import address
 from fieldlake.sources.tables import read_table
 
+# The first of two refreshes sees the pages and files that had landed before these instants.
+FIRST_PAGES_BEFORE = datetime(2025, 6, 29, 0, 30, tzinfo=UTC)
+FIRST_FILES_BEFORE = datetime(2025, 1, 1, tzinfo=UTC)
+
 
 def package_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the package pages and return the normalised packages as written."""
     pages = read_table(spark, data_dir, "api_pages")
     release = sync_packages(pages, scratch_folder(spark, "portal"))
-    return release["packages"].drop("private", "extras", "other_fields")
+    return release["packages"].select(
+        "id",
+        "name",
+        "title",
+        *COMMA_LISTS,
+        *DATES,
+        "organization_name",
+        "organization_title",
+        "extras_base_name",
+        "tags",
+        "resources_ids",
+        "url",
+    )
 
 
 def package_resources_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the package pages and return the packages' resources as written."""
     pages = read_table(spark, data_dir, "api_pages")
-    return sync_packages(pages, scratch_folder(spark, "portal"))["resources"].drop("other_fields")
+    written = sync_packages(pages, scratch_folder(spark, "portal"))["resources"]
+    return written.select("package_id", "position", "package_name", "id", "name", *DUPLICATE_KEYS)
 
 
 def analytics_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +52,29 @@ def analytics_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return release["timeseries"].unionByName(release["breakdown"])
 
 
+def published_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the public tables twice, and count what a plain reader finds after each run."""
+    pages, files = (read_table(spark, data_dir, name) for name in ("api_pages", "stored_files"))
+    output = scratch_folder(spark, "public")
+
+    def refreshed(run_no: int, *inputs: DataFrame) -> DataFrame:
+        refresh_public_tables(*inputs, output)
+        counts = (
+            spark.read.parquet(f"{output}/{address(name)}").select(
+                F.lit(run_no).alias("run_no"),
+                F.lit(name).alias("table_name"),
+                F.lit(address(name)).alias("address"),
+                F.count("*").alias("table_rows"),
+            )
+            for name in PUBLIC_TABLES
+        )
+        return materialize(reduce(DataFrame.union, counts))
+
+    early_pages = pages.where(F.col("fetched_at") < FIRST_PAGES_BEFORE)
+    early_files = files.where(F.col("modified_at") < FIRST_FILES_BEFORE)
+    return refreshed(1, early_pages, early_files).union(refreshed(2, pages, files))
+
+
 def web_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors, visits, page views, bounce rate and visit duration per day."""
     return daily_traffic(read_table(spark, data_dir, "events"))

@@ -20,9 +20,9 @@ from fieldlake.operators.shredding import (
     table_cells,
     typed_tables,
 )
-from fieldlake.session import concurrently, materialize
+from fieldlake.session import concurrently, stage
 from fieldlake.sinks.releases import Release, mark_successful_run, publish
-from fieldlake.sources.pages import LANDING_ORDER, of_endpoints, page_problems, page_records
+from fieldlake.sources.pages import LANDING_ORDER, Crawl, check_pages, of_endpoints
 
 FIRST_YEAR = 1979
 
@@ -38,14 +38,14 @@ REFERENCE_LISTS = ("persons", "projects", "categories", "funding_sources")
 REJECTED = "rejected_hits"
 
 
-def _current_records(pages: DataFrame, name: str) -> DataFrame:
+def _current_records(crawl: Crawl, name: str) -> DataFrame:
     """The last occurrence of each record. A hit without a key becomes a record of the rejected."""
     key_member = KEY_MEMBERS[name]
     by_place = F.concat_ws(":", *LANDING_ORDER)
     key = as_text(member("record", f"$.{key_member}")) if key_member else by_place
     is_keyless = F.col("key").isNull()
     report = F.to_variant_object(F.struct(*LANDING_ORDER, as_text(F.col("record")).alias("record")))
-    hits = compute_once(page_records(pages, "$.hits", exact_numbers=True), key=key).select(
+    hits = compute_once(crawl.records("$.hits", exact_numbers=True), key=key).select(
         F.when(is_keyless, REJECTED).otherwise(name).alias("table_name"),
         F.coalesce("key", by_place).alias("record_key"),
         F.when(is_keyless, report).otherwise(F.col("record")).alias("record"),
@@ -56,7 +56,8 @@ def _current_records(pages: DataFrame, name: str) -> DataFrame:
 
 def _load(pages: DataFrame, name: str, folder: str) -> Release:
     """Replace the tables of one endpoint, with what was left out of them."""
-    rows = materialize(shred_records(_current_records(pages, name)))
+    crawl = check_pages(pages)
+    rows = stage(shred_records(_current_records(crawl, name)), "table_name")
     is_rejected = F.col("table_name") == REJECTED
     tables = typed_tables(rows.where(~is_rejected), [name], decimals_as_text=True)
     rejected = rows.where(is_rejected).select(
@@ -64,7 +65,7 @@ def _load(pages: DataFrame, name: str, folder: str) -> Release:
         cell_text("position").cast("int").alias("position"),
         cell_text("record").alias("record"),
     )
-    return publish(folder, tables | {REJECTED: rejected, "page_problems": page_problems(pages)})
+    return publish(folder, tables | {REJECTED: rejected, "page_problems": crawl.problems})
 
 
 def year_pages(api_pages: DataFrame, current_year: int) -> DataFrame:

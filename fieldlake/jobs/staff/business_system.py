@@ -6,24 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.operators.shredding import flatten_records, table_cells, typed_tables
-from fieldlake.session import materialize, task_count
+from fieldlake.session import stage, task_count
 from fieldlake.sinks.releases import Release, publish
-from fieldlake.sources.pages import LANDING_ORDER, of_endpoints, page_problems, page_records
+from fieldlake.sources.pages import LANDING_ORDER, Crawl, check_pages, of_endpoints
 
 TABLES = ("budget", "projects", "resources", "units", "employees")
 ENDPOINT_PREFIX = "erp_"
 
 
-def sync_snapshots(api_pages: DataFrame, output: str) -> Release:
-    """Replace the five tables together, each typed from all of its records."""
-    pages = of_endpoints(api_pages, *(ENDPOINT_PREFIX + table for table in TABLES))
-    listed = page_records(pages, "$", exact_numbers=True)
+def check_exports(api_pages: DataFrame) -> Crawl:
+    """The landed pages of the five exports."""
+    return check_pages(of_endpoints(api_pages, *(ENDPOINT_PREFIX + table for table in TABLES)))
+
+
+def exported_rows(exports: Crawl) -> DataFrame:
+    """Every record as a row of cells with its tenant and landing order, stored by table."""
+    listed = exports.records("$", exact_numbers=True).drop("segment")
     # An export is a single page of any length, so its records are shared out before they are read.
-    records = listed.repartition(task_count(listed), *LANDING_ORDER).select(
-        F.substr("endpoint", F.lit(len(ENDPOINT_PREFIX) + 1)).alias("table_name"), "record"
+    records = listed.repartition(task_count(listed), *LANDING_ORDER).withColumn(
+        "table_name", F.substr("endpoint", F.lit(len(ENDPOINT_PREFIX) + 1))
     )
-    tables = typed_tables(materialize(flatten_records(records)), TABLES)
-    return publish(output, tables | {"page_problems": page_problems(pages)})
+    return stage(flatten_records(records.drop("endpoint")), "table_name")
+
+
+def sync_snapshots(api_pages: DataFrame, output: str) -> Release:
+    """Replace the five tables together, each typed from all of its records."""
+    exports = check_exports(api_pages)
+    tables = typed_tables(exported_rows(exports), TABLES)
+    return publish(output, tables | {"page_problems": exports.problems})
 
 
 def profile_columns(snapshot: Release) -> DataFrame:

@@ -12,7 +12,7 @@ from fieldlake.session import materialize_counting
 from fieldlake.sinks.documents import store_documents
 from fieldlake.sinks.releases import Release, publish
 from fieldlake.sources.folders import read_folder
-from fieldlake.sources.pages import of_endpoints, page_problems, page_records
+from fieldlake.sources.pages import Crawl, check_pages, of_endpoints
 from fieldlake.storage import Location
 
 log = logging.getLogger(__name__)
@@ -31,10 +31,10 @@ class PortraitRun:
     reports: Release
 
 
-def newest_photos(pages: DataFrame) -> DataFrame:
+def newest_photos(crawl: Crawl) -> DataFrame:
     """For each headline, the asset archived last; of equal ones, the first that was listed."""
     assets = (
-        page_records(pages, "$.data", ASSET_SCHEMA)
+        crawl.records("$.data", ASSET_SCHEMA)
         .select("page_id", "position", "record.*")
         .withColumn("archived_at", parse_instant(F.col("dateArchived")))
         .dropna(subset=["id", "headline", "archived_at"])
@@ -92,13 +92,14 @@ def sync_portraits(
     and any that ``files`` lists under ``portraits/``.
     """
     spark = employees.sparkSession
-    pages = of_endpoints(api_pages, "assets")
+    crawl = check_pages(of_endpoints(api_pages, "assets"))
     originals = files.where(F.col("path").startswith(ORIGINALS) & F.col("content").isNotNull())
     copies = files.where(F.col("path").startswith(COPIES))
     if Location(spark, f"{target}/{COPIES}").exists():
-        copies = copies.unionByName(read_folder(spark, f"{target}/{COPIES}", prefix=COPIES))
+        stored = read_folder(spark, f"{target}/{COPIES}", prefix=COPIES)
+        copies = copies.unionByName(stored.select(copies.columns))
     plan, counts = materialize_counting(
-        plan_copies(match_photos(employees, newest_photos(pages)), originals, copies),
+        plan_copies(match_photos(employees, newest_photos(crawl)), originals, copies),
         employees=F.lit(True),
         matched=F.col("asset_id").isNotNull(),
         missing=F.col("asset_id").isNull(),
@@ -113,7 +114,7 @@ def sync_portraits(
         "actions": actions,
         "failed_copies": copied.where("error IS NOT NULL"),
         "without_portrait": without_portrait(plan),
-        "page_problems": page_problems(pages),
+        "page_problems": crawl.problems,
     }
     log.info("Portraits: %(employees)d employees, %(matched)d matched, %(missing)d missing", counts)
     return PortraitRun(**counts, reports=publish(f"{target}/portrait_reports", reports))

@@ -2,17 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldlake.jobs.staff import portraits
-from fieldlake.jobs.staff.business_system import profile_columns, sync_snapshots
+from fieldlake.jobs.staff import business_system, portraits
+from fieldlake.jobs.staff.budgets import budget_overview
 from fieldlake.session import scratch_folder
-from fieldlake.sources.pages import of_endpoints
+from fieldlake.sources.pages import check_pages, of_endpoints
 from fieldlake.sources.tables import read_table, read_tables
 
 
 def erp_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the business system's five exports and return a profile of the written columns."""
     pages = read_table(spark, data_dir, "api_pages")
-    return profile_columns(sync_snapshots(pages, scratch_folder(spark, "business-system")))
+    snapshot = business_system.sync_snapshots(pages, scratch_folder(spark, "business-system"))
+    return business_system.profile_columns(snapshot)
+
+
+def project_budget_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's budget, hours, staff, leader and responsible unit."""
+    exports = business_system.check_exports(read_table(spark, data_dir, "api_pages"))
+    return budget_overview(business_system.exported_rows(exports))
 
 
 def portraits_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,5 +31,5 @@ def portraits_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def employees_without_portrait(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees whom no photo in the media library matches; nothing is copied."""
     employees, pages = read_tables(spark, data_dir, "employees", "api_pages")
-    photos = portraits.newest_photos(of_endpoints(pages, "assets"))
+    photos = portraits.newest_photos(check_pages(of_endpoints(pages, "assets")))
     return portraits.without_portrait(portraits.match_photos(employees, photos))

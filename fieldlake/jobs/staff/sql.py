@@ -1,4 +1,4 @@
-"""The result of the portrait job in DuckDB SQL, as an independent cross-check."""
+"""The results of the staff jobs in DuckDB SQL, as an independent cross-check."""
 
 from fieldlake.sources.sql import PAGE_RECORDS_SQL
 
@@ -34,3 +34,36 @@ WITHOUT_PORTRAIT_SQL = f"""
 SELECT employee_id, name FROM ({PORTRAIT_ACTIONS_SQL}) WHERE action = 'no_portrait'
 ORDER BY employee_id
 """
+
+BUDGET_OVERVIEW_SQL = f"""
+WITH exported AS (
+    SELECT *, record->>'projectId' AS project_id, record->>'employeeId' AS employee_id,
+        record->>'unitId' AS unit_id, record->>'$.leader.employeeId' AS leader_id,
+        if(endpoint = 'erp_budget', record->'amount', record->'hours') AS sent,
+        if(json_type(sent) IN ('BIGINT', 'UBIGINT', 'DOUBLE'), sent::DOUBLE, NULL) AS number
+    FROM ({PAGE_RECORDS_SQL.format(path="$", condition="endpoint LIKE 'erp%'")})
+), current AS (
+    FROM exported
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY endpoint, tenant, CASE endpoint
+            WHEN 'erp_projects' THEN project_id WHEN 'erp_units' THEN unit_id ELSE employee_id END
+        ORDER BY page_id DESC, position DESC
+    )
+), totals AS (
+    SELECT tenant, project_id,
+        sum(number) FILTER (endpoint = 'erp_budget') AS budget,
+        sum(number) FILTER (endpoint = 'erp_resources') AS hours,
+        count(DISTINCT employee_id) FILTER (endpoint = 'erp_resources') AS staff
+    FROM exported
+    WHERE endpoint IN ('erp_projects', 'erp_budget', 'erp_resources') AND project_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT t.*, p.record->>'projectName' AS project_name, p.leader_id,
+    u.record->>'unitName' AS unit_name
+FROM totals t
+LEFT JOIN current p
+    ON p.endpoint = 'erp_projects' AND p.tenant = t.tenant AND p.project_id = t.project_id
+LEFT JOIN current e
+    ON e.endpoint = 'erp_employees' AND e.tenant = t.tenant AND e.employee_id = p.leader_id
+LEFT JOIN current u ON u.endpoint = 'erp_units' AND u.tenant = t.tenant AND u.unit_id = e.unit_id
+"""

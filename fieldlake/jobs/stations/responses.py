@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.json_values import member
+from fieldlake.functions.json_values import ARRAY, member
 from fieldlake.functions.sql import decimal_tag
 from fieldlake.operators.keyed import keep_last
 from fieldlake.session import materialize
 from fieldlake.sinks.releases import Release, publish
 from fieldlake.sources.pages import FORBIDDEN, OK, of_endpoints, parse_pages
 
-RESPONSE_SCHEMA = "array<struct<tag: string, detected_at: timestamp>>"
+RECORD_SCHEMA = "struct<tag: string, detected_at: timestamp>"
 
 
 def read_requests(api_pages: DataFrame) -> DataFrame:
     """One row per request: the ``records`` of its last good try, or the ``reason`` to skip it."""
-    tries = parse_pages(of_endpoints(api_pages, "station_tags")).select(
+    tries = parse_pages(of_endpoints(api_pages, "station_tags"), {"$": ARRAY}).select(
         F.col("tenant").alias("site_code"),
         F.col("segment").alias("day"),
         "url",
         "page_id",
         "http_status",
-        member("document", "$", RESPONSE_SCHEMA).alias("records"),
+        F.transform("document", lambda item: member(item, "$", RECORD_SCHEMA)).alias("records"),
     )
     reason = f"""CASE WHEN records IS NOT NULL THEN NULL
                       WHEN http_status = {FORBIDDEN} THEN 'forbidden'

@@ -2,11 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_COLUMNS = 10_000
-
 
 def column(name: str) -> Column:
     """The column of exactly this name, which may hold dots, spaces and backticks."""
@@ -18,17 +16,9 @@ def text_column(table: DataFrame, name: str) -> Column:
     return (column(name) if name in table.columns else F.lit(None)).cast("string")
 
 
-def collect_columns(descriptions: DataFrame, limit: int = MAX_COLUMNS) -> list[Row]:
-    """Fetch one row per future column, refusing more than a table can sensibly have."""
-    found = descriptions.take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(f"The data would need more than {limit} columns")
-    return found
-
-
 def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """The names, with ``_2``, ``_3``, ... added where Spark, ignoring case, would see a repeat."""
-    used = {name.lower() for name in taken}
+    used = {"", *(name.lower() for name in taken)}
     result = []
     for name in names:
         candidate, copy = name, 1

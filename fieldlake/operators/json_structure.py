@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from fieldlake.functions.evaluation import compute_once
 from fieldlake.functions.json_values import is_object, json_nodes, json_type, parse_json, record
 from fieldlake.functions.text import concat
-from fieldlake.operators.columns import MAX_COLUMNS
 
 _MERGED_TYPE = """CASE WHEN size(types) = 0 THEN 'null'
                        WHEN size(types) = 1 THEN types[0]
@@ -58,20 +57,16 @@ def statistics_of(counts: DataFrame) -> DataFrame:
     )
 
 
-def schema_of(counts: DataFrame, max_fields: int = MAX_COLUMNS) -> T.StructType | T.MapType:
+def schema_of(counts: DataFrame) -> T.StructType:
     """The result of :func:`merged_schema`, from the rows of :func:`count_paths`."""
-    typed = _with_merged_type(counts.where("type IS NOT NULL"), "steps")
-    paths = typed.orderBy(F.size("steps")).take(max_fields + 1)
-    too_deep = len(paths[-1].steps) if len(paths) > max_fields else None
-    if too_deep == 1:
-        return T.MapType(T.StringType(), T.StringType())
+    paths = _with_merged_type(counts.where("type IS NOT NULL"), "steps").collect()
     children = defaultdict(dict)
     for steps, data_type in paths:
         children[tuple(steps[:-1])][steps[-1]] = data_type
 
     def spark_type(steps: tuple, data_type: str) -> T.DataType:
         below = children[steps]
-        if data_type not in ("array", "object") or len(steps) + 1 == too_deep:
+        if data_type not in ("array", "object"):
             return _SCALAR_TYPES.get(data_type, T.StringType())
         if data_type == "array":
             return T.ArrayType(spark_type((*steps, None), below.get(None, "null")))
@@ -86,12 +81,6 @@ def path_statistics(documents: DataFrame, column: str) -> DataFrame:
     return statistics_of(count_paths(documents, column))
 
 
-def merged_schema(
-    documents: DataFrame, column: str, max_fields: int = MAX_COLUMNS
-) -> T.StructType | T.MapType:
-    """A schema with which ``from_json`` reads every key of the column; mixed values stay text.
-
-    Where keys are really data, there may be more than ``max_fields``. The schema then describes as
-    many levels as fit and keeps what is below them as JSON text, so still no key is lost.
-    """
-    return schema_of(count_paths(documents, column), max_fields)
+def merged_schema(documents: DataFrame, column: str) -> T.StructType:
+    """A schema with which ``from_json`` reads every key of the column; mixed values stay text."""
+    return schema_of(count_paths(documents, column))

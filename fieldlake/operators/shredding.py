@@ -21,7 +21,7 @@ from fieldlake.functions.json_values import (
     members,
 )
 from fieldlake.functions.text import concat, snake_case
-from fieldlake.operators.columns import collect_columns, column
+from fieldlake.operators.columns import column, distinct_names
 
 ROW_ID, PARENT_ID, LIST_INDEX = BOOKKEEPING = ("_row_id", "_parent_id", "_list_idx")
 
@@ -39,6 +39,11 @@ def _cell(value: Column) -> Column:
     return F.struct(json_type(value).alias("type"), as_text(value).alias("text"))
 
 
+def cells_of(fields: Column) -> Column:
+    """The cells of an object's members, which keep their names."""
+    return F.transform_values(fields, lambda _, value: _cell(value))
+
+
 def _cells(nodes: Column) -> Column:
     """A map from key to type and text, for a list of ``(steps, value)``."""
 
@@ -57,12 +62,13 @@ def _as_object(value: Column) -> Column:
 def flatten_records(records: DataFrame) -> DataFrame:
     """One row of cells per ``(table_name, record)``.
 
-    Nested objects of any depth become ``parent__member`` columns, and lists stay JSON.
+    Nested objects of any depth become ``parent__member`` columns, and lists stay JSON. Further
+    columns of ``records`` are kept beside the cells.
     """
     nodes = json_nodes(F.col("_object"), enter_lists=False)
     leaves = F.filter(nodes, lambda node: ~is_object(node["value"]))
     objects = compute_once(records, _object=_as_object(F.col("record")))
-    return objects.select("table_name", _cells(leaves).alias("cells"))
+    return objects.select(*records.drop("record").columns, _cells(leaves).alias("cells"))
 
 
 def shred_records(records: DataFrame) -> DataFrame:
@@ -79,8 +85,7 @@ def shred_records(records: DataFrame) -> DataFrame:
 
     def child_table(entry: Column) -> Column:
         def cells(element: Column) -> Column:
-            fields = F.coalesce(members(element), F.create_map(F.lit("value"), element))
-            return F.transform_values(fields, lambda _, value: _cell(value))
+            return cells_of(F.coalesce(members(element), F.create_map(F.lit("value"), element)))
 
         name = concat(F.col("table_name"), "__", snake_case(entry["key"]))
         return F.struct(name, F.lit(True), F.transform(elements(entry["value"]), cells))
@@ -109,6 +114,25 @@ def cell_text(*keys: str) -> Column:
     return F.coalesce(*(F.col("cells")[key] for key in keys))["text"]
 
 
+def named_cell(name: str) -> Column:
+    """The ``type`` and ``text`` that a shredded row has for the column of this name."""
+    spelt_so = F.filter(
+        F.map_entries("cells"),
+        lambda cell: cell["value"]["text"].isNotNull() & (_column_name(cell["key"]) == name),
+    )
+    return F.array_max(spelt_so)["value"]
+
+
+def _seen_types(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each ``key`` of the rows' cells with each ``type`` that it has; null for a row of none."""
+    overflows = "value.type = 'bigint' AND try_cast(value.text AS bigint) IS NULL"
+    return (
+        rows.select(*keys, F.explode_outer("cells"))
+        .selectExpr(*keys, "key", f"if({overflows}, 'double', value.type) AS type")
+        .distinct()
+    )
+
+
 def _common_type(types: Iterable[str], decimals_as_text: bool) -> str:
     seen = set(types) - {"null"}
     if seen in ({"boolean"}, {"bigint"}):
@@ -120,21 +144,18 @@ def _common_type(types: Iterable[str], decimals_as_text: bool) -> str:
 def typed_tables(
     rows: DataFrame, parents: Sequence[str], decimals_as_text: bool = False
 ) -> dict[str, DataFrame]:
-    """One table per ``table_name`` of materialized rows; ``parents`` exist even without rows.
+    """One table per ``table_name`` of stored rows; ``parents`` exist even without rows.
 
     A column is boolean, bigint or double if all its values are, and otherwise text. Where ``1.10``
     and ``1.1`` may be different codes, ``decimals_as_text`` keeps fractions as written.
     """
-    overflows = "value.type = 'bigint' AND try_cast(value.text AS bigint) IS NULL"
     described = (
-        rows.select("table_name", F.explode_outer("cells"))
-        .selectExpr("table_name", "key", f"if({overflows}, 'double', value.type) AS type")
-        .distinct()
+        _seen_types(rows, "table_name")
         .groupBy("table_name", _column_name(F.col("key")))
         .agg(F.sort_array(F.collect_set("key"), asc=False), F.collect_set("type"))
     )
     schemas: dict[str, dict[str, Column]] = {table: {} for table in parents}
-    for table, name, spellings, types in collect_columns(described):
+    for table, name, spellings, types in described.collect():
         schema = schemas.setdefault(table, {})
         if name is not None:
             schema[name] = cell_text(*spellings).cast(_common_type(types, decimals_as_text))
@@ -150,6 +171,15 @@ def typed_tables(
     return {table: project(table) for table in sorted(schemas)}
 
 
+def with_cell_columns(rows: DataFrame) -> DataFrame:
+    """Replace ``cells`` by a column per key, typed from all rows; fractions stay as written."""
+    seen = _seen_types(rows).where("key IS NOT NULL").groupBy("key").agg(F.collect_set("type"))
+    types, declared = dict(sorted(seen.collect())), rows.drop("cells").columns
+    values = (cell_text(key).cast(_common_type(types[key], True)) for key in types)
+    names = distinct_names(types, declared)
+    return rows.select(*declared, *(value.alias(name) for value, name in zip(values, names)))
+
+
 def data_columns(table: DataFrame) -> dict[str, str]:
     """Name and type of the columns that came from the records."""
     return {name: data_type for name, data_type in table.dtypes if name not in BOOKKEEPING}

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.fingerprints import json_fingerprint
+from fieldlake.functions.json_values import parse_json
 
 
 @dataclass(frozen=True)
@@ -22,10 +22,10 @@ class Upsert:
     json_fields: Sequence[str] = ()
 
     def _comparable(self) -> Column:
-        values = (
-            json_fingerprint(F.col(name)).alias(name) if name in self.json_fields else name
-            for name in self.fields
-        )
+        def digest(name: str) -> Column:
+            return F.unhex(F.sha2(F.to_json(parse_json(F.col(name))), 256)).alias(name)
+
+        values = (digest(name) if name in self.json_fields else name for name in self.fields)
         return F.struct(*values)
 
     def plan(self, wanted: DataFrame, current: DataFrame) -> DataFrame:

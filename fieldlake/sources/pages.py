@@ -1,11 +1,16 @@
 """Landed API responses: which pages count, which failed, and the records on them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.evaluation import compute_once
-from fieldlake.functions.json_values import member, parse_json
-from fieldlake.operators.keyed import keep_last
+from fieldlake.functions.json_values import ARRAY, is_json, member, pick
+from fieldlake.operators.keyed import MAX_BROADCAST_BYTES
+from fieldlake.session import materialize_counting
 
 OK = 200
 FORBIDDEN = 403
@@ -13,39 +18,71 @@ FORBIDDEN = 403
 # A record that was landed several times is current at its last place in this order.
 LANDING_ORDER = ("page_id", "position")
 
+_BYTES_PER_BROADCAST_ID = 32
+
 
 def of_endpoints(pages: DataFrame, *endpoints: str) -> DataFrame:
     """The pages of the named endpoints."""
     return pages.where(F.col("endpoint").isin(*endpoints))
 
 
-def parse_pages(pages: DataFrame, exact_numbers: bool = False) -> DataFrame:
-    """Replace ``body`` by ``document``, null unless the request succeeded with valid JSON."""
-    document = F.when(F.col("http_status") == OK, parse_json(F.col("body"), exact_numbers))
-    return compute_once(pages, document=document).drop("body")
+def is_good() -> Column:
+    """Whether a page's request succeeded with valid JSON, of whatever length."""
+    return (F.col("http_status") == OK) & is_json(F.col("body"))
 
 
-def page_problems(pages: DataFrame) -> DataFrame:
-    """One row per page that ``failed`` or whose body is ``unreadable``."""
-    problem = F.when(F.col("http_status") == OK, "unreadable").otherwise("failed")
-    return (
-        parse_pages(pages)
-        .where(F.col("document").isNull())
-        .select("page_id", "endpoint", "tenant", "segment", "url", "http_status")
-        .withColumn("problem", problem)
-    )
+def parse_pages(pages: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+    """Replace ``body`` by whether the page is ``good``, and the ``document`` picked from it."""
+    document = F.when(F.col("good"), pick(F.col("body"), paths))
+    return compute_once(compute_once(pages, good=is_good()), document=document).drop("body")
 
 
-def page_records(
-    pages: DataFrame, path: str, schema: str = "variant", exact_numbers: bool = False
-) -> DataFrame:
-    """One ``record`` per element of the list at ``path``, with its page and ``position`` from 0.
+@dataclass(frozen=True)
+class Crawl:
+    """Pages whose bodies have been checked once, so that only those that count are parsed.
 
-    A request may have been repeated; only its last good response is read.
+    A request may have been repeated; its last good response is the one ``counted``.
     """
-    good = parse_pages(pages, exact_numbers).where(F.col("document").isNotNull())
-    listed = member("document", path, f"array<{schema}>").alias("records")
-    responses = good.select("endpoint", "url", "tenant", "segment", "page_id", listed)
-    counted = keep_last(responses, ["endpoint", "url"], ["page_id"])
-    exploded = counted.select("*", F.posexplode("records").alias("position", "record"))
-    return exploded.drop("url", "records")
+
+    pages: DataFrame
+    counted: DataFrame
+    problems: DataFrame
+
+    def of(self, *endpoints: str) -> "Crawl":
+        """The part of this crawl that asked the named endpoints."""
+        pages, problems = (of_endpoints(rows, *endpoints) for rows in (self.pages, self.problems))
+        return Crawl(pages, self.counted, problems)
+
+    def records(self, path: str, schema: str = "variant", exact_numbers: bool = False) -> DataFrame:
+        """One ``record`` per element of the list at ``path``, with page and ``position`` from 0.
+
+        The list may have any length. A single element too large for Spark fails the run.
+        """
+
+        def found(leaf: str) -> Column:
+            document = pick(F.col("body"), {path: leaf}, exact_numbers)
+            return reduce(Column.getField, path.split(".")[1:], document)
+
+        is_too_large = found("variant").isNull() & F.get_json_object("body", path).startswith("[")
+        refusal = F.raise_error(F.format_string("A record of page %d is too large", "page_id"))
+        listed = F.posexplode(F.coalesce(found(ARRAY), F.when(is_too_large, refusal)))
+        return (
+            self.pages.join(self.counted, "page_id", "left_semi")
+            .select("endpoint", "tenant", "segment", "page_id", listed.alias("position", "record"))
+            .withColumn("record", member("record", "$", schema))
+        )
+
+
+def check_pages(pages: DataFrame) -> Crawl:
+    """Find the pages that count, and the problems: those that ``failed`` or are ``unreadable``."""
+    described = "page_id", "endpoint", "tenant", "segment", "url", "http_status"
+    verdicts, counts = materialize_counting(
+        pages.select(*described, is_good().alias("good")), good=F.col("good")
+    )
+    requests = verdicts.where("good").groupBy("endpoint", "url")
+    counted = requests.agg(F.max("page_id").alias("page_id")).select("page_id")
+    if counts["good"] * _BYTES_PER_BROADCAST_ID <= MAX_BROADCAST_BYTES:
+        counted = F.broadcast(counted)
+    problem = F.when(F.col("http_status") == OK, "unreadable").otherwise("failed")
+    problems = verdicts.where("good IS NOT TRUE").select(*described, problem.alias("problem"))
+    return Crawl(pages, counted, problems)

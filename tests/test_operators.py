@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.operators import chains, graphs, ordered, timelines
 from fieldlake.operators.boxes import count_points_in_boxes
-from fieldlake.operators.columns import collect_columns, distinct_names
+from fieldlake.operators.columns import distinct_names
 from fieldlake.operators.json_structure import merged_schema, path_statistics
 from fieldlake.operators.keyed import broadcast_if_small, keep_first, keep_last, skew_join
 from fieldlake.operators.lines import deal_out_lines
@@ -343,15 +343,13 @@ def test_the_merged_schema_parses_every_key(spark):
     assert parsed == {"a": 2.5, "b": [{"c": None, "rare.key": [[1]]}], "m": '{"x":1}'}
 
 
-@pytest.mark.parametrize(
-    "max_fields, schema", [(3, "struct<a:bigint,by_id:string>"), (1, "map<string,string>")]
-)
-def test_too_many_keys_stay_json_text(spark, max_fields, schema):
-    documents = frame(spark, "doc string", [('{"a": 1, "by_id": {"x": 1, "y": 2}}',)])
-    merged = merged_schema(documents, "doc", max_fields)
-    assert merged.simpleString() == schema
-    parsed = documents.select(F.from_json("doc", merged.json())["by_id"])
-    assert values_of(parsed.toDF("by_id"), "by_id") == ['{"x":1,"y":2}']
+def test_a_row_with_very_many_keys_leaves_the_schema_whole(spark):
+    wide = ",".join(f'"k{number}": 1' for number in range(10_001))
+    documents = frame(spark, "doc string", [('{"a": {"b": true}}',), (f"{{{wide}}}",)])
+    merged = merged_schema(documents, "doc")
+    assert len(merged) == 10_002
+    parsed = documents.select(F.from_json("doc", merged.json()).alias("doc"))
+    assert values_of(parsed, "doc.a.b", "doc.k10000") == [(None, 1), (True, None)]
 
 
 def test_paths_are_found_at_any_depth(spark):
@@ -360,7 +358,6 @@ def test_paths_are_found_at_any_depth(spark):
     assert deepest == ("$.a" + "[]" * 60, "null", 1, 1, 1)
 
 
-def test_column_names_are_kept_apart_and_bounded(spark):
-    assert distinct_names(["a", "A", "fid", "a_2"], ["FID"]) == ["a", "A_2", "fid_2", "a_2_2"]
-    with pytest.raises(ValueError, match="more than 3 columns"):
-        collect_columns(spark.range(4), limit=3)
+def test_column_names_are_kept_apart():
+    names = distinct_names(["a", "A", "fid", "a_2", ""], ["FID"])
+    assert names == ["a", "A_2", "fid_2", "a_2_2", "_2"]

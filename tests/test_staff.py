@@ -2,7 +2,9 @@
 
 from pathlib import Path
 
-from fieldlake.jobs.staff import queries
+from pyspark.sql import functions as F
+
+from fieldlake.jobs.staff import queries, sql
 from fieldlake.jobs.staff.business_system import TABLES, sync_snapshots
 from fieldlake.jobs.staff.portraits import sync_portraits
 from tests.plain import pages as plain
@@ -30,6 +32,45 @@ def test_columns_are_typed_from_all_records(spark, out):
     assert [release[table].count() for table in TABLES] == [0, 0, 0, 2, 0]
 
 
+def test_an_export_larger_than_a_variant_loads_every_record(spark, out):
+    record = F.concat(F.lit('{"note":"'), F.repeat(F.lit("x"), 100_000), F.lit('"},'))
+    body = F.concat(F.lit("["), F.repeat(record, F.col("page_offset")), F.lit('{"amount":1.50}]'))
+    pages = pages_frame(spark, page("erp_budget", None, page_offset=1400)).withColumn("body", body)
+    budget = sync_snapshots(pages, out)["budget"]
+    assert budget.selectExpr("count(note)", "sum(amount)").first() == (1400, 1.5)
+
+
+def test_a_record_with_very_many_keys_stops_no_table(spark, out):
+    wide = {f"k{number}": number for number in range(10_001)}
+    pages = pages_frame(spark, page("erp_units", [wide]), page("erp_budget", [{"amount": 1}]))
+    release = sync_snapshots(pages, out)
+    assert values_of(release["units"], "k10000") == [10_000]
+    assert values_of(release["budget"]) == [(1,)]
+
+
+def test_budget_overview(tables):
+    tables.check(queries.project_budget_overview, sql.BUDGET_OVERVIEW_SQL)
+
+
+def test_budgets_stay_within_their_tenant_and_count_only_numbers(spark, out):
+    leader = {"leader": {"employeeId": 5}}
+    exports = {
+        "projects": [{"projectId": 1, "projectName": "old"}, {"ProjectID": "1", **leader}],
+        "employees": [{"employeeId": "5", "unitId": "u"}],
+        "units": [{"unitId": "u", "unitName": "Rivers"}, {"unitName": "nameless"}],
+        "budget": [{"projectId": 1, "amount": amount} for amount in (5, 5, -1.5, "9", None)],
+        "resources": [{"projectId": 2, "employeeId": who, "hours": "x"} for who in (7, 7, 8, None)],
+    }
+    pages = [page(f"erp_{table}", records) for table, records in exports.items()]
+    pages.append(page("erp_projects", [{"projectId": 1, **leader}], tenant="u"))
+    pages_frame(spark, *pages).write.parquet(f"{out}/api_pages.parquet")
+    assert values_of(queries.project_budget_overview(spark, out)) == [
+        ("t", "1", None, "5", "Rivers", 8.5, None, 0),
+        ("t", "2", None, None, None, None, None, 2),
+        ("u", "1", None, "5", None, None, None, 0),
+    ]
+
+
 def test_portraits_are_copied_once(spark, out):
     staff = [
         (1, 10, "Ada", "Old", None),
