@@ -102,10 +102,11 @@ def _contacts(publisher: Publisher) -> Column:
     def creator(person: Column, index: Column) -> Column:
         key = F.when(index == 0, "originator").otherwise(concat("originator_", index + 1))
         details = (person[field] for field in ("name", "organization", "email"))
-        return F.struct(key, contact("originator", *details, F.lit(None).cast("string")))
+        return F.struct(key, contact("originator", *details))
 
     def owner(person: Column) -> Column:
         institute = publisher.organization, publisher.email, publisher.website
+        institute += publisher.city, publisher.country
         return F.struct(F.lit(POINT_OF_CONTACT), contact("owner", person["name"], *institute))
 
     owners = F.transform(F.slice("eml.contacts", 1, 1), owner)
@@ -183,7 +184,7 @@ def publish_archive_records(
     )
     records = archive_records(metadata, publisher)
     reports = f"{output}/archive_records"
-    return store_records(records, output, reports, True, live_files, unreadable_metadata=unreadable)
+    return store_records(records, output, reports, live_files, unreadable_metadata=unreadable)
 
 
 def archive_collections(metadata: DataFrame, publisher: Publisher = DEFAULT_PUBLISHER) -> DataFrame:

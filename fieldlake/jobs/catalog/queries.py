@@ -52,10 +52,11 @@ def metadata_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metadata_records_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a JSON discovery record per resource, and return the records as written."""
+    """Store an ISO 19139 record per resource, and return each with its content as JSON."""
     inputs = read_tables(spark, data_dir, *_CATALOG, "catalog_contributions")
-    release = publish_metadata_records(*inputs, scratch_folder(spark, "records"), as_iso=False)
-    return release["records"].withColumnRenamed("identifier", "resource_id").drop("created_at")
+    release = publish_metadata_records(*inputs, scratch_folder(spark, "records"))
+    records = release["records"].drop("created_at", "xml")
+    return records.withColumnRenamed("identifier", "resource_id")
 
 
 def raster_collections_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,8 @@ _RECORD_COLUMNS = (
 
 def _contacts_by_dataset(contributions: DataFrame, publisher: Publisher) -> DataFrame:
     """Each dataset's contacts in one map, as every one of its records has to list them."""
-    person = contact(
-        *map(F.col, ("role", "individual_name", "organization", "email")), publisher.website
-    )
+    details = map(F.col, ("role", "individual_name", "organization", "email"))
+    person = contact(*details, publisher.website, publisher.city, publisher.country)
     entries = F.sort_array(F.collect_list(F.struct("contact_key", person)))
     by_dataset = contact_table(contributions, publisher).groupBy("dataset_id")
     return by_dataset.agg(F.map_from_entries(entries).alias("contacts"))
@@ -96,7 +95,6 @@ def publish_metadata_records(
     output: str,
     search: str | None = None,
     limit: int | None = None,
-    as_iso: bool = True,
     live_files: DataFrame | None = None,
     publisher: Publisher = DEFAULT_PUBLISHER,
 ) -> Release:
@@ -110,4 +108,4 @@ def publish_metadata_records(
     records = metadata_records(resources, datasets, contributions, publisher)
     if limit is not None:
         records = records.orderBy("identifier").limit(limit)
-    return store_records(records, output, f"{output}/catalog_records", as_iso, live_files)
+    return store_records(records, output, f"{output}/catalog_records", live_files)

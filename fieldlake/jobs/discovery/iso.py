@@ -36,7 +36,12 @@ _PARTY = _nest(
     _text("organisationName", "{organization}"),
     _nest(
         "contactInfo/CI_Contact",
-        _nest("address/CI_Address", _text("electronicMailAddress", "{email}")),
+        _nest(
+            "address/CI_Address",
+            _text("city", "{city}"),
+            _text("country", "{country}"),
+            _text("electronicMailAddress", "{email}"),
+        ),
         _nest("onlineResource/CI_OnlineResource/linkage/URL", "{website}"),
     ),
     _code("role", "CI_RoleCode", "{role}"),
@@ -131,6 +136,8 @@ def _party(tag: str, person: Column) -> Column:
         _nest(tag, _PARTY),
         name=person["individualname"],
         organization=person["organization"],
+        city=person["city"],
+        country=person["country"],
         email=person["email"],
         website=person["url"],
         role=person["role"],

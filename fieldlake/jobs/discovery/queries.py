@@ -41,7 +41,7 @@ def iso_record_render(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     from_catalog, from_archives = (
         release["records"].select(
-            F.lit(origin).alias("origin"), "identifier", "path", F.col("document").alias("xml")
+            F.lit(origin).alias("origin"), "identifier", "path", "xml"
         )
         for origin, release in zip(jobs, concurrently(spark, jobs.values()))
     )

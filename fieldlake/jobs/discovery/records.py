@@ -45,12 +45,14 @@ def contact(
     name: Column,
     organization: Column | str,
     email: Column | str,
-    website: Column | str,
+    website: Column | str | None = None,
+    city: str | None = None,
+    country: str | None = None,
 ) -> Column:
     """A value of ``contacts``."""
-    return record(
-        role=role, individualname=name, organization=organization, email=email, url=website
-    )
+    known = {"url": website, "city": city, "country": country}
+    texts = {field: F.lit(value).cast("string") for field, value in known.items()}
+    return record(role=role, individualname=name, organization=organization, email=email, **texts)
 
 
 def discovery_document() -> Column:
@@ -90,29 +92,25 @@ def store_records(
     records: DataFrame,
     output: str,
     reports: str,
-    as_iso: bool,
     live_files: DataFrame | None,
     **more_reports: DataFrame,
 ) -> Release:
-    """Store each record's ``document`` under its ``path``, as ISO 19139 XML or as JSON.
+    """Store each record under its ``path`` as ISO 19139 XML.
 
-    Replaces, in the folder ``reports``, the tables ``records`` and ``not_stored``, which lists the
-    records without a path or whose file failed. Given the metadata server's ``live_files``, it also
-    holds the ``plan`` that brings that server up to date.
+    Replaces, in the folder ``reports``, the tables ``records``, with each one's ``xml`` and its
+    content as a JSON ``document``, and ``not_stored``, which lists the records without a path or
+    whose file failed. Given the metadata server's ``live_files``, it also holds the ``plan`` that
+    brings that server up to date.
     """
-    if live_files is not None and not as_iso:
-        raise ValueError("The metadata server takes ISO 19139 records only")
-    render = iso_xml if as_iso else to_document
+    document = F.col("document")
     rendered = materialize(
         records.withColumn("document", discovery_document())
-        .withColumn("document", render(F.col("document")))
+        .withColumns({"document": to_document(document), "xml": iso_xml(document)})
         .drop("keyword_sets", "links", "contacts")
     )
-    stored = store_documents(
-        rendered.selectExpr("identifier", "path", "document AS content"), output
-    )
+    stored = store_documents(rendered.selectExpr("identifier", "path", "xml AS content"), output)
     tables = {"records": rendered, "not_stored": stored.where("error IS NOT NULL")}
     if live_files is not None:
-        wanted = rendered.selectExpr("identifier AS id", "document")
+        wanted = rendered.selectExpr("identifier AS id", "xml AS document")
         tables["plan"] = plan_records(wanted, RECORDS.live(live_files))
     return publish(reports, tables | more_reports)

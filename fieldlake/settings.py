@@ -20,6 +20,8 @@ class Publisher:
     organization: str = "Example Institute"
     email: str = "post@institute.example"
     website: str = "https://institute.example"
+    city: str = "Exampleton"
+    country: str = "Exampleland"
     store_url: str = "https://store.example"
     archive_server_url: str = "https://archives.example"
     map_server_url: str | None = "https://geo.example"

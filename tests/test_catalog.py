@@ -129,6 +129,8 @@ def test_records_are_stored_as_iso_files(spark, datasets, out):
     found = [record.findtext(f".//{{*}}identificationInfo//{{*}}{path}/*") for path in paths]
     assert found[:3] == ["Rivers - Salmon & co", "Elv\nOwn", "<fish>"]
     assert (float(found[3]), found[4]) == (10.5, "post@institute.example")
+    address = [record.findtext(f".//{{*}}CI_Address/{{*}}{name}/*") for name in ("city", "country")]
+    assert address == ["Exampleton", "Exampleland"]
     live = files_frame(spark, {"live/records/a.xml": stored.read_text()})
     rerun = publish_metadata_records(*inputs, search="Sal%n", limit=2, live_files=live)
     assert values_of(rerun["plan"], "id", "action") == [("a", "skip"), ("b", "insert")]
