@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldlake.functions.evaluation import decode_in_batches
-from fieldlake.functions.text import DECIMAL_NUMBER
+from fieldlake.functions.evaluation import decode_in_batches, let
+from fieldlake.functions.text import DECIMAL_NUMBER, lookup
 
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 _BOUNDS_FIELDS = ", ".join(f"{name}: double" for name in BOUNDS)
@@ -38,6 +38,18 @@ _HAS_HEIGHT, _HAS_MEASURE, _HAS_SRID = 0x80000000, 0x40000000, 0x20000000
 _WKT_TOKEN = re.compile(r"[(),]|[^\s(),]+")
 _WKT_NUMBER = re.compile(DECIMAL_NUMBER)
 
+# A shape has either a type ``code`` and the ``coordinates`` of its one part, or finished ``wkb``.
+_SHAPE = f"struct<code: int, coordinates: array<double>, wkb: binary, {_BOUNDS_FIELDS}>"
+_PAIR = rf" *+{DECIMAL_NUMBER} ++{DECIMAL_NUMBER} *+"
+_PAIRS = rf"\({_PAIR}(?:,{_PAIR})*+\)"
+_PLAIN_WKT = rf"(?i)\A(?:POINT ?\({_PAIR}\)|LINESTRING ?{_PAIRS}|POLYGON ?\({_PAIRS}\))\z"
+_PLAIN_HEADS = [
+    None,
+    struct.pack("<BI", 1, _POINT),
+    struct.pack("<BI", 1, _LINE),
+    struct.pack("<BII", 1, _POLYGON, 1),
+]
+
 Points = list[tuple[float, float]]
 
 
@@ -159,20 +171,42 @@ def _encode_wkt(text: str) -> dict | None:
     return None if encoder.tokens else {"wkb": wkb, **_bounds(encoder.points)}
 
 
-def from_wkt(text: Column) -> Column:
-    """WKB and bounding box of a WKT geometry; null if the text is not WKT."""
-    return decode_in_batches(text, _encode_wkt, f"struct<wkb: binary, {_BOUNDS_FIELDS}>")
+def _plain_shape(code: Column, coordinates: Column) -> Column:
+    xs, ys = (F.filter(coordinates, lambda _, at: at % 2 == axis) for axis in (0, 1))
+    bounds = F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys)
+    return F.struct(code, coordinates, F.lit(None), *bounds).cast(_SHAPE)
 
 
-def _encode_points(x: pa.Array, y: pa.Array) -> pa.Array:
-    layout = np.dtype([("little_endian", "u1"), ("code", "<u4"), ("x", "<f8"), ("y", "<f8")])
-    points = np.ones(len(x), layout)
-    points["x"], points["y"] = (axis.to_numpy(zero_copy_only=False) for axis in (x, y))
-    buffers = [None, pa.py_buffer(points.tobytes())]
-    encoded = pa.Array.from_buffers(pa.binary(layout.itemsize), len(x), buffers).cast(pa.binary())
-    return pc.if_else(pc.and_(x.is_valid(), y.is_valid()), encoded, None)
+def point_shape(x: Column, y: Column) -> Column:
+    """The shape of a point, null if either coordinate is."""
+    shape = F.struct(F.lit(_POINT), F.array(x, y), F.lit(None), x, y, x, y).cast(_SHAPE)
+    return F.when(x.isNotNull() & y.isNotNull(), shape)
 
 
-def point_wkb(x: Column, y: Column) -> Column:
-    """The WKB of a point, null if either coordinate is."""
-    return F.arrow_udf(_encode_points, "binary")(x, y)
+def from_wkt(text: Column) -> Column:
+    """The shape of a WKT geometry, with its bounding box; null if the text is not WKT.
+
+    Flat points, lines and polygons without holes are read in the JVM. Only the rest reach Python.
+    """
+    is_plain = text.rlike(_PLAIN_WKT)
+    code = lookup(_CODES, F.upper(F.regexp_extract(text, "[A-Za-z]+", 0)))
+    numbers = F.regexp_extract_all(text, F.lit(DECIMAL_NUMBER), 0).cast("array<double>")
+    other = decode_in_batches(F.when(~is_plain, text), _encode_wkt, _SHAPE)
+    return F.when(is_plain, let(numbers, lambda found: _plain_shape(code, found))).otherwise(other)
+
+
+def shapes_to_wkb(shapes: pa.Array) -> pa.Array:
+    """The little-endian WKB of an Arrow array of shapes."""
+    codes, coordinates, ready = (pc.struct_field(shapes, n) for n in ("code", "coordinates", "wkb"))
+    lengths = coordinates.value_lengths().fill_null(0).to_numpy()
+
+    def pieces(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+        offsets = np.append(0, np.cumsum(counts) * values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+        return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+    is_counted = pc.not_equal(codes, _POINT).fill_null(False).to_numpy(zero_copy_only=False)
+    points = pieces((lengths[is_counted] // 2).astype("<u4"), is_counted)
+    numbers = pieces(coordinates.flatten().to_numpy().astype("<f8"), lengths)
+    heads = pa.array(_PLAIN_HEADS, pa.binary()).take(codes)
+    return pc.coalesce(pc.binary_join_element_wise(heads, points, numbers, b""), ready)

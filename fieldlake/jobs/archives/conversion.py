@@ -6,19 +6,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.geometry import BOUNDS, from_wkt
+from fieldlake.functions.evaluation import compute_once
+from fieldlake.functions.geometry import BOUNDS, from_wkt, point_shape
 from fieldlake.functions.text import to_number
-from fieldlake.jobs.archives.unpacking import (
-    CORE,
-    archive_summaries,
-    header_position,
-    line_blocks,
-    member_rows,
-    picked_cell,
-    unpack,
-)
+from fieldlake.jobs.archives.unpacking import CORE, split_blocks, unpack
 from fieldlake.operators.keyed import broadcast_if_small, skew_join
-from fieldlake.session import materialize
+from fieldlake.session import materialize, stage
 from fieldlake.sources.folders import files_like
 
 # The Darwin Core terms that place and name an occurrence.
@@ -43,16 +36,31 @@ _STATUS = """CASE WHEN path IS NULL THEN 'no_archive'
 
 @dataclass(frozen=True)
 class Conversion:
-    """The opened archives of some datasets. The three tables are linked by the archive's ``path``.
+    """The opened archives of some datasets. Its tables are linked by the archive's ``path``.
 
     ``datasets`` gives each dataset's ``data_status`` (``no_archive``, ``missing``, ``failed`` or
-    ``converted``), the reason of a ``failure`` and the archive's ``members``. ``blocks`` holds the
-    lines of all opened archives, and ``places`` the key, name and bounds of their core lines.
+    ``converted``), the reason of a ``failure`` and the archive's ``members``. ``lines`` holds the
+    ``key`` and ``cells`` of every line of the opened archives.
     """
 
     datasets: DataFrame
-    blocks: DataFrame
-    places: DataFrame
+    lines: DataFrame
+
+    @property
+    def cores(self) -> DataFrame:
+        """The core lines, which also have a ``scientific_name`` and a ``shape``."""
+        return self.lines.where("part = 'core'")
+
+    @property
+    def extensions(self) -> DataFrame:
+        """The other lines."""
+        return self.lines.where("part = 'extension'")
+
+    @property
+    def row_counts(self) -> DataFrame:
+        """The ``joined_rows`` of each converted dataset that has any."""
+        counts = occurrences(self).groupBy("dataset_id")
+        return counts.agg(F.sum("joined_rows").alias("joined_rows"))
 
     @property
     def converted(self) -> DataFrame:
@@ -69,33 +77,24 @@ class Conversion:
         return skew_join(rows, self._sound_archives, ["path"])
 
 
-def _places(blocks: DataFrame) -> DataFrame:
-    """The bounds of every core line's footprint or point, and whether those are unreadable."""
+def _read_archives(archives: DataFrame) -> DataFrame:
+    """Each archive's summary and lines; a core line ``is_bad`` if its place is unreadable."""
     values = {
         "x": to_number(F.col(LONGITUDE)),
         "y": to_number(F.col(LATITUDE)),
-        "shape": from_wkt(F.col(FOOTPRINT)),
+        "footprint": from_wkt(F.col(FOOTPRINT)),
     }
     unreadable = " OR ".join(
         f"{text} IS NOT NULL AND {value} IS NULL" for text, value in zip(TERMS, values)
     )
-    bounds = [
-        f"if(shape IS NULL AND x + y IS NOT NULL, {name[0]}, shape.{name}) AS {name}"
-        for name in BOUNDS
-    ]
-    core = blocks.where(F.col("member_no") == CORE)
-    return (
-        member_rows(core, positions=F.array(*map(header_position, TERMS)))
-        .withColumns({term: picked_cell(number) for number, term in enumerate(TERMS)})
-        .withColumns(values)
-        .selectExpr(
-            "path",
-            "row_no AS core_row",
-            "key",
-            f"{SCIENTIFIC_NAME} AS scientific_name",
-            *bounds,
-            f"{unreadable} AS is_bad",
-        )
+    part = f"if(member_no IS NULL, 'summary', if(member_no = {CORE}, 'core', 'extension'))"
+    lines = split_blocks(unpack(archives), TERMS)
+    return compute_once(lines, **values).select(
+        *lines.drop(*TERMS).columns,
+        F.col(SCIENTIFIC_NAME).alias("scientific_name"),
+        F.coalesce("footprint", point_shape(F.col("x"), F.col("y"))).alias("shape"),
+        F.expr(unreadable).alias("is_bad"),
+        F.expr(part).alias("part"),
     )
 
 
@@ -104,18 +103,18 @@ def convert_archives(datasets: DataFrame, files: DataFrame) -> Conversion:
     wanted = materialize(datasets.withColumn("path", F.expr(_ARCHIVE_PATH)))
     paths = broadcast_if_small(wanted.select("path"))
     archives = files_like(files, "archives/*.zip").join(paths, "path", "left_semi")
-    unpacked = materialize(unpack(archives))
-    blocks = line_blocks(unpacked)
-    places = materialize(_places(blocks))
-    bad_rows = places.where("is_bad").groupBy("path").agg(F.min("core_row").alias("first_bad_row"))
-    opened = archive_summaries(unpacked).join(bad_rows, "path", "left")
+    staged = stage(_read_archives(archives), "part")
+    bad_lines = staged.where("part = 'core' AND is_bad")
+    bad_rows = bad_lines.groupBy("path").agg(F.min("row_no").alias("first_bad_row"))
+    summaries = staged.where("part = 'summary'").select("path", "members", "error")
+    opened = summaries.join(bad_rows, "path", "left")
     statuses = materialize(
         skew_join(wanted, opened, ["path"], "left")
         .withColumn("failure", F.expr(_FAILURE))
         .withColumn("data_status", F.expr(_STATUS))
         .drop("error", "first_bad_row")
     )
-    return Conversion(statuses, blocks, places)
+    return Conversion(statuses, staged.where("part <> 'summary'").drop("members", "error"))
 
 
 def occurrences(conversion: Conversion) -> DataFrame:
@@ -124,21 +123,20 @@ def occurrences(conversion: Conversion) -> DataFrame:
     Extension lines are counted per key, so repeated keys are never multiplied out.
     """
     matches = (
-        member_rows(conversion.blocks.where(F.col("member_no") != CORE))
-        .where("key IS NOT NULL")
+        conversion.extensions.where("key IS NOT NULL")
         .groupBy("path", "key", "member_no")
         .count()
         .groupBy("path", "key")
         .agg(F.collect_list("count").alias("matches"))
     )
     return (
-        skew_join(conversion.of_converted(conversion.places), matches, ["path", "key"], "left")
+        skew_join(conversion.of_converted(conversion.cores), matches, ["path", "key"], "left")
         .where("coalesce(array_size(matches), 0) = extensions")
         .selectExpr(
             "dataset_id",
-            "core_row",
+            "row_no AS core_row",
             "scientific_name",
-            *BOUNDS,
+            *(f"shape.{name}" for name in BOUNDS),
             "coalesce(aggregate(matches, 1L, (rows, n) -> rows * n), 1L) AS joined_rows",
         )
     )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.jobs.archives.conversion import Conversion, convert_archives, occurrences
+from fieldlake.jobs.archives.conversion import Conversion, convert_archives
 from fieldlake.jobs.archives.feeds import latest_entries, read_feed_items
 from fieldlake.jobs.archives.metadata import (
     publish_archive_collections,
@@ -49,11 +49,9 @@ def harvest_status(
             "bigint(NULL) AS joined_rows",
         )
     else:
-        counts = occurrences(conversion).groupBy("dataset_id")
         outcomes = conversion.datasets.select("dataset_id", "data_status", "failure")
-        joined = metadata.join(outcomes, "dataset_id").join(
-            counts.agg(F.sum("joined_rows").alias("joined_rows")), "dataset_id", "left"
-        )
+        counted = outcomes.join(conversion.row_counts, "dataset_id", "left")
+        joined = metadata.join(counted, "dataset_id")
     converted = F.col("data_status") == "converted"
     ill_formed = F.when(F.col("metadata_status") == "failed", "not well-formed XML")
     return joined.select(
@@ -133,7 +131,7 @@ def harvest(
     conversion = None if "data" in skip else convert_archives(datasets, files)
     steps = {
         "status": lambda: materialize(harvest_status(metadata, conversion, publisher)),
-        "data": lambda: write_geometry_tables(conversion, f"{output}/occurrences"),
+        "data": lambda: write_geometry_tables(conversion, output),
         "records": lambda: publish_archive_records(metadata, output, files, publisher),
         "collections": lambda: publish_archive_collections(metadata, files, output, publisher),
     }

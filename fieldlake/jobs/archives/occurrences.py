@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from fieldlake.functions.geometry import BOUNDS
 from fieldlake.functions.text import blank_to_null, squeeze
 from fieldlake.jobs.catalog.resources import extent_table
+from fieldlake.jobs.taxonomy.relations import lineages, resolve_synonyms
 from fieldlake.operators.boxes import count_points_in_boxes
 from fieldlake.operators.keyed import broadcast_if_small, keep_first, skew_join
 from fieldlake.operators.spelling import nearest_spellings
-from fieldlake.session import materialize
+from fieldlake.session import concurrently, materialize
 
 CELLS_PER_DEGREE = 2
 _CELL = ["cell_x", "cell_y"]
@@ -69,6 +70,38 @@ def suggest_taxa(occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
     return unmatched.join(suggested, "name").select("name", "occurrences", "taxon_id", "distance")
 
 
+def checklist(occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
+    """For each taxon the occurrences, datasets and species at or below it.
+
+    A synonym's occurrences count for its accepted taxon, or for none if it has none. They are
+    counted per taxon and dataset before they climb, so a kingdom gathers counts, not occurrences.
+    """
+    matched = match_taxa(occurrences.groupBy("dataset_id", "scientific_name").count(), taxa)
+    steps = [
+        lambda: resolve_synonyms(taxa),
+        lambda: materialize(lineages(taxa).select("taxon_id", "lineage")),
+    ]
+    synonyms, lines = concurrently(taxa.sparkSession, steps)
+
+    def with_ancestors(rows: DataFrame) -> DataFrame:
+        own = skew_join(rows, lines, ["taxon_id"]).withColumnRenamed("taxon_id", "own_id")
+        return own.withColumn("taxon_id", F.explode("lineage"))
+
+    accepted = skew_join(matched, synonyms, ["taxon_id"], "left").selectExpr(
+        "if(outcome IS NULL, taxon_id, final_id) AS taxon_id", "dataset_id", "count"
+    )
+    totals = with_ancestors(accepted).groupBy("taxon_id").agg(
+        F.sum("count").alias("occurrences"),
+        F.expr("sum(if(own_id = taxon_id, count, 0)) AS direct_occurrences"),
+        F.count_distinct("dataset_id").alias("datasets"),
+    )
+    named = taxa.select("taxon_id", "canonical_name", "taxon_rank")
+    found = materialize(named.join(totals, "taxon_id"))
+    species = with_ancestors(found.where("taxon_rank = 'species'").select("taxon_id"))
+    counts = species.groupBy("taxon_id").agg(F.count("*").alias("species"))
+    return found.join(counts, "taxon_id", "left").fillna(0, "species")
+
+
 def check_extents(occurrences: DataFrame, metadata: DataFrame) -> DataFrame:
     """Each dataset's real extent, and how many occurrences reach ``outside`` its declared box."""
     strays = "xmin < bbox[0] OR ymin < bbox[1] OR xmax > bbox[2] OR ymax > bbox[3]"

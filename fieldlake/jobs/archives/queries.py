@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fieldlake.jobs.archives import conversion, feeds, metadata, occurrences
 from fieldlake.jobs.archives.harvest import CatalogTarget, harvest, harvest_status, upsert_catalog
-from fieldlake.jobs.archives.tables import write_geometry_tables
+from fieldlake.jobs.archives.profiles import profile_tables
+from fieldlake.jobs.archives.tables import read_geometry_tables, write_geometry_tables
 from fieldlake.jobs.archives.unpacking import describe_archives
-from fieldlake.operators.columns import text_column
 from fieldlake.session import materialize, materialize_counting, scratch_folder
 from fieldlake.settings import REPORTING_DATE
 from fieldlake.sources.folders import files_like
@@ -36,6 +36,12 @@ def _occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.occurrences(_conversion(_files(spark, data_dir)))
 
 
+def _written_tables(spark: SparkSession, data_dir: str) -> str:
+    output = scratch_folder(spark, "occurrences")
+    write_geometry_tables(_conversion(_files(spark, data_dir)), output)
+    return output
+
+
 def _catalog(spark: SparkSession, data_dir: str) -> CatalogTarget:
     tables = read_tables(spark, data_dir, "catalog_datasets", "catalog_resources")
     return CatalogTarget(*tables, PROJECT_ID, REPORTING_DATE)
@@ -72,20 +78,22 @@ def archive_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the geometry tables, and return their keys, names and geometries as read back."""
-    output = scratch_folder(spark, "occurrences")
-    written = write_geometry_tables(_conversion(_files(spark, data_dir)), output).read()
-    # Folder names turn an empty id into null.
-    return written.fillna("", "dataset_id").select(
+    return read_geometry_tables(spark, _written_tables(spark, data_dir)).select(
         "dataset_id",
         "core_row",
         "extension_rows",
         "fid",
-        text_column(written, conversion.SCIENTIFIC_NAME).alias("scientific_name"),
+        "scientific_name",
         F.hex("geom").alias("geom_hex"),
         "srid",
     )
 
 
+def occurrence_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the geometry tables, and return each source column's type and range as read back."""
+    return profile_tables(spark, _written_tables(spark, data_dir))
+
+
 def archive_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the harvested datasets' catalog entries, and return each entry with its action."""
     files = _files(spark, data_dir)
@@ -136,6 +144,11 @@ def occurrence_taxon_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def taxon_occurrence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checklist of everything harvested, from each taxon up to its kingdom."""
+    return occurrences.checklist(_occurrences(spark, data_dir), read_table(spark, data_dir, "taxa"))
+
+
 def occurrence_fuzzy_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backbone taxon for each misspelt scientific name."""
     taxa = read_table(spark, data_dir, "taxa")

@@ -1,142 +1,216 @@
-"""The converted archives as tables with geometry, one folder per dataset.
+"""The converted archives as GeoParquet tables, each at the address that its records advertise.
 
-All datasets are written by one job, so they share their columns and each fills its own. Core
-columns keep their names, and those of an extension are called ``{file stem}__{name}``. Beyond the
-thousand most widespread columns, cells go to the map ``other_columns``; so does the second of two
-cells that one header names alike. No archive can therefore make the table too wide for the rest.
+Every dataset has the columns of its own headers, typed from its own cells, so none affects another.
+Core columns keep their names, and those of an extension are called ``{file stem}__{name}``. One
+Spark writer knows only one schema. Spark therefore joins, types and deals out the rows of all
+datasets together, as lists of cells, and each task writes its files with Arrow.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions.arrays import constant, or_empty
-from fieldlake.functions.geometry import from_wkt, point_wkb
-from fieldlake.functions.text import to_number
-from fieldlake.jobs.archives.conversion import FOOTPRINT, LATITUDE, LONGITUDE, TERMS, Conversion
-from fieldlake.jobs.archives.unpacking import CORE, header_position, member_rows, picked_cell
+from fieldlake.functions.geometry import BOUNDS, shapes_to_wkb
+from fieldlake.functions.text_types import fitting_types, preferred_type
+from fieldlake.jobs.archives.conversion import Conversion
+from fieldlake.jobs.archives.metadata import DATASET_FOLDER
+from fieldlake.jobs.archives.unpacking import CORE
 from fieldlake.operators.columns import distinct_names
-from fieldlake.operators.keyed import skew_join
-from fieldlake.session import materialize
-from fieldlake.sinks.partitioned import FolderTable
+from fieldlake.operators.keyed import broadcast_if_small, skew_join
+from fieldlake.session import materialize, task_count
+from fieldlake.sinks.layout import COMPRESSION
+from fieldlake.sinks.releases import STAGED, SUPERSEDED, address
+from fieldlake.storage import Location, escape_glob, new_run_id, task_file_system, task_output
 
 WGS84 = 4326
-OWN_COLUMNS = ("dataset_id", "core_row", "extension_rows", "fid", "geom", "srid", "other_columns")
-MAX_SHARED_COLUMNS = 1_000
-
-_FILE = f"if(member_no = {CORE}, '', member)"
-_PREFIX = rf"if(member_no = {CORE}, '', regexp_replace(member, r'^.*/|\.[^./]*$', '') || '__')"
-_UNSHARED_POSITIONS = "array_except(sequence(0, size(header) - 1), positions)"
-_UNSHARED_CELLS = f"""transform(
-    filter(unshared, at -> get(cells, at) <> ''), at -> ({_PREFIX} || header[at], cells[at])
-)"""
-
-
-@dataclass(frozen=True)
-class _SourceColumn:
-    """A header name of a core (``file`` is empty) or extension, and the members that have it."""
-
-    file: str
-    name: str
-    label: str
-    member_numbers: Sequence[int]
-
-
-def _shared_columns(converted: DataFrame) -> list[_SourceColumn]:
-    is_needed = (F.col("file") == "") & F.col("name").isin(*TERMS)
-    widespread = (
-        converted.selectExpr("inline(members)")
-        .selectExpr("*", f"{_FILE} AS file", "posexplode(header) AS (position, name)")
-        .groupBy("file", "name", F.expr(f"{_PREFIX} || name AS label"))
-        .agg(
-            F.count("*").alias("uses"),
-            F.min("position").alias("position"),
-            F.collect_set("member_no").alias("numbers"),
-        )
-        .orderBy(is_needed.desc(), F.desc("uses"), "file", "name")
-        .take(MAX_SHARED_COLUMNS)
-    )
-    widespread.sort(key=lambda row: (row.file, row.position, row.name))
-    return [_SourceColumn(row.file, row.name, row.label, row.numbers) for row in widespread]
-
-
-def _slot(member_no: int, column_no: int) -> str:
-    return f"member{member_no}_column{column_no}"
-
-
-def _member_table(blocks: DataFrame, number: int, columns: Sequence[_SourceColumn]) -> DataFrame:
-    """The lines of every archive's member with this number, their cells in the shared columns."""
-    held = {index: each for index, each in enumerate(columns) if number in each.member_numbers}
-    wanted = [{"file": each.file, "name": each.name} for each in held.values()]
-    positions = F.transform(
-        constant(wanted, "array<struct<file: string, name: string>>"),
-        lambda each: F.when(each["file"] == F.expr(_FILE), header_position(each["name"])),
+TEXT_BYTES_PER_FILE = 64 << 20
+
+OWN_COLUMNS = f"""dataset_id string, core_row bigint, extension_rows string, fid string,
+    scientific_name string, geom binary, srid int,
+    bbox struct<{", ".join(f"{name}: double" for name in BOUNDS)}>"""
+
+ARROW_TYPES = {
+    "boolean": pa.bool_(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "string": pa.string(),
+}
+_GEO_FOOTER = {
+    "version": "1.0.0",
+    "primary_column": "geom",
+    "columns": {"geom": {"encoding": "WKB", "geometry_types": []}},
+}
+_SOURCE_COLUMNS = rf"""flatten(transform(members, m -> transform(m.header, (header, at) -> struct(
+    m.member_no AS member_no,
+    at AS position,
+    header AS header,
+    if(m.member_no = {CORE}, '', regexp_replace(m.member, r'^.*/|\.[^./]*$', '') || '__') AS prefix,
+    coalesce(types[array(m.member_no, at)], 'string') AS data_type
+))))"""
+
+
+def _layouts(conversion: Conversion) -> DataFrame:
+    """For each converted dataset its typed ``columns``, and the number of ``files`` it needs."""
+    cells = conversion.lines.selectExpr("path", "member_no", "posexplode(cells) AS (at, cell)")
+    types = (
+        cells.where("cell <> ''")
+        .groupBy("path", "member_no", "at")
+        .agg(preferred_type(F.bit_and(fitting_types(F.col("cell")))).alias("type"))
+        .groupBy("path")
+        .agg(F.expr("map_from_entries(collect_list((array(member_no, at), type))) AS types"))
     )
-    cells = (picked_cell(order).alias(_slot(number, index)) for order, index in enumerate(held))
-    members = blocks.where(F.col("member_no") == number)
-    return member_rows(members, positions=positions, unshared=F.expr(_UNSHARED_POSITIONS)).select(
+    row_bytes = "aggregate(members, 0D, (sum, m) -> sum + m.data_bytes / greatest(m.data_rows, 1))"
+    sized = conversion.converted.join(conversion.row_counts, "dataset_id", "left")
+    return sized.join(types, "path", "left").selectExpr(
         "dataset_id",
-        "extensions",
-        "key",
-        F.col("row_no").alias(f"row{number}"),
-        F.expr(_UNSHARED_CELLS).alias(f"others{number}"),
-        *cells,
+        f"{_SOURCE_COLUMNS} AS columns",
+        f"greatest(ceil(joined_rows * {row_bytes} / {TEXT_BYTES_PER_FILE}), 1) AS files",
     )
 
 
-def _geometry(columns: Sequence[_SourceColumn]) -> Column:
-    core = {each.name: F.col(_slot(CORE, n)) for n, each in enumerate(columns) if not each.file}
-    x, y, footprint = (
-        core.get(term, F.lit(None).cast("string")) for term in (LONGITUDE, LATITUDE, FOOTPRINT)
-    )
-    return F.coalesce(from_wkt(footprint)["wkb"], point_wkb(to_number(x), to_number(y)))
-
-
-def geometry_table(conversion: Conversion) -> DataFrame:
-    """Each core line joined to every combination of its extension lines, with WKB ``geom``.
+def joined_lines(conversion: Conversion) -> DataFrame:
+    """Each core line with every combination of its extension lines; ``cells`` has a list of each.
 
-    A core line that some extension does not match is left out. The geometry is the footprint if
-    there is one, and otherwise the point.
-
-    Extensions are joined from the last to the first, and an archive's core enters at its own last
-    one. So a core without extensions is not shuffled, and all joins are inner joins, in which Spark
-    can split a hot key on either side.
+    A core line that some extension does not match is left out. Extensions are joined from the last
+    to the first, and an archive's core enters at its own last one. So a core without extensions is
+    not shuffled, and all joins are inner joins, in which Spark can split a hot key on either side.
     """
-    columns = _shared_columns(conversion.converted)
-    blocks = conversion.of_converted(conversion.blocks)
-    (last,) = conversion.converted.selectExpr("coalesce(max(size(members)), 1) - 1").first()
-    cores = _member_table(blocks, CORE, columns)
-    geometry = _geometry(columns)
 
     def cores_with(extensions: int) -> DataFrame:
-        return cores.where(F.col("extensions") == extensions).withColumn("geom", geometry)
+        cores = conversion.of_converted(conversion.cores).where(F.col("extensions") == extensions)
+        return cores.selectExpr(
+            "path",
+            "key",
+            "struct(dataset_id, row_no, scientific_name, shape, cells) AS core",
+            "CAST(array() AS array<struct<row_no: bigint, cells: array<string>>>) AS others",
+        )
 
+    (last,) = conversion.converted.selectExpr("coalesce(max(size(members)), 1) - 1").first()
     joined = cores_with(last)
     for number in range(last, CORE, -1):
-        lines = _member_table(blocks, number, columns).where("key IS NOT NULL").drop("extensions")
-        joined = skew_join(joined, lines, ["dataset_id", "key"])
-        joined = joined.unionByName(cores_with(number - 1), allowMissingColumns=True)
-    labels = distinct_names((each.label for each in columns), OWN_COLUMNS)
-    cells = (
-        F.coalesce(*(_slot(number, index) for number in each.member_numbers)).alias(labels[index])
-        for index, each in enumerate(columns)
+        lines = conversion.extensions.where(f"member_no = {number} AND key IS NOT NULL")
+        matched = skew_join(joined, lines.select("path", "key", "row_no", "cells"), ["path", "key"])
+        others = "array_prepend(others, struct(row_no, cells)) AS others"
+        joined = matched.selectExpr("path", "key", "core", others).union(cores_with(number - 1))
+    return joined.selectExpr(
+        "core.dataset_id",
+        "core.row_no AS core_row",
+        "array_join(CAST(others.row_no AS array<string>), ',') AS extension_rows",
+        "key AS fid",
+        "core.scientific_name",
+        "core.shape",
+        "array_prepend(others.cells, core.cells) AS cells",
+    )
+
+
+def _elements_at(lists: pa.ListArray, position: int) -> pa.Array:
+    offsets = lists.offsets.to_numpy()
+    return lists.values.take(pa.array(offsets[:-1] + position, mask=np.diff(offsets) <= position))
+
+
+def _typed(cells: pa.Array, data_type: str) -> pa.Array:
+    cells = pc.if_else(pc.equal(cells, ""), None, cells)
+    if data_type == "timestamp":
+        cells = pc.replace_substring_regex(cells, r"(\.\d{6})\d+", r"\1")
+        cells = pc.replace_substring_regex(cells, r"^(.{19}[.\d]*)$", r"\1Z")
+    return cells.cast(ARROW_TYPES[data_type])
+
+
+def _folder_name(dataset_id: str) -> str:
+    return address(dataset_id.replace("/", "%2F"))
+
+
+def _write_file(staging: str, run: str, layout: pa.Table, rows: pa.Table) -> pa.Table:
+    """Write one of a dataset's files. Each column's metadata names its place in the archive."""
+    (file,) = layout.to_pylist()
+    rows = rows.sort_by([("core_row", "ascending"), ("extension_rows", "ascending")])
+    shapes, cells = (rows[name].combine_chunks() for name in ("shape", "cells"))
+    own = {name: rows[name] for name in rows.column_names if name not in ("shape", "cells", "file")}
+    own["geom"], own["srid"] = shapes_to_wkb(shapes), pa.array(np.full(len(rows), WGS84, np.int32))
+    own["bbox"] = pa.StructArray.from_arrays([pc.struct_field(shapes, n) for n in BOUNDS], BOUNDS)
+
+    columns = file["columns"]
+    members = [_elements_at(cells, number) for number in range(columns[-1]["member_no"] + 1)]
+    fields, arrays = [pa.field(name, own[name].type) for name in own], list(own.values())
+    names = distinct_names((each["prefix"] + each["header"] for each in columns), own)
+    for name, each in zip(names, columns):
+        texts = _elements_at(members[each["member_no"]], each["position"])
+        arrays.append(_typed(texts, each["data_type"]))
+        source = {key: each[key] for key in ("member_no", "position", "header")}
+        fields.append(pa.field(name, arrays[-1].type, metadata={"source": json.dumps(source)}))
+    footer = {"geo": json.dumps(_GEO_FOOTER), "dataset_id": file["dataset_id"]}
+    table = pa.table(arrays, schema=pa.schema(fields, footer))
+
+    files, root = task_file_system(staging)
+    path = f"{root}/{_folder_name(file['dataset_id'])}/part-{file['file']:05d}-{run}.parquet"
+    with task_output(files, path) as stream:
+        pq.write_table(table, stream, compression=COMPRESSION)
+    return layout.select(["dataset_id"])
+
+
+def _move_into_place(
+    output: str, run: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Exchange each dataset's earlier files, which are kept, for this run's. Safe to repeat."""
+    files, root = task_file_system(output)
+
+    def move_files(source: str, target: str, of_this_run: bool) -> None:
+        for file in files.get_file_info(fs.FileSelector(source, allow_not_found=True)):
+            if (run in file.base_name) == of_this_run:
+                files.create_dir(target)
+                files.move(file.path, f"{target}/{file.base_name}")
+
+    for batch in batches:
+        for name in map(_folder_name, batch["dataset_id"].to_pylist()):
+            public = f"{root}/{DATASET_FOLDER}/{name}"
+            move_files(public, f"{root}/{SUPERSEDED}/{run}/{name}", of_this_run=False)
+            move_files(f"{root}/{STAGED}/{run}/{name}", public, of_this_run=True)
+        yield batch
+
+
+def write_geometry_tables(conversion: Conversion, output: str) -> None:
+    """Replace ``ipt/datasets/{id}.parquet`` for every converted dataset; all others stay.
+
+    The geometry is the footprint if there is one, and otherwise the point. No address changes
+    before every file has been written.
+    """
+    layouts, run = materialize(_layouts(conversion)), new_run_id()
+    location = Location(layouts.sparkSession, output)
+    files = layouts.withColumn("file", F.expr("explode(sequence(0L, files - 1))"))
+    rows = skew_join(
+        joined_lines(conversion), broadcast_if_small(layouts.drop("columns")), ["dataset_id"]
+    ).withColumn("file", F.expr("pmod(xxhash64(core_row, extension_rows), files)"))
+    by_file = files.groupBy("dataset_id", "file").cogroup(
+        rows.drop("files").groupBy("dataset_id", "file")
     )
-    others = F.concat(*(or_empty(f"others{number}") for number in range(CORE, last + 1)))
-    own = {
-        "core_row": F.col(f"row{CORE}"),
-        "extension_rows": F.concat_ws(",", *(f"row{n}" for n in range(CORE + 1, last + 1))),
-        "fid": F.col("key"),
-        "srid": F.lit(WGS84),
-        "other_columns": F.map_from_entries(others),
-    }
-    return joined.withColumns(own).select(*OWN_COLUMNS, *cells)
-
-
-def write_geometry_tables(conversion: Conversion, output: str) -> FolderTable:
-    """Replace the ``dataset_id=`` folder of every converted dataset; all other folders stay."""
-    rows = materialize(geometry_table(conversion))
-    table = FolderTable(rows.sparkSession, output, rows.schema, ["dataset_id"])
-    table.replace_groups(rows, conversion.converted.select("dataset_id"))
-    return table
+    with (location / STAGED).temporary(run) as staged:
+        staging = staged.qualified()
+        written = by_file.applyInArrow(
+            lambda layout, own: _write_file(staging, run, layout, own), "dataset_id string"
+        )
+        ready = materialize(written).repartition(task_count(written), "dataset_id").distinct()
+        moved = ready.mapInArrow(partial(_move_into_place, location.qualified(), run), ready.schema)
+        moved.write.format("noop").mode("append").save()
+
+
+def read_geometry_tables(spark: SparkSession, output: str) -> DataFrame:
+    """The columns that all harvested tables have, from all of them."""
+    pattern = f"{escape_glob(output)}/{DATASET_FOLDER}/*.parquet"
+    paths = [pattern] if Location(spark, pattern).matches_any() else []
+    return spark.read.schema(OWN_COLUMNS).parquet(*paths, recursiveFileLookup=True)
+
+
+def harvested_occurrences(spark: SparkSession, output: str) -> DataFrame:
+    """What the occurrence analyses start from, taken from the tables of an earlier harvest."""
+    rows = read_geometry_tables(spark, output)
+    return rows.select("dataset_id", "core_row", "scientific_name", "bbox.*").distinct()

@@ -8,15 +8,17 @@ cells, so one very large archive does not hold up the run.
 import csv
 import io
 import lzma
+import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
+from typing import BinaryIO
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +28,7 @@ from fieldlake.functions.evaluation import compute_once
 from fieldlake.functions.text import blank_to_null
 from fieldlake.functions.xml_documents import element_text, parse_xml
 from fieldlake.session import task_count
+from fieldlake.storage import task_file_system
 
 CORE = 0
 LINES_PER_BLOCK = 2_000
@@ -33,7 +36,7 @@ _BLOCKS_PER_BATCH = 50
 
 _MEMBER = """struct<
     member_no: int, member: string, encoding: string, separator: string, delimiter: string,
-    quote: string, header: array<string>, key_index: int, data_rows: bigint
+    quote: string, header: array<string>, key_index: int, data_rows: bigint, data_bytes: bigint
 >"""
 # Blocks fill ``source``, ``first_row`` and ``lines``. After them, every archive gives one closing
 # row with either its ``members`` or an ``error``.
@@ -79,9 +82,21 @@ def _member_format(node: Element, number: int) -> dict:
 
 
 def _lines(archive: zipfile.ZipFile, member: dict) -> Iterator[str]:
+    """The lines of a member. One ends at LF or CRLF, unless that is inside a quoted cell."""
+    quote = member["quote"]
+    mark, delimiter = re.escape(quote or '"'), re.escape(member["delimiter"])
+    cell = f"(?:{mark}(?:[^{mark}]++|{mark}{mark})*+{mark}|(?!{mark}))(?:(?!{delimiter}).)*+"
+    closes_its_quotes = re.compile(f"(?s){cell}(?:{delimiter}{cell})*+").fullmatch
+    pending = []
     with archive.open(member["member"]) as raw:
-        for line in io.TextIOWrapper(raw, member["encoding"] or "UTF-8", newline="\n"):
-            yield line.removesuffix("\n").removesuffix("\r")
+        for text in io.TextIOWrapper(raw, member["encoding"] or "UTF-8", newline="\n"):
+            rest = quote + text if pending else text
+            pending.append(text)
+            if not (quote and quote in rest) or closes_its_quotes(rest):
+                yield "".join(pending).removesuffix("\n").removesuffix("\r")
+                pending = []
+    if pending:
+        raise ValueError(f"{member['member']} leaves a quote unclosed")
 
 
 def _header(line: str, member: dict) -> list[str]:
@@ -96,20 +111,28 @@ def _header(line: str, member: dict) -> list[str]:
     return names
 
 
-def _unpack(path: str, content: bytes | None, with_lines: bool) -> Iterator[dict]:
+def _open(source: str | bytes | None) -> BinaryIO:
+    """A zip that is given by its location or by its bytes."""
+    if isinstance(source, str):
+        files, path = task_file_system(source)
+        return files.open_input_file(path)
+    return io.BytesIO(source)
+
+
+def _unpack(path: str, source: str | bytes | None, with_lines: bool) -> Iterator[dict]:
     members = []
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for number, node in enumerate(_described_members(archive)):
-            member = _member_format(node, number)
-            lines = _lines(archive, member)
-            member["header"] = _header(next(lines, ""), member)
-            count = 0
-            for block in batched(filter(None, lines), LINES_PER_BLOCK):
-                if with_lines:
-                    yield {"path": path, "source": member, "first_row": count + 1, "lines": block}
-                count += len(block)
-            members.append(member | {"data_rows": count})
+        with _open(source) as stream, zipfile.ZipFile(stream) as archive:
+            for number, node in enumerate(_described_members(archive)):
+                member = _member_format(node, number)
+                lines = _lines(archive, member)
+                member["header"] = _header(next(lines, ""), member)
+                rows = size = 0
+                for block in batched(filter(None, lines), LINES_PER_BLOCK):
+                    if with_lines:
+                        yield dict(path=path, source=member, first_row=rows + 1, lines=block)
+                    rows, size = rows + len(block), size + sum(map(len, block))
+                members.append(member | {"data_rows": rows, "data_bytes": size})
     except _DAMAGE as error:
         yield {"path": path, "error": str(error) or type(error).__name__}
     else:
@@ -122,65 +145,54 @@ def _unpack_batches(
     rows = (
         row
         for batch in batches
-        for path, content in zip(batch["path"], batch["content"])
-        for row in _unpack(path.as_py(), content.as_py(), with_lines)
+        for path, source in zip(*batch.columns)
+        for row in _unpack(path.as_py(), source.as_py(), with_lines)
     )
     for group in batched(rows, _BLOCKS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(group), schema)
 
 
 def unpack(archives: DataFrame, with_lines: bool = True) -> DataFrame:
-    """Stream the zips in ``content`` to blocks of lines and one closing row per archive."""
-    schema = StructType.fromDDL(_UNPACKED)
-    read = partial(_unpack_batches, schema=to_arrow_schema(schema), with_lines=with_lines)
-    return archives.select("path", "content").mapInArrow(read, schema)
-
-
-def archive_summaries(unpacked: DataFrame) -> DataFrame:
-    """One row per archive: its ``members``, or the ``error`` that makes it unreadable."""
-    return unpacked.where("source IS NULL").select("path", "members", "error")
-
-
-def line_blocks(unpacked: DataFrame) -> DataFrame:
-    """The blocks, each with the description of its member.
+    """Deal out the zips, and stream each to blocks of lines and one closing row.
 
-    An archive that later proved unreadable may have given blocks too.
+    The files of a real folder are read from their ``uri``, so they may have any size. An archive
+    that later proves unreadable may have given blocks too.
     """
-    return unpacked.where("source IS NOT NULL").select("path", "source.*", "first_row", "lines")
-
-
-def header_position(name: Column | str) -> Column:
-    """Where a block's lines hold the cell under a header name, from 0; -1 if they do not."""
-    return F.array_position("header", name).cast("int") - 1
-
-
-def picked_cell(number: int) -> Column:
-    """In :func:`member_rows`, the cell at one of the ``positions``; null if empty or absent."""
-    return F.expr(f"nullif(get(cells, get(positions, {number})), '')")
+    schema = StructType.fromDDL(_UNPACKED)
+    read = partial(_unpack_batches, schema=to_arrow_schema(schema), with_lines=with_lines)
+    sources = archives.select("path", "uri" if "uri" in archives.columns else "content")
+    return sources.repartition(task_count(sources), "path").mapInArrow(read, schema)
 
 
-def member_rows(blocks: DataFrame, **per_block: Column) -> DataFrame:
-    """One row per data line, with its block's columns, ``row_no`` from 1, ``cells`` and ``key``.
+def split_blocks(unpacked: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The closing rows, and a row per data line with ``row_no`` from 1, ``cells`` and ``key``.
 
-    ``per_block`` adds columns that are evaluated once per block, such as the ``positions`` that
-    :func:`picked_cell` reads, so that a line never has to search its header.
+    A core line also gets a column for each of the header ``names``, null if empty or absent. Their
+    positions are found once per block, so that a line never has to search its header.
     """
-    dealt_out = blocks.repartition(task_count(blocks), "path", "member_no", "first_row")
-    for name, value in per_block.items():
-        dealt_out = dealt_out.withColumn(name, value)
-    lines = dealt_out.selectExpr("*", "posexplode(lines) AS (index, line)")
+    header = F.when(F.col("source.member_no") == CORE, F.col("source.header"))
+    positions = F.array(*(F.array_position(header, name).cast("int") - 1 for name in names))
+    dealt_out = unpacked.repartition(task_count(unpacked), "path", "source.member_no", "first_row")
+    lines = dealt_out.select("*", "source.*", positions.alias("positions")).selectExpr(
+        "*", "posexplode_outer(lines) AS (index, line)"
+    )
     cells = split_cells(F.col("line"), F.col("delimiter"), F.col("quote"))
+    picked = (blank_to_null(F.get("cells", F.col("positions")[n])) for n in range(len(names)))
     return compute_once(lines, cells=cells).select(
-        *dealt_out.drop("lines").columns,
+        "path",
+        "members",
+        "error",
+        "member_no",
         F.expr("first_row + index AS row_no"),
         "cells",
         blank_to_null(F.get("cells", "key_index")).alias("key"),
+        *(cell.alias(name) for cell, name in zip(picked, names)),
     )
 
 
 def describe_archives(archives: DataFrame) -> DataFrame:
     """One row per described member, or one with ``member_no`` -1 for an unreadable archive."""
-    summaries = archive_summaries(unpack(archives, with_lines=False))
+    summaries = unpack(archives, with_lines=False)
     return summaries.selectExpr("path", "inline_outer(members)").selectExpr(
         "path",
         "coalesce(member_no, -1) AS member_no",

@@ -5,6 +5,7 @@ import io
 import re
 import struct
 import zipfile
+from datetime import date
 from functools import cache
 from itertools import product
 from xml.etree import ElementTree
@@ -49,7 +50,8 @@ def _member(archive, node, key_tag):
     name = first_text(node, "{*}files/{*}location")
     quote = node.get("fieldsEnclosedBy")
     header, *rows = csv.reader(
-        re.split("\r?\n", archive.read(name).decode(node.get("encoding"))),
+        io.StringIO(archive.read(name).decode(node.get("encoding"))),
+        strict=True,
         delimiter=node.get("fieldsTerminatedBy").replace("\\t", "\t"),
         **({"quotechar": quote} if quote else {"quoting": csv.QUOTE_NONE}),
     )
@@ -69,7 +71,7 @@ def members(content):
         meta = xml_or_none(archive.read("meta.xml"))
         extensions = [_member(archive, node, "{*}coreid") for node in meta.findall("{*}extension")]
         return [_member(archive, meta.find("{*}core"), "{*}id"), *extensions]
-    except (zipfile.BadZipFile, LookupError, ValueError, AttributeError):
+    except (zipfile.BadZipFile, csv.Error, LookupError, ValueError, AttributeError):
         return None
 
 
@@ -150,6 +152,50 @@ def harvest(tables):
     return harvested
 
 
+def _reader_of(cells):
+    """Name and conversion of the first type that fits, among those that the tables hold."""
+    integer = "-?(0|[1-9][0-9]*)"
+    types = {
+        "boolean": ("(?i)true|false", str),
+        "bigint": (integer, float),
+        "double": (rf"{integer}(\.\d+)?([eE][+-]?\d+)?", float),
+        "date": (r"\d{4}-\d\d-\d\d", date.fromisoformat),
+    }
+    for name, (spelling, read) in types.items():
+        try:
+            if cells and all(re.fullmatch(spelling, c) and read(c) is not None for c in cells):
+                return name, read
+        except ValueError:
+            pass
+    return "string", str
+
+
+def typed_columns(tables):
+    zips = tables.files("archives/*.zip")
+    for status, joined, _ in harvest(tables):
+        if status["data_status"] != "converted":
+            continue
+        content = zips["archives/{dataset_id}-v{version}.zip".format(**status)]["content"]
+        numbers = ["{core_row},{extension_rows}".format(**row).split(",") for row in joined]
+        for member_no, member in enumerate(members(content)):
+            used = [member["rows"][int(each[member_no]) - 1] for each in numbers]
+            for position, header in enumerate(member["header"]):
+                name, read = _reader_of([row[header] for row in member["rows"] if header in row])
+                values = [read(row[header]) for row in used if header in row]
+                yield {
+                    "dataset_id": status["dataset_id"],
+                    "member_no": member_no,
+                    "position": position,
+                    "header": header,
+                    "data_type": name,
+                    "filled": len(values),
+                } | {
+                    f"{end}_{kind}": bound((v for v in values if type(v) is of), default=None)
+                    for kind, of in {"number": float, "date": date}.items()
+                    for end, bound in {"min": min, "max": max}.items()
+                }
+
+
 def occurrences(tables):
     rows = (row for _, joined, _ in harvest(tables) for row in joined)
     return list({(row["dataset_id"], row["core_row"]): row for row in rows}.values())

@@ -5,7 +5,7 @@ import math
 from collections import Counter
 from datetime import UTC, datetime
 from functools import cache
-from pathlib import PurePosixPath
+from pathlib import Path, PurePosixPath
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -121,6 +121,13 @@ def files_frame(spark, contents, modified_at=NOON):
     return frame(spark, "stored_files", rows)
 
 
+def write_files(folder, contents):
+    """A real folder tree from paths and their text or bytes."""
+    for path, data in contents.items():
+        Path(folder, path).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, path).write_bytes(data if isinstance(data, bytes) else data.encode())
+
+
 def page(endpoint, body, **columns):
     """A landed page; a body that is not text is written as JSON."""
     text = body if body is None or isinstance(body, str) else json.dumps(body)

@@ -12,19 +12,22 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from fieldlake.jobs.archives import queries
-from fieldlake.jobs.archives.conversion import convert_archives
+from fieldlake.jobs.archives import tables as geometry_tables
+from fieldlake.jobs.archives.conversion import convert_archives, occurrences
 from fieldlake.jobs.archives.feeds import announced_datasets
 from fieldlake.jobs.archives.harvest import CatalogTarget, harvest
-from fieldlake.jobs.archives.tables import geometry_table
 from fieldlake.jobs.archives.unpacking import LINES_PER_BLOCK, describe_archives
+from fieldlake.jobs.taxonomy import sql as taxonomy_sql
 from fieldlake.settings import Publisher
 from fieldlake.sinks.releases import open_release
+from fieldlake.sources.folders import read_folder
 from tests.plain import archives as plain
 from tests.plain.catalog import BOUNDS, box_of, extents, join
-from tests.support import files_frame, frame, rows_of, values_of
+from tests.support import assert_same_rows, at, files_frame, frame, rows_of, values_of, write_files
 
 CORE_HEADER = "id\tscientificName\tdecimalLatitude\tdecimalLongitude\n"
 EML = """<eml><dataset><title>T &amp; t</title>
@@ -60,10 +63,10 @@ def zipped(members):
     return buffer.getvalue()
 
 
-def archive(core, **extensions):
+def archive(core, quote="", **extensions):
     def described(tag, key, name):
         return (
-            rf'<{tag} encoding="UTF-8" fieldsTerminatedBy="\t" fieldsEnclosedBy="">'
+            rf'<{tag} encoding="UTF-8" fieldsTerminatedBy="\t" fieldsEnclosedBy="{quote}">'
             f'<files><location>{name}.txt</location></files><{key} index="0"/></{tag}>'
         )
 
@@ -74,6 +77,16 @@ def archive(core, **extensions):
     )
 
 
+def harvest_data(spark, out, archives):
+    contents = {f"archives/{name}-v1.zip": content for name, content in archives.items()}
+    files = files_frame(spark, contents | {"feeds/f.xml": feed(*archives)})
+    return harvest(files, out, skip=ONLY_DATA)["status"]
+
+
+def table_of(spark, out, dataset):
+    return spark.read.parquet(f"{out}/ipt/datasets/{dataset}.parquet")
+
+
 @pytest.mark.parametrize(
     "query, expected",
     [
@@ -251,45 +264,111 @@ def test_members_are_joined_with_their_columns_kept_apart(spark, out):
     harvest(
         files_frame(spark, contents | {"feeds/f.xml": feed("joined", "many")}), out, skip=ONLY_DATA
     )
-    written = spark.read.parquet(f"{out}/occurrences")
     names = ("scientificName", "facts__scientificName", "media__scientificName", "FID_2")
-    combined = written.where("dataset_id = 'joined'")
+    combined = table_of(spark, out, "joined")
     assert values_of(combined, "core_row", "extension_rows", *names) == [
         (1, "1,2", "x", "p", "v", "own"),
         (1, "3,2", "x", "r", "v", "own"),
         (2, "4,1", "y", "s", "u", None),
     ]
+    written = table_of(spark, out, "many")
     assert written.where("fid = 'k' || (core_row - 1)").count() == 2 * LINES_PER_BLOCK + 1
 
 
-def test_archives_with_other_extensions_in_another_order_share_their_columns(spark, out):
+def test_a_table_is_the_same_alone_as_beside_archives_with_other_headers(spark, out):
     core, facts, media = CORE_HEADER + "a\tx\t1\t2\n", "id\tweight\na\t7\n", "id\turl\na\tu\n"
+    extra = "".join(f"\textra{number}" for number in range(1500))
     archives = {
         "both": archive(core, facts=facts, media=media),
-        "none": archive(core),
-        "one": archive(core, media=media),
-        "swapped": archive(core, media=media, facts="key\tnote\tweight\na\tn\t8\n"),
+        "cased": archive(core.replace("scientificName", "ScientificName"), media=media),
+        "swapped": archive(core, media=media, facts="key\tnote\tweight\na\tn\theavy\n"),
+        "_wide": archive(core.replace("\n", f"{extra}\n")),
     }
-    contents = {f"archives/{name}-v1.zip": content for name, content in archives.items()}
-    harvest(files_frame(spark, contents | {"feeds/f.xml": feed(*archives)}), out, skip=ONLY_DATA)
-    written = spark.read.parquet(f"{out}/occurrences")
-    assert values_of(written, "dataset_id", "extension_rows", "facts__weight", "media__url") == [
-        ("both", "1,1", "7", "u"),
-        ("none", "", None, None),
-        ("one", "1", None, "u"),
-        ("swapped", "1,1", "8", "u"),
+    harvest_data(spark, f"{out}/alone", {"both": archives["both"]})
+    urls = dict(values_of(harvest_data(spark, out, archives), "dataset_id", "parquet_url"))
+    rows = {
+        name: pq.read_table(url.replace(Publisher().store_url, out)).to_pylist()[0]
+        for name, url in urls.items()
+    }
+    assert [rows["both"]] == rows_of(table_of(spark, f"{out}/alone", "both"))
+    assert (rows["both"]["facts__weight"], rows["swapped"]["facts__weight"]) == (7, "heavy")
+    assert (rows["cased"]["ScientificName"], rows["_wide"]["extra1499"]) == ("x", "extra1499")
+    assert values_of(geometry_tables.read_geometry_tables(spark, out), "dataset_id") == sorted(urls)
+
+
+def test_columns_get_the_first_type_that_fits_all_their_cells(spark, out):
+    columns = {
+        "flag": (["TRUE", "false"], [True, False]),
+        "count": (["-3", ""], [-3, None]),
+        "huge": (["1", "9223372036854775808"], [1.0, 2.0**63]),
+        "code": (["1", "007"], ["1", "007"]),
+        "padded": (["1", " 2"], ["1", " 2"]),
+        "day": (["2024-02-29", ""], [date(2024, 2, 29), None]),
+        "no_day": (["2024-02-29", "2023-02-29"], ["2024-02-29", "2023-02-29"]),
+        "time": (
+            ["2024-01-01 12:00:00", "2024-01-01T14:00:00.123456789+02:00"],
+            [at("2024-01-01 12:00"), at("2024-01-01 12:00:00.123456")],
+        ),
+    }
+    lines = [[*CORE_HEADER.split(), *columns]]
+    lines += (["k", "7", "1", "2", *(cells[n] for cells, _ in columns.values())] for n in (0, 1))
+    harvest_data(spark, out, {"a": archive("\n".join(map("\t".join, lines)))})
+    rows = rows_of(table_of(spark, out, "a"))
+    assert {name: [row[name] for row in rows] for name in columns} == {
+        name: values for name, (_, values) in columns.items()
+    }
+    assert (rows[0]["scientificName"], rows[0]["scientific_name"]) == (7, "7")
+
+
+def test_typed_tables(tables):
+    tables.check(queries.occurrence_typed_tables, plain.typed_columns(tables))
+
+
+def test_checklist(tables):
+    final = {r["taxon_id"]: r["final_id"] for r in tables.sql(taxonomy_sql.RESOLVED_SYNONYMS_SQL)}
+    lines = {row["taxon_id"]: row["lineage"] for row in tables.sql(taxonomy_sql.LINEAGES_SQL)}
+    taxa, below = {row["taxon_id"]: row for row in tables.rows("taxa")}, defaultdict(list)
+    for row in plain.taxon_matches(tables):
+        taxon = final.get(row["taxon_id"], row["taxon_id"])
+        for ancestor in lines.get(taxon, []):
+            below[ancestor].append((taxon, row["dataset_id"]))
+    species = Counter(up for t in below if taxa[t]["taxon_rank"] == "species" for up in lines[t])
+    expected = [
+        only([taxa[taxon]], "taxon_id", "canonical_name", "taxon_rank")[0]
+        | {
+            "occurrences": len(found),
+            "direct_occurrences": sum(own == taxon for own, _ in found),
+            "datasets": len({dataset for _, dataset in found}),
+            "species": species[taxon],
+        }
+        for taxon, found in below.items()
     ]
+    tables.check(queries.taxon_occurrence_rollup, expected)
 
 
-def test_cells_beyond_the_shared_columns_are_kept_in_a_map(spark, monkeypatch):
-    monkeypatch.setattr("fieldlake.jobs.archives.tables.MAX_SHARED_COLUMNS", 3)
-    core = CORE_HEADER.replace("\n", "\tscientificName\tunused\n") + "a\tfirst\t1\t2\tsecond\t\n"
-    content = archive(core, facts="id\tweight\na\t7\n")
-    files = files_frame(spark, {"archives/a-v1.zip": content, "feeds/f.xml": feed("a")})
-    (row,) = rows_of(geometry_table(convert_archives(announced_datasets(files), files)))
-    assert row["scientificName"] == "first" and row["geom"] is not None
-    others = {"id": "a", "scientificName": "second", "facts__id": "a", "facts__weight": "7"}
-    assert dict(row["other_columns"]) == others
+def test_a_quoted_cell_keeps_its_line_breaks_and_must_be_closed(spark, out):
+    whole = CORE_HEADER + '1\t"two\r\n\n""lines""\t"\t1\t2\n2\t5" nail\t1\t2\n'
+    archives = {"cut": whole + '3\t"open\t1\t2\n', "whole": whole}
+    status = harvest_data(spark, out, {n: archive(text, "&quot;") for n, text in archives.items()})
+    assert values_of(status, "dataset_id", "data_failure") == [
+        ("cut", "core.txt leaves a quote unclosed"),
+        ("whole", None),
+    ]
+    names = values_of(table_of(spark, out, "whole"), "core_row", "scientificName")
+    assert names == [(1, 'two\r\n\n"lines"\t'), (2, '5" nail')]
+
+
+def test_a_large_archive_in_a_folder_is_streamed_into_several_files(spark, out, monkeypatch):
+    monkeypatch.setattr(geometry_tables, "TEXT_BYTES_PER_FILE", 1000)
+    core = CORE_HEADER + "".join(f"k\tname\t1\t{number}\n" for number in range(100))
+    contents = {"archives/a-v1.zip": archive(core, facts="id\nk\nk"), "feeds/f.xml": feed("a")}
+    write_files(f"{out}/landing", contents)
+    files = read_folder(spark, f"{out}/landing").drop("content")
+    harvest(files, out, skip=ONLY_DATA)
+    written = table_of(spark, out, "a")
+    assert (written.count(), len(written.inputFiles())) == (200, 3)
+    opened = occurrences(convert_archives(announced_datasets(files), files)).drop("joined_rows")
+    assert_same_rows(geometry_tables.harvested_occurrences(spark, out), opened)
 
 
 def test_a_key_with_most_extension_lines_is_split_over_tasks(spark, settings):
@@ -303,7 +382,7 @@ def test_a_key_with_most_extension_lines_is_split_over_tasks(spark, settings):
     facts = "id\tweight\n" + "".join(f"hot\t{number}\n" for number in range(60_000))
     content = archive(CORE_HEADER + "hot\tx\t1\t2\n", facts=facts)
     files = files_frame(spark, {"archives/a-v1.zip": content, "feeds/f.xml": feed("a")})
-    joined = geometry_table(convert_archives(announced_datasets(files), files))
+    joined = geometry_tables.joined_lines(convert_archives(announced_datasets(files), files))
     tasks = Counter(
         row["task"] for row in rows_of(joined.selectExpr("*", "spark_partition_id() task"))
     )
@@ -327,7 +406,8 @@ def test_a_new_version_replaces_only_its_own_output(spark, out):
         ("emptied", 0, None),
         ("newer", 1, None),
     ]
-    written = values_of(spark.read.parquet(f"{out}/occurrences"), "dataset_id", "scientificName")
+    written = values_of(table_of(spark, out, "*"), "dataset_id", "scientificName")
+    assert table_of(spark, out, "emptied").isEmpty()
     assert written == [("broken", "old"), ("kept", "old"), ("newer", "new")]
 
 

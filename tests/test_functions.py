@@ -16,7 +16,7 @@ from fieldlake.functions.delimited import split_cells
 from fieldlake.functions.fingerprints import json_fingerprint, xml_fingerprint
 from fieldlake.functions.sql import decimal_tag, register_functions
 from fieldlake.functions.xml_documents import escape_xml, plain_text
-from fieldlake.functions.yaml_documents import yaml_to_json
+from fieldlake.functions.yaml_documents import read_yaml
 from tests.support import assert_same_rows, at, frame, rows_of
 
 JSON_VALUES = st.recursive(
@@ -31,6 +31,10 @@ JSON_VALUES = st.recursive(
 )
 
 
+def wkb_of(shape):
+    return F.arrow_udf(geometry.shapes_to_wkb, "binary")(shape)
+
+
 @pytest.fixture
 def evaluate(spark):
     def run(function, values, data_type="string"):
@@ -172,7 +176,7 @@ def test_wkt_and_wkb_agree_on_every_geometry_type(check):
     fields = ("geometry_type", *geometry.BOUNDS)
     expected = {wkt: dict(zip(fields, values)) for wkt, values in cases.items()}
     check(
-        lambda value: geometry.hex_bounds(F.hex(geometry.from_wkt(value)["wkb"])),
+        lambda value: geometry.hex_bounds(F.hex(wkb_of(geometry.from_wkt(value)))),
         expected | {"POINT EMPTY": None, "POLYGON EMPTY": None},
     )
 
@@ -197,7 +201,7 @@ def test_wkb_variants_and_damage(check):
 
 
 def test_points_are_encoded_little_endian(evaluate):
-    encoded = evaluate(lambda x: geometry.point_wkb(x, F.lit(63.0)), [10.5, None], "double")
+    encoded = evaluate(lambda x: wkb_of(geometry.point_shape(x, x * 6)), [10.5, None], "double")
     assert encoded == [struct.pack("<BIdd", 1, 1, 10.5, 63.0), None]
 
 
@@ -239,4 +243,14 @@ def test_yaml_that_cannot_be_used_is_null(check):
     alias_bomb = "\n".join(["a0: &a0 x", *levels])
     unusable = [alias_bomb, "a: &a [*a]", "a: [", "a: !!python/name:os.getcwd", "a: 2024-13-45"]
     usable = {"1: 2024-01-05\nb: .nan": '{"1": "2024-01-05", "b": "nan"}', "": "null"}
-    check(yaml_to_json, dict.fromkeys(unusable) | usable)
+    check(lambda text: read_yaml(text)["json"], dict.fromkeys(unusable) | usable)
+    reasons = {alias_bomb: "aliases expand too far", "a: [": "not YAML", "a: 1": None}
+    check(lambda text: read_yaml(text)["problem"], reasons)
+
+
+def test_only_one_whole_value_is_json(check):
+    valid = ['{"a":1}', " [] ", '"x"', "null", "-1.5e3"]
+    invalid = ['{"a":1},2] junk', '{"a":1},null]', "1,2", "{'a':1}", '["\t"]', "NaN", "", "[1"]
+    verdicts = dict.fromkeys(valid, True) | dict.fromkeys([*invalid, None], False)
+    check(J.is_json, verdicts)
+    check(lambda text: J.parse_json(text).isNotNull(), verdicts)
