@@ -4,12 +4,15 @@ Two samples match if at least 40 genes are called in both and at most two of tho
 with identical calls are first merged into one profile. Profiles meet only where they share a
 signature, and every meeting is then checked on the full calls, so no false pair is returned.
 
-* The most-called genes are the markers. They are split into blocks, of which two mismatches spoil
-  two at most, and a profile is signed with every choice of all but two blocks. An uncalled marker
-  is filled in both ways. This finds every pair of profiles that lack no more than eight markers,
-  which is every pair there can be when all sheets draw on one panel of up to 48 genes.
-* A profile that lacks more markers comes from another panel. It meets the others through
-  bottom-k MinHash signatures (Broder, 1997), as many as find the hardest pair 99 times in 100.
+Each two gene panels that have 40 genes in common, and each panel with itself, are searched on those
+genes alone:
+
+* The 48 best-called are the markers. They are split into blocks, of which two mismatches spoil two
+  at most, and a profile is signed with every choice of all but two blocks. An uncalled marker is
+  filled in both ways. This finds every pair of profiles that lack no more than eight markers, which
+  is every pair there can be when the panels have up to 48 genes in common.
+* A profile that lacks more is patchy. It meets the others through bottom-k MinHash signatures
+  (Broder, 1997), as many as find two profiles of the usual patchiness 99 times in 100.
 """
 
 import math
@@ -22,10 +25,11 @@ from fieldlake.functions.arrays import constant
 from fieldlake.functions.evaluation import compute_once
 from fieldlake.functions.json_values import record
 from fieldlake.jobs.genetics.alleles import genotype
+from fieldlake.jobs.genetics.panels import Overlap, panel_overlaps
 from fieldlake.jobs.genetics.sheets import SAMPLE
 from fieldlake.operators.keyed import skew_join
 from fieldlake.operators.memberships import member_blocks
-from fieldlake.session import materialize, materialize_counting, task_count
+from fieldlake.session import materialize, task_count
 
 MIN_SHARED = 40
 MAX_MISMATCHES = 2
@@ -34,7 +38,7 @@ _MARKERS = 48
 _MAX_UNCALLED_MARKERS = _MARKERS - MIN_SHARED
 _MAX_BLOCKS = 12
 _CHANCE_MEETINGS_PER_PROFILE = 0.1
-_MAX_BANDS = 256
+_SIGNATURES_PER_MEETING = 50
 _MISS_RATE = 0.01
 
 
@@ -55,40 +59,6 @@ def _called_samples(samples: DataFrame) -> DataFrame:
     )
 
 
-def _choose_markers(called: DataFrame) -> list[Row]:
-    """The most-called genes, each with its commonest genotype and that one's share."""
-    return (
-        called.select(F.inline("calls"))
-        .groupBy("gene", "pair")
-        .count()
-        .groupBy("gene")
-        .agg(
-            F.sum("count").alias("calls"),
-            F.expr("max_by(pair, (count, pair)) AS pair"),
-            F.expr("max(count) / sum(count) AS share"),
-        )
-        .orderBy(F.desc("calls"), "gene")
-        .take(_MARKERS)
-    )
-
-
-def _with_marker_bits(profiles: DataFrame, markers: list[Row]) -> DataFrame:
-    """Add the bits of the markers that are ``uncalled`` and that have the ``common`` genotype."""
-    table = [{"gene": row.gene, "pair": row.pair, "bit": 1 << n} for n, row in enumerate(markers)]
-    listed = constant(table, "array<struct<gene: bigint, pair: int, bit: bigint>>")
-    return (
-        compute_once(profiles, by_gene=F.map_from_entries("calls"))
-        .withColumn("markers", listed)
-        .selectExpr(
-            "profile",
-            "calls",
-            "filter(markers, m -> by_gene[m.gene] IS NULL).bit AS uncalled",
-            "aggregate(markers, 0L, (bits, m) -> bits + if(by_gene[m.gene] = m.pair, m.bit, 0))"
-            " AS common",
-        )
-    )
-
-
 def _block_masks(markers: list[Row], profiles: int) -> list[int]:
     """The marker sets to sign with. More profiles call for more blocks, and so for longer sets."""
     by_chance = math.prod(row.share**2 + (1 - row.share) ** 2 for row in markers)
@@ -102,35 +72,75 @@ def _block_masks(markers: list[Row], profiles: int) -> list[int]:
     ]
 
 
-def _block_signatures(profiles: DataFrame, masks: list[int]) -> DataFrame:
+def _within_overlaps(profiles: DataFrame, overlaps: list[Overlap]) -> DataFrame:
+    """A row for each profile and overlap of its panel, with the calls that it has there.
+
+    ``uncalled`` are the bits of its missing markers, and ``common`` those of its usual genotypes.
+    """
+    described = [
+        {
+            "overlap": number,
+            "rarest_genes": list(overlap.rarest_genes),
+            "genes": [row.gene for row in overlap.genes],
+            "markers": [
+                {"gene": row.gene, "pair": row.pair, "bit": 1 << bit}
+                for bit, row in enumerate(overlap.genes[:_MARKERS])
+            ],
+            "masks": _block_masks(overlap.genes[:_MARKERS], overlap.samples),
+        }
+        for number, overlap in enumerate(overlaps)
+    ]
+    schema = """array<struct<overlap: int, rarest_genes: array<bigint>, genes: array<bigint>,
+        markers: array<struct<gene: bigint, pair: int, bit: bigint>>, masks: array<bigint>>>"""
+    listed = profiles.sparkSession.range(1).select(F.inline(constant(described, schema)))
+    by_panel = listed.withColumn("rarest_gene", F.explode("rarest_genes"))
+    placed = compute_once(
+        skew_join(profiles, by_panel, ["rarest_gene"]),
+        by_gene=F.map_from_entries("calls"),
+        called=F.array_intersect("genes", "calls.gene"),
+    )
+    return placed.where(F.size("called") >= MIN_SHARED).selectExpr(
+        "profile",
+        "overlap",
+        "masks",
+        "transform(called, gene -> named_struct('gene', gene, 'pair', by_gene[gene])) AS calls",
+        "size(called) / size(genes) AS call_rate",
+        "filter(markers, m -> by_gene[m.gene] IS NULL).bit AS uncalled",
+        "aggregate(markers, 0L, (bits, m) -> bits + if(by_gene[m.gene] = m.pair, m.bit, 0))"
+        " AS common",
+    )
+
+
+def _block_signatures(profiles: DataFrame) -> DataFrame:
     fillings = """aggregate(
         filter(uncalled, bit -> bit & mask <> 0),
         array(common & mask),
         (filled, bit) -> concat(filled, transform(filled, bits -> bits | bit))
     )"""
     return (
-        profiles.withColumn("mask", F.explode(constant(masks, "array<bigint>")))
-        .selectExpr("profile", "mask", f"explode({fillings}) AS bits")
-        .selectExpr("profile", "xxhash64(mask, bits) AS signature")
+        profiles.withColumn("mask", F.explode("masks"))
+        .selectExpr("profile", "overlap", "mask", f"explode({fillings}) AS bits")
+        .selectExpr("profile", "xxhash64(overlap, mask, bits) AS signature")
     )
 
 
-def _minhash_signatures(profiles: DataFrame) -> DataFrame:
-    sizes = profiles.select(F.size("calls").alias("size"), F.inline("calls"))
-    genes, most_calls = sizes.agg(F.count_distinct("gene"), F.max("size")).first()
-    called_in_either = min(genes, 2 * most_calls - MIN_SHARED)
-    agreeing = MIN_SHARED - MAX_MISMATCHES
+def _minhash_signatures(profiles: DataFrame, patchy: int, call_rate: float) -> DataFrame:
+    """Signatures of the width at which they and the chance meetings cost least together."""
+    both_called = call_rate / (2 - call_rate)
+    agreeing, by_chance = both_called * (1 - MAX_MISMATCHES / MIN_SHARED), both_called / 2
 
-    def bands_needed(width: int) -> int:
-        hit = math.comb(agreeing, width) / math.comb(called_in_either, width)
-        return math.ceil(math.log(_MISS_RATE) / math.log1p(-hit))
+    def bands(width: int) -> int:
+        return math.ceil(math.log(_MISS_RATE) / math.log1p(-(agreeing**width)))
 
-    width = max((n for n in range(1, agreeing) if bands_needed(n) <= _MAX_BANDS), default=1)
+    def cost(width: int) -> float:
+        return bands(width) * (1 + _SIGNATURES_PER_MEETING * patchy * by_chance**width)
+
+    width = min(range(1, MIN_SHARED - MAX_MISMATCHES), key=cost)
     drawn = (
         f"slice(sort_array(transform(calls, c -> (xxhash64(c.gene, band), c.pair))), 1, {width})"
     )
-    banded = profiles.selectExpr("*", f"explode(sequence(1, {bands_needed(width)})) AS band")
-    return banded.selectExpr("profile", "uncalled", f"xxhash64({drawn}) AS signature")
+    banded = profiles.selectExpr("*", f"explode(sequence(1, {bands(width)})) AS band")
+    return banded.selectExpr("profile", "uncalled", f"xxhash64(overlap, {drawn}) AS signature")
 
 
 def _meetings(signed: DataFrame, others: DataFrame) -> DataFrame:
@@ -140,21 +150,24 @@ def _meetings(signed: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(profiles: DataFrame, overlaps: list[Overlap]) -> DataFrame:
+    """The pairs of profiles that share a signature."""
+    placed = materialize(_within_overlaps(profiles, overlaps))
+    is_patchy = F.size("uncalled") > _MAX_UNCALLED_MARKERS
+    signed = _block_signatures(placed.where(~is_patchy))
+    candidates = _meetings(signed, signed)
+    patchy, call_rate = placed.where(is_patchy).agg(F.count("*"), F.avg("call_rate")).first()
+    if patchy:
+        sampled = _minhash_signatures(placed, patchy, call_rate)
+        candidates = candidates.unionByName(_meetings(sampled, sampled.where(is_patchy)))
+    return candidates.distinct()
+
+
 def _matching_profiles(called: DataFrame) -> DataFrame:
     """``(profile_a, profile_b, shared, mismatches)``, including each profile with itself."""
-    markers = _choose_markers(called)
-    off_panel = F.size("uncalled") > _MAX_UNCALLED_MARKERS
-    profiles, counts = materialize_counting(
-        _with_marker_bits(called, markers).dropDuplicates(["profile"]),
-        total=F.lit(True),
-        off_panel=off_panel,
-    )
-    signed = _block_signatures(profiles.where(~off_panel), _block_masks(markers, counts["total"]))
-    candidates = _meetings(signed, signed)
-    if counts["off_panel"]:
-        sampled = _minhash_signatures(profiles)
-        candidates = candidates.unionByName(_meetings(sampled, sampled.where(off_panel)))
-    compared = candidates.distinct()
+    distinct = called.drop("sample").dropDuplicates(["profile"])
+    profiles, overlaps = panel_overlaps(distinct, MIN_SHARED)
+    compared = _candidates(profiles, overlaps)
     for side in "ab":
         calls = profiles.selectExpr(
             f"profile AS profile_{side}",

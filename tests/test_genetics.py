@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from fieldlake.jobs.genetics import plates, queries, sheets
+from fieldlake.jobs.genetics import plates, queries, resampling, sheets
 from fieldlake.jobs.genetics.assignment import assign_populations, score_samples
 from fieldlake.jobs.genetics.components import principal_components
 from fieldlake.jobs.genetics.resampling import resampled_pairs
@@ -142,6 +142,29 @@ def test_pairs_are_found_across_many_panels(spark):
     assert all(pair in expected for pair in found) and len(found) >= 0.95 * len(expected)
 
 
+@pytest.mark.parametrize("failing_share", [0.02, 0.15])
+def test_two_large_panels_meet_only_where_fish_are_alike(spark, monkeypatch, failing_share):
+    rng, met, candidates = random.Random(7), [], resampling._candidates
+
+    def counted(*arguments):
+        pairs = candidates(*arguments)
+        met.append(pairs.count())
+        return pairs
+
+    rows = []
+    for number in range(400):
+        calls = [(f"g{gene}", rng.choice([1, 3]), rng.choice([1, 3])) for gene in range(128)]
+        for copy, first in enumerate([0, 32] if number % 4 == 0 else [32 * (number % 2)]):
+            typed = [call for call in calls[first : first + 96] if rng.random() > failing_share]
+            rows.append(("sheet", 2 * number + copy, None, typed))
+    fish = {row[:2]: {gene: tuple(sorted(pair)) for gene, *pair in row[3]} for row in rows}
+    expected = list(plain.resampled_pairs(fish))
+    monkeypatch.setattr(resampling, "_candidates", counted)
+    found = rows_of(resampled_pairs(frame(spark, SAMPLES, rows)))
+    assert all(pair in expected for pair in found) and len(found) >= 0.95 * len(expected) > 80
+    assert sum(met) < len(rows)
+
+
 def test_the_pairs_of_a_fish_on_every_sheet_come_from_many_tasks(spark):
     copies, calls = 600, [(f"g{n}", 1, 3) for n in range(40)]
     samples = frame(spark, SAMPLES, [(f"sheet {n}", 1, None, calls) for n in range(copies)])
@@ -205,6 +228,19 @@ def test_components_of_too_few_genes_are_zero(spark, alleles, scores):
     ]
 
 
+def test_components_of_five_thousand_genes(spark):
+    copies = np.random.default_rng(1).integers(0, 3, (100, 5000))
+    listed = frame(spark, "row_number bigint, copies array<int>", enumerate(copies.tolist()))
+    call = "named_struct('gene', string(at), 'allele1', 2 - int(n > 0), 'allele2', 2 - int(n > 1))"
+    samples = listed.selectExpr(
+        "*", "'s' AS path", "'p' AS pop_id", f"transform(copies, (n, at) -> {call}) AS genotypes"
+    )
+    scores = np.array(values_of(principal_components(samples), "pc1", "pc2"))
+    singular = np.linalg.svd(copies - copies.mean(axis=0), compute_uv=False)
+    assert np.allclose(scores.mean(axis=0), 0)
+    assert np.allclose(scores.T @ scores, np.diag(singular[:2] ** 2), rtol=0.001, atol=1e-6)
+
+
 def test_blank_headers(spark):
     files = files_frame(spark, {"s": "\ta\t\t\tskipped\t\tg\t\tlast\r\n", "empty": ""})
     names = values_of(sheets.header_table(sheets.read_sheets(files)), "position", "name")
