@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.dates import utc_date
 from fieldlake.jobs.stations.feeds import DELIVERY_ORDER, FEEDS, TAGS, time_column
-from fieldlake.jobs.stations.loading import quarantine
+from fieldlake.jobs.stations.loading import LOAD_NO, quarantine
 from fieldlake.session import concurrently
 from fieldlake.sinks.partitioned import Folder, FolderTable, has_rows
 from fieldlake.storage import StateLog
@@ -28,24 +28,16 @@ def by_folder(records: DataFrame) -> GroupedData:
     return records.fillna("", ["feed", "location"]).groupBy("feed", *FOLDERS)
 
 
-def _after(mark: dict, added_at: str) -> Column:
-    """Whether a row follows the mark, in a form that lets the scan skip all older data."""
-    added, marked = F.col(added_at), F.timestamp_micros(F.lit(mark["added_at_micros"]))
-    return (added >= marked) & ((added > marked) | (F.col("arrival_id") > mark["arrival_id"]))
-
-
-def _export_feed(feed: str, source: DataFrame, output: str, added_at: Column) -> FolderTable:
+def _export_feed(feed: str, source: DataFrame, output: str) -> FolderTable:
     happened = time_column(feed)
-    filed = with_folders(source.withColumn("_added_at", added_at), F.col(happened))
-    table = Folder(f"{output}/tables").table(feed, filed.drop("_added_at"), FOLDERS)
+    filed = with_folders(source, F.col(happened))
+    table = Folder(f"{output}/tables").table(feed, filed.drop(LOAD_NO), FOLDERS)
     progress = StateLog(table.location / "_progress")
-    if exported := progress.latest():
-        filed = filed.where(_after(exported, "_added_at"))
-    newest = "max(struct(unix_micros(_added_at) AS added_at_micros, arrival_id))"
-    (mark,) = filed.selectExpr(newest).first()
-    if mark is None:
+    gained = filed.where(F.col(LOAD_NO) > progress.latest().get(LOAD_NO, 0))
+    (last_load,) = gained.agg(F.max(LOAD_NO)).first()
+    if last_load is None:
         return table
-    rows = filed.drop("_added_at")
+    rows = gained.drop(LOAD_NO)
     record_key = ["site_code", happened, *(["tag"] if feed == TAGS else [])]
     has_time = F.col(happened).isNotNull()
     writes = [
@@ -53,37 +45,31 @@ def _export_feed(feed: str, source: DataFrame, output: str, added_at: Column) ->
         lambda: quarantine(rows.where(~has_time).drop(*FOLDERS), feed, Folder(output)),
     ]
     concurrently(source.sparkSession, writes)
-    progress.save(mark.asDict())
+    progress.save({LOAD_NO: last_load})
     return table
 
 
-def export_feeds(
-    sources: Mapping[str, DataFrame], output: str, added_at: str = "fetched_at"
-) -> dict[str, FolderTable]:
-    """Export what each feed's source has gained since the last export, which ``output`` remembers.
+def export_feeds(sources: Mapping[str, DataFrame], output: str) -> dict[str, FolderTable]:
+    """Export each feed's rows whose ``load_no`` is above the last one that ``output`` remembers.
 
-    The column ``added_at`` tells when a source gained a row. A record is exported once, as last
-    delivered. Only folders that gain a delivery are rewritten, and a source without new deliveries
-    is skipped.
+    A record is exported once, as last delivered. Only folders that gain a delivery are touched,
+    and a source without new deliveries is skipped.
     """
     if not sources:
         return {}
     spark = next(iter(sources.values())).sparkSession
-    exports = [
-        partial(_export_feed, *source, output, F.col(added_at)) for source in sources.items()
-    ]
+    exports = [partial(_export_feed, *source, output) for source in sources.items()]
     return dict(zip(sources, concurrently(spark, exports)))
 
 
 def export_database(spark: SparkSession, database: str, output: str) -> dict[str, FolderTable]:
     """Export the managed feed tables of a database, skipping those that are missing or empty.
 
-    A backfill adds deliveries that were fetched long ago, so what counts as new is the files
-    written since the last export. Run it between loads, not during one.
+    Run it between loads, not during one.
     """
     names = {feed: f"{database}.{feed}" for feed in FEEDS}
     sources = {feed: spark.table(name) for feed, name in names.items() if has_rows(spark, name)}
-    return export_feeds(sources, output, added_at="_metadata.file_modification_time")
+    return export_feeds(sources, output)
 
 
 def folder_summary(tables: Mapping[str, FolderTable]) -> DataFrame:

@@ -66,8 +66,11 @@ def environment_cursor_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feeds, then their increment, and return a summary of every folder."""
     readings, output = _readings(spark, data_dir), scratch_folder(spark, "station-export")
-    for landed in (readings.where(F.col("fetched_at") < SECOND_LOAD_FROM), readings):
-        tables = export.export_feeds({feed: feed_rows(landed, feed) for feed in FEEDS}, output)
+    is_early = F.col("fetched_at") < SECOND_LOAD_FROM
+    load_no = F.when(is_early, 1).otherwise(2).alias(loading.LOAD_NO)
+    for landed in (readings.where(is_early), readings):
+        sources = {feed: feed_rows(landed, feed).select("*", load_no) for feed in FEEDS}
+        tables = export.export_feeds(sources, output)
     return export.folder_summary(tables)
 
 

@@ -2,7 +2,7 @@
 
 Deliveries may be days late and must still count, so no watermark could ever expire a record.
 Instead of holding every record in streaming state for ever, the jobs that need to recognise a
-repeat look it up in the day partitions of the table that they write.
+repeat look it up in the touched partitions of the table that they write.
 """
 
 from pyspark.sql import DataFrame
@@ -20,11 +20,17 @@ from fieldlake.jobs.stations.feeds import (
     delivered_detections,
     record_time,
 )
-from fieldlake.jobs.stations.loading import dated_rows, feed_table, merge_voltages
-from fieldlake.operators.keyed import keep_first
+from fieldlake.jobs.stations.loading import (
+    LOAD_NO,
+    as_next_load,
+    dated_rows,
+    feed_table,
+    merge_voltages,
+)
+from fieldlake.operators.keyed import keep_first, keep_last, skew_join
 from fieldlake.session import materialize, task_count
 from fieldlake.sinks.partitioned import Folder, bucket_of
-from fieldlake.storage import Location
+from fieldlake.storage import Location, StateLog
 from fieldlake.streaming.running import StreamJob
 
 
@@ -34,22 +40,22 @@ def upsert_voltages(deliveries: DataFrame, job: StreamJob) -> DataFrame:
     of_feed = deliveries.where(F.col("feed") == VOLTAGE)
     job.for_each_batch(VOLTAGE, of_feed, lambda batch: merge_voltages(batch, target))
     job.wait()
-    return feed_table(deliveries, VOLTAGE, target).read()
+    return feed_table(deliveries, VOLTAGE, target).read().drop(LOAD_NO)
 
 
 def append_water_readings(deliveries: DataFrame, job: StreamJob) -> DataFrame:
     """Append each site and time once, as first delivered, however late it comes."""
-    target = Folder(job.output)
     rows = dated_rows(deliveries, ENVIRONMENT)
+    table = feed_table(deliveries, ENVIRONMENT, Folder(job.output))
 
     def append(batch: DataFrame) -> None:
         first_deliveries = keep_first(batch, ENVIRONMENT_KEY, DELIVERY_ORDER)
-        target.table(ENVIRONMENT, batch, ["day"]).append_new(first_deliveries, ENVIRONMENT_KEY)
+        table.append_new(as_next_load(first_deliveries, table), ENVIRONMENT_KEY)
 
     job.for_each_batch(ENVIRONMENT, rows.where("read_at IS NOT NULL"), append)
     job.append(f"{ENVIRONMENT}_rejected", rows.where("read_at IS NULL"))
     job.wait()
-    return feed_table(deliveries, ENVIRONMENT, target).read()
+    return table.read().drop(LOAD_NO)
 
 
 def archive_deliveries(deliveries: DataFrame, job: StreamJob) -> DataFrame:
@@ -72,42 +78,47 @@ def archive_summary(archive: DataFrame) -> DataFrame:
 
 
 def _hourly_counts(detections: DataFrame) -> DataFrame:
-    hour_start = F.timestamp_seconds(time_slice("detected_at", HOUR) * HOUR)
+    hour_start = F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start")
     is_test = F.col("tag_decimal") == TEST_TAG
-    return detections.groupBy("site_code", hour_start.alias("hour_start"), "day").agg(
+    counts = detections.groupBy("site_code", hour_start).agg(
         F.count_if(~is_test).alias("fish_detections"), F.count_if(is_test).alias("test_detections")
     )
+    return counts.withColumn("day", utc_date("hour_start"))
 
 
 def count_hourly_detections(deliveries: DataFrame, job: StreamJob) -> DataFrame:
     """Keep the distinct detections of fish and of the test tag counted per site and hour.
 
-    A batch adds its new detections to a table and recounts the days that it touched. Counts are
-    never incremented, so a replayed batch cannot count twice.
+    A batch adds its new detections to a table with a folder per hour since 1970, and recounts the
+    sites and hours that it touched. Counts are never incremented, so a replay cannot count twice.
     """
     target = Folder(job.output)
-    dated = delivered_detections(deliveries).withColumn("day", utc_date("detected_at"))
+    timed = delivered_detections(deliveries).withColumn("hour", time_slice("detected_at", HOUR))
+    seen = target.table("detections", timed, ["hour"])
+    counts = target.table("hourly_detections", _hourly_counts(timed), ["day"])
 
     def recount(batch: DataFrame) -> None:
         batch = materialize(batch.distinct())
-        seen = target.table("detections", batch, ["day"])
         seen.append_new(batch, DETECTION)
-        counts = _hourly_counts(seen.read_partitions_of(batch))
-        target.table("hourly_detections", counts, ["day"]).replace_partitions(counts)
+        touched = batch.select("site_code", "hour").distinct()
+        affected = skew_join(seen.read_partitions_of(batch), touched, touched.columns, "left_semi")
+        # Counts only grow, so the greater ones are the newer.
+        newer = ["fish_detections", "test_detections"]
+        counts.merge(_hourly_counts(affected), ["site_code", "hour_start"], newer)
 
-    job.for_each_batch("hourly_detections", dated, recount)
+    job.for_each_batch("hourly_detections", timed, recount)
     job.wait()
-    return target.table("hourly_detections", _hourly_counts(dated), ["day"]).read().drop("day")
+    return counts.read().drop("day")
 
 
 def track_tags(deliveries: DataFrame, job: StreamJob, buckets: int | None = None) -> DataFrame:
     """Keep where and when each tag was first and last seen, and at how many sites.
 
     The streaming state is one row per tag, built from aggregates that repeats and order cannot
-    change. Each batch merges the tags that it updated into a table of ``buckets`` folders, by
-    default one per task of the first run.
+    change. Each batch appends the tags that it updated to a table of ``buckets`` folders, by
+    default one per task of the first run. A tag's current row is the one with most ``deliveries``.
+    Whenever the table has doubled it is compacted, which costs a batch its own size on average.
     """
-    target = Folder(job.output)
     folder = Location(deliveries.sparkSession, job.output) / "tags_seen"
     bucket = bucket_of("tag_decimal", folder, buckets or task_count(deliveries))
     sighting = F.struct("detected_at", "site_code")
@@ -132,11 +143,24 @@ def track_tags(deliveries: DataFrame, job: StreamJob, buckets: int | None = None
         .withColumn("tag_bucket", bucket)
     )
 
+    table = Folder(job.output).table("tags_seen", tags, ["tag_bucket"])
+    sizes = StateLog(folder / "_sizes")
+
+    def current_rows() -> DataFrame:
+        return keep_last(table.read(), ["tag_decimal"], ["deliveries"])
+
     def store(batch: DataFrame) -> None:
-        # The number of deliveries only grows, so it tells a tag's newer state from its older.
-        table = target.table("tags_seen", batch, ["tag_bucket"])
-        table.merge(batch, ["tag_decimal"], ["deliveries"])
+        updates = materialize(batch)
+        table.append(updates)
+        before = sizes.latest()
+        rows = before.get("rows", 0) + updates.count()
+        compacted = before.get("compacted") or rows
+        if rows > 2 * compacted:
+            current = materialize(current_rows())
+            table.replace_partitions(current)
+            rows = compacted = current.count()
+        sizes.save({"rows": rows, "compacted": compacted})
 
     job.for_each_batch("tags_seen", tags, store, mode="update")
     job.wait()
-    return target.table("tags_seen", tags, ["tag_bucket"]).read().drop("deliveries", "tag_bucket")
+    return current_rows().drop("deliveries", "tag_bucket")

@@ -1,13 +1,15 @@
 """What the writers leave behind, also when a run stops, and what the readers make of files."""
 
 import zipfile
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlake.session import shared_folder
+from fieldlake.session import concurrently, shared_folder
 from fieldlake.sinks.documents import store_documents, store_lines
 from fieldlake.sinks.layout import cluster_for_folders
 from fieldlake.sinks.partitioned import Database, Folder, FolderTable, has_rows
@@ -37,8 +39,53 @@ def test_a_table_can_be_replaced_from_itself(spark, out):
     first = publish(out, {"a": spark.range(3), "b": spark.range(1)})
     second = publish(out, {"a": first["a"].selectExpr("id * 2 AS twice")}, keep_others=True)
     assert values_of(second["a"], "twice") == [0, 2, 4] and second["b"].count() == 1
-    assert second.superseded_paths() == [first.path("a")]
+    (earlier,) = second.superseded_paths()
+    assert values_of(spark.read.parquet(earlier), "id") == [0, 1, 2]
     assert list(publish(out, {"a": spark.range(0)}).tables) == ["a"]
+    assert Location(spark, out).names() == ["a.parquet"]
+
+
+def rows_at(folder, table):
+    return pq.read_table(f"{folder}/{table}.parquet").num_rows
+
+
+def test_any_reader_finds_exactly_the_current_rows_at_one_address(spark, out):
+    for size in (3, 5, 0, 2):
+        publish(out, {"a": spark.range(size)})
+        assert rows_at(out, "a") == size
+    with pytest.raises(Exception, match="stopped on purpose"):
+        publish(out, {"a": spark.range(9), "b": failing(spark.range(1))})
+    assert rows_at(out, "a") == 2
+
+
+@pytest.mark.parametrize("moves", [0, 1, 3])
+def test_a_publish_that_stopped_among_its_moves_is_finished(spark, out, monkeypatch, moves):
+    def move_a_few(*arguments, move=Location.move_once, left=iter(range(moves))):
+        if next(left, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
+
+    publish(out, {"a": spark.range(1), "b": spark.range(1)})
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "move_once", move_a_few)
+        publish(out, {"a": spark.range(2), "b": spark.range(2)})
+    stopped = open_release(spark, out)
+    publish(out, {"c": stopped["a"].union(stopped["b"])}, keep_others=True)
+    assert [rows_at(out, table) for table in "abc"] == [2, 2, 4]
+
+
+def test_runs_that_publish_side_by_side_lose_no_table(spark, out):
+    names = [f"t{number}" for number in range(6)]
+    concurrently(spark, [partial(publish, out, {name: spark.range(2)}, {}, True) for name in names])
+    assert sorted(open_release(spark, out).tables) == names
+    assert [rows_at(out, name) for name in names] == [2] * 6
+
+
+def test_an_address_that_holds_something_else_is_left_alone(spark, out):
+    spark.range(4).write.parquet(f"{out}/a.parquet")
+    with pytest.raises(ValueError, match="no published table"):
+        publish(out, {"a": spark.range(1)})
+    assert rows_at(out, "a") == 4
 
 
 def test_a_hot_folder_is_written_by_many_tasks(spark):
@@ -94,6 +141,19 @@ def test_a_merge_neither_reads_nor_rewrites_other_partitions(spark, out):
     assert data_files(f"{out}/day=b") == {untouched}
 
 
+def test_a_load_never_lists_the_whole_table(spark, table, monkeypatch):
+    days = ["a", None, "", "b c:d/%[1]", "é=*"]
+    table.append(frame(spark, ROWS, [(n, 1, day) for n, day in enumerate(days)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(table), "_scan", None)
+        patch.setattr(type(spark.catalog), "recoverPartitions", None)
+        again = frame(spark, ROWS, [(n, 1, day) for n, day in enumerate([*days, "a"])])
+        assert values_of(table.append_new(again, ["key"]), "key") == [5]
+        before = data_files(table.location.plain_path())
+        assert table.merge(again, ["key"], ["version"]).isEmpty()
+        assert data_files(table.location.plain_path()) == before
+
+
 def test_a_load_with_too_many_partitions_to_list_gives_the_same_table(spark, out, monkeypatch):
     monkeypatch.setattr("fieldlake.sinks.partitioned.MAX_LISTED_PARTITIONS", 1)
     first = frame(spark, ROWS, [(1, 1, "a"), (2, 1, "b"), (3, 1, None), (4, 1, None)])
@@ -140,7 +200,7 @@ def test_a_table_made_elsewhere_is_not_emptied_by_a_merge(spark):
     rows.write.partitionBy("day").saveAsTable("elsewhere.readings")
     table = Database("elsewhere").table("readings", rows, ["day"])
     with pytest.raises(ValueError, match="would be emptied"):
-        table.merge(rows.where("day = 'a'"), ["key"], ["version"])
+        table.merge(frame(spark, ROWS, [(1, 2, "a")]), ["key"], ["version"])
     assert spark.table("elsewhere.readings").count() == 2
 
 

@@ -249,3 +249,59 @@ def test_each_landing_report_is_converted_once(spark, out):
     calls = convert_landing_reports(stream_table(spark, out, "stored_files"), StreamJob(out))
     assert_same_rows(calls, plate_calls(files_frame(spark, batches[0] | batches[1])))
     assert values_of(spark.read.parquet(f"{out}/rejected_reports"), "path") == ["plates/cut.csv"]
+
+
+def data_files(folder):
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def test_a_correction_at_one_site_leaves_the_other_sites_files_alone(spark, out):
+    def load_and_export(*deliveries):
+        landed, database = readings(spark, *deliveries), Database("corrected")
+        loading.merge_voltages(landed, database)
+        export.export_database(spark, "corrected", out)
+        table = loading.feed_table(landed, VOLTAGE, database)
+        files = data_files(out) | data_files(table.location.plain_path())
+        return {path for path in files if "=s02" in str(path).lower()}
+
+    before = load_and_export(delivery(1, VOLTAGE, 0), delivery(2, VOLTAGE, 0, site="S02"))
+    assert len(before) == 2 and load_and_export(delivery(3, VOLTAGE, 0, run=1)) == before
+    assert stored_ids(spark, f"{out}/tables/{VOLTAGE}") == [2, 3]
+
+
+def test_a_backfill_site_by_site_keeps_every_sites_readings(spark):
+    sites = ["S01", "S02"]
+    rows = [delivery(n, ENVIRONMENT, n // 2, site=sites[n % 2]) for n in range(10)]
+    for site in sites:
+        run = sync_stations(readings(spark, *rows), Backfill([ENVIRONMENT], site), "site_by_site")
+        assert values_of(run.report, "site_code", "received", "stored") == [(site, 5, 5)]
+    assert spark.table(f"site_by_site.{ENVIRONMENT}").count() == 10
+
+
+def stream_batch(spark, out, job, *deliveries):
+    readings(spark, *deliveries).write.parquet(f"{out}/in/station_readings.parquet", mode="append")
+    return job(stream_table(spark, f"{out}/in", "station_readings"), StreamJob(f"{out}/job"))
+
+
+@pytest.mark.parametrize(
+    "job, feed",
+    [
+        (streams.track_tags, TAGS),
+        (streams.count_hourly_detections, TAGS),
+        (streams.upsert_voltages, VOLTAGE),
+    ],
+)
+def test_a_small_batch_of_new_records_rewrites_no_file(spark, out, job, feed):
+    stream_batch(spark, out, job, *(delivery(n, feed, n / 10, tag=f"1.{n}") for n in range(50)))
+    before = data_files(f"{out}/job")
+    stream_batch(spark, out, job, delivery(99, feed, 9, tag="1.7"))
+    assert before < data_files(f"{out}/job")
+
+
+def test_the_table_of_tags_is_compacted_when_it_has_doubled(spark, out):
+    sizes = []
+    for hour in range(3):
+        seen = stream_batch(spark, out, streams.track_tags, delivery(hour, TAGS, hour, tag="1.1"))
+        sizes.append(spark.read.parquet(f"{out}/job/tags_seen").count())
+    assert sizes == [1, 2, 1]
+    assert values_of(seen, "first_seen", "last_seen") == [(NOON, NOON + timedelta(hours=2))]
