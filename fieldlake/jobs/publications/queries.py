@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldlake.jobs.publications import enrichment, loading, researchers
+from fieldlake.jobs.publications import enrichment, links, loading, researchers
 from fieldlake.jobs.publications.authors import with_authors
 from fieldlake.jobs.publications.duplicates import duplicate_clusters
 from fieldlake.jobs.publications.filtering import export_filtered
-from fieldlake.jobs.publications.records import read_records
+from fieldlake.jobs.publications.records import read_projects, read_records
 from fieldlake.jobs.publications.search import export_search, table_name
-from fieldlake.session import scratch_folder
+from fieldlake.operators.shredding import ROW_ID
+from fieldlake.session import concurrently, scratch_folder
 from fieldlake.settings import REPORTING_DATE
 from fieldlake.sources.tables import read_table, read_tables
 
@@ -109,6 +110,23 @@ def publication_search_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publication_link_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawled and the stored records of every project, and behind every source identifier."""
+    pages, output = read_table(spark, data_dir, "api_pages"), scratch_folder(spark, "links")
+    loads = [
+        lambda: loading.sync_publications(pages, REPORTING_DATE.year, output),
+        lambda: loading.sync_reference_lists(pages, f"{output}/lists", ["projects"]),
+    ]
+    _, lists = concurrently(spark, loads)
+    origins = {
+        "crawl": (*read_records(spark, output), read_projects(spark, output)),
+        "table": (*read_records(spark, data_dir), None),
+    }
+    projects = lists["projects"]["projects"].selectExpr("'project'", ROW_ID)
+    searches = links.identifier_searches(origins).union(projects)
+    return links.export_link_searches(origins, searches, output)["link_matches"].drop("row_id")
+
+
 def researcher_publications_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a folder of publications per staff researcher and return what the folders hold."""
     run = researchers.export_per_researcher(

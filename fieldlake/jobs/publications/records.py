@@ -11,6 +11,7 @@ from fieldlake.sources.tables import SCHEMAS, read_table
 from fieldlake.storage import Location
 
 LOADED_IDENTIFIERS = "publications__additional_identifiers"
+LOADED_PROJECTS = "publications__projects"
 
 
 def _as_input_table(loaded: DataFrame, name: str) -> DataFrame:
@@ -40,3 +41,12 @@ def read_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     if not Location(spark, f"{folder}/publication_identifiers.parquet").exists():
         return records, None
     return records, read_table(spark, folder, "publication_identifiers")
+
+
+def read_projects(spark: SparkSession, folder: str) -> DataFrame | None:
+    """``parent_row_id, id`` of the projects that loaded records list; ``None`` if none does."""
+    release = open_release(spark, folder)
+    if LOADED_PROJECTS not in release.tables:
+        return None
+    listed = release[LOADED_PROJECTS]
+    return listed.select(PARENT_ID, text_column(listed, "id")).toDF("parent_row_id", "id")

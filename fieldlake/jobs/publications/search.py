@@ -24,29 +24,33 @@ from fieldlake.functions.evaluation import let
 from fieldlake.functions.json_values import read_json
 from fieldlake.jobs.publications.authors import CONTRIBUTORS
 from fieldlake.jobs.publications.enrichment import enrich, with_channel, with_dates
+from fieldlake.jobs.publications.links import LINK_PARAMETERS, record_links
 from fieldlake.operators.keyed import keep_first
 from fieldlake.session import materialize
 from fieldlake.sinks.releases import Release, mark_successful_run, open_release, publish
 
-# What each field searches: one or more values of a record with its channel and date columns.
-FIELDS = {
-    "abstract": "array(entity_description__abstract)",
-    "category": "array(pub_instance_type)",
-    "context_type": "array(ctx_type)",
+# What each field searches, of a record with its channel, date and link columns: a value, or a list.
+VALUES = {
+    "abstract": "entity_description__abstract",
+    "category": "pub_instance_type",
+    "context_type": "ctx_type",
+    "doi": "doi_url",
+    "instance_type": "pub_instance_type",
+    "publication_language": "entity_description__language",
+    "publication_year": "publication_year",
+    "publisher": "ctx_name",
+    "publisher_id": "ctx_identifier",
+    "series": "series_name",
+    "status": "status",
+    "title": "entity_description__main_title",
+}
+LISTS = {
     "contributor": "contributors.identity.id",
     "contributor_name": "contributors.identity.name",
-    "doi": "array(doi_url)",
     "id": "array(id, identifier)",
-    "instance_type": "array(pub_instance_type)",
     "issn": "array(ctx_print_issn, online_issn)",
-    "publication_language": "array(entity_description__language)",
-    "publication_year": "array(publication_year)",
-    "publisher": "array(ctx_name)",
-    "publisher_id": "array(ctx_identifier)",
-    "series": "array(series_name)",
-    "status": "array(status)",
-    "title": "array(entity_description__main_title)",
-}
+} | {name: f"filter(_links, link -> link.parameter = '{name}').value" for name in LINK_PARAMETERS}
+FIELDS = VALUES | LISTS
 # The fields that take a range: the value that is compared, and how a bound is read.
 RANGES = {
     "publication_year": (r"int(regexp_substr(publication_year, r'^[0-9]{4}\z'))", int),
@@ -114,11 +118,17 @@ def _condition(key: str, values: Sequence[str]) -> Column:
             return text.isin(*values)
         return reduce(operator.or_, (F.lower(text).contains(value.lower()) for value in values))
 
-    found = F.exists(F.expr(FIELDS[field]), matches).eqNullSafe(True)
-    return ~found if suffix == "_not" else found
+    searched = F.expr(FIELDS[field])
+    found = F.exists(searched, matches) if field in LISTS else matches(searched)
+    return found.isNull() | ~found if suffix == "_not" else found
 
 
-def search(publications: DataFrame, parameters: Sequence[str]) -> DataFrame:
+def search(
+    publications: DataFrame,
+    parameters: Sequence[str],
+    identifiers: DataFrame | None = None,
+    projects: DataFrame | None = None,
+) -> DataFrame:
     """The matching records, one per identifier: the matching row with the least row id."""
     conditions = {
         key: _condition(key, values) for key, values in group_parameters(parameters).items()
@@ -128,8 +138,13 @@ def search(publications: DataFrame, parameters: Sequence[str]) -> DataFrame:
     if optional:
         required.append(reduce(operator.or_, optional))
     people = "array<struct<identity: struct<id: string, name: string>>>"
+    records = publications.where("identifier IS NOT NULL")
+    if any(PARAMETERS[key][0] in LINK_PARAMETERS for key in conditions):
+        links = record_links(publications, identifiers, projects).groupBy("row_id")
+        listed = links.agg(F.collect_set(F.struct("parameter", "value")).alias("_links"))
+        records = records.join(listed, "row_id", "left")
     matching = (
-        with_dates(with_channel(publications.where("identifier IS NOT NULL")))
+        with_dates(with_channel(records))
         .withColumn("contributors", read_json(F.col(CONTRIBUTORS), people))
         .where(reduce(operator.and_, required))
         .select(*publications.columns)
@@ -163,13 +178,14 @@ def export_search(
     prefix: str,
     enriched: bool = False,
     mark_run: bool = False,
+    projects: DataFrame | None = None,
 ) -> Release:
     """Replace the table ``name`` and its identifier rows, under ``prefix``, by a search result."""
     if not prefix.strip() or not name.strip():
         raise ValueError("An output prefix and a table name are required")
     spark = publications.sparkSession
     table = table_name(name)
-    found = materialize(search(publications, parameters))
+    found = materialize(search(publications, parameters, identifiers, projects))
     tables = {table: found}
     if identifiers is not None:
         belongs = F.col("parent_row_id") == F.col("row_id")

@@ -2,15 +2,17 @@
 
 import json
 import logging
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from fieldlake.jobs.publications import filtering, loading, queries, researchers, search
+from fieldlake.jobs.publications import filtering, links, loading, queries, researchers, search, sql
 from fieldlake.jobs.publications.authors import with_authors
 from fieldlake.jobs.publications.enrichment import with_dates, with_handles
 from fieldlake.sinks.releases import RUN_MARKER, open_release
+from fieldlake.sources.tables import read_table
 from tests.plain import pages as plain
 from tests.support import failing, frame, loads_or_none, page, pages_frame, rows_of, values_of
 
@@ -237,3 +239,60 @@ def test_every_researcher_gets_a_folder(spark, out):
     folder = Path(open_release(spark, out).path("researchers"), "researcher_id=4")
     kinds = values_of(spark.read.parquet(str(folder)), "row_kind")
     assert kinds == ["identifier", "identifier", "record"]
+
+
+def test_plain_parameters_reach_the_scan(tables, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    stored = read_table(tables.spark, tables.folder, "publications")
+    plan = search.search(stored, queries.SALMON_RIVER_SEARCH)._jdf.queryExecution().toString()
+    pushed = plan.partition("PushedFilters")[2].partition("ReadSchema")[0]
+    assert "EqualTo(status,PUBLISHED)" in pushed and "In(entity_description__language" in pushed
+
+
+@pytest.mark.parametrize(
+    "parameter, expected",
+    [
+        ("project=P1", ["r0"]),
+        ("project_not=P1", ["r1", "r2"]),
+        ("project_should=p", ["r0", "r1"]),
+        ("registry_identifier=7", ["r1"]),
+        ("index_identifier=7", ["r2"]),
+    ],
+)
+def test_records_are_found_by_their_links(spark, parameter, expected):
+    listed = [("r1", 0, "registry@a", "6"), ("r1", 1, "registry@b", "7"), ("r2", 0, "index@a", "7")]
+    identifiers = frame(spark, "publication_identifiers", [*listed, ("r0", 0, "Index@a", "7")])
+    projects = frame(spark, "parent_row_id string, id string", [("r0", "P1"), ("r1", "P2")])
+    found = search.search(records(spark, {}, {}, {}), [parameter], identifiers, projects)
+    assert values_of(found, "row_id") == expected
+
+
+def test_a_batch_with_an_unknown_parameter_writes_nothing(spark, out):
+    searches = frame(spark, "parameter string, value string", [("project", "P"), ("colour", "red")])
+    with pytest.raises(ValueError, match="colour"):
+        links.export_link_searches({"table": (records(spark), None, None)}, searches, out)
+    assert not Path(out).exists()
+
+
+def test_link_searches(tables):
+    cells = plain.list_cells(tables.rows("api_pages"))
+    projects = {cell["record_key"] for cell in cells if cell["table_name"] == "projects"}
+    stored, hits = {row["row_id"]: row for row in tables.rows("publications")}, {}
+
+    def add(source, value, origin, record, title):
+        kind, at, _ = (source or "").partition("@")
+        if value and at and kind in ("registry", "index"):
+            hits.setdefault((f"{kind}_identifier", value, origin, record["id"]), record[title])
+
+    for row in tables.sql(sql.LOADED_PUBLICATIONS_SQL):
+        for project in projects.intersection(row["project_ids"]):
+            hits["project", project, "crawl", row["id"]] = row["main_title"]
+        for source, value in zip(row["identifier_sources"], row["identifier_values"]):
+            add(source, value, "crawl", row, "main_title")
+    for row in sorted(tables.rows("publication_identifiers"), key=lambda r: r["parent_row_id"]):
+        if record := stored.get(row["parent_row_id"]):
+            add(row["source_name"], row["value"], "table", record, "entity_description__main_title")
+    totals = Counter(key[:2] for key in hits)
+    columns = "parameter", "value", "origin", "id", "main_title", "total_hits"
+    expected = [dict(zip(columns, (*key, title, totals[key[:2]]))) for key, title in hits.items()]
+    tables.check(queries.publication_link_search, expected)
