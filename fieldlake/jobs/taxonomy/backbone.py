@@ -9,8 +9,11 @@ one small append publishes the taxa, the names and both indexes, and a stop befo
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldlake.jobs.taxonomy.name_index import build_indexes, vernacular_id
+from fieldlake.operators.columns import column
 from fieldlake.session import concurrently, materialize
 from fieldlake.sinks.layout import COMPRESSION
 from fieldlake.sources.delimited import read_tab_separated
@@ -44,6 +47,21 @@ def read_backbone(spark: SparkSession, source: str, escaped: bool = False) -> li
     ]
 
 
+def _fitted(rows: DataFrame, table: str) -> DataFrame:
+    """The rows in the table's columns, after adding those that this import is the first to bring.
+
+    A column that earlier imports gave another type is called ``{name}_{type}``.
+    """
+    spark = rows.sparkSession
+    held = {name.lower(): data_type for name, data_type in spark.table(table).dtypes}
+    rows = rows.toDF(*(n if held.get(n.lower(), t) == t else f"{n}_{t}" for n, t in rows.dtypes))
+    if added := [field for field in rows.schema.toNullable() if field.name.lower() not in held]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
+    given = {name.lower() for name in rows.columns}
+    names = spark.table(table).drop("import_id").columns
+    return rows.select(*(column(name) if name.lower() in given else F.lit(None) for name in names))
+
+
 def _append_import(rows: DataFrame, table: str, import_id: str) -> None:
     """Write a partition by a static insert, which keeps the order of the rows in the files."""
     columns = rows.schema.toNullable().toDDL()
@@ -52,7 +70,7 @@ def _append_import(rows: DataFrame, table: str, import_id: str) -> None:
         f"USING parquet OPTIONS (compression '{COMPRESSION}') PARTITIONED BY (import_id)"
     )
     insert = f"INSERT INTO {table} PARTITION (import_id = '{import_id}') SELECT * FROM {{rows}}"
-    rows.sparkSession.sql(insert, rows=rows)
+    rows.sparkSession.sql(insert, rows=_fitted(rows, table))
 
 
 def import_backbone(spark: SparkSession, source: str, database: str, escaped: bool = False) -> None:
@@ -83,7 +101,7 @@ def import_backbone(spark: SparkSession, source: str, database: str, escaped: bo
     concurrently(spark, writes)
     for name in tables:
         spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {database}.{name} AS SELECT * EXCEPT (import_id) "
+            f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * EXCEPT (import_id) "
             f"FROM {store}.{name} WHERE import_id = (SELECT max(import_id) FROM {store}.finished)"
         )
     spark.sql(f"INSERT INTO {store}.finished VALUES ('{import_id}')")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlake.functions.text import blank_to_null, lookup
+from fieldlake.functions.text_types import fitting_types, preferred_type
+from fieldlake.operators.columns import distinct_names
 
 # The text format of database dumps, which tells null from the empty text and survives any value.
 ESCAPED_NULL = r"\N"
@@ -35,7 +37,7 @@ def read_tab_separated(
     aliases: Mapping[str, str] | None = None,
     escaped: bool = False,
 ) -> DataFrame:
-    """Read the declared columns by header name, and keep all others in ``other_columns``.
+    """Read the declared columns by header name, and all others, typed from all their cells.
 
     ``path`` is one file, or a folder of parts that each begin with the same header. ``aliases``
     gives the declared name of a differently spelt header. Quotes and spaces are data. An empty cell
@@ -49,11 +51,18 @@ def read_tab_separated(
     if declared.names[0] not in header:
         raise ValueError(f"{path} has no column {declared.names[0]}")
     decode = _unescape_cell if escaped else blank_to_null
-    cells = {name: decode(F.get("cells", index)) for index, name in enumerate(header)}
-    typed = [cells.pop(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in declared]
-    others = F.create_map(*(part for name, cell in cells.items() for part in (F.lit(name), cell)))
-    return (
-        lines.where(~F.col("value").isin(header_line, ""))
-        .select(F.split("value", "\t").alias("cells"))
-        .select(*typed, others.cast("map<string, string>").alias("other_columns"))
+    cells = [decode(F.get("cells", index)) for index in range(len(header))]
+    rows = lines.where(~F.col("value").isin(header_line, "")).select(
+        F.split("value", "\t").alias("cells")
     )
+    places = {name: header.index(name) for name in declared.names if name in header}
+    columns = [
+        (cells[places[f.name]] if f.name in places else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in declared
+    ]
+    if others := [index for index in range(len(header)) if index not in places.values()]:
+        types = rows.agg(*(preferred_type(F.bit_and(fitting_types(cells[at]))) for at in others))
+        names = distinct_names((header[at] for at in others), declared.names)
+        for at, data_type, name in zip(others, types.first(), names):
+            columns.append(cells[at].cast(data_type).alias(name))
+    return rows.select(*columns)

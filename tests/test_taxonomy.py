@@ -19,9 +19,9 @@ def test_a_zipped_backbone_is_published_with_its_indexes(spark, tmp_path):
         archive.writestr("VernacularName.tsv", NAMES)
     backbone.import_backbone(spark, str(tmp_path / "backbone.zip"), "zipped")
     taxa = spark.table("zipped.taxon")
-    assert values_of(taxa, "taxon_id", "canonical_name", "other_columns") == [
-        (1, "Salmo salar", [("kingdom", "Animalia")]),
-        (2, None, [("kingdom", None)]),
+    assert values_of(taxa, "taxon_id", "canonical_name", "kingdom") == [
+        (1, "Salmo salar", "Animalia"),
+        (2, None, None),
     ]
     assert values_of(spark.table("zipped.vernacular_name"), "vernacular_id") == [
         "1|Laks",
@@ -73,3 +73,17 @@ def test_the_nearest_taxon_of_a_rank_counts_even_without_a_name(spark):
     columns = ("taxon_id", "parent_id", "taxon_rank", "canonical_name")
     taxa = frame(spark, "taxa", [dict(zip(columns, taxon)) for taxon in chain])
     assert values_of(relations.lineages(taxa))[0] == (1, "cycle", 3, [1, 2, 3, 4], None, "f", None)
+
+
+def test_undeclared_columns_are_typed_and_may_change_between_imports(spark, tmp_path):
+    def run(taxa, names):
+        Path(tmp_path, "Taxon.tsv").write_text(taxa)
+        Path(tmp_path, "VernacularName.tsv").write_text(names)
+        backbone.import_backbone(spark, str(tmp_path), "growing")
+        return spark.table("growing.taxon"), spark.table("growing.vernacular_name")
+
+    taxa, _ = run("taxonID\tdepth\tcode\n1\t7\t1\n2\t\t007\n", NAMES)
+    assert values_of(taxa, "depth", "code") == [(None, "007"), (7, "1")]
+    taxa, names = run("taxonID\tdepth\n1\tdeep\n", "taxonID\tis preferred\n1\tTRUE\n")
+    assert values_of(taxa, "depth", "depth_string", "code") == [(None, "deep", None)]
+    assert values_of(names, "is preferred") == [True]
