@@ -19,8 +19,9 @@ from fieldlake.jobs.genetics import assignment, plates, sheets
 from fieldlake.jobs.gis.registration import register_layers
 from fieldlake.jobs.portal.analytics import sync_analytics
 from fieldlake.jobs.portal.packages import sync_packages
+from fieldlake.jobs.portal.refresh import refresh_public_tables
 from fieldlake.jobs.publications import filtering, loading, researchers
-from fieldlake.jobs.publications.records import read_records
+from fieldlake.jobs.publications.records import read_projects, read_records
 from fieldlake.jobs.publications.search import export_search
 from fieldlake.jobs.services.dashboards import publish_dashboards, read_base_config
 from fieldlake.jobs.services.tables import export_service_tables
@@ -146,6 +147,17 @@ def portal_analytics(landing: Landing, output: str) -> None:
     sync_analytics(landing["api_pages"], output)
 
 
+@_command
+def public_tables(landing: Landing, output: str, list_superseded: bool = False) -> None:
+    """Refresh the portal, analytics and service tables together, each at its fixed address.
+
+    --list-superseded prints the folder's earlier versions, and nothing else, for expiry.
+    """
+    release = refresh_public_tables(landing["api_pages"], landing["stored_files"], output)
+    if list_superseded:
+        print("\n".join(release.superseded_paths()))
+
+
 @_command
 def business_system(landing: Landing, output: str) -> None:
     """Replace the five tables of the business system."""
@@ -197,7 +209,8 @@ def publications_search(
 ) -> None:
     """Export the records that key=value search parameters select."""
     inputs = read_records(landing.spark, landing.folder)
-    export_search(*inputs, name, parameters, output, enrich, mark_run)
+    projects = read_projects(landing.spark, landing.folder)
+    export_search(*inputs, name, parameters, output, enrich, mark_run, projects)
 
 
 @_command
@@ -352,8 +365,12 @@ def populations(
 
 @_command
 def plate_reports(landing: Landing, source: str, output: str) -> None:
-    """Convert one instrument report, or a folder of them, to coded calls."""
-    plates.convert_reports(read_folder(landing.spark, source), output)
+    """Convert one instrument report, or a folder of them, to coded calls.
+
+    A report is known by its full location, so it is the same however --source reaches it.
+    """
+    files = read_folder(landing.spark, source)
+    plates.convert_reports(files.withColumn("path", files["uri"]), output)
 
 
 @_command
@@ -373,7 +390,10 @@ def stations_load(
         backfill = Backfill.yesterday(_day(today), feeds, site=site, all_sites=all_sites)
     else:
         backfill = Backfill(feeds, site, all_sites, begin, end)
-    sync_stations(landing["station_readings"], backfill, database).report.show(100)
+    run = sync_stations(landing["station_readings"], backfill, database)
+    run.report.show(100)
+    if run.failed_sites:
+        raise SystemExit(f"Sites that failed: {', '.join(run.failed_sites)}")
 
 
 @_command

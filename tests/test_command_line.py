@@ -11,7 +11,7 @@ from fieldlake.commands import standing_queries
 from fieldlake.settings import Publisher
 from fieldlake.sinks.releases import open_release
 from fieldlake.sources.tables import SCHEMAS
-from tests.support import frame, page, pages_frame, values_of
+from tests.support import frame, page, pages_frame, values_of, write_files
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,11 @@ def no_data(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", standing_queries())
 def test_empty_tables_give_an_empty_result(spark, no_data, name):
-    assert standing_queries()[name](spark, no_data).collect() == []
+    result = standing_queries()[name](spark, no_data)
+    if name == "published_tables_refresh":
+        assert values_of(result, "table_rows") == [0] * 20
+    else:
+        assert result.collect() == []
 
 
 @pytest.mark.parametrize(
@@ -168,3 +172,33 @@ def test_an_imported_backbone_can_be_searched(spark, tmp_path, capsys):
     main(["name-search", "--database", "searched", "--queries", "TROUT"])
     shown = capsys.readouterr().out
     assert "Salmo trutta" in shown and "Lutra" not in shown
+
+
+def test_a_report_is_the_same_however_it_is_reached(spark, tmp_path, out):
+    def convert(source):
+        main(["plate-reports", "--source", f"{tmp_path}/plates/{source}", "--output", out])
+        rejected = open_release(spark, out)["rejected_reports"]
+        return values_of(spark.read.parquet(f"{out}/calls"), "genlab_id"), rejected.count()
+
+    reports = {f"{n}/plate1.csv": f"a\n\nb\n\nc\nd\n,,G1\nS1,{n},A:G" for n in (2024, 2025)}
+    write_files(tmp_path / "plates", reports | {"2024/empty.csv": ""})
+    assert convert("2024") == (["2024"], 1)
+    for source in ("2025/plate1.csv", "", "2024/plate1.csv"):
+        assert convert(source) == (["2024", "2025"], 1)
+
+
+def test_empty_files_are_set_aside_and_underscore_folders_are_read(spark, tmp_path, out):
+    texts = {"a": "title: A", "b": "", "_c": "title: C"}
+    write_files(tmp_path, {f"in/services/{name}/m/metadata.yml": texts[name] for name in texts})
+    main(["service-tables", "--files", f"{tmp_path}/in", "--output", out])
+    release = open_release(spark, out)
+    assert values_of(release["raw"], "project") == ["_c", "a"]
+    assert values_of(release["rejected_files"]) == [("services/b/m/metadata.yml", "not a mapping")]
+
+
+def test_a_failed_site_ends_the_load_with_an_error(spark, tmp_path):
+    folder = tmp_path / "station_readings.parquet"
+    write_files(folder, {"site_code=S02/cut.parquet": "made up for the test: not Parquet"})
+    arguments = f"--data {tmp_path} --database failed_load --feeds tags --all-sites".split()
+    with pytest.raises(SystemExit, match="S02"):
+        main(["stations-load", *arguments])
