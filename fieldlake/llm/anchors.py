@@ -25,7 +25,7 @@ from fieldlake.llm.words import (
 SHARD = "n_words long, documents binary"
 KEYS = """bucket long, shard long, probes array<int>, anchors array<int>, offsets array<int>,
     doc_ids array<long>"""
-HITS = "shard long, probing_shard long, offsets array<int>"
+HITS = "shard long, probing_shard long, offset int"
 EXCERPTS = """shard long, source_shard long, source_id long, source_offset long, source_start long,
     lead long, blocks long, text binary"""
 MATCHES = """shard long, offset long, windows long, doc_id long, start long, source_id long,
@@ -121,15 +121,8 @@ def find_hits(bucket: pa.Table) -> pa.Table:
     )
     anchors = earliest[found.drop_null().to_numpy()]
     probing = np.append(senders("probes"), np.delete(shards, earliest))[found.is_valid()]
-    by_route = np.lexsort((probing, shards[anchors]))
-    anchors, probing = anchors[by_route], probing[by_route]
-    routes = run_starts(shards[anchors], probing)
     return pa.table(
-        {
-            "shard": shards[anchors[routes]],
-            "probing_shard": probing[routes],
-            "offsets": lists_of(np.append(routes, len(anchors)), values("offsets")[anchors]),
-        }
+        {"shard": shards[anchors], "probing_shard": probing, "offset": values("offsets")[anchors]}
     )
 
 
@@ -137,9 +130,7 @@ def cut_excerpts(geometry: Geometry, shard: pa.Table, hits: pa.Table) -> pa.Tabl
     """For each probing shard the runs of blocks that it hit, with all that their windows reach."""
     documents = unpack(shard["documents"][0])
     words = spaced_words(documents["text"])
-    anchors = pc.list_flatten(hits["offsets"]).to_numpy().astype(np.int64)
-    counts = pc.list_value_length(hits["offsets"]).to_numpy()
-    probing = np.repeat(hits["probing_shard"].to_numpy(), counts)
+    anchors, probing = hits["offset"].to_numpy().astype(np.int64), hits["probing_shard"].to_numpy()
     order = np.lexsort((anchors, probing))
     anchors, probing = anchors[order], probing[order]
     owners = np.searchsorted(words.offsets, anchors, "right") - 1
