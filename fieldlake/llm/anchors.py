@@ -159,6 +159,8 @@ class Extension:
 
     def __init__(self, geometry: Geometry, shard: pa.Table, excerpts: pa.Table):
         documents = unpack(shard["documents"][0])
+        place = "source_id", "source_shard", "source_offset"
+        excerpts = excerpts.sort_by([(name, "ascending") for name in place])
         texts = [table["text"].cast(pa.large_binary()) for table in (documents, excerpts)]
         self.geometry, self.shard, self.excerpts = geometry, shard["shard"][0].as_py(), excerpts
         self.words = spaced_words(pa.concat_arrays([each.combine_chunks() for each in texts]))
@@ -209,7 +211,10 @@ class Extension:
         return lengths
 
     def _extend(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where the window at each position was found before, or -1; and the windows left open."""
+        """Where the window at each position was found before, or -1; and the windows left open.
+
+        Of several excerpts the earliest counts, so that a passage's windows name one source.
+        """
         probes, anchors = self._hits()
         block, window = self.geometry.block, self.geometry.window
         (before, after), (source_before, source_after) = self._room(probes), self._room(anchors)
@@ -217,11 +222,14 @@ class Extension:
         back = self._agreement(probes - 1, anchors - 1, -1, reach_back)
         reach_ahead = np.minimum(after, source_after).clip(max=window)
         ahead = self._agreement(probes, anchors, 1, reach_ahead)
-        sources, was_hit = np.full(len(self.numbers), -1), np.zeros(len(self.numbers), bool)
+        nowhere = len(self.numbers)
+        sources, was_hit = np.full(nowhere, nowhere), np.zeros(nowhere, bool)
         for lead in range(block):
             was_hit[probes[(before >= lead) & (after >= window - lead)] - lead] = True
             agrees = (back >= lead) & (ahead >= window - lead)
-            sources[probes[agrees] - lead] = anchors[agrees] - lead
+            starts = probes[agrees] - lead
+            sources[starts] = np.minimum(sources[starts], anchors[agrees] - lead)
+        sources[sources == nowhere] = -1
         return sources, np.flatnonzero(was_hit & (sources < 0))
 
     def _fingerprints(self, starts: np.ndarray) -> pa.Array:

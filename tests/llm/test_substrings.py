@@ -66,6 +66,14 @@ def test_a_hit_is_extended_to_the_whole_passage(spark):
     assert [found[number]["text"] for number in range(3)] == [texts[0], "One\ttwo  three", texts[2]]
 
 
+def test_a_passage_at_every_alignment_is_one_repeat_of_its_first_occurrence(spark):
+    texts = [f"{prose(f'own{n}x', n)} {prose('p', 60)} end{n}" for n in range(25)]
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [found[n]["repeats"] for n in range(1, 25)] == [
+        [{"start": n, "end": n + 60, "source_id": 0, "source_start": 0}] for n in range(1, 25)
+    ]
+
+
 def test_odd_rows(spark):
     text = prose("w", 25)
     rows = [(None, text), (3, text), (3, text), (4, None), (5, " "), (6, "ha " * 300_000)]
