@@ -38,7 +38,7 @@ class Training:
     sample_rows: int = 20_000
     telling_terms: int = 4096
     common_terms: int = 256
-    min_evidence: float = 15.0
+    min_evidence: float = 8.0
     fitting: Fitting = Fitting()
 
 
@@ -70,30 +70,43 @@ def _tally(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return pairs[runs] >> 32, pairs[runs] & 0xFFFFFFFF, np.diff(runs, append=len(pairs))
 
 
+def _strength(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.minimum(uses * _FULL_RATE_WORDS / n_words, 1))
+
+
 def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
     owners, hashes, n_words = _hashed_terms(texts)
     columns = pc.index_in(hashes, terms).fill_null(-1).to_numpy()
     owners, columns, uses = _tally(owners[columns >= 0], columns[columns >= 0])
-    values = np.sqrt(np.minimum(uses * _FULL_RATE_WORDS / n_words[owners], 1))
+    values = _strength(uses, n_words[owners])
     offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
     return SparseRows(offsets, columns.astype(np.int32), values.astype(np.float32))
 
 
-def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each label hold each term."""
+def _weigh_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term's number of ``texts``, and its weight in the ``toxic`` and the ``clean`` ones.
+
+    A long text holds rare terms by chance, so a stray use weighs little and a repeated one more.
+    Weights are whole thousandths, whose sums do not depend on the order of the rows.
+    """
     for batch in sliced(batches, 2 << 20):
-        owners, terms, _ = _tally(*_hashed_terms(batch["text"])[:2])
-        labels, terms, texts = _tally(batch["label"].to_numpy()[owners], terms)
-        yield pa.record_batch({"term": terms, "toxic": texts * labels, "texts": texts})
+        owners, terms, n_words = _hashed_terms(batch["text"])
+        owners, terms, uses = _tally(owners, terms)
+        weights = np.round(1000 * np.log2(1 + uses) * _strength(uses, n_words[owners]))
+        numbered, labels = pa.array(terms).dictionary_encode(), batch["label"].to_numpy()[owners]
+        parts = {"texts": None, "toxic": weights * labels, "clean": weights * (1 - labels)}
+        sums = {name: np.bincount(numbered.indices, parts[name]).astype(np.int64) for name in parts}
+        yield pa.record_batch({"term": numbered.dictionary} | sums)
 
 
 def _choose_terms(sample: DataFrame, toxic_share: float, training: Training) -> pa.Table:
     """``term``, and the ``spread`` of its weight, which follows its smoothed log odds ratio."""
-    counts = sample.mapInArrow(_count_texts, "term long, toxic long, texts long")
-    totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "texts")))
+    parts = sample.mapInArrow(_weigh_terms, "term long, texts long, toxic long, clean long")
+    totals = parts.groupBy("term").sum("texts", "toxic", "clean").toDF(*parts.columns)
     terms = materialize(totals.where("texts > 1"))
-    sides = (F.col("toxic"), toxic_share), (F.col("texts") - F.col("toxic"), 1 - toxic_share)
-    evidence = 2 * sum(seen * F.zeroifnull(F.ln(seen / F.col("texts") / p)) for seen, p in sides)
+    sides = (F.col("toxic") / 1000, toxic_share), (F.col("clean") / 1000, 1 - toxic_share)
+    both = sum(seen for seen, _ in sides)
+    evidence = 2 * sum(seen * F.zeroifnull(F.ln(F.try_divide(seen, both * p))) for seen, p in sides)
     toxic_rate, clean_rate = (seen / share + 2 for seen, share in sides)
     spread = F.greatest(F.least(F.abs(F.ln(toxic_rate / clean_rate)) / 3, F.lit(1)), F.lit(0.05))
     telling = terms.where(evidence >= training.min_evidence).orderBy(evidence.desc(), "term")
