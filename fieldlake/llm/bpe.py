@@ -14,9 +14,10 @@ import base64
 import heapq
 import zlib
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +37,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A task that meets more distinct words forgets the rarest, and may merge one of them again.
 _REMEMBERED_WORDS = 1 << 20
+_SHARD_BYTES = 12 << 20
+_WORDS_PER_BATCH = 1 << 17
 
 _SHARD = """documents binary, positions binary, word_tasks binary,
     parcels array<struct<task: long, parcel: binary>>"""
 _PARCELS = "shard long, task long, parcel binary"
+_ENCODED = "doc_id long, ids array<int>"
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,11 @@ class Vocabulary:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def token_bytes(self) -> pa.RecordBatch:
+        """The table of each ``id`` and its ``bytes``."""
+        columns = {"id": list(self.ranks.values()), "bytes": list(self.ranks)}
+        return pa.record_batch(columns, pa.schema({"id": pa.int32(), "bytes": pa.binary()}))
+
 
 def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """Join the neighbouring parts of least rank, leftmost first, until none form a token."""
@@ -139,25 +148,32 @@ def _encode_words(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield batch.drop_columns("parcel").append_column("parcel", answers)
 
 
-def _reassemble(shard: pa.Table, answers: pa.Table) -> pa.Table:
-    """Put each word's ids at its positions, and cut the result into documents."""
+def _reassemble(shard: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Put each word's ids at its positions, a few documents at a time."""
     parcels = list(map(_unwrap, answers.sort_by("task")["parcel"].to_pylist()))
     lengths = np.concatenate([np.empty(0, np.uint32), *(lengths // 4 for lengths, _ in parcels)])
     ids = np.frombuffer(b"".join(joined for _, joined in parcels), np.int32)
     by_task = np.argsort(unpack(shard["word_tasks"][0])["task"].to_numpy(), kind="stable")
     word_ids = lists_of(offsets_of(lengths), ids).take(np.argsort(by_task))
-    placed = word_ids.take(unpack(shard["positions"][0])["word"].combine_chunks())
-    documents = unpack(shard["documents"][0])
-    bounds = placed.offsets.to_numpy()[offsets_of(documents["words"].to_numpy())]
-    return pa.table({"doc_id": documents["doc_id"], "ids": lists_of(bounds, placed.values)})
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = 12 << 20) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of every row, without special tokens.
+    documents, positions = (unpack(shard[name][0]) for name in ("documents", "positions"))
+    offsets = offsets_of(documents["words"].to_numpy())
+    for first, end in pairwise([*run_starts(offsets[1:] // _WORDS_PER_BATCH), len(documents)]):
+        placed = word_ids.take(positions["word"][offsets[first] : offsets[end]].combine_chunks())
+        bounds = placed.offsets.to_numpy()[offsets[first : end + 1] - offsets[first]]
+        doc_ids = documents["doc_id"][first:end].combine_chunks()
+        yield pa.record_batch({"doc_id": doc_ids, "ids": lists_of(bounds, placed.values)})
+
+
+def _encoded(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    shard_bytes: int,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    def documents(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(map(finish, _reassemble(shard, answers)))
 
-    A null or empty text has no ids. Texts and words of any length are encoded whole, in time
-    n log n. Ids are only carried, so they may be null or repeated. An empty table gives no rows.
-    """
     tasks = task_count(docs)
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
     split = partial(_split_shard, vocabulary.pattern, tasks)
@@ -165,18 +181,48 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = 12 << 20)
     words = shards.select("shard", F.inline("parcels"))
     dealt = words.repartitionById(tasks, F.col("task").cast("int"))
     answers = dealt.mapInArrow(partial(_encode_words, ranks), _PARCELS)
-    return at_shards(shards.drop("parcels"), answers, _reassemble, "doc_id long, ids array<int>")
+    return at_shards(shards.drop("parcels"), answers, documents, schema)
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = _SHARD_BYTES) -> DataFrame:
+    """``doc_id`` and the token ``ids`` of every row, without special tokens.
+
+    A null or empty text has no ids. Texts and words of any length are encoded whole, in time
+    n log n. Ids are only carried, so they may be null or repeated. An empty table gives no rows.
+    """
+    return _encoded(docs, vocabulary, shard_bytes, lambda batch: batch, _ENCODED)
+
+
+def _join_token_bytes(tokens: pa.RecordBatch, lists: pa.Array) -> pa.Array:
+    pieces = tokens["bytes"].take(pc.index_in(lists.flatten(), tokens["id"]))
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return pc.if_else(lists.is_valid(), pc.binary_join(lists_of(offsets, pieces), b""), None)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that a list of ids stands for; null if the list is, or has an unknown id."""
-    tokens = {"id": list(vocabulary.ranks.values()), "bytes": list(vocabulary.ranks)}
-    table = pa.record_batch(tokens, pa.schema({"id": pa.int32(), "bytes": pa.binary()}))
+    tokens = vocabulary.token_bytes()
 
     @F.arrow_udf("binary")
     def joined_token_bytes(lists: pa.Array) -> pa.Array:
-        pieces = table["bytes"].take(pc.index_in(lists.flatten(), table["id"]))
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.if_else(lists.is_valid(), pc.binary_join(lists_of(offsets, pieces), b""), None)
+        return _join_token_bytes(tokens, lists)
 
     return joined_token_bytes(ids)
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = _SHARD_BYTES
+) -> DataFrame:
+    """:func:`encode`, with the ids also ``packed`` as little-endian 32-bit numbers and ``decoded``.
+
+    Following :func:`encode` by :func:`decode` gives the same, but takes two Python workers a task.
+    """
+    tokens = vocabulary.token_bytes()
+
+    def finish(batch: pa.RecordBatch) -> pa.RecordBatch:
+        packed = [ids.values.to_numpy().astype("<u4").tobytes() for ids in batch["ids"]]
+        with_packed = batch.append_column("packed", pa.array(packed, pa.binary()))
+        return with_packed.append_column("decoded", _join_token_bytes(tokens, batch["ids"]))
+
+    schema = f"{_ENCODED}, packed binary, decoded binary"
+    return _encoded(docs, vocabulary, shard_bytes, finish, schema)

@@ -1,8 +1,5 @@
 """Each operator over the whole corpus, with digests in place of its bulky outputs."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,16 +105,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of what they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    vocabulary = production.vocabulary()
-    return bpe.encode(read_documents(spark, sf_dir), vocabulary).select(
+    return bpe.round_trip(read_documents(spark, sf_dir), production.vocabulary()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

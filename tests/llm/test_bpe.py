@@ -59,6 +59,7 @@ def test_null_and_repeated_ids_are_carried(spark, vocabulary):
     docs = documents(spark, [(None, "a"), (1, "b"), (1, "b"), (1, "c")])
     encoded = bpe.encode(docs, vocabulary)
     assert values_of(encoded) == [(None, [64]), (1, [65]), (1, [65]), (1, [66])]
+    assert values_of(bpe.round_trip(docs, vocabulary))[0] == (None, [64], b"\x40\0\0\0", b"a")
 
 
 def test_unknown_ids_and_null_lists_decode_to_null(spark, vocabulary):
