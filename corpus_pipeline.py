@@ -48,13 +48,16 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, n_tokens, ids`` of every row, and the SHA-256 of the text that they decode to."""
-    vocabulary = production.vocabulary()
-    return bpe.encode(docs, vocabulary).select(
+    """``doc_id, n_tokens, ids`` of every row, and digests of the ids and of what they decode to.
+
+    A null text has no ids.
+    """
+    return bpe.round_trip(docs, production.vocabulary()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
 
