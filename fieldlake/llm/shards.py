@@ -12,12 +12,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldlake.llm.corpus import texts_of
 from fieldlake.llm.words import sliced
-from fieldlake.session import scratch_folder, task_count
+from fieldlake.operators.keyed import broadcast_if_small
+from fieldlake.session import materialize, scratch_folder, task_count
+
+MESSAGES_PER_COPY = 25_000
 
 
 def pack(table: pa.Table) -> bytes:
@@ -89,3 +93,26 @@ def at_shards(
     # The messages derive from the shards, so their columns need identities of their own.
     addressed = messages.toDF(*messages.columns).groupBy("shard")
     return shards.groupBy("shard").cogroup(addressed).applyInArrow(work, schema)
+
+
+def at_shard_copies(
+    shards: DataFrame,
+    messages: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    split_by: str,
+) -> DataFrame:
+    """:func:`at_shards` where the whole corpus may write to one shard.
+
+    Such a shard is copied to as many tasks as its messages need, which are dealt by ``split_by``.
+    """
+    messages = materialize(messages)
+    needed = F.ceil(F.count("*") / MESSAGES_PER_COPY).alias("copies")
+    loads = messages.groupBy("shard").agg(needed)
+    busy = broadcast_if_small(materialize(loads.where("copies > 1")))
+    copies = shards.join(busy, "shard").withColumn("copy", F.expr("explode(sequence(1L, copies))"))
+    copy = F.pmod(F.xxhash64(split_by), "copies") + 1
+    dealt = messages.join(busy, "shard").withColumn("copy", copy)
+    by_copy = copies.groupBy("shard", "copy").cogroup(dealt.groupBy("shard", "copy"))
+    calm = at_shards(shards, messages.join(busy, "shard", "left_anti"), work, schema)
+    return calm.union(by_copy.applyInArrow(work, schema))

@@ -12,14 +12,15 @@ block: its anchor. Only those blocks are indexed.
    anchors would, without pairing a passage's occurrences.
 
 A shard asks about each key and window once, so a passage in a third of all documents costs one
-entry per shard. Keys and excerpts are shuffled; the corpus itself is not.
+entry per shard, and the shard that holds it first answers from several tasks. Keys and excerpts are
+shuffled; the corpus itself is not.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.llm import anchors
-from fieldlake.llm.shards import at_shards, store_shards
+from fieldlake.llm.shards import at_shard_copies, at_shards, store_shards
 from fieldlake.session import task_count
 
 _KEYS_PER_BUCKET = 2 << 20
@@ -63,8 +64,12 @@ def remove_repeated_passages(
         lambda shard: anchors.index_and_probe(geometry, shard), anchors.KEYS
     )
     hits = keys.groupBy("bucket").applyInArrow(anchors.find_hits, anchors.HITS)
-    excerpts = at_shards(
-        shards, hits, lambda own, sent: anchors.cut_excerpts(geometry, own, sent), anchors.EXCERPTS
+    excerpts = at_shard_copies(
+        shards,
+        hits,
+        lambda own, sent: anchors.cut_excerpts(geometry, own, sent),
+        anchors.EXCERPTS,
+        split_by="probing_shard",
     )
     matches = at_shards(
         shards,

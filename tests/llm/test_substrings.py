@@ -1,6 +1,7 @@
 """Repeated passages against a set of all windows."""
 
 import random
+import re
 
 import pytest
 
@@ -58,6 +59,11 @@ def test_colliding_keys_change_nothing(spark, monkeypatch):
     assert_agrees(spark, patchwork(5), 20)
 
 
+def test_a_shard_that_many_others_ask_answers_from_copies(spark, monkeypatch):
+    monkeypatch.setattr("fieldlake.llm.shards.MESSAGES_PER_COPY", 100)
+    assert_agrees(spark, patchwork(6), 20)
+
+
 def test_a_hit_is_extended_to_the_whole_passage(spark):
     passage = prose("p", 57)
     texts = [f"{prose('a', 7)} {passage} end", f"One\ttwo  {passage}\nthree", prose("p", 19)]
@@ -96,5 +102,6 @@ def test_the_shards_are_not_shuffled_and_leave_the_catalog_alone(spark):
     tables = spark.catalog.listTables()
     found = remove_repeated_passages(documents(spark, ["a b"]))
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert (plan.count("Bucketed: true"), plan.count("Exchange")) == (4, 5)
+    sorted_in_place = r"CoGroups.*\n.*Sort.*\n.*Project.*\n.*FileScan.*Bucketed: true"
+    assert len(re.findall(sorted_in_place, plan)) == 3
     assert spark.catalog.listTables() == tables
