@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.llm.shards import at_shards, pack, store_shards, unpack
-from fieldlake.llm.words import lists_of, offsets_of, run_starts
+from fieldlake.llm.words import lists_of, offsets_of, release_memory, run_starts
 from fieldlake.session import task_count
 
 # The published split pattern of the GPT-2 family of vocabularies.
@@ -132,6 +132,7 @@ def _split_shard(pattern: str, tasks: int, documents: pa.Table) -> dict:
 
 def _encode_words(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer each parcel of words with the parcel of their ids."""
+    release_memory()
     table = ranks.value
 
     @lru_cache(_REMEMBERED_WORDS)

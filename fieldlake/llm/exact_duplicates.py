@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.llm.corpus import keep_owners, texts_of, whole_row
 from fieldlake.llm.patricia import OwnerTrie
+from fieldlake.llm.words import release_memory
 from fieldlake.session import materialize, task_count
 
 # A settled terminal has a digest in place of its text.
@@ -81,7 +82,9 @@ def _through_trie(
             elif node.rows > 1:
                 yield None, node.owner, node.rows, node.owner_rows, hashlib.sha256(key).hexdigest()
 
-    return _batched(terminals())
+    release_memory()
+    yield from _batched(terminals())
+    release_memory()
 
 
 def _repeated_texts(docs: DataFrame, equality: Equality) -> DataFrame:

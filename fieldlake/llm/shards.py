@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldlake.llm.corpus import texts_of
-from fieldlake.llm.words import sliced
+from fieldlake.llm.words import release_memory, sliced
 from fieldlake.operators.keyed import broadcast_if_small
 from fieldlake.session import materialize, scratch_folder, task_count
 
@@ -71,6 +71,7 @@ def store_shards(
         first = TaskContext.get().partitionId() << 32
         for shard, documents in enumerate(_filled(batches, shard_bytes), first):
             yield pa.RecordBatch.from_pylist([{"shard": shard} | contents(documents)], types)
+            release_memory()
 
     spark, name = docs.sparkSession, f"shards_{uuid.uuid4().hex}"
     rows = texts_of(docs).mapInArrow(shard_rows, columns)
@@ -90,9 +91,14 @@ def at_shards(
     schema: str,
 ) -> DataFrame:
     """Run ``work`` on each shard's row and the ``messages`` addressed to that ``shard``."""
+
+    def work_afresh(shard: pa.Table, sent: pa.Table) -> pa.Table:
+        release_memory()
+        return work(shard, sent)
+
     # The messages derive from the shards, so their columns need identities of their own.
     addressed = messages.toDF(*messages.columns).groupBy("shard")
-    return shards.groupBy("shard").cogroup(addressed).applyInArrow(work, schema)
+    return shards.groupBy("shard").cogroup(addressed).applyInArrow(work_afresh, schema)
 
 
 def at_shard_copies(

@@ -89,7 +89,7 @@ def _weigh_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A long text holds rare terms by chance, so a stray use weighs little and a repeated one more.
     Weights are whole thousandths, whose sums do not depend on the order of the rows.
     """
-    for batch in sliced(batches, 2 << 20):
+    for batch in sliced(batches, 1 << 20):
         owners, terms, n_words = _hashed_terms(batch["text"])
         owners, terms, uses = _tally(owners, terms)
         weights = np.round(1000 * np.log2(1 + uses) * _strength(uses, n_words[owners]))

@@ -11,8 +11,19 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
 
+def release_memory() -> None:
+    """Give back what earlier work left in this worker's allocators.
+
+    Spark reuses Python workers. Arrow and NumPy each keep their own freed memory, so without this a
+    worker grows to the sum of the peaks of all the operators that it has run.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into pieces with about ``max_bytes`` of ``text``."""
+    release_memory()
     for batch in batches:
         if batch.num_rows:
             ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1)
