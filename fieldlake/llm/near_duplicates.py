@@ -49,13 +49,14 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, forest: Forest) -> Da
     nodes = rows.drop("doc_id").dropDuplicates(["node"])
     found = materialize(neighbourhoods(nodes, similarity, forest))
     texts = _texts_in_question(docs, found)
-    index = materialize(prefix_index(texts.where("is_crowded"), similarity))
+    crowded = texts.where("is_crowded")
+    index = materialize(prefix_index(crowded, similarity))
 
     proposed = found.selectExpr("node AS source", "explode(neighbours) AS target")
     candidates = _distinct_pairs(proposed.union(central_pairs(index, similarity)))
     components = connected_components(confirmed(candidates, texts, similarity))
-    remaining = _distinct_pairs(remaining_pairs(_with_components(index, components), similarity))
-    late_links = materialize(confirmed(remaining, texts, similarity))
+    remaining = remaining_pairs(_with_components(index, components), crowded, similarity)
+    late_links = materialize(confirmed(_distinct_pairs(remaining), texts, similarity))
     if not late_links.isEmpty():
         components = connected_components(late_links.union(components))
 

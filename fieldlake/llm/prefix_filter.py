@@ -5,7 +5,8 @@ their first common shingle on (Xiao et al., "Efficient Similarity Joins for Near
 Detection", 2008). So only a prefix of each set is indexed, and texts that merely share boilerplate
 never meet. A large family of true near copies would still pair up; hence each text is first tried
 against the most central text of its shingles, and afterwards only those that stayed outside a
-shingle's main component are paired with the rest.
+shingle's main component meet the rest. A meeting compares two parity bitmaps inside the join
+(Sandes et al., "Bitmap Filter", 2017), and only a pair that they cannot rule out leaves it.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from fieldlake.llm.shingles import Similarity, hashed_sets
 from fieldlake.llm.words import lists_of, sliced
 from fieldlake.operators.keyed import skew_join
+from fieldlake.session import materialize
+
+# Plain non-null columns keep the join's generated code small enough for the JVM to compile.
+_PARITY = [f"parity{word}" for word in range(32)]
 
 
 def prefix_index(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -68,7 +73,30 @@ def central_pairs(index: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def remaining_pairs(index: DataFrame, similarity: Similarity) -> DataFrame:
+def _parities(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each shingle flips one bit, so two texts' bitmaps differ no more than their sets do."""
+
+    def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            hashes, offsets = hashed_sets(batch["text"], similarity)
+            word, bit = np.divmod(hashes.view(np.int64) % (64 * len(_PARITY)), 64)
+            owners = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+            words = np.zeros((len(_PARITY), batch.num_rows), np.int64)
+            np.bitwise_xor.at(words, (word, owners), 1 << bit)
+            yield pa.record_batch([batch["node"], *words], ["node", *_PARITY])
+
+    schema = ", ".join(["node binary", *(f"{word} long" for word in _PARITY)])
+    return texts.select("node", "text").mapInArrow(bitmaps, schema).fillna(0)
+
+
+def _parities_are_close(similarity: Similarity) -> Column:
+    numerator, denominator = similarity.ratio
+    words = (f"bit_count({word} ^ other.{word})" for word in _PARITY)
+    differing, sizes = F.expr(f"bigint({' + '.join(words)})"), F.expr("size + other.size")
+    return (denominator + numerator) * differing <= (denominator - numerator) * sizes
+
+
+def remaining_pairs(index: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair that could link two components; ``index`` has each node's ``component``."""
     parts = index.groupBy("shingle", "component").agg(
         F.count("*").alias("members"), F.min("size").alias("size")
@@ -84,11 +112,12 @@ def remaining_pairs(index: DataFrame, similarity: Similarity) -> DataFrame:
     )
     has_a_chance = _can_reach(similarity, F.col("rest"), F.col("least_size"))
     hopeful = skew_join(index, shingles, ["shingle"]).where(has_a_chance)
-    others = index.select("shingle", F.struct("node", "size", "rest", "component").alias("other"))
+    hopeful = materialize(hopeful.join(_parities(texts, similarity), "node"))
+    other = F.struct("node", "size", "rest", "component", *_PARITY).alias("other")
     once_per_pair = F.expr("other.component = main OR other.component < component")
     return (
         hopeful.where("component <> main")
-        .join(others, "shingle")
-        .where(once_per_pair & _could_link(similarity))
+        .join(hopeful.select("shingle", other), "shingle")
+        .where(once_per_pair & _could_link(similarity) & _parities_are_close(similarity))
         .selectExpr("node AS source", "other.node AS target")
     )

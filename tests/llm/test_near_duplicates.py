@@ -68,14 +68,25 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
     assert [row[1:3] for row in components(found)] == [(20, 0), (17, 0), (15, 0), (12, 3)]
 
 
-def test_the_pairs_checked_grow_with_a_family_and_not_with_its_square(spark, monkeypatch):
-    checked, confirm = [], operator.confirmed
+@pytest.fixture
+def checked(monkeypatch):
+    """The numbers of pairs whose texts are compared."""
+    counts, confirm = [], operator.confirmed
 
     def counting(pairs, *others):
-        checked.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *others)
 
     monkeypatch.setattr(operator, "confirmed", counting)
+    return counts
+
+
+def test_a_family_without_its_original_is_not_paired_up(spark, checked):
+    near_duplicates(documents(spark, family(3000, seed=1)), STRICT)
+    assert sum(checked) < 8 * 3000
+
+
+def test_texts_from_one_template_are_not_paired_up(spark, checked):
     texts = [f"{prose('w', 100)} {prose(f'own{n}x', 1 + n % 30)}" for n in range(3000)]
     found = near_duplicates(documents(spark, texts), STRICT)
     assert found.where("component_id = 0").count() == 1600
