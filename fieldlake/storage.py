@@ -1,6 +1,7 @@
 """Small control files beside the data, on whatever file system Spark is set up to reach."""
 
 import json
+import os
 import posixpath
 import re
 import uuid
@@ -133,7 +134,11 @@ class Location:
                     stream.write(piece.encode() if isinstance(piece, str) else piece)
             finally:
                 stream.close()
-            self._take_over(draft, overwrite)
+            if overwrite or self._files.getScheme() != "file":
+                self._take_over(draft, overwrite)
+            else:
+                # Hadoop's local rename looks for the target first, so two writers could both win.
+                os.link(draft.plain_path(), self.plain_path())
 
     def move_once(self, target: "Location") -> None:
         """Rename this to ``target``, unless that is there already or this is gone."""
@@ -210,7 +215,7 @@ class StateLog:
             try:
                 entry.write([json.dumps(changed)], overwrite=False)
                 return changed
-            except Py4JJavaError:
+            except (Py4JJavaError, FileExistsError):
                 if not entry.exists():
                     raise
 

@@ -257,6 +257,12 @@ def test_the_last_saved_state_counts(spark, out):
     assert log.latest() == {"number": 10}
 
 
+def test_no_update_of_a_state_is_lost_to_another(spark, out):
+    log = StateLog(Location(spark, out))
+    concurrently(spark, [partial(log.update, lambda last: {"runs": last.get("runs", 0) + 1})] * 24)
+    assert log.latest() == {"runs": 24}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
