@@ -23,7 +23,7 @@ from fieldlake.llm.words import (
 )
 
 SHARD = "n_words long, documents binary"
-KEYS = """bucket long, shard long, probes array<int>, anchors array<int>, offsets array<int>,
+KEYS = """bucket int, shard long, probes array<int>, anchors array<int>, offsets array<int>,
     doc_ids array<long>"""
 HITS = "shard long, probing_shard long, offset int"
 EXCERPTS = """shard long, source_shard long, source_id long, source_offset long, source_start long,
@@ -94,7 +94,7 @@ def index_and_probe(geometry: Geometry, shard: pa.Table) -> pa.Table:
 
     return pa.table(
         {
-            "bucket": buckets,
+            "bucket": buckets.astype(np.int32),
             "shard": pa.repeat(shard["shard"][0], len(buckets)),
             "probes": by_bucket(probe_keys, probe_keys.astype(np.int32)),
             "anchors": by_bucket(anchor_keys, anchor_keys.astype(np.int32)),

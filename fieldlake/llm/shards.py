@@ -10,8 +10,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +21,7 @@ from fieldlake.operators.keyed import broadcast_if_small
 from fieldlake.session import materialize, scratch_folder, task_count
 
 MESSAGES_PER_COPY = 25_000
+FILES_PER_TASK = 4
 
 
 def pack(table: pa.Table) -> bytes:
@@ -56,6 +56,20 @@ def _filled(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         yield pa.Table.from_batches(pieces)
 
 
+def _shard_number(turn: Column, buckets: int) -> Column:
+    """A number for a task's shard of that ``turn``, chosen for the bucket that it hashes to.
+
+    Task t fills the buckets from t on, ``FILES_PER_TASK`` of them in turn, so all buckets grow
+    alike. Numbers that hashed at random would load them unevenly and give every shard its own file.
+    Each shard picks from a range of its own; in the rare range without a fit, any bucket will do.
+    """
+    task, choices = F.spark_partition_id().cast("long"), 8 * buckets
+    first, wanted = F.shiftleft(task, 40) + turn * choices, (task + turn % FILES_PER_TASK) % buckets
+    numbers = F.sequence(first, first + choices - 1)
+    places = F.transform(numbers, lambda number: F.pmod(F.hash(number), buckets))
+    return first + F.greatest(F.array_position(places, wanted.cast("int")) - 1, F.lit(0))
+
+
 def store_shards(
     docs: DataFrame, shard_bytes: int, contents: Callable[[pa.Table], dict], schema: str
 ) -> DataFrame:
@@ -68,15 +82,15 @@ def store_shards(
     types = to_arrow_schema(columns)
 
     def shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for shard, documents in enumerate(_filled(batches, shard_bytes), first):
-            yield pa.RecordBatch.from_pylist([{"shard": shard} | contents(documents)], types)
+        for turn, documents in enumerate(_filled(batches, shard_bytes)):
+            yield pa.RecordBatch.from_pylist([{"shard": turn} | contents(documents)], types)
             release_memory()
 
-    spark, name = docs.sparkSession, f"shards_{uuid.uuid4().hex}"
-    rows = texts_of(docs).mapInArrow(shard_rows, columns)
+    spark, name, buckets = docs.sparkSession, f"shards_{uuid.uuid4().hex}", task_count(docs)
+    in_turns = texts_of(docs).mapInArrow(shard_rows, columns)
+    rows = in_turns.withColumn("shard", _shard_number(F.col("shard"), buckets))
     options = {"parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1}
-    rows.write.bucketBy(task_count(docs), "shard").saveAsTable(
+    rows.write.bucketBy(buckets, "shard").saveAsTable(
         name, "parquet", path=scratch_folder(spark, "shards"), compression="none", **options
     )
     shards = spark.table(name)

@@ -16,6 +16,8 @@ entry per shard, and the shard that holds it first answers from several tasks. K
 shuffled; the corpus itself is not.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,11 +61,14 @@ def remove_repeated_passages(
     """
     shards = store_shards(docs, shard_bytes, anchors.pack_shard, anchors.SHARD)
     (n_words,) = shards.agg(F.zeroifnull(F.sum("n_words"))).first()
-    geometry = anchors.Geometry(window, max(2 * task_count(docs), n_words // _KEYS_PER_BUCKET))
+    tasks = task_count(docs)
+    buckets_per_task = max(2, math.ceil(n_words / (tasks * _KEYS_PER_BUCKET)))
+    geometry = anchors.Geometry(window, tasks * buckets_per_task)
     keys = shards.groupBy("shard").applyInArrow(
         lambda shard: anchors.index_and_probe(geometry, shard), anchors.KEYS
     )
-    hits = keys.groupBy("bucket").applyInArrow(anchors.find_hits, anchors.HITS)
+    dealt = keys.repartitionById(tasks, "bucket")
+    hits = dealt.groupBy("bucket").applyInArrow(anchors.find_hits, anchors.HITS)
     excerpts = at_shard_copies(
         shards,
         hits,
