@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from fieldlake.llm.corpus import texts_of
 from fieldlake.llm.words import release_memory, sliced
 from fieldlake.operators.keyed import broadcast_if_small
-from fieldlake.session import materialize, scratch_folder, task_count
+from fieldlake.session import materialize, scratch_folder, stage, task_count
 
 MESSAGES_PER_COPY = 25_000
 FILES_PER_TASK = 4
@@ -126,7 +126,7 @@ def at_shard_copies(
 
     Such a shard is copied to as many tasks as its messages need, which are dealt by ``split_by``.
     """
-    messages = materialize(messages)
+    messages = stage(messages)
     needed = F.ceil(F.count("*") / MESSAGES_PER_COPY).alias("copies")
     loads = messages.groupBy("shard").agg(needed)
     busy = broadcast_if_small(materialize(loads.where("copies > 1")))
