@@ -2,18 +2,21 @@
 
 Timelines are cut into slices of equal duration that are sorted independently, so a key with a
 third of all events is spread over as many tasks as it has slices. What crosses a slice boundary
-is worked out on one summary row per slice. Unless ``slice_seconds`` is given, a day has at least
-as many slices as a shuffle has tasks. Keys and times must not be null.
+is worked out on one summary row per slice, within spans of 4,096 slices, and what crosses those on
+one row per span. Unless ``slice_seconds`` is given, a day has at least as many slices as a shuffle
+has tasks. Keys and times must not be null.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldlake.functions.dates import DAY, HOUR, seconds_between, time_slice
 from fieldlake.session import task_count
 
+_SPAN_BITS = 12
+
 
 def _slice_width(events: DataFrame, wanted: int | None) -> int:
     return wanted or max(1, min(HOUR, DAY // task_count(events)))
@@ -25,6 +28,10 @@ def _slice_of(time: str, slice_seconds: int) -> Column:
     return F.coalesce(time_slice(time, slice_seconds), F.lit(0))
 
 
+def _span() -> Column:
+    return F.shiftright("_slice", _SPAN_BITS)
+
+
 def with_previous(
     events: DataFrame, key: str, time: str, carry: Sequence[str], slice_seconds: int | None = None
 ) -> DataFrame:
@@ -35,12 +42,22 @@ def with_previous(
     event = F.struct(time, *carry)
     sliced = events.withColumn("_slice", _slice_of(time, _slice_width(events, slice_seconds)))
     in_slice = Window.partitionBy(key, "_slice").orderBy(time, *carry)
-    across = Window.partitionBy(key).orderBy("_slice")
-    # Taking each slice's last event from the same window lets both branches share one shuffle.
+    in_span = Window.partitionBy(key, "_span").orderBy("_slice")
+    across = Window.partitionBy(key).orderBy("_span")
+
+    def last_events(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        # Taking them from the window that also looks back lets both branches share one shuffle.
+        marked = rows.withColumn("_following", F.lead(time).over(window))
+        return marked.where("_following IS NULL").drop("_following")
+
+    slices = last_events(sliced, in_slice).withColumn("_span", _span())
+    spans = last_events(slices, in_span).select(
+        key, "_span", F.lag(event).over(across).alias("_before_span")
+    )
     handed_over = (
-        sliced.withColumn("_following", F.lead(time).over(in_slice))
-        .where("_following IS NULL")
-        .select(key, "_slice", F.lag(event).over(across).alias("_last"))
+        slices.withColumn("_in_span", F.lag(event).over(in_span))
+        .join(spans, [key, "_span"])
+        .select(key, "_slice", F.coalesce("_in_span", "_before_span").alias("_last"))
     )
     return (
         sliced.withColumn("previous", F.lag(event).over(in_slice))
@@ -67,6 +84,13 @@ def condense_visits(
         close = seconds_between(before[time], after[time]) <= gap_seconds
         return F.when(close & (before[place] == after[place]), 1).otherwise(0)
 
+    def stitched(summaries: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
+        """Add how many visits each summary ``_opened``, and how many ended before its first."""
+        across = Window.partitionBy(*group).orderBy(order)
+        opened = F.col("_stretches") - continues(F.lag("_last").over(across), F.col("_first"))
+        ended = F.sum("_opened").over(across) - F.col("_stretches")
+        return summaries.withColumn("_opened", opened).withColumn(name, ended)
+
     event = F.struct(time, place)
     in_slice = Window.partitionBy(key, "_slice").orderBy(time, place)
     stretches = (
@@ -76,17 +100,20 @@ def condense_visits(
         .groupBy(key, "_slice", "_stretch", place)
         .agg(F.min(time).alias("_from"), F.max(time).alias("_until"), F.count("*").alias("events"))
     )
-    across = Window.partitionBy(key).orderBy("_slice")
-    opened = F.col("_stretches") - continues(F.lag("_last").over(across), F.col("_first"))
-    offsets = (
-        stretches.groupBy(key, "_slice")
-        .agg(
-            F.min(F.struct(F.col("_from").alias(time), place)).alias("_first"),
-            F.max(F.struct(F.col("_until").alias(time), place)).alias("_last"),
-            F.count("*").alias("_stretches"),
-        )
-        .withColumn("_opened", opened)
-        .select(key, "_slice", (F.sum("_opened").over(across) - F.col("_stretches")).alias("_base"))
+    slices = stretches.groupBy(key, "_slice").agg(
+        F.min(F.struct(F.col("_from").alias(time), place)).alias("_first"),
+        F.max(F.struct(F.col("_until").alias(time), place)).alias("_last"),
+        F.count("*").alias("_stretches"),
+    )
+    slices = stitched(slices.withColumn("_span", _span()), [key, "_span"], "_slice", "_in_span")
+    spans = slices.groupBy(key, "_span").agg(
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.sum("_opened").alias("_stretches"),
+    )
+    spans = stitched(spans, [key], "_span", "_before_span").select(key, "_span", "_before_span")
+    offsets = slices.join(spans, [key, "_span"]).select(
+        key, "_slice", F.expr("_before_span + _in_span AS _base")
     )
     return (
         stretches.join(offsets, [key, "_slice"])
@@ -122,7 +149,8 @@ def as_of_join(
         F.struct(*values).alias("_reading"),
     )
     # A slice's last reading also opens the following slices, up to the next that has its own.
-    following = F.lead("_slice").over(Window.partitionBy(key).orderBy("_slice"))
+    # The last of a span opens all within its reach, where any later reading overrules it.
+    following = F.lead("_slice").over(Window.partitionBy(key, _span()).orderBy("_slice"))
     reach = F.col("_slice") + tolerance_seconds // slice_seconds + 1
     handed_over = (
         sliced.groupBy(key, "_slice")

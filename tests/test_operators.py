@@ -27,6 +27,12 @@ def rng():
     return random.Random(7)
 
 
+@pytest.fixture(params=["one span", "spans of two slices"])
+def spans(request, monkeypatch):
+    if request.param != "one span":
+        monkeypatch.setattr(timelines, "_SPAN_BITS", 1)
+
+
 def skewed_key(rng):
     return rng.choice(["hot", "hot", "hot", "a", "b", "c"])
 
@@ -109,7 +115,7 @@ def test_exact_median(spark, rng):
 
 
 @pytest.mark.parametrize("tasks", ["8", "300"])
-def test_previous_event_across_slices(spark, settings, rng, tasks):
+def test_previous_event_across_slices(spark, settings, rng, spans, tasks):
     settings({"spark.sql.shuffle.partitions": tasks})
     data = {(skewed_key(rng), moment(rng, 3000), rng.randrange(2)) for _ in range(300)}
     events = frame(spark, "key string, time timestamp, value int", data)
@@ -125,7 +131,7 @@ def test_previous_event_across_slices(spark, settings, rng, tasks):
 
 
 @pytest.mark.parametrize("slice_seconds", [600, 3600])
-def test_visits_across_slices(spark, rng, slice_seconds):
+def test_visits_across_slices(spark, rng, spans, slice_seconds):
     data = sorted({(skewed_key(rng), moment(rng, 3000), rng.choice("xxxxxxy")) for _ in range(500)})
     visits = defaultdict(list)
     for key, time, place in data:
@@ -143,7 +149,7 @@ def test_visits_across_slices(spark, rng, slice_seconds):
 
 
 @pytest.mark.parametrize("slice_seconds", [600, 7200])
-def test_as_of_join_across_slices(spark, rng, slice_seconds):
+def test_as_of_join_across_slices(spark, rng, spans, slice_seconds):
     events = [(skewed_key(rng), moment(rng, 3000)) for _ in range(400)]
     readings = {(skewed_key(rng), moment(rng, 3000)): rng.choice([None, n]) for n in range(80)}
 
