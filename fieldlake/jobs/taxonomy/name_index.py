@@ -1,14 +1,14 @@
 """Full-text search over scientific and common names, as tables of postings."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlake.operators.keyed import skew_join
-from fieldlake.session import materialize
+from fieldlake.session import concurrently, materialize, task_count
 
 # The usual constants of Okapi BM25: term saturation and length normalisation.
 K1, B = 1.2, 0.75
@@ -61,18 +61,37 @@ def build_index(documents: DataFrame) -> DataFrame:
 
     Stored in that order, a lookup by term opens only the files whose range holds it, and a term
     that most documents have is spread over as many files as it needs.
+
+    The postings are shuffled once. As many of the commonest terms as there are tasks are counted
+    beforehand, so that ranges may cut through them. No other term can exceed one task's share of
+    the postings; it stays in one range and is counted there.
     """
     listed = materialize(postings(documents))
-    frequencies = listed.groupBy("term").agg(F.count("*").alias("document_frequency"))
-    return skew_join(listed, frequencies, ["term"]).orderBy("term", "document_id")
+    counted = listed.groupBy("term").count()
+    commonest = counted.orderBy(F.desc("count"), "term").limit(task_count(listed))
+    part = F.when(F.col("count").isNotNull(), F.col("document_id"))
+    whole_part = (
+        Window.partitionBy("term", "part")
+        .orderBy("document_id")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    return (
+        listed.join(F.broadcast(commonest), "term", "left")
+        .withColumn("part", part)
+        .repartitionByRange("term", "part")
+        .withColumn("document_frequency", F.coalesce("count", F.count("*").over(whole_part)))
+        .select(*listed.columns, "document_frequency")
+    )
 
 
 def build_indexes(taxa: DataFrame, names: DataFrame) -> dict[str, DataFrame]:
     """The index of scientific names and that of common names."""
-    return {
-        "taxon_index": build_index(taxon_documents(taxa)),
-        "vernacular_name_index": build_index(vernacular_documents(names)),
+    documents = {
+        "taxon_index": taxon_documents(taxa),
+        "vernacular_name_index": vernacular_documents(names),
     }
+    builds = [partial(build_index, own) for own in documents.values()]
+    return dict(zip(documents, concurrently(taxa.sparkSession, builds)))
 
 
 def search(index: DataFrame, taxa: DataFrame, queries: Sequence[str], best: int = 20) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlake.jobs.taxonomy import backbone, name_index, relations
-from tests.support import failing, frame, values_of
+from tests.support import failing, final_plan, frame, values_of
 
 TAXA = "taxonID\tcanonicalName\tkingdom\n1\tSalmo salar\tAnimalia\n2\t\t\n"
 NAMES = 'taxonID\tlanguage\tvernacularName\n1\ten\t"Atlantic" salmon \n1\t\tLaks\n9\tnb\tØrret\n'
@@ -63,6 +63,21 @@ def test_terms_ignore_case_accents_and_everything_but_letters(spark):
     assert found == ["bla", "bla", "x", "ørret", "キンサケ"]
 
 
+def test_an_index_is_sorted_by_one_shuffle_that_spreads_a_common_term(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    taxa = spark.range(260).selectExpr(
+        "id AS taxon_id", "concat('salmo ', char(97 + id % 26)) AS canonical_name"
+    )
+    index = name_index.build_index(name_index.taxon_documents(taxa))
+    rows = index.withColumn("task", F.spark_partition_id()).collect()
+    places = [(row.term, row.document_id) for row in rows]
+    assert places == sorted(set(places)) and len(places) == 520
+    assert all(row.document_frequency == (260 if row.term == "salmo" else 10) for row in rows)
+    assert len({row.task for row in rows if row.term == "salmo"}) >= 4
+    assert "SortMergeJoin" not in final_plan(index)
+
+
 def test_the_nearest_taxon_of_a_rank_counts_even_without_a_name(spark):
     chain = [
         (1, 2, "species", "s"),
