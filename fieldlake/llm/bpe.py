@@ -22,19 +22,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.llm.pretokens import SPLIT_PATTERN, Splitter, splitter
 from fieldlake.llm.shards import at_shards, pack, store_shards, unpack
 from fieldlake.llm.words import lists_of, offsets_of, release_memory, run_starts
 from fieldlake.session import task_count
 
-# The published split pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A task that meets more distinct words forgets the rarest, and may merge one of them again.
 _REMEMBERED_WORDS = 1 << 20
 _SHARD_BYTES = 12 << 20
@@ -106,16 +103,12 @@ def _unwrap(parcel: bytes) -> tuple[np.ndarray, bytes]:
     return np.frombuffer(content, np.uint32, count, 4), content[4 * (count + 1) :]
 
 
-def _split_shard(pattern: str, tasks: int, documents: pa.Table) -> dict:
+def _split_shard(split: Splitter, tasks: int, documents: pa.Table) -> dict:
     """Explode texts into positions, and parcel up the distinct words for their tasks."""
-    matches = regex.compile(pattern).findall
-    pieces = [
-        pa.array(list(map(matches, texts.to_pylist())), pa.list_(pa.string()))
-        for texts in documents["text"].chunks
-    ]
+    pieces = list(map(split, documents["text"].chunks))
     counts = pa.chunked_array(piece.value_lengths() for piece in pieces)
     numbered = pa.concat_arrays([piece.flatten() for piece in pieces]).dictionary_encode()
-    words = numbered.dictionary.cast(pa.binary())
+    words = numbered.dictionary
     task_of = np.fromiter(map(zlib.crc32, words.to_pylist()), np.int64, len(words)) % tasks
     by_task = np.argsort(task_of, kind="stable")
     parcels = [
@@ -177,7 +170,7 @@ def _encoded(
 
     tasks = task_count(docs)
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    split = partial(_split_shard, vocabulary.pattern, tasks)
+    split = partial(_split_shard, splitter(vocabulary.pattern), tasks)
     shards = store_shards(docs, shard_bytes, split, _SHARD)
     words = shards.select("shard", F.inline("parcels"))
     dealt = words.repartitionById(tasks, F.col("task").cast("int"))
