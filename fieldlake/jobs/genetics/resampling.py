@@ -11,8 +11,12 @@ genes alone:
   at most, and a profile is signed with every choice of all but two blocks. An uncalled marker is
   filled in both ways. This finds every pair of profiles that lack no more than eight markers, which
   is every pair there can be when the panels have up to 48 genes in common.
-* A profile that lacks more is patchy. It meets the others through bottom-k MinHash signatures
-  (Broder, 1997), as many as find two profiles of the usual patchiness 99 times in 100.
+* A profile that lacks more is patchy. For it the genes are dealt into three strands, one of which
+  two mismatches leave whole. A profile reaches as far into a strand as it can afford to fill its
+  uncalled genes both ways, and two profiles meet on the stretch that both reach.
+
+So no true pair is missed, however many calls failed. Failed calls only make for shorter stretches
+and more chance meetings, which a comparison of bits discards inside the join.
 """
 
 import math
@@ -38,8 +42,9 @@ _MARKERS = 48
 _MAX_UNCALLED_MARKERS = _MARKERS - MIN_SHARED
 _MAX_BLOCKS = 12
 _CHANCE_MEETINGS_PER_PROFILE = 0.1
-_SIGNATURES_PER_MEETING = 50
-_MISS_RATE = 0.01
+_STRANDS = MAX_MISMATCHES + 1
+_STRAND_BITS = 60
+_REACH_STEP = 4
 
 
 def _called_samples(samples: DataFrame) -> DataFrame:
@@ -72,26 +77,38 @@ def _block_masks(markers: list[Row], profiles: int) -> list[int]:
     ]
 
 
+def _as_bits(genes: list[Row]) -> list[dict]:
+    return [{"gene": row.gene, "pair": row.pair, "bit": 1 << bit} for bit, row in enumerate(genes)]
+
+
+def _bits_where(genes: str, condition: str) -> str:
+    return f"aggregate({genes}, 0L, (bits, m) -> bits + if({condition}, m.bit, 0))"
+
+
 def _within_overlaps(profiles: DataFrame, overlaps: list[Overlap]) -> DataFrame:
     """A row for each profile and overlap of its panel, with the calls that it has there.
 
     ``uncalled`` are the bits of its missing markers, and ``common`` those of its usual genotypes.
+    ``gaps`` and ``usual`` say the same of each strand. Up to ``max_gaps`` are filled, which lets
+    the fillings grow with the root of the number of samples.
     """
     described = [
         {
             "overlap": number,
             "rarest_genes": list(overlap.rarest_genes),
             "genes": [row.gene for row in overlap.genes],
-            "markers": [
-                {"gene": row.gene, "pair": row.pair, "bit": 1 << bit}
-                for bit, row in enumerate(overlap.genes[:_MARKERS])
-            ],
+            "markers": _as_bits(overlap.genes[:_MARKERS]),
             "masks": _block_masks(overlap.genes[:_MARKERS], overlap.samples),
+            "strands": [
+                _as_bits(overlap.genes[first::_STRANDS][:_STRAND_BITS]) for first in range(_STRANDS)
+            ],
+            "max_gaps": overlap.samples.bit_length() // 2,
         }
         for number, overlap in enumerate(overlaps)
     ]
-    schema = """array<struct<overlap: int, rarest_genes: array<bigint>, genes: array<bigint>,
-        markers: array<struct<gene: bigint, pair: int, bit: bigint>>, masks: array<bigint>>>"""
+    bits = "array<struct<gene: bigint, pair: int, bit: bigint>>"
+    schema = f"""array<struct<overlap: int, rarest_genes: array<bigint>, genes: array<bigint>,
+        markers: {bits}, masks: array<bigint>, strands: array<{bits}>, max_gaps: int>>"""
     listed = profiles.sparkSession.range(1).select(F.inline(constant(described, schema)))
     by_panel = listed.withColumn("rarest_gene", F.explode("rarest_genes"))
     placed = compute_once(
@@ -99,24 +116,30 @@ def _within_overlaps(profiles: DataFrame, overlaps: list[Overlap]) -> DataFrame:
         by_gene=F.map_from_entries("calls"),
         called=F.array_intersect("genes", "calls.gene"),
     )
+    is_gap, is_usual = "by_gene[m.gene] IS NULL", "by_gene[m.gene] = m.pair"
     return placed.where(F.size("called") >= MIN_SHARED).selectExpr(
         "profile",
         "overlap",
         "masks",
-        "transform(called, gene -> named_struct('gene', gene, 'pair', by_gene[gene])) AS calls",
-        "size(called) / size(genes) AS call_rate",
-        "filter(markers, m -> by_gene[m.gene] IS NULL).bit AS uncalled",
-        "aggregate(markers, 0L, (bits, m) -> bits + if(by_gene[m.gene] = m.pair, m.bit, 0))"
-        " AS common",
+        "max_gaps",
+        f"filter(markers, m -> {is_gap}).bit AS uncalled",
+        f"{_bits_where('markers', is_usual)} AS common",
+        f"transform(strands, strand -> {_bits_where('strand', is_gap)}) AS gaps",
+        f"transform(strands, strand -> {_bits_where('strand', is_usual)}) AS usual",
     )
 
 
-def _block_signatures(profiles: DataFrame) -> DataFrame:
-    fillings = """aggregate(
-        filter(uncalled, bit -> bit & mask <> 0),
-        array(common & mask),
+def _fillings(uncalled: str, common: str) -> str:
+    """The ``common`` bits under ``mask``, with each of the ``uncalled`` ones both set and clear."""
+    return f"""aggregate(
+        filter({uncalled}, bit -> bit & mask <> 0),
+        array({common} & mask),
         (filled, bit) -> concat(filled, transform(filled, bits -> bits | bit))
     )"""
+
+
+def _block_signatures(profiles: DataFrame) -> DataFrame:
+    fillings = _fillings("uncalled", "common")
     return (
         profiles.withColumn("mask", F.explode("masks"))
         .selectExpr("profile", "overlap", "mask", f"explode({fillings}) AS bits")
@@ -124,42 +147,62 @@ def _block_signatures(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _minhash_signatures(profiles: DataFrame, patchy: int, call_rate: float) -> DataFrame:
-    """Signatures of the width at which they and the chance meetings cost least together."""
-    both_called = call_rate / (2 - call_rate)
-    agreeing, by_chance = both_called * (1 - MAX_MISMATCHES / MIN_SHARED), both_called / 2
-
-    def bands(width: int) -> int:
-        return math.ceil(math.log(_MISS_RATE) / math.log1p(-(agreeing**width)))
+def _strand_signatures(profiles: DataFrame) -> DataFrame:
+    """Signatures of each strand at the profile's own reach, and at the shorter ones of others."""
+    reach = f"""array_max(filter(
+        sequence(0, {_STRAND_BITS}, {_REACH_STEP}),
+        depth -> bit_count(gap_bits & (shiftleft(1L, depth) - 1)) <= max_gaps
+    ))"""
+    strands = profiles.selectExpr("*", "posexplode(gaps) AS (strand, gap_bits)")
+    strands = compute_once(strands, reach=F.expr(reach))
+    depths = strands.selectExpr("overlap", "strand", "reach AS depth").distinct()
+    uncalled = f"transform(sequence(0, {_STRAND_BITS - 1}), at -> gap_bits & shiftleft(1L, at))"
+    return (
+        strands.join(F.broadcast(depths), ["overlap", "strand"])
+        .where("depth <= reach")
+        .selectExpr("*", "shiftleft(1L, depth) - 1 AS mask")
+        .selectExpr("*", f"explode({_fillings(uncalled, 'usual[strand]')}) AS bits")
+        .selectExpr(
+            "profile",
+            "is_patchy",
+            "depth = reach AS at_reach",
+            *(f"{name}[{n}] AS {name}{n}" for name in ("gaps", "usual") for n in range(_STRANDS)),
+            "xxhash64(overlap, strand, mask, bits) AS signature",
+        )
+    )
 
-    def cost(width: int) -> float:
-        return bands(width) * (1 + _SIGNATURES_PER_MEETING * patchy * by_chance**width)
 
-    width = min(range(1, MIN_SHARED - MAX_MISMATCHES), key=cost)
-    drawn = (
-        f"slice(sort_array(transform(calls, c -> (xxhash64(c.gene, band), c.pair))), 1, {width})"
+def _meetings(signed: DataFrame, others: DataFrame, condition: str = "true") -> DataFrame:
+    renamed = {name: f"other_{name}" for name in others.columns if name != "signature"}
+    met = skew_join(signed, others.withColumnsRenamed(renamed), ["signature"])
+    return met.where(f"({condition}) AND profile <> other_profile").selectExpr(
+        "least(profile, other_profile) AS profile_a",
+        "greatest(profile, other_profile) AS profile_b",
     )
-    banded = profiles.selectExpr("*", f"explode(sequence(1, {bands(width)})) AS band")
-    return banded.selectExpr("profile", "uncalled", f"xxhash64(overlap, {drawn}) AS signature")
 
 
-def _meetings(signed: DataFrame, others: DataFrame) -> DataFrame:
-    met = skew_join(signed, others.selectExpr("profile AS other", "signature"), ["signature"])
-    return met.where("profile <> other").selectExpr(
-        "least(profile, other) AS profile_a", "greatest(profile, other) AS profile_b"
+def _patchy_meetings(profiles: DataFrame) -> DataFrame:
+    """The pairs with a patchy profile whose strands do not already show too many mismatches."""
+    differing = " + ".join(
+        f"bit_count((usual{n} ^ other_usual{n}) & ~(gaps{n} | other_gaps{n}))"
+        for n in range(_STRANDS)
     )
+    # Spark sizes the signatures by the few rows that they come from, and would broadcast them.
+    signed = _strand_signatures(profiles).hint("merge")
+    close = f"(is_patchy OR other_is_patchy) AND {differing} <= {MAX_MISMATCHES}"
+    return _meetings(signed, signed.where("at_reach"), close)
 
 
 def _candidates(profiles: DataFrame, overlaps: list[Overlap]) -> DataFrame:
     """The pairs of profiles that share a signature."""
-    placed = materialize(_within_overlaps(profiles, overlaps))
     is_patchy = F.size("uncalled") > _MAX_UNCALLED_MARKERS
-    signed = _block_signatures(placed.where(~is_patchy))
+    placed = materialize(_within_overlaps(profiles, overlaps)).withColumn("is_patchy", is_patchy)
+    signed = _block_signatures(placed.where("NOT is_patchy"))
     candidates = _meetings(signed, signed)
-    patchy, call_rate = placed.where(is_patchy).agg(F.count("*"), F.avg("call_rate")).first()
-    if patchy:
-        sampled = _minhash_signatures(placed, patchy, call_rate)
-        candidates = candidates.unionByName(_meetings(sampled, sampled.where(is_patchy)))
+    (with_patchy,) = placed.where("is_patchy").agg(F.collect_set("overlap")).first()
+    if with_patchy:
+        searched = placed.where(F.col("overlap").isin(with_patchy))
+        candidates = candidates.unionByName(_patchy_meetings(searched))
     return candidates.distinct()
 
 

@@ -165,6 +165,24 @@ def test_two_large_panels_meet_only_where_fish_are_alike(spark, monkeypatch, fai
     assert sum(met) < len(rows)
 
 
+@pytest.mark.parametrize("count", [250, 2000])
+def test_no_pair_is_lost_however_many_calls_fail(spark, count):
+    rng, rows = random.Random(11), []
+    for number in range(count):
+        calls = [(f"g{gene}", rng.choice([1, 3]), rng.choice([1, 3])) for gene in range(96)]
+        for copy in range(2):
+            failing_share = rng.choice([0.02, 0.15, 0.15, 0.3, 0.5])
+            typed = [call for call in calls if rng.random() > failing_share]
+            misread = rng.randrange(len(typed))
+            typed[misread] = (typed[misread][0], 2, 4)
+            rows.append(("sheet", 2 * number + copy, None, typed))
+    fish = {row[:2]: {gene: tuple(sorted(pair)) for gene, *pair in row[3]} for row in rows}
+    expected = list(plain.resampled_pairs(fish))
+    found = rows_of(resampled_pairs(frame(spark, SAMPLES, rows)))
+    assert len(found) == len(expected) > count / 2
+    assert_same_rows(found, expected)
+
+
 def test_the_pairs_of_a_fish_on_every_sheet_come_from_many_tasks(spark):
     copies, calls = 600, [(f"g{n}", 1, 3) for n in range(40)]
     samples = frame(spark, SAMPLES, [(f"sheet {n}", 1, None, calls) for n in range(copies)])
