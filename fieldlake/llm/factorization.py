@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from fieldlake.llm.words import ranges
+from fieldlake.llm.words import offsets_of, ranges
 
 _BATCH_ROWS = 256
 
@@ -17,12 +18,30 @@ class SparseRows:
     columns: np.ndarray
     values: np.ndarray
 
-    def dense(self, rows: np.ndarray, width: int) -> np.ndarray:
-        """Some of the rows as a matrix."""
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, "SparseRows"]:
+        """The columns that some rows use, and these rows with each column's place in that list."""
         counts = self.offsets[rows + 1] - self.offsets[rows]
-        cells, matrix = ranges(self.offsets[rows], counts), np.zeros((len(rows), width), "f4")
-        matrix[np.repeat(np.arange(len(rows)), counts), self.columns[cells]] = self.values[cells]
-        return matrix
+        cells = ranges(self.offsets[rows], counts)
+        used = pa.array(self.columns[cells]).dictionary_encode()
+        places = used.indices.to_numpy().astype(np.intp)
+        taken = SparseRows(offsets_of(counts), places, self.values[cells])
+        return used.dictionary.to_numpy().astype(np.intp), taken
+
+    def squared(self) -> "SparseRows":
+        """The same rows with each value squared."""
+        return SparseRows(self.offsets, self.columns, np.square(self.values))
+
+    def row_sums(self, per_column: np.ndarray) -> np.ndarray:
+        """Each row's product with a vector."""
+        filled, sums = np.flatnonzero(np.diff(self.offsets)), np.zeros(len(self.offsets) - 1)
+        products = per_column[self.columns] * self.values
+        sums[filled] = np.add.reduceat(products, self.offsets[filled])
+        return sums
+
+    def column_sums(self, per_row: np.ndarray, width: int) -> np.ndarray:
+        """Each column's product with a vector."""
+        products = np.repeat(per_row, np.diff(self.offsets)) * self.values
+        return np.bincount(self.columns, products, width)
 
 
 @dataclass(frozen=True)
@@ -46,48 +65,59 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def _forward(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sums, own = x @ self.factors, np.square(x) @ np.square(self.factors).sum(axis=1)
-        pairs = (np.square(sums).sum(axis=1) - own) / 2
-        log_odds = (self.bias + x @ self.weights + pairs).astype(np.float64)
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
+        sums = [rows.row_sums(factor) for factor in self.factors.T]
+        own = rows.squared().row_sums(np.square(self.factors).sum(axis=1))
+        log_odds = self.bias + rows.row_sums(self.weights) + (sum(map(np.square, sums)) - own) / 2
         return np.exp(-np.logaddexp(0, -log_odds)), sums
 
+    def _of_columns(self, columns: np.ndarray) -> "FactorizationMachine":
+        return FactorizationMachine(self.bias, self.weights[columns], self.factors[columns])
+
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """The probability of class 1 for each row, in time proportional to its entries."""
-        count = len(rows.offsets) - 1
-        owners = np.repeat(np.arange(count), np.diff(rows.offsets))
-
-        def totals(per_column: np.ndarray, values: np.ndarray = rows.values) -> np.ndarray:
-            return np.bincount(owners, per_column[rows.columns] * values, count)
-
-        crossed = sum(np.square(totals(factor)) for factor in self.factors.T)
-        own = totals(np.square(self.factors).sum(axis=1), np.square(rows.values))
-        return np.exp(-np.logaddexp(0, -(self.bias + totals(self.weights) + (crossed - own) / 2)))
+        used, x = rows.take(np.arange(len(rows.offsets) - 1))
+        return self._of_columns(used)._forward(x)[0]
 
     @classmethod
     def fit(
         cls, rows: SparseRows, labels: np.ndarray, spreads: np.ndarray, fitting: Fitting
     ) -> "FactorizationMachine":
-        """``spreads`` say how large each column's own weight is expected to be, from 0 to 1."""
+        """``spreads`` say how large each column's own weight is expected to be, from 0 to 1.
+
+        A step reads and changes only the columns of its batch, so its cost does not depend on how
+        many there are. A column's penalty makes up for the steps that it is expected to sit out.
+        """
         random, width = np.random.default_rng(fitting.seed), len(spreads)
         prior = np.log([(labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9)], dtype="f4")
         factors = random.normal(0, 0.01, (width, fitting.factors)).astype("f4")
         machine = cls(prior, np.zeros(width, "f4"), factors)
         parameters = machine.bias, machine.weights, machine.factors
-        rates = fitting.weight_rate / 2, fitting.weight_rate * spreads, fitting.factor_rate
         history = [np.full_like(parameter, 1e-6) for parameter in parameters]
+        uses = np.zeros(width, np.int64)
+        np.add.at(uses, rows.columns, 1)
+        in_a_batch = 1 - (1 - uses / max(len(labels), 1)) ** _BATCH_ROWS
         for _ in range(fitting.steps if width else 0):
             batch = random.integers(len(labels), size=_BATCH_ROWS)
-            x = rows.dense(batch, width)
-            predicted, sums = machine._forward(x)
-            errors = ((predicted - labels[batch]) / _BATCH_ROWS).astype("f4")
-            own_pairs = errors @ np.square(x) - fitting.factor_penalty / len(labels)
-            gradients = (
-                errors.sum(),
-                errors @ x + fitting.weight_penalty / len(labels) * machine.weights / spreads**2,
-                x.T @ (errors[:, None] * sums) - own_pairs[:, None] * machine.factors,
+            used, x = rows.take(batch)
+            part, share = machine._of_columns(used), 1 / (len(labels) * in_a_batch[used])
+            predicted, sums = part._forward(x)
+            errors = (predicted - labels[batch]) / _BATCH_ROWS
+            own_pairs = x.squared().column_sums(errors, len(used)) - fitting.factor_penalty * share
+            of_factors = -own_pairs.astype("f4")[:, None] * part.factors
+            for factor, total in enumerate(sums):
+                of_factors[:, factor] += x.column_sums(errors * total, len(used))
+            shrinking = fitting.weight_penalty * share * part.weights / spreads[used] ** 2
+            steps = (
+                (0, errors.sum(), fitting.weight_rate / 2),
+                (
+                    used,
+                    x.column_sums(errors, len(used)) + shrinking,
+                    fitting.weight_rate * spreads[used],
+                ),
+                (used, of_factors, fitting.factor_rate),
             )
-            for parameter, gradient, rate, squares in zip(parameters, gradients, rates, history):
-                squares += np.square(gradient)
-                parameter -= rate * gradient / np.sqrt(squares)
+            for parameter, squares, (at, gradient, rate) in zip(parameters, history, steps):
+                squares[at] = so_far = squares[at] + np.square(gradient)
+                parameter[at] -= rate * gradient / np.sqrt(so_far)
         return machine

@@ -3,7 +3,7 @@
 Terms are a text's words and their beginnings, so inflected forms share evidence. Besides a weight,
 each term has a vector whose products with the others' score pairs: an insult next to the mention of
 a group can count for more than both alone. Spark counts the terms of a bounded sample of labelled
-texts and picks those worth a place in the model; only these reach the fit. Scoring is one scan.
+texts, and every term that two of them use gets a weight and a vector. Scoring is one scan.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fieldlake.llm.corpus import texts_of
 from fieldlake.llm.factorization import FactorizationMachine, Fitting, SparseRows
 from fieldlake.llm.words import RollingHash, letter_words, lists_of, offsets_of, run_starts, sliced
-from fieldlake.session import materialize, materialize_counting
+from fieldlake.session import materialize_counting
 
 THRESHOLD = 0.3
 
@@ -31,22 +31,20 @@ _FULL_RATE_WORDS = 100
 class Training:
     """At most ``sample_rows`` labelled rows are learned from, picked by a hash of their id.
 
-    The model has up to ``telling_terms`` terms whose G statistic against the label reaches
-    ``min_evidence``, and the ``common_terms`` most used ones, which may matter only in pairs.
+    A term whose G statistic against the label stays below ``min_evidence`` is expected to have a
+    small weight of its own. Its vector is learned like any other, as it may matter in pairs.
     """
 
     sample_rows: int = 20_000
-    telling_terms: int = 4096
-    common_terms: int = 256
     min_evidence: float = 8.0
     fitting: Fitting = Fitting()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed terms, in the order of the machine's columns."""
+    """The hashed terms in rising order, which is that of the machine's columns."""
 
-    terms: pa.Array
+    terms: np.ndarray
     machine: FactorizationMachine
 
 
@@ -74,9 +72,12 @@ def _strength(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.sqrt(np.minimum(uses * _FULL_RATE_WORDS / n_words, 1))
 
 
-def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
+def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     owners, hashes, n_words = _hashed_terms(texts)
-    columns = pc.index_in(hashes, terms).fill_null(-1).to_numpy()
+    numbered = pa.array(hashes).dictionary_encode()
+    distinct = numbered.dictionary.to_numpy()
+    first, end = (np.searchsorted(terms, distinct, side) for side in ("left", "right"))
+    columns = np.where(first < end, first, -1)[numbered.indices.to_numpy()]
     owners, columns, uses = _tally(owners[columns >= 0], columns[columns >= 0])
     values = _strength(uses, n_words[owners])
     offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
@@ -99,20 +100,18 @@ def _weigh_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": numbered.dictionary} | sums)
 
 
-def _choose_terms(sample: DataFrame, toxic_share: float, training: Training) -> pa.Table:
+def _vocabulary(sample: DataFrame, toxic_share: float, training: Training) -> pa.Table:
     """``term``, and the ``spread`` of its weight, which follows its smoothed log odds ratio."""
     parts = sample.mapInArrow(_weigh_terms, "term long, texts long, toxic long, clean long")
     totals = parts.groupBy("term").sum("texts", "toxic", "clean").toDF(*parts.columns)
-    terms = materialize(totals.where("texts > 1"))
+    terms = totals.where("texts > 1")
     sides = (F.col("toxic") / 1000, toxic_share), (F.col("clean") / 1000, 1 - toxic_share)
     both = sum(seen for seen, _ in sides)
     evidence = 2 * sum(seen * F.zeroifnull(F.ln(F.try_divide(seen, both * p))) for seen, p in sides)
     toxic_rate, clean_rate = (seen / share + 2 for seen, share in sides)
-    spread = F.greatest(F.least(F.abs(F.ln(toxic_rate / clean_rate)) / 3, F.lit(1)), F.lit(0.05))
-    telling = terms.where(evidence >= training.min_evidence).orderBy(evidence.desc(), "term")
-    common = terms.orderBy(F.desc("texts"), "term")
-    chosen = telling.limit(training.telling_terms).union(common.limit(training.common_terms))
-    return chosen.select("term", spread.alias("spread")).distinct().toArrow().sort_by("term")
+    telling = F.when(evidence >= training.min_evidence, F.abs(F.ln(toxic_rate / clean_rate)) / 3)
+    spread = F.greatest(F.least(telling.otherwise(0), F.lit(1)), F.lit(0.05))
+    return terms.select("term", spread.alias("spread")).toArrow().sort_by("term")
 
 
 def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
@@ -135,10 +134,10 @@ def learn_toxicity(
     sample, counts = materialize_counting(
         _sample(docs, labels, training.sample_rows), all=F.lit(True), toxic=F.col("label") == 1
     )
-    chosen = pa.table({"term": np.empty(0, np.int64), "spread": np.empty(0)})
+    known = pa.table({"term": np.empty(0, np.int64), "spread": np.empty(0)})
     if 0 < counts["toxic"] < counts["all"]:
-        chosen = _choose_terms(sample, counts["toxic"] / counts["all"], training)
-    terms = chosen["term"].combine_chunks()
+        known = _vocabulary(sample, counts["toxic"] / counts["all"], training)
+    terms = known["term"].to_numpy()
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -153,7 +152,7 @@ def learn_toxicity(
         *(pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values")),
     )
     machine = FactorizationMachine.fit(
-        rows, examples["label"].to_numpy(), chosen["spread"].to_numpy(), training.fitting
+        rows, examples["label"].to_numpy(), known["spread"].to_numpy(), training.fitting
     )
     return ToxicityModel(terms, machine)
 

@@ -1,6 +1,7 @@
 """Toxicity: held-out accuracy, pairs of terms, and odd rows. The insults are made up."""
 
 import random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,22 @@ def test_pairs_are_learned_that_weights_alone_cannot_express(spark, factors, lea
     assert least <= sum(marks[i] == predicted for i, predicted in found) / 300 <= most
 
 
+def test_pairs_of_words_that_are_neither_telling_nor_common_are_learned(spark):
+    chance = random.Random(2)
+    words = list(dict.fromkeys("".join(chance.choices(ascii_lowercase, k=3)) for _ in range(5000)))
+    insults, groups, filler = words[:2], words[2:42], words[42:]
+    texts, marks = [], []
+    for _ in range(9000):
+        insult, group = chance.randrange(2), chance.randrange(len(groups))
+        others = chance.sample(filler[:300], 12) + chance.sample(filler[300:], 3)
+        texts.append(" ".join([insults[insult], groups[group], *others]))
+        marks.append(int(insult == group % 2))
+    docs = documents(spark, texts)
+    model = learn_toxicity(docs, labels_frame(spark, enumerate(marks[:8000])))
+    found = values_of(score_toxicity(docs, model, threshold=0.5), "doc_id", "predicted")[8000:]
+    assert sum(marks[i] == predicted for i, predicted in found) >= 980
+
+
 def test_odd_rows_in_training_and_scoring(spark):
     chance = random.Random(1)
     texts = [" ".join(chance.sample(FILLER, 5)) + " Dolt!" * (n % 8 == 0) for n in range(200)]
