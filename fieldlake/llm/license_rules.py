@@ -1,7 +1,8 @@
 """The sentences of well-known licence notices, and the sequences of them that name a licence.
 
 Sentences are written as the licences' stewards publish them. Case and punctuation do not matter,
-``*`` stands for a few free words such as a name, and ``[...]`` encloses words that may be missing.
+``*`` stands for a few free words such as a name, or at the start for a subject of any length, and
+``[...]`` encloses words that may be missing.
 Licences go by their SPDX identifiers where they have one.
 """
 
@@ -74,7 +75,8 @@ CATEGORIES = {name: category for name, (category, _) in _NAMED.items()} | {
 # A one-sentence notice is one of these openings and a name. Its identifier is the licence's.
 NOTICE_OPENINGS = (
     *(
-        f"[* is] [* are] {verb} under [the terms of] [the] [a]"
+        f"{subject} {verb} under [the terms of] [the] [a]"
+        for subject in ("[* is]", "* are")
         for verb in ("licensed", "released", "distributed", "published", "[made] available")
     ),
     "SPDX-License-Identifier:",

@@ -20,18 +20,22 @@ from fieldlake.llm.license_rules import LicenseRule
 
 _UNKNOWN = "?"
 _FREE_WORDS = r"(?:\S++\s){1,8}?"
-# The subject of a sentence lies on one line, so it cannot swallow the sentence before it.
-_SUBJECT = r"(?:\S++ ){1,6}?"
+# A subject of any length is matched from the start of its last line. Its earlier lines end no
+# sentence, so they count for nothing, and a known sentence among them is not swallowed.
+_SUBJECT = r"[^\n\f]+?[\n ]"
+_SENTENCE_END = r"[.!?:;]\s|\n[^\p{L}\p{N}\n]*+\n"
 
 
 def _normalised(text: Column) -> Column:
-    """Lower-case words, each followed by a line break if a sentence may end there, else a space.
+    """Lower-case words, each followed by a form feed, a line break or a space.
 
-    A known sentence reads across such breaks, so wrapped lines and comment marks do not hide it.
+    The form feed ends a sentence, at its punctuation or a blank line. A known sentence reads across
+    all three, so wrapped lines and comment marks do not hide it, and may also end with its line.
     """
-    marked = F.regexp_replace(F.concat(F.lower(text), F.lit("\n")), r"[.!?:;]\s|\r", "\n")
-    spaced = F.regexp_replace(marked, r"[^\p{L}\p{N}\n ]+", " ")
-    return F.regexp_replace(spaced, r"\A\s++| *+(\n)\s*+|( ) ++", "$1$2")
+    lines = F.regexp_replace(F.concat(F.lower(text), F.lit("\f")), r"\r\n?", "\n")
+    marked = F.regexp_replace(lines, _SENTENCE_END, "\f")
+    spaced = F.regexp_replace(marked, r"[^\p{L}\p{N}\n\f ]+", " ")
+    return F.regexp_replace(spaced, r"\A\s++|[\n ]*+(\f)\s*+| *+(\n)\s*+|( ) ++", "$1$2$3")
 
 
 def _pattern(sentence: str) -> str:
@@ -58,13 +62,14 @@ def sentence_identifiers(text: Column, sentences: Mapping[str, str]) -> Column:
     patterns |= {license: opening + name for license, name in names.items()}
 
     def identify(sentence: Column) -> Column:
-        found = F.when(sentence == "", _UNKNOWN)
+        found = F.when(sentence == "\f", _UNKNOWN)
         for identifier, pattern in patterns.items():
             found = found.when(sentence.rlike(rf"\A{pattern}\z"), identifier)
         return found
 
-    next_sentence = rf"\G(?:((?:{any_known})(?<=\n))|[^\n]*+\n)"
-    return F.transform(F.regexp_extract_all(_normalised(text), F.lit(next_sentence), 1), identify)
+    known_or_line_end = rf"\G(?:[^\n\f]++)??([\n\f]|(?:{any_known})(?<=[\n\f]))"
+    pieces = F.regexp_extract_all(_normalised(text), F.lit(known_or_line_end), 1)
+    return F.transform(F.array_remove(pieces, "\n"), identify)
 
 
 def _matched_rules(identifiers: Column, rules: Sequence[LicenseRule], max_gap: int) -> Column:
@@ -90,7 +95,7 @@ def scan_licenses(
     ``licenses`` lists all that match in the order of ``rules``. ``license`` is the first of them,
     and ``category`` is that one's. ``sentences`` are the known identifiers in the text's order,
     also those that complete no rule. Up to ``max_gap`` unknown sentences may lie between two of a
-    rule.
+    rule, however many lines they take.
 
     A null, empty or unlicensed text has empty lists and a null licence; texts of any length are
     read whole. Rows are judged each on its own, so ids may be null or repeated, and an empty table

@@ -68,6 +68,27 @@ def test_rules_need_their_sentences_in_order_and_close_together(spark):
     ]
 
 
+def test_a_gap_is_counted_in_sentences_and_not_in_lines(spark):
+    remark = "This remark goes on" + " and on" * 30 + "."
+    texts = [comment(*BSD[1:3], *[remark] * count, *BSD[3:]) for count in (1, 2, 3)]
+    texts.append(texts[1].replace("\n", "\r\n"))
+    texts.append(comment(f"{SENTENCES['mit-grant']}:", remark, SENTENCES["mit-notice"]))
+    texts.append("\n\n".join([*BSD[1:3], "One heading", "Another", "A third", *BSD[3:]]))
+    bsd = ["BSD-3-Clause"]
+    assert licenses_of(spark, texts) == [bsd, bsd, [], bsd, ["MIT"], []]
+
+
+def test_the_subject_of_a_notice_may_have_any_length(spark):
+    notice = (
+        "Except where otherwise noted, content on this site is licensed under a Creative Commons "
+        "Attribution 4.0 International license."
+    )
+    texts = [textwrap.fill(notice, width) for width in range(15, 135, 3)]
+    texts.append("what is here and " * 50_000 + notice)
+    assert licenses_of(spark, texts) == [["CC-BY-4.0"]] * len(texts)
+    assert licenses_of(spark, [f"License: MIT\n{notice}"]) == [["CC-BY-4.0", "MIT"]]
+
+
 def test_every_known_sentence_is_recognised_in_a_wrapped_comment(spark):
     plain = str.maketrans({"*": "This program", "[": "", "]": ""})
     texts = [comment("Intro.", f"{text.translate(plain)}.", "End.") for text in SENTENCES.values()]
