@@ -54,7 +54,10 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, from a first scan into a new ledger."""
+    """Each document's secrets as ``kind:start:end``.
+
+    A new ledger is filled by the base rules, and a scan by all rules then adds what it lacks.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
@@ -64,7 +67,9 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    return scan_secrets(read_documents(spark, sf_dir), scratch_folder(spark, "ledger")).select(
+    docs, ledger = read_documents(spark, sf_dir), scratch_folder(spark, "ledger")
+    scan_secrets(docs, ledger, BASE_RULES)
+    return scan_secrets(docs, ledger).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

@@ -42,6 +42,16 @@ def test_the_query_agrees_with_plain_python(tables, corpus):
     assert not runs_python(result)
 
 
+def test_the_query_adds_the_format_rules_to_a_ledger_of_the_base_rules(spark, out, monkeypatch):
+    docs = documents(spark, [HEX, HEX, "Bearer " + "X" * 20])
+    docs.write.parquet(f"{out}/documents.parquet")
+    monkeypatch.setattr(queries, "scratch_folder", lambda _, label: f"{out}/{label}")
+    found = values_of(queries.secret_findings(spark, out), "doc_id", "spans")
+    assert found == [(0, "hex:0:24"), (1, "hex:0:24"), (2, "bearer:0:27")]
+    scanned = spark.read.parquet(f"{out}/ledger").selectExpr("size(rule_versions) AS rules")
+    assert values_of(scanned, "rules") == [len(BASE_RULES)] * 2 + [len(FORMAT_RULES)] * 2
+
+
 def test_positions_are_code_points_and_failing_matches_use_up_their_text(spark, out):
     texts = [None, "", f'🐟é API_key" :  "{HEX}" {ACCESS}0 {ACCESS[:-1]} {HEX[1:]}', HEX]
     texts += ["token: token: abcdefgh secret=abcde passwd=abcdef", "ſecret=abcdef"]
