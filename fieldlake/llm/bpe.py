@@ -3,7 +3,8 @@
 1. Texts are split into pre-tokens ("words"). A shard keeps its distinct words, and for every
    position the number of the word that stands there.
 2. The words are shuffled by their hash, so each distinct word of the corpus is merged by one task,
-   once. The commonest word arrives there once per shard, not once per use.
+   once. The commonest word arrives there once per shard, not once per use. The number of tasks
+   follows the shards' counts of distinct words, so that each can remember all of its own.
 3. The ids are joined back to the shards, which reassemble their documents by position.
 
 Words and ids travel as one compressed parcel for each pair of shard and task. Decoding joins ids
@@ -12,11 +13,12 @@ with the table of token bytes, which every task holds, as it is no larger than t
 
 import base64
 import heapq
+import math
 import zlib
 from array import array
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -32,13 +34,12 @@ from fieldlake.llm.shards import at_shards, pack, store_shards, unpack
 from fieldlake.llm.words import lists_of, offsets_of, release_memory, run_starts
 from fieldlake.session import task_count
 
-# A task that meets more distinct words forgets the rarest, and may merge one of them again.
+# There are enough word tasks for each to expect no more distinct words than this.
 _REMEMBERED_WORDS = 1 << 20
 _SHARD_BYTES = 12 << 20
 _WORDS_PER_BATCH = 1 << 17
 
-_SHARD = """documents binary, positions binary, word_tasks binary,
-    parcels array<struct<task: long, parcel: binary>>"""
+_SHARD = "documents binary, positions binary, words binary, n_words long"
 _PARCELS = "shard long, task long, parcel binary"
 _ENCODED = "doc_id long, ids array<int>"
 
@@ -88,7 +89,7 @@ def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-def _wrap(items: list[bytes]) -> bytes:
+def _wrap(items: Collection[bytes]) -> bytes:
     """A parcel of byte strings: their number, their lengths and their bytes."""
     lengths = array("I", [len(items), *map(len, items)]).tobytes()
     compressor = zstandard.ZstdCompressor(1).compressobj()
@@ -103,51 +104,67 @@ def _unwrap(parcel: bytes) -> tuple[np.ndarray, bytes]:
     return np.frombuffer(content, np.uint32, count, 4), content[4 * (count + 1) :]
 
 
-def _split_shard(split: Splitter, tasks: int, documents: pa.Table) -> dict:
-    """Explode texts into positions, and parcel up the distinct words for their tasks."""
+def _items(parcel: bytes) -> list[bytes]:
+    lengths, joined = _unwrap(parcel)
+    return [joined[start:end] for start, end in pairwise(offsets_of(lengths).tolist())]
+
+
+def _split_shard(split: Splitter, documents: pa.Table) -> dict:
+    """Explode texts into positions and distinct words."""
     pieces = list(map(split, documents["text"].chunks))
     counts = pa.chunked_array(piece.value_lengths() for piece in pieces)
     numbered = pa.concat_arrays([piece.flatten() for piece in pieces]).dictionary_encode()
-    words = numbered.dictionary
-    task_of = np.fromiter(map(zlib.crc32, words.to_pylist()), np.int64, len(words)) % tasks
-    by_task = np.argsort(task_of, kind="stable")
-    parcels = [
-        {"task": task_of[numbers[0]], "parcel": _wrap(words.take(numbers).to_pylist())}
-        for numbers in np.split(by_task, run_starts(task_of[by_task]))[1:]
-    ]
     return {
         "documents": pack(pa.table({"doc_id": documents["doc_id"], "words": counts})),
         "positions": pack(pa.table({"word": numbered.indices})),
-        "word_tasks": pack(pa.table({"task": task_of})),
-        "parcels": parcels,
+        "words": pack(pa.table({"word": numbered.dictionary})),
+        "n_words": len(numbered.dictionary),
     }
 
 
+def _tasks_of(words: pa.ChunkedArray, tasks: int) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words.to_numpy()), np.int64, len(words)) % tasks
+
+
+def _parcel_words(tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcel up each shard's distinct words for their tasks."""
+    release_memory()
+    for batch in batches:
+        for shard, packed in zip(batch["shard"].to_pylist(), batch["words"]):
+            words = unpack(packed)["word"]
+            task_of = _tasks_of(words, tasks)
+            by_task = np.argsort(task_of, kind="stable")
+            parcels = [
+                {"shard": shard, "task": task_of[at[0]], "parcel": _wrap(words.take(at).to_numpy())}
+                for at in np.split(by_task, run_starts(task_of[by_task]))[1:]
+            ]
+            if parcels:
+                yield pa.RecordBatch.from_pylist(parcels)
+
+
 def _encode_words(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer each parcel of words with the parcel of their ids."""
     release_memory()
     table = ranks.value
 
-    @lru_cache(_REMEMBERED_WORDS)
+    @cache
     def ids_of(word: bytes) -> bytes:
         return array("i", merge_bytes(word, table)).tobytes()
 
     def answer(parcel: bytes) -> bytes:
-        lengths, joined = _unwrap(parcel)
-        offsets = offsets_of(lengths).tolist()
-        return _wrap([ids_of(joined[start:end]) for start, end in zip(offsets, offsets[1:])])
+        return _wrap(list(map(ids_of, _items(parcel))))
 
     for batch in batches:
         answers = pa.array(map(answer, batch["parcel"].to_pylist()), pa.binary())
         yield batch.drop_columns("parcel").append_column("parcel", answers)
 
 
-def _reassemble(shard: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch]:
+def _reassemble(shard: pa.Table, answers: pa.Table, tasks: int) -> Iterator[pa.RecordBatch]:
     """Put each word's ids at its positions, a few documents at a time."""
     parcels = list(map(_unwrap, answers.sort_by("task")["parcel"].to_pylist()))
     lengths = np.concatenate([np.empty(0, np.uint32), *(lengths // 4 for lengths, _ in parcels)])
     ids = np.frombuffer(b"".join(joined for _, joined in parcels), np.int32)
-    by_task = np.argsort(unpack(shard["word_tasks"][0])["task"].to_numpy(), kind="stable")
+    by_task = np.argsort(_tasks_of(unpack(shard["words"][0])["word"], tasks), kind="stable")
     word_ids = lists_of(offsets_of(lengths), ids).take(np.argsort(by_task))
     documents, positions = (unpack(shard[name][0]) for name in ("documents", "positions"))
     offsets = offsets_of(documents["words"].to_numpy())
@@ -165,17 +182,19 @@ def _encoded(
     finish: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
+    split = partial(_split_shard, splitter(vocabulary.pattern))
+    shards = store_shards(docs, shard_bytes, split, _SHARD)
+    (n_words,) = shards.agg(F.zeroifnull(F.sum("n_words"))).first()
+    tasks = max(task_count(docs), math.ceil(n_words / _REMEMBERED_WORDS))
+
     def documents(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(map(finish, _reassemble(shard, answers)))
+        return pa.Table.from_batches(map(finish, _reassemble(shard, answers, tasks)))
 
-    tasks = task_count(docs)
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    split = partial(_split_shard, splitter(vocabulary.pattern), tasks)
-    shards = store_shards(docs, shard_bytes, split, _SHARD)
-    words = shards.select("shard", F.inline("parcels"))
+    words = shards.select("shard", "words").mapInArrow(partial(_parcel_words, tasks), _PARCELS)
     dealt = words.repartitionById(tasks, F.col("task").cast("int"))
     answers = dealt.mapInArrow(partial(_encode_words, ranks), _PARCELS)
-    return at_shards(shards.drop("parcels"), answers, documents, schema)
+    return at_shards(shards, answers, documents, schema)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = _SHARD_BYTES) -> DataFrame:

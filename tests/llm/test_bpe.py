@@ -1,13 +1,16 @@
 """Byte-level BPE against the tiktoken library, and as an exact round trip."""
 
 import struct
+from collections import Counter
 
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from fieldlake.llm import bpe, production, queries
+from fieldlake.session import task_count
 from tests.llm.support import documents, sha256, with_clashing_columns
 from tests.support import frame, values_of
 
@@ -55,6 +58,33 @@ def test_odd_texts_agree_with_the_library_and_come_back(spark, vocabulary, libra
     ]
 
 
+def test_more_words_get_more_tasks_and_each_is_merged_once(spark, monkeypatch, tmp_path):
+    encode_words, room = bpe._encode_words, 50
+
+    def logging_merges(ranks, batches):
+        merged, merge = [], bpe.merge_bytes
+
+        def logged(word, table):
+            merged.append(word)
+            return merge(word, table)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setitem(encode_words.__globals__, "merge_bytes", logged)
+            answers = list(encode_words(ranks, batches))
+        (tmp_path / f"{TaskContext.get().partitionId()}.log").write_bytes(b"".join(merged))
+        yield from answers
+
+    monkeypatch.setattr(bpe, "_REMEMBERED_WORDS", room)
+    monkeypatch.setattr(bpe, "_encode_words", logging_merges)
+    text = "".join(f" {number}" for number in range(4 * room * task_count(spark.range(0))))
+    single_bytes = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)})
+    encoded = bpe.encode(documents(spark, [text] * 2), single_bytes, shard_bytes=50)
+    assert values_of(encoded, "ids") == [list(text.encode())] * 2
+    by_task = [log.read_text().split() for log in tmp_path.glob("*.log")]
+    assert Counter(word for words in by_task for word in words) == Counter(text.split())
+    assert max(map(len, by_task)) <= room
+
+
 def test_null_and_repeated_ids_are_carried(spark, vocabulary):
     docs = documents(spark, [(None, "a"), (1, "b"), (1, "b"), (1, "c")])
     encoded = bpe.encode(docs, vocabulary)
