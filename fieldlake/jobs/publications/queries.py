@@ -134,7 +134,8 @@ def researcher_publications_export(spark: SparkSession, data_dir: str) -> DataFr
         *read_records(spark, data_dir),
         scratch_folder(spark, "researchers"),
     )
-    return researchers.exported_records(run.release["researchers"])
+    folders = run.release.scan("researchers", *researchers.SUMMARY_COLUMNS)
+    return researchers.exported_records(folders)
 
 
 def researcher_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

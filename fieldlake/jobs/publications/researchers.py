@@ -22,6 +22,15 @@ log = logging.getLogger(__name__)
 PERSON_URL = "https://api.research.example/person/"
 TRIAL_RESEARCHERS = 3
 
+# What ``exported_records`` needs of the folders.
+SUMMARY_COLUMNS = (
+    "researcher_id",
+    "row_id",
+    "identifier",
+    "entity_description__main_title",
+    "row_kind",
+)
+
 
 @dataclass(frozen=True)
 class ResearcherRun:

@@ -1,12 +1,15 @@
 """A second-order factorization machine (Rendle, 2010) for two classes."""
 
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 
 from fieldlake.llm.words import offsets_of, ranges
 
+ENTRY = np.dtype([("column", "<i4"), ("value", "<f4")])
+
 _BATCH_ROWS = 256
 
 
@@ -44,6 +47,35 @@ class SparseRows:
         return np.bincount(self.columns, products, width)
 
 
+@dataclass(frozen=True)
+class StoredRows:
+    """Sparse rows in a file: row r is ``sizes[r]`` bytes of ``ENTRY`` from ``starts[r]`` on.
+
+    Only the rows that are asked for are in memory.
+    """
+
+    file: BinaryIO
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def _read(self, row: int) -> bytes:
+        self.file.seek(self.starts[row])
+        return self.file.read(self.sizes[row])
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, SparseRows]:
+        """See :meth:`SparseRows.take`."""
+        entries = np.frombuffer(b"".join(map(self._read, rows)), ENTRY)
+        offsets = offsets_of(self.sizes[rows] // ENTRY.itemsize)
+        return SparseRows(offsets, entries["column"], entries["value"]).take(np.arange(len(rows)))
+
+    def uses(self, width: int) -> np.ndarray:
+        """The number of entries in each column."""
+        uses = np.zeros(width, np.int64)
+        for row in range(len(self.sizes)):
+            np.add.at(uses, np.frombuffer(self._read(row), ENTRY)["column"], 1)
+        return uses
+
+
 @dataclass(frozen=True)
 class Fitting:
     """AdaGrad on the logistic loss. The penalties weigh against the loss summed over all rows."""
@@ -81,7 +113,7 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, labels: np.ndarray, spreads: np.ndarray, fitting: Fitting
+        cls, rows: StoredRows, labels: np.ndarray, spreads: np.ndarray, fitting: Fitting
     ) -> "FactorizationMachine":
         """``spreads`` say how large each column's own weight is expected to be, from 0 to 1.
 
@@ -94,9 +126,7 @@ class FactorizationMachine:
         machine = cls(prior, np.zeros(width, "f4"), factors)
         parameters = machine.bias, machine.weights, machine.factors
         history = [np.full_like(parameter, 1e-6) for parameter in parameters]
-        uses = np.zeros(width, np.int64)
-        np.add.at(uses, rows.columns, 1)
-        in_a_batch = 1 - (1 - uses / max(len(labels), 1)) ** _BATCH_ROWS
+        in_a_batch = 1 - (1 - rows.uses(width) / max(len(labels), 1)) ** _BATCH_ROWS
         for _ in range(fitting.steps if width else 0):
             batch = random.integers(len(labels), size=_BATCH_ROWS)
             used, x = rows.take(batch)

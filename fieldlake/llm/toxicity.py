@@ -8,16 +8,17 @@ texts, and every term that two of them use gets a weight and a vector. Scoring i
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from tempfile import TemporaryFile
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.llm.corpus import texts_of
-from fieldlake.llm.factorization import FactorizationMachine, Fitting, SparseRows
-from fieldlake.llm.words import RollingHash, letter_words, lists_of, offsets_of, run_starts, sliced
+from fieldlake.llm.factorization import ENTRY, FactorizationMachine, Fitting, SparseRows, StoredRows
+from fieldlake.llm.words import RollingHash, letter_words, offsets_of, run_starts, sliced
 from fieldlake.session import materialize_counting
 
 THRESHOLD = 0.3
@@ -25,6 +26,7 @@ THRESHOLD = 0.3
 _PREFIX_LETTERS = range(3, 8)
 # A term counts in full from one use in so many words, and by the root of its rate below that.
 _FULL_RATE_WORDS = 100
+_EXAMPLES_PER_FETCH = 200
 
 
 @dataclass(frozen=True)
@@ -122,6 +124,30 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     return labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
+def _store_examples(
+    sample: DataFrame, n_rows: int, terms: np.ndarray, file: BinaryIO
+) -> tuple[StoredRows, np.ndarray]:
+    """The sample's features, kept in ``file``, and its labels, both in the order of the ids.
+
+    Features are several times the size of their texts, so they are fetched a few rows at a time.
+    """
+
+    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            rows = _features(batch["text"], terms)
+            entries = np.empty(len(rows.columns), ENTRY)
+            entries["column"], entries["value"] = rows.columns, rows.values
+            packed = [row.tobytes() for row in np.split(entries, rows.offsets[1:-1])]
+            yield batch.drop_columns("text").append_column("entries", pa.array(packed, pa.binary()))
+
+    examples = sample.mapInArrow(featured, "doc_id long, label long, entries binary")
+    fetched = examples.repartition(n_rows // _EXAMPLES_PER_FETCH + 1, "doc_id").toLocalIterator()
+    written = [(doc_id, label, file.write(entries)) for doc_id, label, entries in fetched]
+    ids, labels, sizes = np.array(written, np.int64).reshape(-1, 3).T
+    order = np.argsort(ids)
+    return StoredRows(file, offsets_of(sizes)[order], sizes[order]), labels[order]
+
+
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
@@ -138,22 +164,10 @@ def learn_toxicity(
     if 0 < counts["toxic"] < counts["all"]:
         known = _vocabulary(sample, counts["toxic"] / counts["all"], training)
     terms = known["term"].to_numpy()
-
-    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            rows, described = _features(batch["text"], terms), batch.drop_columns("text")
-            described = described.append_column("columns", lists_of(rows.offsets, rows.columns))
-            yield described.append_column("values", lists_of(rows.offsets, rows.values))
-
-    schema = "doc_id long, label long, columns array<int>, values array<float>"
-    examples = sample.mapInArrow(featured, schema).toArrow().sort_by("doc_id")
-    rows = SparseRows(
-        offsets_of(pc.list_value_length(examples["columns"]).to_numpy()),
-        *(pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values")),
-    )
-    machine = FactorizationMachine.fit(
-        rows, examples["label"].to_numpy(), known["spread"].to_numpy(), training.fitting
-    )
+    with TemporaryFile() as file:
+        rows, marks = _store_examples(sample, counts["all"], terms, file)
+        spreads = known["spread"].to_numpy()
+        machine = FactorizationMachine.fit(rows, marks, spreads, training.fitting)
     return ToxicityModel(terms, machine)
 
 

@@ -5,53 +5,73 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.operators.keyed import keep_first, skew_join
-from fieldlake.session import materialize_counting
+from fieldlake.operators.keyed import broadcast_if_small, keep_first, skew_join
+from fieldlake.session import materialize, materialize_counting, task_count
 
 MAX_EDITS = 2
 _SEGMENTS = 6
 
 # A word is compared directly with the entries of a signature only if they are no more than this.
 _CROWD = 64
+_PROBES_PER_TASK = 500_000
 
 
-def _cuts(growth: range) -> Column:
-    """Rows that name two edited segments, and how many characters each has gained."""
+def _cuts(texts: DataFrame, column: str, edited: bool) -> DataFrame:
+    """Each text with every choice of two segments, and what each has gained if it is ``edited``.
+
+    Two edits in one segment count as edits of that segment and a neighbour. Neighbours are cut out
+    as one piece, so only the sum of their gains matters.
+    """
+    apart = list(product((-1, 0, 1) if edited else (0,), repeat=2))
+    together = {sum(gains): gains for gains in apart}.values()
     rows = ", ".join(
         f"({first}, {second}, {first_gain}, {second_gain})"
         for first, second in combinations(range(_SEGMENTS), 2)
-        for first_gain, second_gain in product(growth, repeat=2)
-        if abs(first_gain) + abs(second_gain) <= MAX_EDITS
+        for first_gain, second_gain in (together if second == first + 1 else apart)
     )
-    return F.inline(F.expr(f"array({rows})")).alias("first", "second", "first_gain", "second_gain")
+    cuts = F.inline(F.expr(f"array({rows})")).alias("first", "second", "first_gain", "second_gain")
+    return texts.select(column, cuts).where(f"{_size(column)} >= 0")
+
 
+def _size(column: str) -> str:
+    return f"(length({column}) - first_gain - second_gain)"
 
-def _signatures(texts: DataFrame, column: str, growth: range) -> DataFrame:
-    """Each text with two segments cut out: a hash of what remains, and the ``cut`` characters."""
 
-    def segments(start: str, stop: str, shift: str, gain: str = "0") -> str:
-        begin, end = (f"({segment}) * size div {_SEGMENTS}" for segment in (start, stop))
-        return f"substring({column}, 1 + {begin} + {shift}, {end} - {begin} + {gain})"
+def _segments(column: str, start: str, stop: str, shift: str, gain: str = "0") -> str:
+    begin, end = (f"({segment}) * {_size(column)} div {_SEGMENTS}" for segment in (start, stop))
+    return f"substring({column}, 1 + {begin} + {shift}, {end} - {begin} + {gain})"
 
+
+def _signature(column: str) -> Column:
+    """A hash of what remains of a text without its two segments."""
     kept = [
-        segments("0", "first", "0"),
-        segments("first + 1", "second", "first_gain"),
-        segments("second + 1", str(_SEGMENTS), "first_gain + second_gain"),
-    ]
-    cut = [
-        segments("first", "first + 1", "0", "first_gain"),
-        segments("second", "second + 1", "first_gain", "second_gain"),
+        _segments(column, "0", "first", "0"),
+        _segments(column, "first + 1", "second", "first_gain"),
+        _segments(column, "second + 1", str(_SEGMENTS), "first_gain + second_gain"),
     ]
-    return (
-        texts.select(column, _cuts(growth))
-        .withColumn("size", F.expr(f"length({column}) - first_gain - second_gain"))
-        .where("size >= 0")
-        .selectExpr(
-            column,
-            f"xxhash64(size, first, second, {', '.join(kept)}) AS signature",
-            f"{' || '.join(cut)} AS cut",
-        )
-    )
+    return F.expr(f"xxhash64({_size(column)}, first, second, {', '.join(kept)})")
+
+
+def _signed(cuts: DataFrame, column: str) -> DataFrame:
+    """Each text with its ``signature`` and the ``cut`` characters."""
+    both = _segments(column, "first", "second + 1", "0", "first_gain + second_gain")
+    first = _segments(column, "first", "first + 1", "0", "first_gain")
+    second = _segments(column, "second", "second + 1", "first_gain", "second_gain")
+    cut = F.expr(f"if(second = first + 1, {both}, {first} || {second}) AS cut")
+    return cuts.select(column, _signature(column).alias("signature"), cut)
+
+
+def _sought(entries: DataFrame, probes: DataFrame) -> DataFrame:
+    """Those cuts of the entries whose signature some probe has.
+
+    This is the only shuffle of all cuts. A signature would double a row's size, so it is worked out
+    again on arrival, and the rows stream past the task's share of the probes without being sorted.
+    """
+    tasks = max(task_count(probes), probes.count() // _PROBES_PER_TASK + 1)
+    wanted = probes.select("signature").repartition(tasks, "signature").distinct()
+    signature = _signature("entry")
+    dealt = entries.repartition(tasks, signature)
+    return dealt.join(wanted.hint("shuffle_hash"), signature == F.col("signature"), "left_semi")
 
 
 def _refined(signed: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -74,11 +94,13 @@ def candidate_pairs(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     as the species of a large genus do, they must also agree in the two after deleting up to two
     characters on each side (Bocek, Hunt and Stiller, 2007).
     """
-    entries = _signatures(dictionary, "entry", range(1))
-    probes = _signatures(words, "word", range(-MAX_EDITS, MAX_EDITS + 1))
+    probes = _signed(_cuts(words, "word", edited=True), "word")
+    sought = _sought(_cuts(dictionary, "entry", edited=False), probes)
+    entries = materialize(_signed(sought, "entry"))
     sizes = entries.groupBy("signature").agg(F.count("*").alias("entries"))
     crowded, counts = materialize_counting(sizes.where(f"entries > {_CROWD}"), total=F.lit(True))
     if counts["total"]:
+        crowded = broadcast_if_small(crowded)
         entries, probes = (_refined(side, crowded) for side in (entries, probes))
     return skew_join(entries.drop("cut"), probes.drop("cut"), ["signature"]).drop("signature")
 

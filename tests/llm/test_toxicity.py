@@ -1,14 +1,16 @@
 """Toxicity: held-out accuracy, pairs of terms, and odd rows. The insults are made up."""
 
 import random
+import tracemalloc
 from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fieldlake.llm import queries
 from fieldlake.llm.corpus import is_held_out, read_documents, read_labels
-from fieldlake.llm.factorization import Fitting
+from fieldlake.llm.factorization import FactorizationMachine, Fitting
 from fieldlake.llm.toxicity import Training, drop_toxic, learn_toxicity, score_toxicity
 from tests.llm.support import by_id, documents, with_clashing_columns
 from tests.support import frame, values_of
@@ -72,6 +74,30 @@ def test_pairs_of_words_that_are_neither_telling_nor_common_are_learned(spark):
     assert sum(marks[i] == predicted for i, predicted in found) >= 980
 
 
+def test_the_features_of_the_sample_are_not_held_in_memory(spark, monkeypatch):
+    chance = random.Random(3)
+    words = sorted({"".join(chance.choices(ascii_lowercase, k=3)) for _ in range(1000)})
+    docs = spark.range(4000).toDF("doc_id").withColumn("text", F.lit(" ".join(words)))
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    fit, held, before = FactorizationMachine.fit, [], pa.total_allocated_bytes()
+
+    def measured(*arguments):
+        held.append(tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before)
+        return fit(*arguments)
+
+    training = Training(fitting=Fitting(steps=2))
+    learn_toxicity(docs, labels.where("doc_id < 2"), training)
+    monkeypatch.setattr(FactorizationMachine, "fit", measured)
+    tracemalloc.start()
+    try:
+        model = learn_toxicity(docs, labels, training)
+    finally:
+        tracemalloc.stop()
+    feature_bytes = 4000 * len(words) * 8
+    assert len(model.terms) == len(words)
+    assert held[0] < feature_bytes / 4
+
+
 def test_odd_rows_in_training_and_scoring(spark):
     chance = random.Random(1)
     texts = [" ".join(chance.sample(FILLER, 5)) + " Dolt!" * (n % 8 == 0) for n in range(200)]

@@ -4,7 +4,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import Window
@@ -335,6 +335,33 @@ def test_the_species_of_one_large_genus_are_not_all_paired(spark, rng):
     assert candidate_pairs(words, entries).count() < len(misspelt) * len(epithets) / 20
 
 
+def test_entries_far_from_every_word_are_shuffled_only_once(spark, rng, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    epithets = {"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(20_000)}
+    names = ["salmo salar", *(f"pseudohieracium {epithet}" for epithet in sorted(epithets))]
+    words = frame(spark, "word string", [("salmo sallar",)])
+    before = shuffled_bytes()
+    found = nearest_spellings(words, frame(spark, "entry string", zip(names)))
+    assert values_of(found) == [("salmo sallar", "salmo salar", 1)]
+    assert 0 < shuffled_bytes() - before < 400 * len(names)
+
+
+def test_short_spellings_miss_nothing_where_every_signature_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr("fieldlake.operators.spelling._CROWD", 0)
+    texts = ["".join(letters) for size in range(8) for letters in product("ab", repeat=size)]
+    pairs = candidate_pairs(
+        frame(spark, "word string", zip(texts)), frame(spark, "entry string", zip(texts))
+    )
+    near = {pair for pair in product(texts, repeat=2) if edit_distance(*pair) <= 2}
+    assert near <= set(values_of(pairs.distinct(), "word", "entry"))
+
+
 def test_the_merged_schema_parses_every_key(spark):
     texts = [
         '{"a": 1, "b": [{"c": true}], "m": 1}',

@@ -241,6 +241,17 @@ def test_every_researcher_gets_a_folder(spark, out):
     assert kinds == ["identifier", "identifier", "record"]
 
 
+def test_the_researchers_folders_are_read_back_without_listing_them(spark, tmp_path):
+    staff = [(n, n, "A", "B", n) for n in range(60)]
+    people = [[{"identity": {"id": f"{researchers.PERSON_URL}{n}"}}] for n in range(60)]
+    written = records(spark, *({"contributors": authors} for authors in people))
+    frame(spark, "employees", staff).write.parquet(f"{tmp_path}/employees.parquet")
+    written.write.parquet(f"{tmp_path}/publications.parquet")
+    found = queries.researcher_publications_export(spark, str(tmp_path))
+    assert values_of(found, "researcher_id", "row_id") == [(n, f"r{n}") for n in range(60)]
+    assert not any("researcher_id=" in path for path in found.inputFiles())
+
+
 def test_plain_parameters_reach_the_scan(tables, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     stored = read_table(tables.spark, tables.folder, "publications")

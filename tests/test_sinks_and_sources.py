@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlake.session import concurrently, shared_folder
+from fieldlake.sinks import key_folders
 from fieldlake.sinks.documents import store_documents, store_lines
 from fieldlake.sinks.layout import cluster_for_folders
 from fieldlake.sinks.partitioned import Database, Folder, FolderTable, has_rows
@@ -27,6 +28,37 @@ def data_files(folder):
     return {path for path in Path(folder).rglob("*.parquet")}
 
 
+@pytest.mark.parametrize("through_arrow", [True, False])
+def test_published_folders_are_those_of_a_plain_write(
+    spark, out, settings, monkeypatch, through_arrow
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    if not through_arrow:
+        unknown = partial(key_folders.task_file_system, "viewfs://cluster/data")
+        monkeypatch.setattr(key_folders, "task_file_system", lambda _: unknown())
+    rows = spark.range(400).selectExpr(
+        "id",
+        "if(id < 20, array(NULL, 'a/b=c', '50% å', '..')[int(id % 4)], 'hot') AS name",
+        "int(id % 2) AS side",
+        "array(named_struct('at', timestamp_seconds(id))) AS events",
+        "if(id > 9, string(id), NULL) AS note",
+    )
+    keys = ["name", "side"]
+    release = publish(out, {"all": rows, "none": rows.limit(0)}, {"all": keys, "none": keys})
+    rows.write.partitionBy(*keys).parquet(f"{out}/plain")
+    published, plain = (
+        [path.parent.relative_to(folder) for path in data_files(folder)]
+        for folder in (release.path("all"), f"{out}/plain")
+    )
+    assert set(published) == set(plain)
+    assert published.count(Path("name=hot/side=0")) > 1
+    for columns in (rows.columns, ["id", "note", "side", "events"], ["side"]):
+        expected = sorted(rows.select(*columns).collect())
+        assert sorted(release["all"].select(*columns).collect()) == expected
+        assert sorted(release.scan("all", *columns).collect()) == expected
+    assert release["none"].collect() == release.scan("none", *rows.columns).collect() == []
+
+
 def test_a_stopped_publish_leaves_all_old_tables(spark, out):
     publish(out, {"a": spark.range(1), "b": spark.range(2)})
     with pytest.raises(Exception, match="stopped on purpose"):
