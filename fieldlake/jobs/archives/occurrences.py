@@ -20,6 +20,10 @@ def _normalized(name: str) -> Column:
     return blank_to_null(squeeze(F.lower(name)))
 
 
+def _binomial(name: str) -> Column:
+    return F.substring_index(name, " ", 2)
+
+
 def taxa_by_name(taxa: DataFrame) -> DataFrame:
     """The ``taxon`` that each normalised name stands for: an accepted one first, then by id."""
     accepted_id = F.coalesce("accepted_id", "taxon_id").alias("accepted_id")
@@ -35,7 +39,7 @@ def _match_names(rows: DataFrame, backbone: DataFrame) -> DataFrame:
     """Look up each row's ``name``, and failing that its first two words, which drops an author."""
     by_binomial = backbone.toDF("binomial", "binomial_taxon")
     exact = skew_join(rows, backbone, ["name"], "left")
-    shortened = exact.withColumn("binomial", F.substring_index("name", " ", 2))
+    shortened = exact.withColumn("binomial", _binomial("name"))
     match_type = """CASE WHEN taxon IS NOT NULL THEN 'exact'
                          WHEN binomial_taxon IS NOT NULL THEN 'two_words' ELSE 'none' END"""
     return (
@@ -53,20 +57,27 @@ def match_taxa(occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
     return _match_names(named, taxa_by_name(taxa)).drop("name")
 
 
+def _named(backbone: DataFrame, names: DataFrame) -> DataFrame:
+    """The backbone's rows with one of the names; it is not shuffled if these are few."""
+    return backbone.join(broadcast_if_small(materialize(names.distinct())), "name", "left_semi")
+
+
 def suggest_taxa(occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
     """For each unmatched name, the taxon whose name is nearest within two edits, if any."""
     backbone = materialize(taxa_by_name(taxa))
-    names = (
+    names = materialize(
         occurrences.groupBy(_normalized("scientific_name").alias("name"))
         .agg(F.count("*").alias("occurrences"))
         .where("name IS NOT NULL")
     )
-    unmatched = materialize(
-        _match_names(names, backbone).where("match_type = 'none'").select(*names.columns)
-    )
-    entries = backbone.selectExpr("name AS entry", "taxon.taxon_id")
-    nearest = nearest_spellings(unmatched.selectExpr("name AS word"), entries)
-    suggested = skew_join(nearest.withColumnRenamed("word", "name"), entries, ["entry"])
+    sought = names.select(F.explode(F.array("name", _binomial("name"))).alias("name"))
+    matched = _match_names(names, materialize(_named(backbone, sought)))
+    unmatched = materialize(matched.where("match_type = 'none'").select(*names.columns))
+    words, entries = unmatched.selectExpr("name AS word"), backbone.selectExpr("name AS entry")
+    nearest = materialize(nearest_spellings(words, entries))
+    chosen = _named(backbone, nearest.selectExpr("entry AS name"))
+    ids = chosen.selectExpr("name AS entry", "taxon.taxon_id")
+    suggested = skew_join(nearest.withColumnRenamed("word", "name"), ids, ["entry"])
     return unmatched.join(suggested, "name").select("name", "occurrences", "taxon_id", "distance")
 
 

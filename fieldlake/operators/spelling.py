@@ -1,108 +1,177 @@
-"""Finding the nearest spelling in a large dictionary."""
-
-from itertools import combinations, product
-
-from pyspark.sql import Column, DataFrame
+"""Finding the nearest spelling in a large dictionary.
+
+Two edits leave one third of an entry as it is, so a word need only meet the entries with which it
+shares a third (Li, Deng, Wang and Feng, 2011). What remains of the two is again within two edits.
+Spark therefore shuffles by thirds once, and where many texts share one, as the species of a large
+genus do, the task that receives them tells them apart by the thirds of what remains.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.operators.keyed import broadcast_if_small, keep_first, skew_join
-from fieldlake.session import materialize, materialize_counting, task_count
+from fieldlake.operators.keyed import keep_first
+from fieldlake.session import materialize, task_count
 
 MAX_EDITS = 2
-_SEGMENTS = 6
+_PARTS = MAX_EDITS + 1
 
-# A word is compared directly with the entries of a signature only if they are no more than this.
+# The words and entries of a signature are compared directly only if they make no more pairs.
 _CROWD = 64
-_PROBES_PER_TASK = 500_000
-
-
-def _cuts(texts: DataFrame, column: str, edited: bool) -> DataFrame:
-    """Each text with every choice of two segments, and what each has gained if it is ``edited``.
-
-    Two edits in one segment count as edits of that segment and a neighbour. Neighbours are cut out
-    as one piece, so only the sum of their gains matters.
+_CUTS_PER_TASK = 400_000
+_PAIRS_PER_BATCH = 50_000
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+# Which part of an entry is intact, how far it has moved in a word, and how much longer the word is.
+# There always is one with no more edits on either side than there are parts on that side.
+_ENTRY_CUTS = [(part, 0, 0) for part in range(_PARTS)]
+_WORD_CUTS = [
+    (part, shift, gain)
+    for part in range(_PARTS)
+    for shift, gain in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
+    if abs(shift) <= part and abs(gain - shift) <= MAX_EDITS - part
+]
+
+_SIZE = "(length(text) - gain)"
+_START, _STOP = (f"({edge} * {_SIZE} div {_PARTS} + shift)" for edge in ("part", "(part + 1)"))
+_SIGNATURE = f"xxhash64({_SIZE}, part, substring(text, {_START} + 1, {_STOP} - {_START}))"
+_REST = f"left(text, {_START}) || substring(text, {_STOP} + 1)"
+
+
+@dataclass(frozen=True)
+class _Rests:
+    """Rows of a task, each with a hash of the parts cut out and the code points that remain."""
+
+    rows: np.ndarray
+    gains: np.ndarray
+    signatures: np.ndarray
+    letters: np.ndarray
+
+    @classmethod
+    def of(cls, cuts: pa.Table, rows: np.ndarray, width: int) -> "_Rests":
+        """Some rows of ``cuts``, with their letters padded to one width."""
+        gains, signatures, rests = (
+            cuts[name].take(rows).to_numpy() for name in ("gain", "signature", "rest")
+        )
+        letters = rests.astype(f"U{width}").view(np.uint32).reshape(-1, width)
+        return cls(rows, gains, signatures.view(np.uint64), letters)
+
+    def where(self, chosen: np.ndarray) -> "_Rests":
+        """The rows that a mask chooses."""
+        return _Rests(*(field[chosen] for field in vars(self).values()))
+
+    def without(self, part: int, start: int, stop: int, shifts: range) -> "_Rests":
+        """Each row once for every shift at which it may hold an entry's part, which is cut out."""
+        pieces = []
+        for shift in shifts:
+            fitting = self.where(abs(self.gains - shift) <= MAX_EDITS - part)
+            span, hashes = slice(start + shift, stop + shift), fitting.signatures
+            for letter in fitting.letters[:, span].T:
+                hashes = (hashes ^ (hashes >> np.uint64(29)) ^ letter) * _MULTIPLIER
+            letters = np.delete(fitting.letters, span, axis=1)
+            pieces.append((fitting.rows, fitting.gains, hashes, letters))
+        return _Rests(*map(np.concatenate, zip(*pieces)))
+
+
+def _meetings(words: _Rests, entries: _Rests, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of words and of entries to compare, where ``size`` letters remain of the entries."""
+    numbered = pa.array(np.concatenate([words.signatures, entries.signatures])).dictionary_encode()
+    of_word, of_entry = sides = np.split(numbered.indices.to_numpy(), [len(words.rows)])
+    n_words, n_entries = (np.bincount(side, minlength=len(numbered.dictionary)) for side in sides)
+    crowded = (n_words * n_entries > _CROWD) & (size >= _PARTS)
+    listed, list_ends = entries.rows[np.argsort(of_entry)], np.cumsum(n_entries)[of_word]
+    partners = np.where(crowded, 0, n_entries)[of_word]
+    pair_ends, total = np.cumsum(partners), partners.sum()
+    for first in range(0, total, _PAIRS_PER_BATCH):
+        pairs = np.arange(first, min(first + _PAIRS_PER_BATCH, total))
+        word = np.searchsorted(pair_ends, pairs, "right")
+        yield words.rows[word], listed[list_ends[word] - pair_ends[word] + pairs]
+    if crowded.any():
+        words, entries = words.where(crowded[of_word]), entries.where(crowded[of_entry])
+        for part in range(_PARTS):
+            start, stop = part * size // _PARTS, (part + 1) * size // _PARTS
+            yield from _meetings(
+                words.without(part, start, stop, range(-part, part + 1)),
+                entries.without(part, start, stop, range(1)),
+                size - stop + start,
+            )
+
+
+def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``word, entry`` pairs among one task's share of the cuts."""
+    if not (batches := list(batches)):
+        return
+    cuts = pa.Table.from_batches(batches)
+    for side in (pc.field("is_word"), ~pc.field("is_word")):
+        signatures = cuts.select(["is_word", "signature"]).filter(side)["signature"]
+        cuts = cuts.filter(pc.is_in(cuts["signature"], signatures))
+    cuts = cuts.combine_chunks()
+    sizes, is_word = cuts["size"].to_numpy(), cuts["is_word"].to_numpy()
+    for size in np.unique(sizes).tolist():
+        words, entries = (
+            _Rests.of(cuts, np.flatnonzero(side & (sizes == size)), size + MAX_EDITS)
+            for side in (is_word, ~is_word)
+        )
+        for pair in _meetings(words, entries, size):
+            texts = [cuts["text"].take(rows) for rows in pair]
+            yield from pa.table(texts, ["word", "entry"]).to_batches()
+
+
+def _cuts(texts: DataFrame, column: str, is_word: bool) -> DataFrame:
+    rows = ", ".join(map(str, _WORD_CUTS if is_word else _ENTRY_CUTS))
+    cuts = F.inline(F.expr(f"array({rows})")).alias("part", "shift", "gain")
+    placed = texts.select(F.col(column).alias("text"), F.lit(is_word).alias("is_word"), cuts)
+    return placed.where(f"{_SIZE} >= 0 AND {_START} >= 0 AND {_STOP} <= length(text)")
+
+
+def _dealt_out(cuts: DataFrame, total: int) -> DataFrame:
+    """Shuffle about ``total`` cuts so that a task's share stays the same however many there are.
+
+    Where a range of signatures is too full, its words and its entries are each divided into shares,
+    and every ``cell`` of that grid goes its own way. A signature would double a row's size, so it
+    is left to be worked out again on arrival.
     """
-    apart = list(product((-1, 0, 1) if edited else (0,), repeat=2))
-    together = {sum(gains): gains for gains in apart}.values()
-    rows = ", ".join(
-        f"({first}, {second}, {first_gain}, {second_gain})"
-        for first, second in combinations(range(_SEGMENTS), 2)
-        for first_gain, second_gain in (together if second == first + 1 else apart)
+    tasks = max(task_count(cuts), total // _CUTS_PER_TASK + 1)
+    ranged = cuts.withColumn("range", F.expr(f"pmod({_SIGNATURE}, {32 * tasks})"))
+    shares = (
+        F.expr(f"int(count_if({side}) div {_CUTS_PER_TASK // 8}) + 1 AS {name}")
+        for name, side in (("across", "is_word"), ("down", "NOT is_word"))
+    )
+    grids = materialize(ranged.groupBy("range").agg(*shares).where("across * down > 1"))
+    cells = """CASE
+        WHEN across IS NULL THEN array(0)
+        WHEN is_word THEN sequence(pmod(hash(text), across), across * down - 1, across)
+        ELSE sequence(pmod(hash(text), down) * across, (pmod(hash(text), down) + 1) * across - 1)
+    END"""
+    return (
+        ranged.join(F.broadcast(grids), "range", "left")
+        .select(*cuts.columns, F.explode(F.expr(cells)).alias("cell"))
+        .repartition(tasks, F.expr(_SIGNATURE), "cell")
     )
-    cuts = F.inline(F.expr(f"array({rows})")).alias("first", "second", "first_gain", "second_gain")
-    return texts.select(column, cuts).where(f"{_size(column)} >= 0")
-
-
-def _size(column: str) -> str:
-    return f"(length({column}) - first_gain - second_gain)"
-
-
-def _segments(column: str, start: str, stop: str, shift: str, gain: str = "0") -> str:
-    begin, end = (f"({segment}) * {_size(column)} div {_SEGMENTS}" for segment in (start, stop))
-    return f"substring({column}, 1 + {begin} + {shift}, {end} - {begin} + {gain})"
-
-
-def _signature(column: str) -> Column:
-    """A hash of what remains of a text without its two segments."""
-    kept = [
-        _segments(column, "0", "first", "0"),
-        _segments(column, "first + 1", "second", "first_gain"),
-        _segments(column, "second + 1", str(_SEGMENTS), "first_gain + second_gain"),
-    ]
-    return F.expr(f"xxhash64({_size(column)}, first, second, {', '.join(kept)})")
-
-
-def _signed(cuts: DataFrame, column: str) -> DataFrame:
-    """Each text with its ``signature`` and the ``cut`` characters."""
-    both = _segments(column, "first", "second + 1", "0", "first_gain + second_gain")
-    first = _segments(column, "first", "first + 1", "0", "first_gain")
-    second = _segments(column, "second", "second + 1", "first_gain", "second_gain")
-    cut = F.expr(f"if(second = first + 1, {both}, {first} || {second}) AS cut")
-    return cuts.select(column, _signature(column).alias("signature"), cut)
-
-
-def _sought(entries: DataFrame, probes: DataFrame) -> DataFrame:
-    """Those cuts of the entries whose signature some probe has.
-
-    This is the only shuffle of all cuts. A signature would double a row's size, so it is worked out
-    again on arrival, and the rows stream past the task's share of the probes without being sorted.
-    """
-    tasks = max(task_count(probes), probes.count() // _PROBES_PER_TASK + 1)
-    wanted = probes.select("signature").repartition(tasks, "signature").distinct()
-    signature = _signature("entry")
-    dealt = entries.repartition(tasks, signature)
-    return dealt.join(wanted.hint("shuffle_hash"), signature == F.col("signature"), "left_semi")
-
-
-def _refined(signed: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Extend each crowded signature by every way to delete up to two of the cut characters."""
-    shortened = "transform(sequence(0, length(text)), n -> left(text, n) || substr(text, n + 2))"
-    variants = "array(cut)"
-    for _ in range(MAX_EDITS):
-        variants = f"array_distinct(flatten(transform({variants}, text -> {shortened})))"
-    extended = f"transform({variants}, text -> xxhash64(signature, text))"
-    signatures = F.expr(f"if(entries IS NULL, array(signature), {extended})")
-    marked = skew_join(signed, crowded, ["signature"], "left")
-    return marked.withColumn("signature", F.explode(signatures)).drop("entries")
 
 
 def candidate_pairs(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Pairs of ``word`` and ``entry`` that include all within two edits, and few others.
 
-    An entry is divided into six segments, of which two edits can touch two at most, so a word and
-    an entry need only meet where they agree in the other four. Where many entries agree in those,
-    as the species of a large genus do, they must also agree in the two after deleting up to two
-    characters on each side (Bocek, Hunt and Stiller, 2007).
+    Both tables are read three times, so costly ones should be materialized.
     """
-    probes = _signed(_cuts(words, "word", edited=True), "word")
-    sought = _sought(_cuts(dictionary, "entry", edited=False), probes)
-    entries = materialize(_signed(sought, "entry"))
-    sizes = entries.groupBy("signature").agg(F.count("*").alias("entries"))
-    crowded, counts = materialize_counting(sizes.where(f"entries > {_CROWD}"), total=F.lit(True))
-    if counts["total"]:
-        crowded = broadcast_if_small(crowded)
-        entries, probes = (_refined(side, crowded) for side in (entries, probes))
-    return skew_join(entries.drop("cut"), probes.drop("cut"), ["signature"]).drop("signature")
+    cuts = _cuts(words, "word", True).union(_cuts(dictionary, "entry", False))
+    total = words.count() * len(_WORD_CUTS) + dictionary.count() * len(_ENTRY_CUTS)
+    signed = _dealt_out(cuts, total).selectExpr(
+        "text",
+        "is_word",
+        "gain",
+        f"xxhash64({_SIGNATURE}, cell) AS signature",
+        f"{_REST} AS rest",
+        f"int({_SIZE} - {_STOP} + {_START}) AS size",
+    )
+    return signed.mapInArrow(_pair_up, "word string, entry string")
 
 
 def nearest_spellings(words: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -362,6 +362,37 @@ def test_short_spellings_miss_nothing_where_every_signature_is_crowded(spark, mo
     assert near <= set(values_of(pairs.distinct(), "word", "entry"))
 
 
+def test_a_dense_dictionary_is_shuffled_no_more_than_a_sparse_one(spark, rng):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    epithets = {"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(20_000)}
+    names = [f"pseudohieracium {epithet}" for epithet in sorted(epithets)]
+    words = frame(spark, "word string", [(f"{name}?",) for name in names[::50]])
+    before = shuffled_bytes()
+    found = nearest_spellings(words, frame(spark, "entry string", zip(names)))
+    assert values_of(found) == [(f"{name}?", name, 1) for name in names[::50]]
+    assert 0 < shuffled_bytes() - before < 150 * len(names)
+
+
+def test_a_large_genus_is_shared_by_tasks_and_loses_no_spelling(spark, rng, monkeypatch):
+    monkeypatch.setattr("fieldlake.operators.spelling._CUTS_PER_TASK", 160)
+    monkeypatch.setattr("fieldlake.operators.spelling._PAIRS_PER_BATCH", 7)
+    genus = "pseudohieracium "
+    misspelt, epithets = (
+        sorted({"".join(rng.choices("ab\0å", k=rng.randrange(3, 6))) for _ in range(size)})
+        for size in (60, 300)
+    )
+    words = frame(spark, "word string", [(None,), *((genus + name,) for name in misspelt)])
+    entries = frame(spark, "entry string", [(None,), *((genus + name,) for name in epithets)])
+    found = candidate_pairs(words, entries).withColumn("task", F.spark_partition_id()).collect()
+    near = (pair for pair in product(misspelt, epithets) if edit_distance(*pair) <= 2)
+    assert {(genus + word, genus + entry) for word, entry in near} <= {row[:2] for row in found}
+    assert len({row.task for row in found}) > 8
+
+
 def test_the_merged_schema_parses_every_key(spark):
     texts = [
         '{"a": 1, "b": [{"c": true}], "m": 1}',
