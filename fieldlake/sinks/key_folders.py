@@ -7,8 +7,8 @@ itself a table, hidden beside them. Any Parquet reader can open the result.
 
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -24,11 +24,19 @@ from pyspark.sql.types import StructType
 from fieldlake.operators.columns import column
 from fieldlake.session import task_count
 from fieldlake.sinks.layout import COMPRESSION, cluster_for_folders
-from fieldlake.storage import Location, escape_glob, task_file_system, task_output
+from fieldlake.storage import (
+    Location,
+    escape_glob,
+    require_folder,
+    task_file_system,
+    task_output,
+    write_unpublished,
+)
 
 _FILE_LIST, _FILE_LIST_SCHEMA = "_files/list", "path string, keys array<string>"
 _RESERVED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _BATCH_BYTES, _BATCH_PIECES = 4 << 20, 256
+_SMALL_FILE_ROWS, _SMALL_FILE_BYTES = 256, 256 << 10
 
 
 def _tasks_can_open(table: Location) -> bool:
@@ -53,6 +61,31 @@ def _by_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Reco
             yield folder, batch.slice(start, end - start)
 
 
+def _open(files: fs.FileSystem, path: str) -> pa.NativeFile:
+    """A small file is fetched in one request, instead of one for each column."""
+    stream = files.open_input_file(path)
+    if stream.size() > _SMALL_FILE_BYTES:
+        return stream
+    with stream:
+        return pa.BufferReader(stream.read_at(stream.size(), 0))
+
+
+def _encode(pieces: Iterable[pa.RecordBatch], stream: pa.NativeFile, is_small: bool) -> None:
+    """Statistics and dictionaries would double a file of a few rows, and save a reader nothing."""
+    batches = (pa.RecordBatch.from_struct_array(piece["row"]) for piece in pieces)
+    head = next(batches)
+    with pq.ParquetWriter(
+        stream,
+        head.schema,
+        compression=COMPRESSION,
+        store_schema=False,
+        use_dictionary=not is_small,
+        write_statistics=not is_small,
+    ) as writer:
+        for batch in chain([head], batches):
+            writer.write_batch(batch)
+
+
 def write_key_folders(rows: DataFrame, table: Location, keys: Sequence[str]) -> None:
     """Write a new table, which no reader may open before this returns.
 
@@ -64,29 +97,32 @@ def write_key_folders(rows: DataFrame, table: Location, keys: Sequence[str]) ->
         clustered.write.partitionBy(*keys).parquet(table.uri, compression=COMPRESSION)
         return
     table.make_folder()
-    uri = table.qualified()
+    uri, listing = table.qualified(), to_arrow_schema(StructType.fromDDL(_FILE_LIST_SCHEMA))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = task_file_system(uri)
         name = f"part-{TaskContext.get().partitionId():05d}.{COMPRESSION}.parquet"
-        for _, run in groupby(_by_folder(batches), itemgetter(0)):
-            _, first = next(run)
-            path = posixpath.join(*map(_folder_name, keys, first["keys"][0].as_py()), name)
-            head = pa.RecordBatch.from_struct_array(first["row"])
-            # A straggling second attempt must not bring back a table that has been moved.
-            if files.get_file_info(root).type == fs.FileType.NotFound:
-                raise FileNotFoundError(uri)
-            with (
-                task_output(files, f"{root}/{path}") as stream,
-                pa.BufferedOutputStream(stream, 1 << 16) as buffered,
-                pq.ParquetWriter(
-                    buffered, head.schema, compression=COMPRESSION, store_schema=False
-                ) as writer,
-            ):
-                writer.write_batch(head)
-                for _, piece in run:
-                    writer.write_batch(pa.RecordBatch.from_struct_array(piece["row"]))
-            yield pa.record_batch({"path": [path], "keys": first["keys"][:1]})
+
+        def stored(run: Iterator[pa.RecordBatch]) -> dict:
+            # Even a few rows can lie in two batches.
+            head = list(islice(run, 3))
+            values = head[0]["keys"][0].as_py()
+            path = posixpath.join(*map(_folder_name, keys, values), name)
+            if len(head) < 3 and sum(map(len, head)) <= _SMALL_FILE_ROWS:
+                _encode(head, content := pa.BufferOutputStream(), is_small=True)
+                write_unpublished(files, root, path, content.getvalue().to_pybytes())
+            else:
+                require_folder(files, root)
+                with (
+                    task_output(files, f"{root}/{path}") as stream,
+                    pa.BufferedOutputStream(stream, 1 << 16) as buffered,
+                ):
+                    _encode(chain(head, run), buffered, is_small=False)
+            return {"path": path, "keys": values}
+
+        runs = (map(itemgetter(1), run) for _, run in groupby(_by_folder(batches), itemgetter(0)))
+        for entries in batched(map(stored, runs), _BATCH_PIECES):
+            yield pa.RecordBatch.from_pylist(list(entries), listing)
 
     texts = F.array(*(F.nullif(column(key).cast("string"), F.lit("")) for key in keys))
     arranged = clustered.select(
@@ -118,7 +154,7 @@ def read_key_folders(table: Location, schema: StructType, keys: Sequence[str]) -
         files, root = task_file_system(uri)
         pieces, texts, size = [], [], 0
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            with files.open_input_file(f"{root}/{entry['path']}") as stream:
+            with _open(files, f"{root}/{entry['path']}") as stream:
                 file = pq.ParquetFile(stream)
                 for group in range(file.num_row_groups):
                     rows = file.read_row_group(group, stored.names, use_threads=False)

@@ -18,7 +18,7 @@ from fieldlake.sinks.releases import open_release, publish
 from fieldlake.sources.delimited import escape_cell, read_tab_separated
 from fieldlake.sources.folders import files_like, read_folder
 from fieldlake.sources.zips import extract_members
-from fieldlake.storage import Location, StateLog
+from fieldlake.storage import Location, StateLog, task_file_system, write_unpublished
 from tests.support import failing, files_frame, frame, values_of
 
 ROWS = "key int, version int, day string"
@@ -59,6 +59,29 @@ def test_published_folders_are_those_of_a_plain_write(
     assert release["none"].collect() == release.scan("none", *rows.columns).collect() == []
 
 
+def test_a_folder_of_few_rows_holds_their_values_only_once(spark, out):
+    text = "array_join(transform(sequence(1, 20), n -> sha2(string(id * 20 + n), 256)), '') AS text"
+    rows = spark.range(6000).selectExpr("least(id, 5) AS key", text)
+    release = publish(out, {"texts": rows}, {"texts": ["key"]})
+    (small,) = data_files(f"{release.path('texts')}/key=0")
+    assert small.stat().st_size < 20 * 64
+    large = max(data_files(release.path("texts")), key=lambda path: path.stat().st_size)
+    assert pq.read_metadata(large).row_group(0).column(0).is_stats_set
+    assert sorted(release.scan("texts", "key", "text").collect()) == sorted(rows.collect())
+
+
+def test_two_attempts_at_a_small_file_leave_it_whole(tmp_path):
+    files, root = task_file_system(f"file:{tmp_path}")
+    write_unpublished(files, root, "a=1/b=2/part", b"fir")
+    with open(tmp_path / "a=1/b=2/part", "ab") as straggler:
+        write_unpublished(files, root, "a=1/b=2/part", b"second")
+        straggler.write(b"s")
+    assert [path.read_bytes() for path in (tmp_path / "a=1/b=2").iterdir()] == [b"second"]
+    with pytest.raises(FileNotFoundError):
+        write_unpublished(files, f"{root}/moved", "a=1/part", b"late")
+    assert not (tmp_path / "moved").exists()
+
+
 def test_a_stopped_publish_leaves_all_old_tables(spark, out):
     publish(out, {"a": spark.range(1), "b": spark.range(2)})
     with pytest.raises(Exception, match="stopped on purpose"):
