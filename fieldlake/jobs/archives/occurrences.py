taxon_occurrence_rollup: stop reshuffling the whole backbone

Symptom: The checklist wrote 171 MB of shuffle and read 180 MB for 0.03 GB of input.
Evidence: All 300,032 taxa, mostly leaves, went through four lineage passes with rank names that the checklist discards (68 MB), and through two shuffles by name although about one name in nine occurs (27 MB).
Fix: Only taxa with children take part in the lineage passes, and one last join completes every lineage; the checklist asks for no rank names and ranks only the names that occur. Nothing new is broadcast.
Effect: at 1 GB of input CPU 744 -> 725 s, shuffle 2.03 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.39 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 239 -> 120 MB; at 6 GB of input CPU 1968 -> 1610 s, shuffle 12.14 -> 7.62 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.06 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 944 -> 478 MB; with hot keys, at 1 GB of input CPU 714 -> 663 s, shuffle 1.86 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.39 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 193 -> 117 MB.

@@ -24,15 +24,29 @@ def _binomial(name: str) -> Column:
     return F.substring_index(name, " ", 2)
 
 
-def taxa_by_name(taxa: DataFrame) -> DataFrame:
-    """The ``taxon`` that each normalised name stands for: an accepted one first, then by id."""
-    accepted_id = F.coalesce("accepted_id", "taxon_id").alias("accepted_id")
+def _sought(rows: DataFrame) -> DataFrame:
+    """The names under which rows are looked up: each ``name`` and its first two words."""
+    return rows.select(F.explode(F.array("name", _binomial("name"))).alias("name"))
+
+
+def taxa_by_name(taxa: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """The ``taxon`` that each normalised name stands for: an accepted one first, then by id.
+
+    Given ``names``, the taxa of other names are left out before any is chosen.
+    """
     named = taxa.select(
         _normalized("canonical_name").alias("name"),
         F.expr("NOT taxonomic_status <=> 'accepted' AS is_other"),
-        F.struct("taxon_id", "taxon_rank", accepted_id).alias("taxon"),
+        "taxon_id",
+        "taxon_rank",
+        "accepted_id",
     ).where("name IS NOT NULL")
-    return keep_first(named, ["name"], ["is_other", "taxon.taxon_id"]).drop("is_other")
+    if names is not None:
+        named = skew_join(named, names.distinct(), ["name"])
+    accepted_id = F.coalesce("accepted_id", "taxon_id").alias("accepted_id")
+    taxon = F.struct("taxon_id", "taxon_rank", accepted_id).alias("taxon")
+    choices = named.select("name", "is_other", taxon)
+    return keep_first(choices, ["name"], ["is_other", "taxon.taxon_id"]).drop("is_other")
 
 
 def _match_names(rows: DataFrame, backbone: DataFrame) -> DataFrame:
@@ -51,10 +65,15 @@ def _match_names(rows: DataFrame, backbone: DataFrame) -> DataFrame:
     )
 
 
-def match_taxa(occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
-    """Add ``match_type`` (exact, two_words or none) and the taxon's id, rank and accepted id."""
+def match_taxa(occurrences: DataFrame, taxa: DataFrame, materialized: bool = False) -> DataFrame:
+    """Add ``match_type`` (exact, two_words or none) and the taxon's id, rank and accepted id.
+
+    Occurrences that are ``materialized`` are first read for their names, so that the taxa of all
+    other names are shuffled only once.
+    """
     named = occurrences.withColumn("name", _normalized("scientific_name"))
-    return _match_names(named, taxa_by_name(taxa)).drop("name")
+    backbone = taxa_by_name(taxa, _sought(named) if materialized else None)
+    return _match_names(named, backbone).drop("name")
 
 
 def _named(backbone: DataFrame, names: DataFrame) -> DataFrame:
@@ -70,8 +89,7 @@ def suggest_taxa(occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("occurrences"))
         .where("name IS NOT NULL")
     )
-    sought = names.select(F.explode(F.array("name", _binomial("name"))).alias("name"))
-    matched = _match_names(names, materialize(_named(backbone, sought)))
+    matched = _match_names(names, materialize(_named(backbone, _sought(names))))
     unmatched = materialize(matched.where("match_type = 'none'").select(*names.columns))
     words, entries = unmatched.selectExpr("name AS word"), backbone.selectExpr("name AS entry")
     nearest = materialize(nearest_spellings(words, entries))
@@ -87,12 +105,13 @@ def checklist(occurrences: DataFrame, taxa: DataFrame) -> DataFrame:
     A synonym's occurrences count for its accepted taxon, or for none if it has none. They are
     counted per taxon and dataset before they climb, so a kingdom gathers counts, not occurrences.
     """
-    matched = match_taxa(occurrences.groupBy("dataset_id", "scientific_name").count(), taxa)
     steps = [
+        lambda: materialize(occurrences.groupBy("dataset_id", "scientific_name").count()),
         lambda: resolve_synonyms(taxa),
-        lambda: materialize(lineages(taxa).select("taxon_id", "lineage")),
+        lambda: materialize(lineages(taxa, ranks=()).select("taxon_id", "lineage")),
     ]
-    synonyms, lines = concurrently(taxa.sparkSession, steps)
+    sightings, synonyms, lines = concurrently(taxa.sparkSession, steps)
+    matched = match_taxa(sightings, taxa, materialized=True)
 
     def with_ancestors(rows: DataFrame) -> DataFrame:
         own = skew_join(rows, lines, ["taxon_id"]).withColumnRenamed("taxon_id", "own_id")

@@ -1,5 +1,7 @@
 """How taxa relate: to their ancestors, to the names that replaced them, and to common names."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,22 +11,20 @@ from fieldlake.operators.keyed import skew_join
 NAMED_RANKS = ("kingdom", "family", "genus")
 
 
-def lineages(taxa: DataFrame) -> DataFrame:
-    """Every taxon's line of ancestors, itself first, and the nearest name at each named rank.
+def lineages(taxa: DataFrame, ranks: Sequence[str] = NAMED_RANKS) -> DataFrame:
+    """Every taxon's line of ancestors, itself first, and the nearest name at each of ``ranks``.
 
     ``outcome`` tells whether the line is ``rooted``, or ends ``dangling`` or in a ``cycle``.
     """
     # A name is wrapped so that the nearest taxon of a rank counts even if it has none.
-    ranked = [
-        f"if(taxon_rank = '{rank}', array(canonical_name), NULL) AS {rank}" for rank in NAMED_RANKS
-    ]
+    ranked = [f"if(taxon_rank = '{rank}', array(canonical_name), NULL) AS {rank}" for rank in ranks]
     links = taxa.selectExpr("taxon_id AS node", "parent_id AS next", *ranked)
-    return chain_paths(links, first_of=NAMED_RANKS).selectExpr(
+    return chain_paths(links, first_of=ranks).selectExpr(
         "node AS taxon_id",
         "if(outcome = 'ended', 'rooted', outcome) AS outcome",
         "size(path) - 1 AS depth",
         "path AS lineage",
-        *(f"{rank}[0] AS {rank}" for rank in NAMED_RANKS),
+        *(f"{rank}[0] AS {rank}" for rank in ranks),
     )
 
 

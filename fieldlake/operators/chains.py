@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.operators.keyed import skew_join
-from fieldlake.session import materialize_counting
+from fieldlake.session import materialize, materialize_counting
 
 
 def _with_target(walkers: DataFrame, state: DataFrame, how: str) -> DataFrame:
@@ -20,40 +20,50 @@ def _with_target(walkers: DataFrame, state: DataFrame, how: str) -> DataFrame:
     return skew_join(walkers, targets, ["next"], how)
 
 
+def _start_paths(links: DataFrame) -> DataFrame:
+    ended = F.when(F.col("next").isNull(), "ended")
+    return links.withColumns({"path": F.array("node"), "outcome": ended})
+
+
+def _extend_paths(walkers: DataFrame, first_of: Sequence[str]) -> DataFrame:
+    """Continue each walker's path with that of its ``target``."""
+    path = F.coalesce(F.array_union("path", "target.path"), "path")
+    outcome = (
+        F.when(F.col("target").isNull(), "dangling")
+        .when(F.array_contains(path, F.col("target.next")), "cycle")
+        .otherwise(F.col("target.outcome"))
+    )
+    return walkers.select(
+        "node",
+        "target.next",
+        path.alias("path"),
+        F.coalesce("outcome", outcome).alias("outcome"),
+        *(F.coalesce(name, f"target.{name}").alias(name) for name in first_of),
+    )
+
+
 def chain_paths(links: DataFrame, first_of: Sequence[str] = ()) -> DataFrame:
     """For every node, the ``path`` of nodes passed from itself on, and how the walk ended.
 
     ``outcome`` is ``ended`` at a null link, ``dangling`` at an unknown node (which is not listed)
     or ``cycle`` at a node already passed. Each ``first_of`` column takes the first non-null value
     along the path.
+
+    Most nodes of a tree are leaves, which lie on no path but their own. They stay out of the
+    passes, and one last join gives every node the finished path of its successor.
     """
     walking = F.col("outcome").isNull()
-    state = links.select(
-        "node",
-        "next",
-        F.array("node").alias("path"),
-        F.when(F.col("next").isNull(), "ended").alias("outcome"),
-        *first_of,
-    )
+    links = links.select("node", "next", *first_of)
+    successors = links.selectExpr("next AS node").distinct()
+    state = _start_paths(materialize(links.join(successors, "node", "left_semi")))
     while True:
-        path = F.coalesce(F.array_union("path", "target.path"), "path")
-        outcome = (
-            F.when(F.col("target").isNull(), "dangling")
-            .when(F.array_contains(path, F.col("target.next")), "cycle")
-            .otherwise(F.col("target.outcome"))
-        )
-        advanced = _with_target(state.where(walking), state, "left").select(
-            "node",
-            "target.next",
-            path.alias("path"),
-            outcome.alias("outcome"),
-            *(F.coalesce(name, f"target.{name}").alias(name) for name in first_of),
-        )
+        advanced = _extend_paths(_with_target(state.where(walking), state, "left"), first_of)
         state, counts = materialize_counting(
             state.where(~walking).unionByName(advanced), walking=walking
         )
         if not counts["walking"]:
-            return state.drop("next")
+            every_node = _start_paths(_with_target(links, state, "left"))
+            return _extend_paths(every_node, first_of).drop("next")
 
 
 def chain_ends(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from fieldlake.session import build_session
-from tests.support import TableSet
+from tests.support import TableSet, shuffle_total
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +49,20 @@ def settings(spark):
     yield apply
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """Tells the rows, or another metric, shuffled for all that the test has materialized."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution())
+        return checkpoint(rows)
+
+    def total(metric="shuffleRecordsWritten"):
+        return sum(shuffle_total(plan.executedPlan(), metric) for plan in plans)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return total

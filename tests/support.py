@@ -162,3 +162,14 @@ def final_plan(rows):
     """The physical plan as it stands after adaptive execution."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffle_total(plan, metric):
+    """The sum of one metric over the exchanges of a physical plan that has run."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return shuffle_total(plan.executedPlan(), metric)
+    if name.endswith("QueryStage"):
+        return shuffle_total(plan.plan(), metric)
+    own = plan.metrics().apply(metric).value() if name == "Exchange" else 0
+    return own + sum(shuffle_total(children.apply(n), metric) for n in range(children.size()))

@@ -20,8 +20,10 @@ from fieldlake.jobs.archives import tables as geometry_tables
 from fieldlake.jobs.archives.conversion import convert_archives, occurrences
 from fieldlake.jobs.archives.feeds import announced_datasets
 from fieldlake.jobs.archives.harvest import CatalogTarget, harvest
+from fieldlake.jobs.archives.occurrences import checklist
 from fieldlake.jobs.archives.unpacking import LINES_PER_BLOCK, describe_archives
 from fieldlake.jobs.taxonomy import sql as taxonomy_sql
+from fieldlake.session import materialize
 from fieldlake.settings import Publisher
 from fieldlake.sinks.releases import open_release
 from fieldlake.sources.folders import read_folder
@@ -38,6 +40,7 @@ EML = """<eml><dataset><title>T &amp; t</title>
 <northBoundingCoordinate>4</northBoundingCoordinate>
 </boundingCoordinates></geographicCoverage></coverage></dataset></eml>"""
 ONLY_DATA = ("catalog", "records", "collections")
+SIGHTINGS = "dataset_id string, scientific_name string"
 
 
 def only(rows, *columns):
@@ -346,6 +349,53 @@ def test_checklist(tables):
     tables.check(queries.taxon_occurrence_rollup, expected)
 
 
+def taxon_row(taxon_id, parent_id, name, rank="species", accepted_id=None):
+    status = "accepted" if accepted_id is None else "synonym"
+    return taxon_id, parent_id, accepted_id, name, name, rank, status
+
+
+def test_checklist_of_odd_rows(spark):
+    # The taxa and their faults are made up for the test.
+    backbone = [
+        taxon_row(1, None, None, "kingdom"),
+        taxon_row(2, 1, "Aa  bb"),
+        taxon_row(3, 2, "Aa bb cc", "subspecies"),
+        taxon_row(4, 1, "Old name", accepted_id=3),
+        taxon_row(5, 1, "Lost name", accepted_id=99),
+        taxon_row(6, 99, "No parent"),
+        taxon_row(7, 8, "In cycle"),
+        taxon_row(8, 7, "", None),
+        taxon_row(9, 8, "Below cycle"),
+        *[taxon_row(10, 1, "Listed twice")] * 2,
+        taxon_row(None, None, "No id"),
+    ]
+    names = ["aa bb L.", "OLD name", "Lost name", "No parent", "Below cycle", "Listed twice"]
+    seen = [("a", name) for name in [*names, "No id", "Unknown", "", None]]
+    seen += [("b", "Aa bb cc"), ("b", "Aa bb cc"), (None, "Aa bb")]
+    taxa, sightings = frame(spark, "taxa", backbone), frame(spark, SIGHTINGS, seen)
+    assert values_of(checklist(sightings, taxa)) == [
+        (1, None, "kingdom", 7, 0, 2, 5),
+        (2, "Aa  bb", "species", 5, 2, 2, 1),
+        (3, "Aa bb cc", "subspecies", 3, 3, 2, 0),
+        (6, "No parent", "species", 1, 1, 1, 1),
+        (7, "In cycle", "species", 1, 0, 1, 2),
+        (8, "", None, 1, 0, 1, 2),
+        (9, "Below cycle", "species", 1, 1, 1, 1),
+        *[(10, "Listed twice", "species", 2, 2, 1, 4)] * 2,
+    ]
+    assert checklist(sightings.limit(0), taxa).isEmpty()
+    assert checklist(sightings, frame(spark, "taxa", [])).isEmpty()
+
+
+def test_checklist_shuffles_unseen_taxa_only_a_few_times(spark, settings, shuffled):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    backbone = [taxon_row(n, min(n - 1, 6) if n else None, f"name {n}") for n in range(2000)]
+    sightings = frame(spark, SIGHTINGS, [("a", "name 1999")])
+    found = materialize(checklist(sightings, frame(spark, "taxa", backbone)))
+    assert values_of(found, "taxon_id") == [*range(7), 1999]
+    assert shuffled() < 8 * len(backbone)
+
+
 def test_a_quoted_cell_keeps_its_line_breaks_and_must_be_closed(spark, out):
     whole = CORE_HEADER + '1\t"two\r\n\n""lines""\t"\t1\t2\n2\t5" nail\t1\t2\n'
     archives = {"cut": whole + '3\t"open\t1\t2\n', "whole": whole}

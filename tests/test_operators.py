@@ -18,6 +18,7 @@ from fieldlake.operators.keyed import broadcast_if_small, keep_first, keep_last,
 from fieldlake.operators.lines import deal_out_lines
 from fieldlake.operators.memberships import MEMBERS_PER_BLOCK, shared_groups
 from fieldlake.operators.spelling import candidate_pairs, nearest_spellings
+from fieldlake.session import materialize
 from tests.plain.archives import edit_distance
 from tests.support import NOON, assert_same_rows, final_plan, frame, rows_of, values_of
 
@@ -203,6 +204,15 @@ def test_chain_paths(spark, successors):
     assert_same_rows(chains.chain_paths(marked, ["tenth"]), expected)
 
 
+def test_leaves_stay_out_of_the_doubling_passes(spark, settings, shuffled):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    links = spark.range(2000).selectExpr("id AS node", "if(id > 0, least(id - 1, 9), NULL) AS next")
+    paths = materialize(chains.chain_paths(links))
+    assert values_of(paths.where("node = 1999"), "path") == [[1999, *range(9, -1, -1)]]
+    assert paths.count() == 2000
+    assert shuffled() < 3 * 2000
+
+
 def test_chain_ends(spark, successors):
     links = {node: target for node, target in successors.items() if target is not None}
     expected = []
