raster_occurrence_coverage: build narrow bands inside a task

Symptom: Counting occurrences per raster wrote 94 MB of shuffle and read 102 MB for 0.03 GB of input.
Evidence: 165,312 places and box edges were multiplied into 1,427,052 band rows, five widths of them, before two shuffles of 19 and 30 MB.
Fix: The sweep is cut into blocks of bounded size. A block is shuffled once and its bands are made in the task that gets it; only bands of whole blocks are still shuffled. Where boxes are few among very many places, the strips stay as they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 604 -> 576 s, shuffle 1.26 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 304 -> 151 MB; at 6 GB of input CPU 1580 -> 1349 s, shuffle 8.32 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.78 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 589 -> 528 s, shuffle 1.26 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 304 -> 151 MB.

@@ -1,23 +1,79 @@
 """Counting the points inside each of many boxes without pairing points with boxes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.operators.ordered import sum_before
-from fieldlake.session import materialize_counting
+from fieldlake.session import materialize, materialize_counting, task_count
 
 _DIGIT_BITS = 3
+_FAN_OUT = 1 << _DIGIT_BITS
 
+# Four widths of bands: about 115,000 rows for a task to sort, whether of places or of edges.
+STRIPS_PER_BLOCK = _FAN_OUT**4
+# With more places than this to an edge, a block holds too few edges to pay for its shuffle.
+MAX_PLACES_PER_EDGE = _FAN_OUT**3
 
-def count_points_in_boxes(boxes: DataFrame, points: DataFrame, box_key: str) -> DataFrame:
+
+def _band_rows(strips: DataFrame, last_strip: int) -> DataFrame:
+    """For each width, an edge's two ends in the bands to its left and a place in its own band."""
+    last_shift = max(last_strip.bit_length() - 1, 0)
+    own = F.expr("shiftright(strip, shift)")
+    digit = own % _FAN_OUT
+    to_the_left = F.when(digit > 0, F.sequence(own - digit, own - 1))
+    is_probed = (digit < _FAN_OUT - 1) & (own < F.expr(f"shiftright({last_strip}, shift)"))
+    bands = F.when(F.col("side") != 0, to_the_left).when(is_probed, F.array(own))
+    return (
+        strips.selectExpr("*", f"explode(sequence(0, {last_shift}, {_DIGIT_BITS})) AS shift")
+        .withColumn("band", F.explode(bands))
+        .withColumn("end", F.expr("explode(if(side = 0, array(0), array(-1, 1)))"))
+        .withColumn("y", F.expr("if(end = 0, y, if(end < 0, ymin, ymax))"))
+    )
+
+
+def _across_blocks(blocks: DataFrame, last_block: int, box_key: str) -> DataFrame:
+    """The points ``below`` each edge's ends in bands of whole blocks, which may have any size."""
+    strips = blocks.withColumn("strip", F.col("block"))
+    banded_points = (
+        _band_rows(strips.where("side = 0"), last_block)
+        .groupBy("shift", "band", "y", "end")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    probes = _band_rows(strips.where("side <> 0"), last_block).select(
+        box_key, "side", "shift", "band", "y", "end"
+    )
+    totals = sum_before(
+        probes.unionByName(banded_points, allowMissingColumns=True),
+        ["shift", "band"],
+        ["y", "end", box_key],
+        F.col("weight"),
+        "below",
+    )
+    return totals.select(box_key, "side", "end", "below")
+
+
+def _within_blocks(blocks: DataFrame, last_strip: int, box_key: str) -> DataFrame:
+    """The points ``below`` each edge's ends in the bands of its own block, made by one task."""
+    banded = _band_rows(blocks.repartitionById(task_count(blocks), "block"), last_strip)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    below = F.sum("weight").over(earlier.partitionBy("band", "shift", "block").orderBy("y", "end"))
+    return banded.select(box_key, "side", "end", F.zeroifnull(below).alias("below"))
+
+
+def count_points_in_boxes(
+    boxes: DataFrame, points: DataFrame, box_key: str, strips_per_block: int = STRIPS_PER_BLOCK
+) -> DataFrame:
     """``(box_key, points)`` for boxes ``xmin, ymin, xmax, ymax`` and points ``x, y``.
 
     Edges belong to a box. This is the counting form of a range tree (Bentley, 1980), laid out as
-    two distributed sorts. The vertical edges of all boxes cut the plane into numbered strips, and
+    distributed sorts. The vertical edges of all boxes cut the plane into numbered strips, and
     strips are grouped into bands of 1, 8, 64, ... strips. A point lies in one band of each width,
     and the area to the left of an edge is made up of a few whole bands. With the points of every
     band sorted by y, each band's share of a box is a difference of two running totals.
 
+    Every eighth place opens a strip too, so a block of strips has a bounded size. The bands within
+    a block are made in the task that gets its rows; only bands of whole blocks are shuffled.
+
     The work grows with (points + boxes) * log(boxes), however large the boxes are, however much
     they overlap and however many points share a place.
     """
@@ -25,31 +81,27 @@ def count_points_in_boxes(boxes: DataFrame, points: DataFrame, box_key: str) ->
     # ``side`` sorts a lower edge before the points on it, and an upper edge after them.
     edges = boxes.selectExpr(box_key, "ymin", "ymax", "stack(2, xmin, -1, xmax, 1) AS (x, side)")
     swept = edges.unionByName(places.withColumn("side", F.lit(0)), allowMissingColumns=True)
-    passed = sum_before(swept, [], ["x", "side", "y", box_key], F.abs("side"), "edges_before")
+    is_edge = F.col("side") != 0
+    swept, counts = materialize_counting(swept, edges=is_edge, places=~is_edge)
+    places_per_strip = _FAN_OUT
+    if counts["places"] > MAX_PLACES_PER_EDGE * counts["edges"]:
+        # Only edges open strips, and each strip is a block of its own.
+        places_per_strip, strips_per_block = counts["places"] + 1, 1
+    last_strip = counts["edges"] + counts["places"] // places_per_strip
+    step = F.when(is_edge, places_per_strip).otherwise(1)
+    passed = sum_before(swept, [], ["x", "side", "y", box_key], step, "position")
     # An edge takes the number of the strip that it opens.
-    strips, counts = materialize_counting(
-        passed.withColumn("strip", F.col("edges_before") + F.abs("side")), edges=F.col("side") != 0
-    )
-    last_shift = max(counts["edges"].bit_length() - 1, 0)
-    levels = strips.selectExpr("*", f"explode(sequence(0, {last_shift}, {_DIGIT_BITS})) AS shift")
-    levels = levels.withColumn("band", F.expr("shiftright(strip, shift)"))
-    banded_points = (
-        levels.where("side = 0")
-        .groupBy("shift", "band", "y", F.lit(0).alias("end"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    digit = F.col("band") % (1 << _DIGIT_BITS)
-    probes = (
-        levels.where((F.col("side") != 0) & (digit > 0))
-        .withColumn("band", F.explode(F.sequence(F.col("band") - digit, F.col("band") - 1)))
-        .selectExpr(box_key, "side", "shift", "band", "stack(2, ymin, -1, ymax, 1) AS (y, end)")
-    )
-    totals = sum_before(
-        probes.unionByName(banded_points, allowMissingColumns=True),
-        ["shift", "band"],
-        ["y", "end", box_key],
-        F.col("weight"),
-        "below",
+    strip = f"(position DIV {places_per_strip} + abs(side))"
+    blocks = materialize(
+        passed.selectExpr(
+            *swept.drop("x").columns,
+            f"int({strip} DIV {strips_per_block}) AS block",
+            f"{strip} % {strips_per_block} AS strip",
+        )
     )
+    totals = _across_blocks(blocks, last_strip // strips_per_block, box_key)
+    if strips_per_block > 1:
+        last_in_block = min(last_strip, strips_per_block - 1)
+        totals = totals.unionByName(_within_blocks(blocks, last_in_block, box_key))
     shares = totals.where("end <> 0").groupBy(box_key)
     return shares.agg(F.expr("sum(side * end * below) AS points"))

@@ -22,6 +22,8 @@ from fieldlake.session import materialize
 from tests.plain.archives import edit_distance
 from tests.support import NOON, assert_same_rows, final_plan, frame, rows_of, values_of
 
+BOXES = "id int, xmin double, xmax double, ymin double, ymax double"
+
 
 @pytest.fixture
 def rng():
@@ -291,6 +293,49 @@ def test_points_in_boxes(spark, rng, box_count):
     ]
 
 
+def assert_box_counts(spark, rng, point_count, box_count, *options):
+    """Brute force agrees on random boxes and points; half of the points share one x."""
+
+    def span():
+        return sorted(float(rng.randrange(500)) for _ in range(2))
+
+    points = [(rng.choice([250.0, span()[0]]), n / point_count * 500) for n in range(point_count)]
+    boxes = [(n, *span(), *span()) for n in range(box_count)] + [(box_count, 250.0, 250.0, *span())]
+    counts = count_points_in_boxes(
+        frame(spark, BOXES, boxes), frame(spark, "x double, y double", points), "id", *options
+    )
+    assert values_of(materialize(counts)) == [
+        (n, sum(west <= x <= east and south <= y <= north for x, y in points))
+        for n, west, east, south, north in boxes
+    ]
+
+
+@pytest.mark.parametrize("strips_per_block", [3, 128])
+def test_points_in_boxes_over_many_blocks(spark, rng, strips_per_block):
+    assert_box_counts(spark, rng, 1000, 150, strips_per_block)
+
+
+def test_narrow_bands_are_not_shuffled(spark, rng, shuffled):
+    assert_box_counts(spark, rng, 2000, 500)
+    assert shuffled() < 5 * (2000 + 2 * 500)
+
+
+def test_few_boxes_over_many_points_need_few_band_widths(spark, rng, shuffled):
+    assert_box_counts(spark, rng, 8000, 2, 2)
+    assert shuffled() < 7 * 8000
+
+
+def test_points_in_boxes_of_odd_rows(spark):
+    everywhere = [float("-inf"), float("inf")] * 2
+    listed = [(None, *everywhere), *[(1, 0.0, 1.0, 0.0, 1.0)] * 2, (2, 5.0, 6.0, 5.0, 6.0)]
+    places = [(-0.0, 1.0), (1.0, 1.0), (1.0, 1.0), (None, 0.5), (0.5, None), (0.5, float("nan"))]
+    boxes, points = frame(spark, BOXES, listed), frame(spark, "x double, y double", places)
+    assert values_of(count_points_in_boxes(boxes, points, "id")) == [(None, 3), (1, 6), (2, 0)]
+    assert values_of(count_points_in_boxes(boxes, points.limit(0), "id"), "points") == [0, 0, 0]
+    assert count_points_in_boxes(boxes.limit(0), points, "id").isEmpty()
+    assert count_points_in_boxes(boxes.where("id > 9"), points.where("x > 9"), "id").isEmpty()
+
+
 def test_shared_groups_with_one_group_of_several_blocks(spark, rng):
     groups = [range(2 * MEMBERS_PER_BLOCK + 1), [5], [1, 2, 3], [1, 2, 3]]
     groups += [sorted(rng.sample(range(300), 4)) for _ in range(50)]
