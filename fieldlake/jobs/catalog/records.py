metadata_records_publish: widen records after the last shuffle

Symptom: Publishing the catalog's records wrote and read 99 MB of shuffle for 0.014 GB of input.
Evidence: Rows were shuffled at their widest: the rendered XML only to spread the file writes (46 MB), and every resource a second time with its dataset's texts to meet the contacts (12 MB).
Fix: Contacts join their dataset first and get the institute's details last, and files are written from the partitions that rendered them. Records are dealt out before rendering only when a hot dataset or a limit leaves them uneven.
Effect: at 1 GB of input CPU 479 -> 447 s, shuffle 1.01 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1417 -> 1285 s, shuffle 6.01 -> 2.67 GB, spill 1.50 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 27 -> 44 s, peak JVM execution memory of a task 241 -> 178 MB; with hot keys, at 1 GB of input CPU 512 -> 612 s, shuffle 1.03 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.27 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 136 -> 103 MB.

@@ -13,7 +13,6 @@ from fieldlake.jobs.catalog.datasets import (
 )
 from fieldlake.jobs.catalog.resources import full_abstract, with_dataset, with_extent
 from fieldlake.jobs.discovery.records import contact, keyword_set, link, store_records
-from fieldlake.operators.keyed import skew_join
 from fieldlake.settings import DEFAULT_PUBLISHER, Publisher
 from fieldlake.sinks.releases import Release
 
@@ -35,13 +34,23 @@ _RECORD_COLUMNS = (
 
 def _contacts_by_dataset(contributions: DataFrame, publisher: Publisher) -> DataFrame:
     """Each dataset's contacts in one map, as every one of its records has to list them."""
-    details = map(F.col, ("role", "individual_name", "organization", "email"))
-    person = contact(*details, publisher.website, publisher.city, publisher.country)
+    person = F.struct("role", "individual_name", "email")
     entries = F.sort_array(F.collect_list(F.struct("contact_key", person)))
     by_dataset = contact_table(contributions, publisher).groupBy("dataset_id")
     return by_dataset.agg(F.map_from_entries(entries).alias("contacts"))
 
 
+def _with_institute(contacts: str, publisher: Publisher) -> Column:
+    """Complete the contacts with what they all share, which need not pass through the joins."""
+    address = publisher.website, publisher.city, publisher.country
+
+    def complete(_: Column, person: Column) -> Column:
+        role, name, email = person["role"], person["individual_name"], person["email"]
+        return contact(role, name, publisher.organization, email, *address)
+
+    return F.transform_values(contacts, complete)
+
+
 def _keyword_sets() -> Column:
     def entry(scheme: Column) -> Column:
         fields = (scheme[name] for name in ("keywords", "vocabulary_name", "vocabulary_url"))
@@ -60,15 +69,15 @@ def metadata_records(
 
     Of several languages, the abstract and the licence that the dataset lists first are used.
     """
-    described = with_dataset(
+    staffed = with_dataset(
         resources,
         datasets,
+        _contacts_by_dataset(contributions, publisher),
         language=F.col("about.language"),
         dataset_abstract=F.get(abstracts_by_language(), 0)["abstract_text"],
         rights=F.get(rights_by_language(), 0)["rights"],
         keyword_sets=_keyword_sets(),
     )
-    staffed = skew_join(described, _contacts_by_dataset(contributions, publisher), ["dataset_id"])
     link_type = F.expr("if(kind = 'raster' OR extent IS NOT NULL, 'FILE:GEO', 'WWW:FILE')")
     download = link(*map(F.col, ("uri", "link_type", "title", "description")))
     return (
@@ -83,7 +92,7 @@ def metadata_records(
             "rights",
             "keyword_sets",
             F.create_map(F.lit("file"), download).alias("links"),
-            "contacts",
+            _with_institute("contacts", publisher).alias("contacts"),
         )
     )
 

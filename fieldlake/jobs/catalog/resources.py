@@ -16,6 +16,7 @@ from fieldlake.jobs.catalog.datasets import (
     rights_by_language,
     sections_by_language,
 )
+from fieldlake.operators.keyed import skew_join
 
 DATA_KINDS = ("raster", "tabular")
 
@@ -23,10 +24,19 @@ DATA_KINDS = ("raster", "tabular")
 DEFAULT_BOX = (4.99207807783, 58.0788841824, 31.29341841, 80.6571442736)
 
 
-def with_dataset(resources: DataFrame, datasets: DataFrame, **derived: Column) -> DataFrame:
-    """The data resources of described datasets, with columns ``derived`` once per dataset."""
+def with_dataset(
+    resources: DataFrame, datasets: DataFrame, details: DataFrame | None = None, **derived: Column
+) -> DataFrame:
+    """The data resources of described datasets, with columns ``derived`` once per dataset.
+
+    ``details`` holds more columns by ``dataset_id``, and a dataset without them is left out. They
+    are joined first, so that a dataset's texts are not shuffled again with each of its resources.
+    """
     described = described_datasets(datasets).withColumns(derived).drop("about")
-    return resources.where(F.col("kind").isin(*DATA_KINDS)).join(described, "dataset_id")
+    data_resources = resources.where(F.col("kind").isin(*DATA_KINDS))
+    if details is None:
+        return data_resources.join(described, "dataset_id")
+    return skew_join(data_resources, described.join(details, "dataset_id"), ["dataset_id"])
 
 
 def with_extent(resources: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from fieldlake.jobs.discovery.outbox import RECORDS
 from fieldlake.plans.documents import plan_records
 from fieldlake.session import materialize
 from fieldlake.sinks.documents import store_documents
+from fieldlake.sinks.layout import deal_out_if_uneven
 from fieldlake.sinks.releases import Release, publish
 
 POINT_OF_CONTACT = "pointOfContact"
@@ -103,12 +104,15 @@ def store_records(
     brings that server up to date.
     """
     document = F.col("document")
+    # XML is several times the size of its record, so rows move before they are rendered, if at all.
     rendered = materialize(
-        records.withColumn("document", discovery_document())
+        deal_out_if_uneven(materialize(records))
+        .withColumn("document", discovery_document())
         .withColumns({"document": to_document(document), "xml": iso_xml(document)})
         .drop("keyword_sets", "links", "contacts")
     )
-    stored = store_documents(rendered.selectExpr("identifier", "path", "xml AS content"), output)
+    files = rendered.selectExpr("identifier", "path", "xml AS content")
+    stored = store_documents(files, output, deal_out=False)
     tables = {"records": rendered, "not_stored": stored.where("error IS NOT NULL")}
     if live_files is not None:
         wanted = rendered.selectExpr("identifier AS id", "xml AS document")

@@ -28,12 +28,13 @@ def _put(files: fs.FileSystem, root: str, path: str | None, content: bytes | Non
     return None
 
 
-def store_documents(documents: DataFrame, folder: str) -> DataFrame:
+def store_documents(documents: DataFrame, folder: str, deal_out: bool = True) -> DataFrame:
     """Write each row's ``content`` to its ``path`` below a folder, from the executors.
 
     Returns the rows with ``error`` in place of the content; it is null where the file was written,
     and one failure does not stop the others. Paths must be unique. A file is replaced whole, so
-    a retried task or a rerun leaves the same files.
+    a retried task or a rerun leaves the same files. Rows that are already spread over the cluster
+    need no ``deal_out``, which shuffles every document.
     """
     root = Location(documents.sparkSession, folder).qualified()
 
@@ -46,7 +47,9 @@ def store_documents(documents: DataFrame, folder: str) -> DataFrame:
 
     schema = documents.drop("content").withColumn("error", F.lit(None).cast("string")).schema
     contents = documents.withColumn("content", F.col("content").cast("binary"))
-    return materialize(contents.repartition(task_count(contents)).mapInArrow(write, schema))
+    if deal_out:
+        contents = contents.repartition(task_count(contents))
+    return materialize(contents.mapInArrow(write, schema))
 
 
 def _join_parts(folder: str, target: str, head: str, tail: str) -> None:

@@ -12,6 +12,14 @@ from fieldlake.session import task_count
 COMPRESSION = "zstd"
 
 
+def deal_out_if_uneven(rows: DataFrame) -> DataFrame:
+    """Count materialized rows, and shuffle them only if a task holds over twice a core's share."""
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(task_count(rows)) if total and largest > 2 * total / cores else rows
+
+
 def cluster_for_folders(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Arrange rows for a partitioned write: one file for a small folder, many for a large one.
 

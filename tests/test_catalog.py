@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fieldlake.jobs.catalog import maps, queries, sql, structure
 from fieldlake.jobs.catalog.collections import publish_raster_collections
-from fieldlake.jobs.catalog.records import publish_metadata_records
+from fieldlake.jobs.catalog.records import metadata_records, publish_metadata_records
+from fieldlake.session import materialize
 from tests.plain import catalog as plain
 from tests.support import NOON, assert_same_rows, files_frame, frame, rows_of, values_of
 
@@ -137,6 +138,50 @@ def test_records_are_stored_as_iso_files(spark, datasets, out):
     assert list(Path(out).rglob("*.xml")) == [stored]
 
 
+def test_records_of_odd_rows(spark, out):
+    keys = ["d", "twice", "twice", "alone", None]
+    described = [(key, None, "Rivers", "1", json.dumps(ABOUT)) for key in keys]
+    datasets = frame(spark, "catalog_datasets", [*described, ("bare", "7", None, None, None)])
+    staffed = enumerate(["d", "d", "twice", "bare", None])
+    listed = [(number, key, "{Editor}", "Ada", None, None) for number, key in staffed]
+    people = frame(spark, "catalog_contributions", [*listed, (9, "alone", None, "Ada", "L", None)])
+    owners = zip("aabcdef", ["d", "d", "twice", "alone", "bare", None, "unknown"])
+    owned = resources(spark, *({"id": name, "dataset_id": key} for name, key in owners))
+    release = publish_metadata_records(owned, datasets, people, out)
+    assert values_of(release["records"], "identifier", "contact_keys") == [
+        *[("a", ["editor", "editor_2", "pointOfContact"])] * 2,
+        *[("b", ["editor", "pointOfContact"])] * 2,
+    ]
+    assert values_of(release["not_stored"], "error") == ["no path"] * 4
+    assert publish_metadata_records(resources(spark), datasets, people, out)["records"].isEmpty()
+
+
+def many_resources(spark, abstract):
+    """Twenty datasets with one person and ten resources each."""
+    about = json.dumps({"descriptions": [{"descriptionType": "Abstract", "description": abstract}]})
+    described = [(f"d{n}", "7", "Rivers", "1", about) for n in range(20)]
+    people = [(n, f"d{n}", "{Editor}", "Ada", "Lund", None) for n in range(20)]
+    return (
+        resources(spark, *({"id": f"r{n}", "dataset_id": f"d{n % 20}"} for n in range(200))),
+        frame(spark, "catalog_datasets", described),
+        frame(spark, "catalog_contributions", people),
+    )
+
+
+def test_rendered_records_are_not_shuffled(spark, out, shuffled):
+    publish_metadata_records(*many_resources(spark, "Elv"), out)
+    sizes = [path.stat().st_size for path in Path(out).rglob("*.xml")]
+    assert len(sizes) == 200
+    assert shuffled("dataSize") < sum(sizes) / 2
+
+
+def test_an_abstract_is_not_shuffled_with_each_resource(spark, settings, shuffled):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    abstract = "Elv " * 2500
+    assert materialize(metadata_records(*many_resources(spark, abstract))).count() == 200
+    assert shuffled("dataSize") < 3 * 20 * len(abstract)
+
+
 def test_only_new_or_changed_collections_are_sent(spark, datasets, out):
     raster = {"extent": POINT, "metadata": "{}", "description": "Own"}
     listed = resources(spark, raster | {"id": "a"}, raster | {"id": "cut", "extent": POINT[:-4]})

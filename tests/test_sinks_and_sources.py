@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fieldlake.session import concurrently, shared_folder
 from fieldlake.sinks import key_folders
 from fieldlake.sinks.documents import store_documents, store_lines
-from fieldlake.sinks.layout import cluster_for_folders
+from fieldlake.sinks.layout import cluster_for_folders, deal_out_if_uneven
 from fieldlake.sinks.partitioned import Database, Folder, FolderTable, has_rows
 from fieldlake.sinks.releases import open_release, publish
 from fieldlake.sources.delimited import escape_cell, read_tab_separated
@@ -291,6 +291,15 @@ def test_one_failing_document_does_not_stop_the_others(spark, out):
     assert written == {"b.txt": "å", "c.gz": "plain"}
 
 
+def test_only_uneven_rows_are_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    even = spark.range(100 * cores, numPartitions=cores)
+    assert deal_out_if_uneven(even) is even
+    dealt_out = deal_out_if_uneven(even.coalesce(1))
+    assert max(values_of(dealt_out.groupBy(F.spark_partition_id()).count(), "count")) <= 200
+    assert values_of(dealt_out) == values_of(even)
+
+
 def test_lines_from_many_tasks_form_one_ordered_file(spark, out, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     lines = spark.range(500).withColumn("line", F.col("id").cast("string"))
